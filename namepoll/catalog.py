@@ -13,6 +13,7 @@ from namepoll.plans import (
     lists,
     manipulation,
     method,
+    models,
     preparation,
     profiles,
     release,
@@ -35,6 +36,7 @@ _MODULES = (
     method,
     history,
     manipulation,
+    models,
     live_preparation,
     monitors,
     live_release,

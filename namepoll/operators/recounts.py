@@ -1,7 +1,6 @@
 """Counting the same ballots in other ways."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def rank_by_area(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     """A ranking per day and area, from the unchanged ballots of the clients located there."""
     area = F.coalesce("area", F.lit(UNKNOWN_AREA)).alias("area")
     areas = locate_addresses(vote.clients, ip_blocks).select("ip", area)
-    ballots = replace(vote, clients=store(vote.clients.join(areas, "ip"))).ballots
+    ballots = vote.with_client_details(areas).ballots
     scores = ballots.groupBy("pdate", "area", "domain").agg(
         F.count("*").alias("voter_cnt"), borda_score(vote.rules.ballot_length).alias("score")
     )

@@ -1,7 +1,7 @@
 """The vote itself: ballots, the weighted Borda count and the ranking."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from namepoll.operators.preferences import eligible_pairs, request_maxima, score
 from namepoll.operators.traffic import CLIENT, NAME, Traffic
 from namepoll.operators.weights import client_totals, weigh_clients
 from namepoll.rules import DEFAULT_RULES, VoteRules
-from namepoll.sources.scratch import store_all
+from namepoll.sources.scratch import store, store_all
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ class Vote:
     def on(cls, traffic: Traffic, rules: VoteRules = DEFAULT_RULES) -> "Vote":
         return cls(*store_all(eligible_pairs(traffic), client_totals(traffic.access)), rules)
 
+    def with_client_details(self, details: DataFrame) -> "Vote":
+        """The same vote, with the columns of `details` (one row per `ip`) on every ballot."""
+        return replace(self, clients=store(self.clients.join(details, "ip", "left")))
+
     @cached_property
     def preferences(self) -> DataFrame:
         return score_preferences(self.pairs, request_maxima(self.pairs))

@@ -61,8 +61,8 @@ class DailyRelease:
 
     def run(self) -> DataFrame:
         """Run the stages that are still open and return the published top list."""
-        ballots = self.store_ballots(*self.store_preferences_and_weights())
-        self._publish(ballots)
+        scored, weighted = self.store_preferences_and_weights()
+        self._publish(self._parquet_stage("ballots", lambda: self.cast_ballots(scored, weighted)))
         return self.read_list("top_list")
 
     def folder(self, stage: str) -> str:
@@ -87,10 +87,9 @@ class DailyRelease:
             lambda: self._store_weights(access),
         )
 
-    def store_ballots(self, scored: DataFrame, weighted: DataFrame) -> DataFrame:
-        return self._parquet_stage(
-            "ballots", lambda: vote.ballot_report(vote.cast_ballots(scored, weighted), self.rules)
-        )
+    def cast_ballots(self, scored: DataFrame, weighted: DataFrame) -> DataFrame:
+        """The rows of the stage `ballots`, from the stored preferences and weights."""
+        return vote.ballot_report(vote.cast_ballots(scored, weighted), self.rules)
 
     def _read_input(self, name: str) -> DataFrame:
         schema = tables.required_columns(name, self.rules)
