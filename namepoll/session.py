@@ -33,7 +33,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One step's tasks fill the cores that another leaves idle at the end of a stage. The steps keep
     the caller's job group, so they are cancelled with it.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each step needs a decorator of its own; a shared one would share its mutable properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -43,7 +43,8 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table that is removed when the application ends."""
     spark = rows.sparkSession
     path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    # Without dictionaries, writing is faster and the size is closer to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
