@@ -15,13 +15,20 @@ def is_forward(column: str) -> Column:
 
 def ascii_lower(name: Column) -> Column:
     """Lower A-Z only: DNS treats all other characters as case-sensitive."""
-    lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
-    return F.when(name.rlike("[A-Z]"), lowered).otherwise(name)
+    is_ascii = F.length(name) == F.octet_length(name)
+    letter_by_letter = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(name)).otherwise(letter_by_letter)
 
 
 def clean_name(name: Column) -> Column:
     """The name without outer spaces, in lower case and without the dot of the root zone."""
-    return F.regexp_replace(ascii_lower(F.trim(name)), r"\.\z", "")
+    lowered = ascii_lower(F.trim(name))
+    return F.when(lowered.endswith("."), F.left(lowered, F.length(lowered) - 1)).otherwise(lowered)
+
+
+def is_named(name: Column) -> Column:
+    """True if `clean_name` leaves something, which is far cheaper to tell than what it leaves."""
+    return ~F.trim(name).isin("", ".")
 
 
 def labels(name: Column) -> Column:

@@ -42,6 +42,20 @@ def slot_count() -> Column:
     return F.expr(" + ".join(f"bit_count({mask})" for mask in MASKS))
 
 
+def active_share(minutes: int) -> Column:
+    """The share of the day's periods of this length that hold a slot of the set.
+
+    The length must be a whole number of slots and divide eight hours, the span of one mask.
+    """
+    slots, rest = divmod(minutes, SLOT_MINUTES)
+    if slots < 1 or rest or _SLOTS_PER_MASK % slots:
+        raise ValueError(f"slots cannot be pooled into periods of {minutes} minutes")
+    first_slots = sum(1 << slot for slot in range(0, _SLOTS_PER_MASK, slots))
+    folded = (" | ".join(f"shiftright({mask}, {by})" for by in range(slots)) for mask in MASKS)
+    periods = F.expr(" + ".join(f"bit_count(({bits}) & {first_slots}L)" for bits in folded))
+    return periods / (SLOTS_PER_DAY // slots)
+
+
 def slot_pattern() -> Column:
     """The set as text with one character per slot from midnight on, `1` where it is active."""
     return F.concat(*(F.reverse(F.lpad(F.bin(mask), _SLOTS_PER_MASK, "0")) for mask in MASKS))

@@ -1,13 +1,14 @@
-"""Filtering and grouping a finished ranking by a hand-kept list of categories."""
+"""Filtering and grouping a finished ranking, by site or by a hand-kept list of categories."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namepoll.functions.names import ascii_lower, self_and_parents
+from namepoll.functions.names import ascii_lower, clean_name, self_and_parents
 from namepoll.operators.ordering import first_rows, number_rows
 from namepoll.operators.skew import look_up
+from namepoll.operators.suffixes import SuffixRules
 from namepoll.operators.traffic import NAME
 
 INFRASTRUCTURE = ("cdn", "api")
@@ -42,6 +43,20 @@ def without_categories(
     return number_rows(kept, ["pdate"], ["full_rank"], "rank")
 
 
+def best_of_each_site(ranking: DataFrame, suffixes: SuffixRules) -> DataFrame:
+    """Keep the best of the `name_cnt` names of each `site` and renumber; `full_rank` is its rank.
+
+    A name's site is its second-level domain, or the cleaned name itself if it has none.
+    """
+    names = suffixes.with_sld(ranking.withColumn("name", clean_name(F.col("domain"))), "name")
+    sites = names.groupBy("pdate", F.coalesce("sld", "name").alias("site")).agg(
+        F.min("rank").alias("full_rank"), F.count("*").alias("name_cnt")
+    )
+    best = sites.join(ranking.withColumnRenamed("rank", "full_rank"), ["full_rank", "pdate"])
+    best = best.select(*NAME, "site", "name_cnt", "score", "full_rank")
+    return number_rows(best, ["pdate"], ["full_rank"], "rank")
+
+
 def best_of_each_category(ranking: DataFrame, categories: DataFrame, count: int) -> DataFrame:
     """The `count` best-ranked names of each day and category, numbered in `category_rank`."""
     covered = categorize(ranking, categories)

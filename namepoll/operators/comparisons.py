@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from namepoll.functions.names import ascii_lower
+from namepoll.functions.scoring import UNITS_PER_POINT, exact_sum, whole_quotient
 from namepoll.operators.correlation import kendall, spearman
 from namepoll.operators.history import release_calendar
 from namepoll.operators.traffic import NAME
+from namepoll.operators.vote import rank_by_score
 
 # The top segments in which lists are compared.
 DEPTHS = (10, 100, 1000, 10_000, 100_000, 1_000_000)
@@ -106,6 +108,21 @@ def agreement(own: DataFrame, peers: DataFrame) -> DataFrame:
     return report.select(*segment, "own_cnt", "peer_cnt", "shared_cnt", "spearman")
 
 
+def consensus(own: DataFrame, peers: DataFrame) -> DataFrame:
+    """One ranking per day from all lists of that day, in which a rank r earns 1/r.
+
+    Under this rule, Dowdall's, the head of a list counts the same however long the list is.
+    """
+    entries = own.unionByName(peers.drop("list_name"))
+    earned = whole_quotient(F.lit(UNITS_PER_POINT), F.col("rank"))
+    names = entries.groupBy(*NAME).agg(
+        F.count("*").alias("list_cnt"),
+        F.min("rank").alias("best_rank"),
+        exact_sum(earned).alias("score"),
+    )
+    return rank_by_score(names)
+
+
 def _with_depths(rows: DataFrame) -> DataFrame:
     return rows.withColumn("depth", F.explode(F.lit(list(DEPTHS))))
 

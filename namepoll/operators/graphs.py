@@ -1,17 +1,13 @@
 """Iterative algorithms over the graph of clients and names. Each stores its state as it goes."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namepoll.operators.skew import broadcast_if_small, look_up, shard_count, with_day_totals
-from namepoll.operators.traffic import CLIENT, NAME, PAIR
+from namepoll.operators.skew import broadcast_if_small, look_up
 from namepoll.sources.scratch import store
 
-_PASSES_PER_CHECKPOINT = 3
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` of the links `a, b` that is not the smallest of its component, with that `root`.
@@ -58,38 +54,6 @@ def dense_cores(access: DataFrame, min_clients: int, min_names: Sequence[int]) -
     return core.toDF("min_names", "domain", "core_clients", "all_clients")
 
 
-def reinforced_scores(votes: DataFrame, passes: int) -> DataFrame:
-    """Let name scores and client trust shape each other; gives the first and the last scores.
-
-    A score sums `points` times trust. Trust starts as the client's `weight`, and is then scaled by
-    the points-weighted mean score of its names. Both moves are linear, so scaling a day's best
-    score to 1 can wait until the scores are stored.
-
-    The votes are shuffled only twice, by client and by name with popular names salted, and kept.
-    Each pass then moves just the scores and the trust.
-    """
-    votes = store(votes.select(*PAIR, "points", "weight"))
-    shards = shard_count(votes.sparkSession, F.count("*")).alias("shards")
-    first = store(votes.groupBy(*NAME).agg(shards, F.expr("sum(points * weight) as score")))
-    votes = votes.join(first.drop("score"), NAME)
-    votes = votes.withColumn("shard", F.pmod(F.xxhash64("ip"), "shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-
-    scores = first_scores = _scaled_to_best(first)
-    with _kept_by(votes, CLIENT) as by_client, _kept_by(votes, [*NAME, "shard"]) as by_name:
-        for done in range(2, passes + 1):
-            rated = by_name.join(scores.withColumn("shard", every_shard), [*NAME, "shard"])
-            trust = rated.groupBy(*CLIENT).agg(
-                F.expr("max(weight) * sum(points * score) / sum(points) as trust")
-            )
-            scores = by_client.join(trust, CLIENT).groupBy(*NAME, "shards")
-            scores = scores.agg(F.expr("sum(points * trust) as score"))
-            if (passes - done) % _PASSES_PER_CHECKPOINT == 0:
-                scores = _scaled_to_best(store(scores))
-    first_scores = first_scores.select(*NAME, F.col("score").alias("first_score"))
-    return first_scores.join(scores.drop("shards"), NAME)
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -99,20 +63,3 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) as (id, is_node)")
     tangled = F.bool_or("is_node") & (F.count("*") > 1)
     return ends.groupBy("id").agg(tangled.alias("tangled")).where("tangled").isEmpty()
-
-
-def _scaled_to_best(scores: DataFrame) -> DataFrame:
-    with_best = with_day_totals(scores, F.max("score").alias("best"))
-    return with_best.withColumn("score", F.col("score") / F.col("best")).drop("best")
-
-
-@contextmanager
-def _kept_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache rows ready for repeated joins on `keys`; lost blocks are rebuilt from their lineage."""
-    kept = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        # Filling the cache first makes its partitioning known to the plans that use it.
-        kept.count()
-        yield kept
-    finally:
-        kept.unpersist()

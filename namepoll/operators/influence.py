@@ -1,4 +1,4 @@
-"""Who carries a name's score, and what it would take to buy one."""
+"""Who carries a name's score, how firm that makes it, and what it would take to buy one."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.addresses import subnet_of
-from namepoll.functions.scoring import borda_points, exact_sum, from_units, to_units, whole_quotient
-from namepoll.operators.ordering import first_rows, number_rows, running_sums_within
+from namepoll.functions.scoring import (
+    UNITS_PER_POINT,
+    borda_points,
+    exact_sum,
+    from_units,
+    to_units,
+    whole_quotient,
+)
+from namepoll.operators.ordering import first_rows, number_rows, running_sums, running_sums_within
 from namepoll.operators.skew import with_day_totals
-from namepoll.operators.traffic import CLIENT, NAME, PAIR
-from namepoll.operators.vote import Vote, score_order, weighted
+from namepoll.operators.traffic import CLIENT, NAME, PAIR, day_last
+from namepoll.operators.vote import Vote, borda_score, rank_by_score, rank_exactly, weighted
 from namepoll.sources.scratch import store
 
+# Interval ends are compared with scores to six decimals.
+_LEVELS_PER_POINT = 10**6
+
 
 def contributions(vote: Vote) -> DataFrame:
     """The ballot rows that earn `points`, with their weighted contribution in `units`."""
@@ -57,7 +67,7 @@ def concentration(vote: Vote) -> DataFrame:
     )
     largest_first = [F.col("units").desc(), "ip"]
     sums = {"so_far": units, "voters_for_half": F.lit(1)}
-    running = running_sums_within(votes, names, NAME, "voter_cnt", largest_first, sums)
+    running = running_sums_within(votes, names, day_last(NAME), "voter_cnt", largest_first, sums)
     before, after = 2 * (F.col("so_far") - units), 2 * F.col("so_far")
     reaching_half = running.where((before < F.col("all_units")) & (after >= F.col("all_units")))
     return reaching_half.select(*names.columns, "voters_for_half").drop("all_units")
@@ -65,16 +75,39 @@ def concentration(vote: Vote) -> DataFrame:
 
 def cost_of_ranks(vote: Vote, target_ranks: Sequence[int]) -> DataFrame:
     """How many first places from light, median or heavy voters would beat each target rank."""
-    ranked = number_rows(vote.scores, ["pdate"], score_order(), "target_rank")
-    targets = ranked.where(F.col("target_rank").isin(list(target_ranks)))
+    targets = rank_exactly(vote.scores).where(F.col("rank").isin(list(target_ranks)))
     first_place = from_units(F.col("units") * vote.rules.ballot_length)
     return targets.join(_typical_voters(vote.weights), "pdate").select(
         "pdate",
-        F.col("target_rank").cast("int"),
+        F.col("rank").cast("int").alias("target_rank"),
         "voter_kind",
-        F.col("score").cast("double"),
+        "score",
         from_units(F.col("units")).cast("double").alias("weight"),
-        (whole_quotient(F.col("score"), first_place) + 1).alias("voters_needed"),
+        (whole_quotient(F.col("exact_score"), first_place) + 1).alias("voters_needed"),
+    )
+
+
+def rank_intervals(vote: Vote, errors: float) -> DataFrame:
+    """The ranks that each name would take with a score higher or lower by this many `errors`.
+
+    If the clients are drawn anew as in a Poisson bootstrap, the variance of a score is the sum of
+    its squared contributions, so nothing has to be drawn. Scores and interval ends are then put
+    into one order, in which a running count of the scores gives the rank at each end.
+    """
+    length = vote.rules.ballot_length
+    contribution = weighted(borda_points(length)) / UNITS_PER_POINT
+    error = F.sqrt(F.sum(contribution * contribution)).alias("score_error")
+    names = vote.ballots.groupBy(*NAME).agg(borda_score(length).alias("score"), error)
+
+    upper, own, lower = (F.col("side") == side for side in (1, 0, -1))
+    level = F.col("score") + F.col("side") * errors * F.col("score_error")
+    marks = rank_by_score(names).withColumn("side", F.explode(F.lit([1, 0, -1])))
+    marks = marks.withColumn("level", F.floor(level * _LEVELS_PER_POINT + 0.5))
+    order = [F.col("level").desc(), F.col("side").desc(), "rank"]
+    counted = running_sums(marks, ["pdate"], order, {"scores": own.cast("int")})
+    return counted.groupBy(*NAME, "score", "score_error", "rank").agg(
+        F.max(F.when(upper, F.col("scores") + 1)).alias("best_rank"),
+        F.max(F.when(lower, F.col("scores"))).alias("worst_rank"),
     )
 
 

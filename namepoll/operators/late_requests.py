@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.operators.request_log import ACCESS_KEY
+from namepoll.operators.traffic import day_last
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 
 MERGED_ACCESS_SCHEMA = columns(
@@ -14,7 +15,7 @@ MERGED_ACCESS_SCHEMA = columns(
 def keyed_access(daily_access: DataFrame) -> DataFrame:
     """The access rows with a whole key and a positive count, summed to one row per key."""
     usable = daily_access.dropna(subset=ACCESS_KEY).where(F.col("request_cnt") > 0)
-    return usable.groupBy(*ACCESS_KEY).agg(
+    return usable.groupBy(*day_last(ACCESS_KEY)).agg(
         F.min("sld").alias("sld"),
         F.sum("request_cnt").alias("request_cnt"),
         F.lit(0).alias("added_cnt"),
@@ -25,7 +26,7 @@ def merge_late(stored: DataFrame, late: DataFrame) -> DataFrame:
     """Add rolled-up late requests to known keys, which keep their sld, and insert the others."""
     late = late.withColumnsRenamed({"sld": "late_sld", "request_cnt": "late_cnt"})
     sld = F.when(F.col("request_cnt").isNull(), F.col("late_sld")).otherwise(F.col("sld"))
-    both = stored.join(late, ACCESS_KEY, "full").withColumn("sld", sld).fillna(0)
+    both = stored.join(late, day_last(ACCESS_KEY), "full").withColumn("sld", sld).fillna(0)
     counts = {count: F.col(count) + F.col("late_cnt") for count in ("request_cnt", "added_cnt")}
     return both.withColumns(counts).select(*MERGED_ACCESS_SCHEMA.names)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.addresses import hex_to_bits, ip_hex, ip_version
+from namepoll.operators.skew import broadcast_if_small
 from namepoll.sources.scratch import store
 
 _PREFIX = r"\A([^/]+)/([0-9]+)\z"
@@ -16,7 +17,8 @@ def locate_addresses(rows: DataFrame, ip_blocks: DataFrame) -> DataFrame:
     That makes the range test an equi-join.
     """
     blocks = store(_networks(ip_blocks))
-    in_use = blocks.select("ip_version", "length").distinct().collect()
+    in_use = blocks.groupBy("ip_version", "length").count().collect()
+    blocks = broadcast_if_small(blocks, sum(row["count"] for row in in_use))
 
     def lengths_of(version: int) -> Column:
         return F.lit([row.length for row in in_use if row.ip_version == version]).cast("array<int>")

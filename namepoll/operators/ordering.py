@@ -62,7 +62,7 @@ def number_within(
     """
     ordinary, hot = split_hot_groups(rows, groups, by, size)
     number = F.row_number().over(_so_far(by, order)).cast("bigint")
-    result = ordinary.withColumn(name, number).join(groups, list(by))
+    result = _with_groups(ordinary.withColumn(name, number), groups, by)
     return result if hot is None else result.unionByName(number_rows(hot, by, order, name))
 
 
@@ -77,7 +77,7 @@ def running_sums_within(
     """`running_sums` for many groups, with `groups` and `size` as in `number_within`."""
     ordinary, hot = split_hot_groups(rows, groups, by, size)
     totals = {name: F.sum(value).over(_so_far(by, order)) for name, value in sums.items()}
-    result = ordinary.withColumns(totals).join(groups, list(by))
+    result = _with_groups(ordinary.withColumns(totals), groups, by)
     return result if hot is None else result.unionByName(running_sums(hot, by, order, sums))
 
 
@@ -96,6 +96,11 @@ def first_rows(
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
+def _with_groups(windowed: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A window leaves its rows partitioned and sorted by group, just as a merge join needs them."""
+    return windowed.join(groups.hint("merge"), list(by))
+
+
 def _so_far(by: Sequence[str], order: Order) -> WindowSpec:
     window = Window.partitionBy(*by).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

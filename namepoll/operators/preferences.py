@@ -1,18 +1,18 @@
 """How much each client favours each name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.scoring import geometric_mean, log_scaled
-from namepoll.operators.traffic import Traffic, only_eligible, pair_activity
+from namepoll.operators.traffic import Traffic, only_eligible, requested_pairs
 from namepoll.rules import SLOTS_PER_DAY
 
 PREFERENCE_COLUMNS = ["pdate", "domain", "ip", "req", "nor_ad", "nor_cnt", "mean"]
 
 
-def eligible_pairs(traffic: Traffic) -> DataFrame:
-    """`req` and `ad` of each client for each eligible name that it requested."""
-    requested = pair_activity(traffic.access, traffic.slots).where(F.col("req").isNotNull())
+def eligible_pairs(traffic: Traffic, *measures: Column) -> DataFrame:
+    """The `requested_pairs` whose name stands on their day."""
+    requested = requested_pairs(traffic.access, traffic.slots, *measures)
     return only_eligible(requested, traffic.eligible)
 
 

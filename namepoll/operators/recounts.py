@@ -1,4 +1,4 @@
-"""Counting the same ballots in other ways."""
+"""Counting the same vote in other ways."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,14 +9,23 @@ from namepoll.functions.scoring import (
     UNITS_PER_POINT,
     borda_points,
     exact_sum,
+    geometric_mean,
     to_units,
     whole_quotient,
 )
+from namepoll.functions.slots import active_share
 from namepoll.operators.locations import locate_addresses
 from namepoll.operators.ordering import number_rows
-from namepoll.operators.traffic import CLIENT, NAME
-from namepoll.operators.vote import Vote, ballot_order, borda_score, rank_by_score, weighted
-from namepoll.rules import MAX_BALLOT_LENGTH
+from namepoll.operators.traffic import CLIENT, NAME, PAIR, Traffic, day_last
+from namepoll.operators.vote import (
+    Vote,
+    ballot_order,
+    borda_score,
+    cast_ballots,
+    rank_by_score,
+    weighted,
+)
+from namepoll.rules import MAX_BALLOT_LENGTH, VoteRules
 from namepoll.sources.scratch import store
 
 UNKNOWN_AREA = "unknown"
@@ -87,6 +96,39 @@ def rank_by_voting_rule(ballots: DataFrame, ballot_length: int) -> DataFrame:
     return rankings.withColumn("borda_rank", borda_rank).where(~is_borda)
 
 
+def revote(vote: Vote, label: str, preferences: Mapping[int | str, Column]) -> DataFrame:
+    """One ranking per day and measure of preference, named in `label`; each has its own ballots."""
+    measured = [
+        F.struct(F.lit(way).alias(label), preference.alias("mean"))
+        for way, preference in preferences.items()
+    ]
+    entries = vote.preferences.select(*PAIR, F.inline(F.array(*measured)))
+    voters = vote.weights.withColumn(label, F.explode(F.lit(list(preferences))))
+    names = cast_ballots(entries, voters, [label]).groupBy("pdate", label, "domain")
+    scores = names.agg(borda_score(vote.rules.ballot_length).alias("score"))
+    return rank_by_score(scores, ["pdate", label])
+
+
+def rank_by_preference_formula(vote: Vote) -> DataFrame:
+    """One ranking per day and `formula` that combines volume and duration into a preference."""
+    volume, duration = F.col("nor_cnt"), F.col("nor_ad")
+    formulas = {
+        "volume": volume,
+        "duration": duration,
+        "arithmetic": (volume + duration) / 2,
+        "geometric": F.col("mean"),
+    }
+    return revote(vote, "formula", formulas)
+
+
+def rank_by_slot_length(traffic: Traffic, rules: VoteRules, lengths: Sequence[int]) -> DataFrame:
+    """One ranking per day and `slot_minutes`, the length of the periods that durations count."""
+    shares = {minutes: f"share_by_{minutes}" for minutes in lengths}
+    vote = Vote.on(traffic, rules, [active_share(at).alias(share) for at, share in shares.items()])
+    means = {minutes: geometric_mean(share, "nor_cnt") for minutes, share in shares.items()}
+    return revote(vote, "slot_minutes", means)
+
+
 def rank_by_volume(vote: Vote) -> DataFrame:
     """Each name's voted rank beside its ranks by plain request count and plain client count."""
     volumes = vote.pairs.groupBy(*NAME).agg(
@@ -108,10 +150,11 @@ def head_to_head(vote: Vote, candidates: int) -> DataFrame:
         raise ValueError(f"candidates must lie between 1 and {_MAX_CANDIDATES}")
     head = vote.ranking.where(F.col("rank") <= candidates)
     head = F.broadcast(store(head.select(*NAME, F.col("rank").cast("int"))))
-    ballot = Window.partitionBy(*CLIENT).orderBy(*ballot_order())
+    ballot = Window.partitionBy(*day_last(CLIENT)).orderBy(*ballot_order())
     entries = vote.preferences.join(head, NAME)
     entries = entries.withColumn("ahead", F.bit_or(F.expr("shiftleft(1L, rank)")).over(ballot))
-    entries = entries.join(vote.weights, CLIENT).withColumn("units", to_units("weight"))
+    voters = vote.weights.withColumn("units", to_units("weight"))
+    entries = entries.join(voters.hint("merge"), day_last(CLIENT))
 
     wins = entries.withColumn("rival", F.explode(F.sequence(F.lit(1), F.lit(candidates))))
     wins = wins.where(F.getbit("ahead", "rival") == 0)

@@ -7,7 +7,7 @@ The log is delivered at least once and copies of a request are identical, so the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namepoll.functions.names import clean_name
+from namepoll.functions.names import clean_name, is_named
 from namepoll.functions.slots import slot_of
 from namepoll.operators.suffixes import SuffixRules
 
@@ -26,8 +26,8 @@ def with_name_and_day(log: DataFrame) -> DataFrame:
 
 def usable_requests(log: DataFrame) -> DataFrame:
     """The requests with a time, a client, a type and a name. Copies are still among them."""
-    complete = with_name_and_day(log).dropna(subset=["ts", "client_ip", "rtype"])
-    return complete.where(F.col("fqdn") != "")
+    complete = log.dropna(subset=["ts", "client_ip", "rtype"]).where(is_named(F.col("qname")))
+    return with_name_and_day(complete)
 
 
 def judge_requests(log: DataFrame) -> DataFrame:

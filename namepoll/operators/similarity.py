@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from namepoll.operators.graphs import connected_components
 from namepoll.operators.ordering import number_within
 from namepoll.operators.skew import look_up, shard_count, tiled_join
-from namepoll.sources.scratch import store
+from namepoll.sources.scratch import store, store_with_ids
 
 # MinHash bands: sets of similarity 0.5 share one with a chance of 98.4%, those of 0.6 of 99.99%.
 _BANDS = 64
@@ -24,6 +24,30 @@ _LOWEST_SAFE_SIMILARITY = Fraction(1, 2)
 _CROWD = 200
 
 
+class _DistinctSets:
+    """The owners' sets of at least `min_size` items; identical ones are kept only once.
+
+    They are recognized by their size and a 128-bit digest of their items.
+
+    Attributes:
+        sets: `set_id, size, copies` and the first owner of each set.
+        items: `set_id, size, item`.
+        owners: Every owner with its `set_id`.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], owner: str, item: str, min_size: int):
+        members = store(rows.select(*by, owner, F.col(item).alias("item")).distinct())
+        digest = [F.expr(f"bit_xor(xxhash64({seed}, item)) as digest_{seed}") for seed in (0, 1)]
+        content = ["digest_0", "digest_1", "size", *by]
+        owners = members.groupBy(*by, owner).agg(F.count("*").alias("size"), *digest)
+        owners = store(owners.where(F.col("size") >= min_size))
+        sets = owners.groupBy(*content).agg(F.min(owner).alias(owner), F.count("*").alias("copies"))
+        self.sets = store_with_ids(sets, "set_id")
+        items = members.join(self.sets, [owner, *by])
+        self.items = store(items.select("set_id", "size", *by, "item"))
+        self.owners = owners.join(self.sets.drop(owner), content).select("set_id", *by, owner)
+
+
 def similar_pairs(
     rows: DataFrame, owner: str, item: str, min_size: int, threshold: Fraction
 ) -> DataFrame:
@@ -33,21 +57,14 @@ def similar_pairs(
     """
     if threshold < _LOWEST_SAFE_SIMILARITY:
         raise ValueError(f"too many pairs below {_LOWEST_SAFE_SIMILARITY} would be missed")
-    members = store(rows.select(owner, F.col(item).alias("item")).distinct())
-    sizes = members.groupBy(owner).agg(F.count("*").alias("size"))
-    sets = _with_set_ids(sizes.where(F.col("size") >= min_size))
-    items = members.join(sets, owner).select("set_id", "size", "item")
-
-    bands = store(_band_hashes(items)).select("set_id", "size", F.explode("bands").alias("band"))
-    shared_bands = bands.groupBy("band").count().where(F.col("count") > 1)
-    bands = look_up(bands, shared_bands, ["band"], "left_semi")
-    meetings = tiled_join(_side(bands, "a"), _side(bands, "b"), ["band"], "a")
-    candidates = meetings.where(_is_smaller() & _reaches(F.col("size_a"), threshold))
-
-    pairs = _verified(candidates, items, threshold)
-    for side in "ab":
-        pairs = pairs.join(sets.select("set_id", owner).toDF(side, f"owner_{side}"), side)
-    return pairs.select(
+    distinct = _DistinctSets(rows, [], owner, item, min_size)
+    similar = _verified(_band_meetings(distinct.items, threshold), distinct.items, threshold)
+    copied = distinct.sets.where(F.col("copies") > 1)
+    similar = similar.union(copied.select("set_id", "set_id", "size", "size", "size"))
+
+    half_named = store(similar.join(distinct.owners.toDF("a", "owner_a"), "a"))
+    pairs = tiled_join(half_named, distinct.owners.toDF("b", "owner_b"), ["b"], "owner_a")
+    return pairs.where("a != b or owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("a"),
         F.greatest("owner_a", "owner_b").alias("b"),
         "shared",
@@ -61,29 +78,26 @@ def similar_groups(
     """Group the owners that chains of similar item sets connect, missing no link.
 
     Gives every owner of at least `min_size` items with the `first_owner` and the `group_size` of
-    its group. Owners with identical sets, known by a 128-bit digest, are compared as one.
+    its group.
     """
-    members = store(rows.select(*by, owner, F.col(item).alias("item")).distinct())
-    digest = [F.expr(f"bit_xor(xxhash64({seed}, item)) as digest_{seed}") for seed in (0, 1)]
-    owners = members.groupBy(*by, owner).agg(F.count("*").alias("size"), *digest)
-    owners = store(owners.where(F.col("size") >= min_size))
-    content = [*by, "size", "digest_0", "digest_1"]
-    sets = owners.groupBy(*content).agg(F.min(owner).alias(owner), F.count("*").alias("copies"))
-    sets = _with_set_ids(sets)
-    items = store(members.join(sets, [*by, owner]).select("set_id", *by, "item"))
-
-    token = [*by, "item"]
-    links = _links(_leading_items(items, sets, token, threshold), items, token, threshold)
-    sets = _with_roots(sets, connected_components(links))
+    distinct, token = _DistinctSets(rows, by, owner, item, min_size), ["item", *by]
+    leading = _leading_items(distinct.items.drop("size"), distinct.sets, token, threshold)
+    links = _links(leading, distinct.items, token, threshold)
+    sets = _with_roots(distinct.sets, connected_components(links))
     groups = sets.groupBy("root").agg(
         F.min(owner).alias("first_owner"), F.sum("copies").alias("group_size")
     )
-    grouped = look_up(sets.select(*content, "root"), groups, ["root"])
-    return owners.join(grouped, content).select(*by, owner, "first_owner", "group_size")
+    grouped = look_up(sets.select("set_id", "root"), groups, ["root"])
+    return distinct.owners.join(grouped, "set_id").select(*by, owner, "first_owner", "group_size")
 
 
-def _with_set_ids(sets: DataFrame) -> DataFrame:
-    return store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+def _band_meetings(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a MinHash band and are near enough in size to be similar."""
+    bands = store(_band_hashes(items)).select("set_id", "size", F.explode("bands").alias("band"))
+    shared_bands = bands.groupBy("band").count().where(F.col("count") > 1)
+    bands = look_up(bands, shared_bands, ["band"], "left_semi")
+    meetings = tiled_join(_side(bands, "a"), _side(bands, "b"), ["band"], "a")
+    return meetings.where(_is_smaller() & _reaches(F.col("size_a"), threshold))
 
 
 def _band_hashes(items: DataFrame) -> DataFrame:

@@ -57,9 +57,10 @@ def split_hot_groups(
     rows come with their group's columns.
     """
     hot = groups.where(F.col(size) > hot_group_rows(rows.sparkSession))
-    if hot.isEmpty():
+    hot_count = hot.count()
+    if not hot_count:
         return rows, None
-    hot = store(hot)
+    hot = broadcast_if_small(hot, hot_count)
     return rows.join(hot, list(by), "left_anti"), rows.join(hot, list(by))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.names import labels, last_labels
+from namepoll.operators.skew import broadcast_if_small
 
 Shape = tuple[bool, ...]
 
@@ -23,8 +24,9 @@ class SuffixRules:
             F.col("suffix_rule").startswith("!").alias("_exception"),
         )
         wildcards = F.transform(labels(F.col("_pattern")), lambda label: label == "*")
-        shapes = self.table.select(wildcards).distinct().collect()
-        self._shapes: list[Shape] = sorted(tuple(row[0]) for row in shapes)
+        shapes = self.table.groupBy(wildcards.alias("shape")).count().collect()
+        self._shapes: list[Shape] = sorted(tuple(shape) for shape, _ in shapes)
+        self._rule_count = sum(count for _, count in shapes)
 
     def with_sld(self, rows: DataFrame, name: str, sld: str = "sld") -> DataFrame:
         """Add the second-level domain of the column `name`: its suffix and one more label.
@@ -33,6 +35,7 @@ class SuffixRules:
         The result is null for a bare suffix and for a name with an empty label.
         """
         kinds = self.table.groupBy("_pattern").agg(F.max("_exception").alias("_exception"))
+        kinds = broadcast_if_small(kinds, self._rule_count)
         none = F.lit(None).cast("int")
         matched = rows.withColumns(
             {"_labels": labels(F.col(name)), "_by_exception": none, "_by_rule": none}
@@ -57,7 +60,8 @@ class SuffixRules:
         patterns = F.array(*(_pattern(F.col("_labels"), shape) for shape in self._shapes))
         distinct = F.array_distinct(patterns.cast("array<string>"))
         keyed = split.select(*rows.columns, F.explode(distinct).alias("_pattern"))
-        return keyed.join(self.table, "_pattern").select(*rows.columns, "suffix_rule")
+        rules = broadcast_if_small(self.table, self._rule_count)
+        return keyed.join(rules, "_pattern").select(*rows.columns, "suffix_rule")
 
 
 def _pattern(name_labels: Column, shape: Shape) -> Column:

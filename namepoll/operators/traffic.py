@@ -4,6 +4,7 @@ From here on a name is `domain`, a client is `ip` and a request count is `req`.
 as delivered.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,7 @@ class Traffic:
         interval_access: DataFrame,
         rules: VoteRules = DEFAULT_RULES,
     ) -> "Traffic":
+        """The traffic in the three input tables, less the rows that do not count."""
         return cls(
             eligible_names(daily_trends, rules).select(*NAME),
             counted_access(daily_access, rules),
@@ -47,6 +49,11 @@ class Traffic:
         )
 
 
+def day_last(key: Sequence[str]) -> list[str]:
+    """The key as Spark sorts it fastest: with a leading column that tells most rows apart."""
+    return sorted(key, key=lambda column: column == "pdate")
+
+
 def is_parsed(rules: VoteRules = DEFAULT_RULES) -> Column:
     """True for the records that the feed parsed successfully."""
     return F.lit(True) if rules.parsed_rtype is None else F.col("rtype") == rules.parsed_rtype
@@ -88,13 +95,13 @@ def eligible_names(daily_trends: DataFrame, rules: VoteRules = DEFAULT_RULES) ->
 
 def only_eligible(rows: DataFrame, eligible: DataFrame) -> DataFrame:
     """The rows whose name stands on their day."""
-    return rows.join(eligible.select(*NAME), NAME, "left_semi")
+    return rows.join(eligible.select(*NAME), day_last(NAME), "left_semi").select(*rows.columns)
 
 
 def pair_requests(access: DataFrame) -> DataFrame:
     """One row per day, name and client, with the smallest `sld` and the summed requests."""
-    pairs = access.groupBy(*PAIR).agg(F.min("sld").alias("sld"), F.sum("req").alias("req"))
-    return pairs.select(*access.columns)
+    pairs = access.groupBy(*day_last(PAIR))
+    return pairs.agg(F.min("sld").alias("sld"), F.sum("req").alias("req")).select(*access.columns)
 
 
 def slot_sets(slots: DataFrame) -> DataFrame:
@@ -107,14 +114,20 @@ def active_durations(slots: DataFrame) -> DataFrame:
     return slot_sets(slots).select(*PAIR, slot_count().alias("ad"))
 
 
-def pair_activity(access: DataFrame, slots: DataFrame) -> DataFrame:
+def pair_activity(access: DataFrame, slots: DataFrame, *measures: Column) -> DataFrame:
     """Requests `req` (null if none) and active duration `ad` (0 if none) of every pair.
 
     Both tables are stacked and aggregated together. That takes one shuffle, of rows that are
     already combined, where aggregating each and joining them takes two shuffles and two sorts.
+    `measures` are further columns to derive from the pair's slot masks.
     """
     stacked = slots.select(*PAIR, *slot_masks()).unionByName(
         access.select(*PAIR, "req"), allowMissingColumns=True
     )
     pairs = stacked.groupBy(*PAIR).agg(F.sum("req").alias("req"), *merged_masks())
-    return pairs.select(*PAIR, "req", slot_count().alias("ad"))
+    return pairs.select(*PAIR, "req", slot_count().alias("ad"), *measures)
+
+
+def requested_pairs(access: DataFrame, slots: DataFrame, *measures: Column) -> DataFrame:
+    """The rows of `pair_activity` that have requests."""
+    return pair_activity(access, slots, *measures).where(F.col("req").isNotNull())

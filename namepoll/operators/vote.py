@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namepoll.functions.scoring import borda_points, exact_sum, to_units
 from namepoll.operators.ordering import number_rows, number_within
 from namepoll.operators.preferences import eligible_pairs, request_maxima, score_preferences
-from namepoll.operators.traffic import CLIENT, NAME, Traffic
+from namepoll.operators.traffic import CLIENT, NAME, Traffic, day_last
 from namepoll.operators.weights import client_totals, weigh_clients
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.scratch import store, store_all
@@ -20,7 +20,7 @@ from namepoll.sources.scratch import store, store_all
 class Vote:
     """The stages of a vote over any number of days; each is worked out when first asked for.
 
-    The traffic is read once, into two stored summaries that all later stages start from.
+    The traffic is condensed into two stored summaries, and no later stage reads it again.
 
     Attributes:
         pairs: The rows of `eligible_pairs`.
@@ -33,8 +33,12 @@ class Vote:
     rules: VoteRules = DEFAULT_RULES
 
     @classmethod
-    def on(cls, traffic: Traffic, rules: VoteRules = DEFAULT_RULES) -> "Vote":
-        return cls(*store_all(eligible_pairs(traffic), client_totals(traffic.access)), rules)
+    def on(
+        cls, traffic: Traffic, rules: VoteRules = DEFAULT_RULES, measures: Sequence[Column] = ()
+    ) -> "Vote":
+        """Summarize the traffic, which is most of the work; `measures` as in `pair_activity`."""
+        summaries = eligible_pairs(traffic, *measures), client_totals(traffic.access)
+        return cls(*store_all(*summaries), rules)
 
     def with_client_details(self, details: DataFrame) -> "Vote":
         """The same vote, with the columns of `details` (one row per `ip`) on every ballot."""
@@ -42,18 +46,22 @@ class Vote:
 
     @cached_property
     def preferences(self) -> DataFrame:
+        """`pdate, domain, ip, req, ad, nor_ad, nor_cnt, mean` for every pair with a slot."""
         return score_preferences(self.pairs, request_maxima(self.pairs))
 
     @cached_property
     def weights(self) -> DataFrame:
+        """The clients that vote, with `nor_sld`, `nor_sum` and their `weight`."""
         return weigh_clients(self.clients)
 
     @cached_property
     def ballots(self) -> DataFrame:
+        """The preferences of these clients, with their weight and the place `index`."""
         return cast_ballots(self.preferences, self.weights)
 
     @cached_property
     def scores(self) -> DataFrame:
+        """`pdate, domain, score` for every name with a voter; the score is an exact decimal."""
         return tally(self.ballots, self.rules)
 
     @cached_property
@@ -63,6 +71,7 @@ class Vote:
 
     @cached_property
     def top_list(self) -> DataFrame:
+        """The head of each day's ranking."""
         return cut_list(self.ranking, self.rules)
 
 
@@ -71,12 +80,14 @@ def ballot_order() -> list[Column]:
     return [to_units("mean").desc(), F.col("domain")]
 
 
-def cast_ballots(preferences: DataFrame, weights: DataFrame) -> DataFrame:
+def cast_ballots(preferences: DataFrame, weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The preferences of the weighted clients, each with its place `index` on the ballot.
 
-    The long ballots of gateways are split over many tasks.
+    A client has one ballot per day and value of the columns `by`. The long ballots of gateways
+    are split over many tasks.
     """
-    return number_within(preferences, weights, CLIENT, "name_bound", ballot_order(), "index")
+    ballot = day_last([*CLIENT, *by])
+    return number_within(preferences, weights, ballot, "name_bound", ballot_order(), "index")
 
 
 def ballot_report(ballots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:
@@ -101,15 +112,20 @@ def tally(ballots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:
     return ballots.groupBy(*NAME).agg(borda_score(rules.ballot_length).alias("score"))
 
 
-def score_order() -> list[Column]:
-    """Highest score first, ties by name."""
-    return [F.col("score").desc(), F.col("domain")]
+def rank_exactly(scores: DataFrame, by: Sequence[str] = ("pdate",)) -> DataFrame:
+    """Add `rank`, 1..n within each group: highest score first, ties by name.
+
+    `score` becomes a double and the decimal moves to `exact_score`. The doubles settle most
+    comparisons, and far faster.
+    """
+    forms = {"exact_score": F.col("score"), "score": F.col("score").cast("double")}
+    order = [F.col("score").desc(), F.col("exact_score").desc(), "domain"]
+    return number_rows(scores.withColumns(forms), by, order, "rank")
 
 
 def rank_by_score(scores: DataFrame, by: Sequence[str] = ("pdate",)) -> DataFrame:
-    """Add `rank`, 1..n within each group by exact score, and then present the score as a double."""
-    ranked = number_rows(scores, by, score_order(), "rank")
-    return ranked.withColumn("score", F.col("score").cast("double"))
+    """`rank_exactly`, for when the exact scores are of no further use."""
+    return rank_exactly(scores, by).drop("exact_score")
 
 
 def cut_list(ranking: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:

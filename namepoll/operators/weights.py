@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 from namepoll.functions.names import is_forward
 from namepoll.functions.scoring import geometric_mean, log_scaled
 from namepoll.operators.skew import with_day_totals
-from namepoll.operators.traffic import CLIENT, forward_access, only_eligible, pair_requests
+from namepoll.operators.traffic import (
+    CLIENT,
+    day_last,
+    forward_access,
+    only_eligible,
+    pair_requests,
+)
 
 WEIGHT_COLUMNS = ["pdate", "ip", "sld_cnt", "nor_sld", "sum_cnt", "nor_sum", "weight"]
 
 
-def request_stats(access: DataFrame) -> DataFrame:
-    """Per day and client: most requests for one name, distinct names and all requests."""
-    return (
-        pair_requests(forward_access(access))
-        .groupBy(*CLIENT)
-        .agg(
-            F.max("req").alias("max_cnt"),
-            F.count("*").alias("fqdn_cnt"),
-            F.sum("req").alias("sum_cnt"),
-        )
+def request_stats(pairs: DataFrame) -> DataFrame:
+    """Per day and client: most requests for one name, distinct names and all requests.
+
+    `pairs` has one row per day, name and client.
+    """
+    clients = forward_access(pairs).groupBy(*CLIENT)
+    return clients.agg(
+        F.max("req").alias("max_cnt"), F.count("*").alias("fqdn_cnt"), F.sum("req").alias("sum_cnt")
     )
 
 
@@ -45,7 +49,7 @@ def client_totals(access: DataFrame) -> DataFrame:
 def combine_stats(requests: DataFrame, diversity: DataFrame) -> DataFrame:
     """The rows of `client_totals`, from the results of `request_stats` and `sld_diversity`."""
     volumes = requests.select(*CLIENT, "sum_cnt", F.col("fqdn_cnt").alias("name_bound"))
-    return volumes.join(diversity, CLIENT, "full")
+    return volumes.join(diversity, day_last(CLIENT), "full")
 
 
 def weigh_clients(totals: DataFrame) -> DataFrame:

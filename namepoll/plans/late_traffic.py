@@ -10,11 +10,11 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import hold_vote, read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import distinct_days, on_days
+from namepoll.sources.days import distinct_days, on_days, stored_days
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder
-from namepoll.sources.tables import read_table, read_tables
-from namepoll.sources.text import write_lists
+from namepoll.sources.tables import read_table, read_tables, table_days
+from namepoll.sources.text import write_rankings
 from namepoll.sources.upserts import RequestLedger, StoredTable
 
 
@@ -43,25 +43,29 @@ def late_requests_merge(
 def late_day_rerelease(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Release all days, then replace the releases of those for which the log has late requests.
+    """Replace the stored rankings of the days for which the log has late requests.
 
-    Returns the new rankings of these days, with each name's `old_rank`.
+    Days without a stored ranking are first released as prepared; all others stay untouched.
+    Returns the new rankings, with each name's `old_rank` from before the late requests.
     """
     root = f"{output_folder(spark, out_dir)}/daily_full_ranking"
+    prepared = table_days(spark, data_dir, "daily_access")
+    unreleased = sorted(set(prepared) - set(stored_days(spark, root)))
+    requests = on_days(read_requests(spark, data_dir), prepared)
+    affected = distinct_days(requests)
 
-    def release_as_prepared() -> DataFrame:
-        ranking = hold_vote(spark, data_dir, rules=rules).ranking
-        write_lists(ranking, root)
+    def rank_as_prepared() -> DataFrame:
+        ranking = hold_vote(spark, data_dir, sorted({*unreleased, *affected}), rules).ranking
+        write_rankings(on_days(ranking, unreleased), root)
         return ranking
 
-    prepared = distinct_days(read_table(spark, data_dir, "daily_access"))
-    requests = on_days(read_requests(spark, data_dir), prepared)
-    affected = distinct_days(requests)
-    trends, access, slots = read_tables(spark, data_dir, *TRAFFIC_TABLES, days=affected)
-    access = access.unionByName(roll_up_access(requests, read_suffix_rules(spark, data_dir)))
-    traffic = Traffic.from_tables(trends, access, slots.unionByName(roll_up_slots(requests)), rules)
+    def rank_with_late_requests() -> DataFrame:
+        trends, access, slots = read_tables(spark, data_dir, *TRAFFIC_TABLES, days=affected)
+        access = access.unionByName(roll_up_access(requests, read_suffix_rules(spark, data_dir)))
+        slots = slots.unionByName(roll_up_slots(requests))
+        return Vote.on(Traffic.from_tables(trends, access, slots, rules), rules).ranking
 
-    old, new = side_by_side(spark, release_as_prepared, lambda: Vote.on(traffic, rules).ranking)
-    write_lists(new, root, days=affected)
+    old, new = side_by_side(spark, rank_as_prepared, rank_with_late_requests)
+    write_rankings(new, root, affected)
     old_ranks = on_days(old, affected).select(*NAME, F.col("rank").alias("old_rank"))
     return new.join(old_ranks, NAME, "left")

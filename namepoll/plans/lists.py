@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepoll.operators import categories, electorates, recounts
+from namepoll.operators import categories, comparisons, electorates, recounts
 from namepoll.operators.vote import Vote, cut_list
-from namepoll.plans.inputs import hold_vote, read_access, read_slots, read_traffic
+from namepoll.plans.inputs import (
+    hold_vote,
+    read_access,
+    read_slots,
+    read_suffix_rules,
+    read_traffic,
+)
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days, write_days
 from namepoll.sources.scratch import output_folder
@@ -44,6 +50,36 @@ def category_top_lists(
     return categories.best_of_each_category(ranking, entries, count)
 
 
+def one_name_per_site_list(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish each day's list with only the best name of every site, as crawlers need it."""
+    ranking = hold_vote(spark, data_dir, days, rules).ranking
+    best = categories.best_of_each_site(ranking, read_suffix_rules(spark, data_dir))
+    top_lists = cut_list(best, rules)
+    write_top_lists(top_lists, f"{output_folder(spark, out_dir)}/one_name_per_site_list", days=days)
+    return top_lists
+
+
+def consensus_top_list(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish one list from the voted one and other publishers', to offset each one's bias."""
+    own = comparisons.comparable(hold_vote(spark, data_dir, days, rules).top_list)
+    peers = comparisons.comparable_peers(read_table(spark, data_dir, "peer_lists", days))
+    top_lists = cut_list(comparisons.consensus(own, peers), rules)
+    write_top_lists(top_lists, f"{output_folder(spark, out_dir)}/consensus_top_list", days=days)
+    return top_lists
+
+
 def sld_ranking(
     spark: SparkSession,
     data_dir: str,

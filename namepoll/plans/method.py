@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from namepoll.operators import graphs, recounts
-from namepoll.operators.influence import contributions
+from namepoll.operators.influence import rank_intervals
 from namepoll.operators.profiles import threshold_effects
+from namepoll.operators.reinforcement import reinforced_scores
 from namepoll.operators.traffic import forward_access
-from namepoll.plans.inputs import hold_vote, read_access
+from namepoll.plans.inputs import hold_vote, read_access, read_traffic
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days
 from namepoll.sources.tables import read_table
@@ -44,6 +45,35 @@ def voting_rule_comparison(
     return recounts.rank_by_voting_rule(ballots, rules.ballot_length)
 
 
+def slot_length_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+    minutes: Sequence[int] = (10, 30, 60, 240),
+) -> DataFrame:
+    """Vote again with longer time slots, to show whether coarser and cheaper slot data would do."""
+    return recounts.rank_by_slot_length(read_traffic(spark, data_dir, days, rules), rules, minutes)
+
+
+def preference_formula_comparison(
+    spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Vote again with ballots ordered by volume alone, by duration alone and by their means."""
+    return recounts.rank_by_preference_formula(hold_vote(spark, data_dir, days, rules))
+
+
+def rank_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+    errors: float = 1.96,
+) -> DataFrame:
+    """Give every rank the range in which it could lie if other clients had happened to vote."""
+    return rank_intervals(hold_vote(spark, data_dir, days, rules), errors)
+
+
 def volume_baseline_comparison(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -70,7 +100,7 @@ def mutual_reinforcement_scores(
     passes: int = 10,
 ) -> DataFrame:
     """Refine the scores by trusting clients less when hardly anyone shares their favourites."""
-    return graphs.reinforced_scores(contributions(hold_vote(spark, data_dir, days, rules)), passes)
+    return reinforced_scores(hold_vote(spark, data_dir, days, rules), passes)
 
 
 def dense_voting_core(

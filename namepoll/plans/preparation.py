@@ -14,7 +14,7 @@ from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources.days import write_days
 from namepoll.sources.scratch import output_folder
-from namepoll.sources.tables import read_table, read_traffic_folders, write_traffic_folders
+from namepoll.sources.tables import keep_traffic_folders, read_table
 from namepoll.sources.text import write_top_lists
 
 
@@ -76,6 +76,4 @@ def ranking_from_request_log(
 
 
 def _keep(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:
-    root = f"{output_folder(rows.sparkSession, out_dir)}/{table}"
-    write_traffic_folders(rows, root)
-    return read_traffic_folders(rows.sparkSession, root, rows.schema)
+    return keep_traffic_folders(rows, f"{output_folder(rows.sparkSession, out_dir)}/{table}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namepoll.operators import profiles, sketches, weights
 from namepoll.operators.locations import locate_addresses
-from namepoll.operators.traffic import forward_access, parsed_pairs
+from namepoll.operators.traffic import forward_access, pair_requests, parsed_pairs
 from namepoll.plans.inputs import hold_vote, read_access, read_slots, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days, read_days, write_days
@@ -72,4 +72,5 @@ def approx_client_volume_quantiles(
     spark: SparkSession, data_dir: str, days: Days = None
 ) -> DataFrame:
     """Estimate the daily quantiles of the clients' request volumes and name counts."""
-    return sketches.volume_quantiles(weights.request_stats(read_access(spark, data_dir, days)))
+    pairs = pair_requests(read_access(spark, data_dir, days))
+    return sketches.volume_quantiles(weights.request_stats(pairs))

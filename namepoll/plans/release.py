@@ -1,24 +1,28 @@
 """The daily release: from one day's traffic folders to the published top list."""
 
-import hashlib
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namepoll.operators import preferences, vote, weights
-from namepoll.operators.traffic import Traffic, counted_access, counted_slots, eligible_names
+from namepoll.operators import preferences, traffic, vote, weights
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources import tables, text
+from namepoll.sources.days import no_rows
 from namepoll.sources.filesystem import SharedPath
+from namepoll.sources.journal import RunJournal
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder, store
 
-_LAST_STAGE = "top_list"
+_LOG = logging.getLogger(__name__)
+
+_LISTS = ("full_ranking", "top_list")
+_STAGES_FROM_PAIRS = ("max_requests", "preferences", "request_stats")
 
 
 def release_date(year: int | str, month: int | str, day: int | str) -> date:
@@ -57,137 +61,123 @@ class DailyRelease:
         self.out_dir = out_dir
         self.day = day
         self.rules = rules
-        self._run = self._open_run()
+        premises = [rules, *(self._input_version(name) for name in TRAFFIC_TABLES)]
+        self.journal = RunJournal(spark, self.folder("_runs"), premises)
 
     def run(self) -> DataFrame:
         """Run the stages that are still open and return the published top list."""
         scored, weighted = self.store_preferences_and_weights()
-        self._publish(self._parquet_stage("ballots", lambda: self.cast_ballots(scored, weighted)))
+        ballots = self._parquet_stage("ballots", lambda: self.cast_ballots(scored, weighted))
+        self.journal.once("drafts", lambda: self._write_drafts(ballots))
+        for stage in _LISTS:
+            self._publish(stage)
+        self.journal.finish()
+        _LOG.info("published the top list of %s in %s", self.day, self.folder("top_list"))
         return self.read_list("top_list")
 
     def folder(self, stage: str) -> str:
+        """Where the day's output of a stage lies."""
         return f"{self.out_dir}/{stage}/{self.day.isoformat()}"
 
-    def is_complete(self, stage: str) -> bool:
-        return (self._run / f"{stage}.done").exists()
-
     def read_list(self, stage: str) -> DataFrame:
         """The published `full_ranking` or `top_list`, as `domain, score, rank`."""
         return self._read_text(self.folder(stage), text.RANKING_FIELDS).drop("pdate")
 
     def store_preferences_and_weights(self) -> list[DataFrame]:
-        """The first half of the release, whose two branches run at the same time."""
-        trends, access, slots = side_by_side(
+        """The first half of the release. One shuffle of the traffic by pair serves both."""
+        trends, daily_access, interval_access = side_by_side(
             self.spark, *(partial(self._read_input, name) for name in TRAFFIC_TABLES)
         )
-        access, slots = counted_access(access, self.rules), counted_slots(slots, self.rules)
+        access = traffic.counted_access(daily_access, self.rules)
+        pairs, eligible, diversity = side_by_side(
+            self.spark,
+            lambda: self._sum_up_pairs(access, traffic.counted_slots(interval_access, self.rules)),
+            lambda: self._store_eligible(trends),
+            lambda: self._parquet_stage("sld_diversity", lambda: weights.sld_diversity(access)),
+        )
         return side_by_side(
             self.spark,
-            lambda: self._store_preferences(trends, access, slots),
-            lambda: self._store_weights(access),
+            lambda: self._store_preferences(pairs, eligible),
+            lambda: self._store_weights(pairs, diversity),
         )
 
     def cast_ballots(self, scored: DataFrame, weighted: DataFrame) -> DataFrame:
         """The rows of the stage `ballots`, from the stored preferences and weights."""
         return vote.ballot_report(vote.cast_ballots(scored, weighted), self.rules)
 
+    def _input_version(self, name: str) -> tuple:
+        path = self.inputs[name]
+        address = path if tables.is_flat(path) else tables.traffic_folder(path, self.day)
+        source = SharedPath(self.spark, address)
+        if not source.exists():
+            raise FileNotFoundError(f"{name} of {self.day}: {address} does not exist")
+        return address, source.signature()
+
     def _read_input(self, name: str) -> DataFrame:
         schema = tables.required_columns(name, self.rules)
         rows = tables.read_path(self.spark, self.inputs[name], schema, [self.day])
         if not tables.is_flat(self.inputs[name]):
             return rows
         root = f"{self.out_dir}/inputs/{name}"
-        self._once(name, lambda: tables.replace_traffic_day(rows, root, self.day))
+        self.journal.once(name, lambda: tables.write_traffic_folders(rows, root, [self.day]))
         return tables.read_traffic_folders(self.spark, root, schema, [self.day])
 
-    def _store_preferences(
-        self, trends: DataFrame, access: DataFrame, slots: DataFrame
-    ) -> DataFrame:
-        eligible = self._text_stage(
-            "eligible_names", eligible_names(trends, self.rules), text.ELIGIBLE_FIELDS
-        )
-        pairs = cache(lambda: store(preferences.eligible_pairs(Traffic(eligible, access, slots))))
-        maximum = self._parquet_stage("max_requests", lambda: preferences.request_maxima(pairs()))
-        return self._parquet_stage(
-            "preferences",
-            lambda: preferences.score_preferences(pairs(), maximum).select(
-                *preferences.PREFERENCE_COLUMNS
-            ),
-        )
-
-    def _store_weights(self, access: DataFrame) -> DataFrame:
-        requests = self._parquet_stage("request_stats", lambda: weights.request_stats(access))
-        diversity = self._parquet_stage("sld_diversity", lambda: weights.sld_diversity(access))
-        return self._parquet_stage(
-            "weights", lambda: weights.weigh_clients(weights.combine_stats(requests, diversity))
-        )
-
-    def _publish(self, ballots: DataFrame) -> None:
-        drafts = self._run / "drafts"
-        self._once("drafts", lambda: self._write_drafts(ballots, drafts.address))
-        for stage in ("full_ranking", _LAST_STAGE):
-            self._once(stage, partial(self._move_into_place, drafts / stage, stage))
-
-    def _write_drafts(self, ballots: DataFrame, drafts: str) -> None:
+    def _sum_up_pairs(self, access: DataFrame, slots: DataFrame) -> DataFrame:
+        """The pairs, computed only if a stage still needs them."""
+        pairs = traffic.requested_pairs(access, slots)
+        return pairs if all(map(self.journal.is_complete, _STAGES_FROM_PAIRS)) else store(pairs)
+
+    def _store_eligible(self, trends: DataFrame) -> DataFrame:
+        stage, names = "eligible_names", traffic.eligible_names(trends, self.rules)
+        folder = self.folder(stage)
+        self.journal.once(stage, lambda: _write_text(names, folder, text.ELIGIBLE_FIELDS))
+        return self._read_text(folder, text.ELIGIBLE_FIELDS)
+
+    def _store_preferences(self, pairs: DataFrame, eligible: DataFrame) -> DataFrame:
+        peaks = pairs.groupBy(*traffic.NAME).agg(F.max("req").alias("req"))
+        peaks = traffic.only_eligible(peaks, eligible)
+        maximum = self._parquet_stage("max_requests", lambda: preferences.request_maxima(peaks))
+        scored = preferences.score_preferences(traffic.only_eligible(pairs, eligible), maximum)
+        return self._parquet_stage("preferences", lambda: scored[preferences.PREFERENCE_COLUMNS])
+
+    def _store_weights(self, pairs: DataFrame, diversity: DataFrame) -> DataFrame:
+        requests = self._parquet_stage("request_stats", lambda: weights.request_stats(pairs))
+        totals = weights.combine_stats(requests, diversity)
+        return self._parquet_stage("weights", lambda: weights.weigh_clients(totals))
+
+    def _write_drafts(self, ballots: DataFrame) -> None:
         ranking = vote.rank_by_score(vote.tally(ballots, self.rules))
-        top_list = text.in_list_order(vote.cut_list(ranking, self.rules))
+        top_list = text.in_list_order(vote.cut_list(ranking, self.rules)).coalesce(1)
         side_by_side(
             self.spark,
-            lambda: self._write_text(ranking, f"{drafts}/full_ranking", text.RANKING_FIELDS),
-            lambda: self._write_text(
-                top_list.coalesce(1), f"{drafts}/{_LAST_STAGE}", text.RANKING_FIELDS
-            ),
+            lambda: _write_text(ranking.orderBy("rank"), self._draft("full_ranking").address),
+            lambda: _write_text(top_list, self._draft("top_list").address),
         )
 
-    def _move_into_place(self, draft: SharedPath, stage: str) -> None:
-        published = SharedPath(self.spark, self.folder(stage))
+    def _draft(self, stage: str) -> SharedPath:
+        return self.journal.folder / "drafts" / stage
+
+    def _publish(self, stage: str) -> None:
+        """Move a list into place, unless that happened before a stop."""
+        draft, published = self._draft(stage), SharedPath(self.spark, self.folder(stage))
         if draft.exists():
             if published.exists():
-                published.move_to(self._run / "superseded" / stage)
+                published.move_to(self.journal.folder / "superseded" / stage)
             draft.move_to(published)
 
-    def _once(self, stage: str, work: Callable[[], None]) -> None:
-        if not self.is_complete(stage):
-            work()
-            (self._run / f"{stage}.done").touch()
-
     def _parquet_stage(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        self._once(stage, lambda: build().write.mode("overwrite").parquet(self.folder(stage)))
-        return self.spark.read.parquet(self.folder(stage))
-
-    def _text_stage(self, stage: str, rows: DataFrame, fields: StructType) -> DataFrame:
-        self._once(stage, lambda: self._write_text(rows, self.folder(stage), fields))
-        return self._read_text(self.folder(stage), fields)
-
-    def _write_text(self, rows: DataFrame, folder: str, fields: StructType) -> None:
-        text.to_lines(rows, fields).drop("pdate").write.mode("overwrite").text(folder)
+        if self.journal.is_complete(stage):
+            _LOG.info("reusing %s of %s", stage, self.day)
+            return self.spark.read.parquet(self.folder(stage))
+        rows = build()
+        rows.write.mode("overwrite").parquet(self.folder(stage))
+        self.journal.record(stage)
+        return self.spark.read.schema(rows.schema).parquet(self.folder(stage))
 
     def _read_text(self, folder: str, fields: StructType) -> DataFrame:
         lines = self.spark.read.text(folder).withColumn("pdate", F.lit(self.day))
         return text.from_lines(lines, fields)
 
-    def _open_run(self) -> SharedPath:
-        runs = SharedPath(self.spark, self.folder("_runs"))
-        earlier, fingerprint = runs.entries(), self._fingerprint()
-        if earlier and earlier[-1].endswith(fingerprint):
-            if not (runs / earlier[-1] / f"{_LAST_STAGE}.done").exists():
-                return runs / earlier[-1]
-        run = runs / f"{len(earlier) + 1:06d}-{fingerprint}"
-        (run / "started").touch()
-        return run
-
-    def _fingerprint(self) -> str:
-        """A digest of all that the stages depend on, so that stale ones are never reused."""
-        facts: list[object] = [self.rules]
-        for name in TRAFFIC_TABLES:
-            path = self.inputs[name]
-            address = path if tables.is_flat(path) else tables.traffic_folder(path, self.day)
-            source = SharedPath(self.spark, address)
-            if not source.exists():
-                raise FileNotFoundError(f"{name} of {self.day}: {address} does not exist")
-            facts += [address, source.signature()]
-        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
-
 
 def open_release(
     spark: SparkSession, data_dir: str, out_dir: str, day: date, rules: VoteRules = DEFAULT_RULES
@@ -214,9 +204,14 @@ def daily_top_list_release(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
     """Release the latest day: store every stage, and publish the full ranking and the top list."""
-    trends = tables.read_table(spark, data_dir, "daily_trends", rules=rules)
-    latest = trends.agg(F.max("pdate")).first()[0]
+    latest = max(tables.table_days(spark, data_dir, "daily_trends"), default=None)
     if latest is None:
-        raise ValueError(f"{data_dir} has no day to release")
+        _LOG.warning("%s has no day to release", data_dir)
+        return no_rows(spark, text.RANKING_FIELDS)
     out_dir = output_folder(spark, out_dir)
     return release_day(spark, data_dir, out_dir, latest.year, latest.month, latest.day, rules)
+
+
+def _write_text(rows: DataFrame, folder: str, fields: StructType = text.RANKING_FIELDS) -> None:
+    writer = text.to_lines(rows, fields).drop("pdate").write.mode("overwrite")
+    writer.option("maxRecordsPerFile", 0).text(folder)

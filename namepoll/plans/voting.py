@@ -11,7 +11,7 @@ from namepoll.session import side_by_side
 from namepoll.sources import tables
 from namepoll.sources.days import Days, keep_days
 from namepoll.sources.scratch import output_folder, store
-from namepoll.sources.text import ELIGIBLE_FIELDS, read_lists, write_lists
+from namepoll.sources.text import ELIGIBLE_FIELDS, read_lists, write_lists, write_rankings
 
 
 def eligible_domains(
@@ -36,18 +36,21 @@ def eligible_access(
 
 
 def active_duration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count the ten-minute slots of each day in which each client asked for each name.
 
     The slots are read from day and slot folders; a flat table is first laid out so in `out_dir`.
     """
-    slots = tables.read_table(spark, data_dir, "interval_access", days)
+    slots = tables.read_table(spark, data_dir, "interval_access", days, rules)
     if tables.is_flat(tables.locate(spark, data_dir, "interval_access")):
-        root = f"{output_folder(spark, out_dir)}/interval_access"
-        tables.write_traffic_folders(slots, root)
-        slots = tables.read_traffic_folders(spark, root, slots.schema, days)
-    return active_durations(counted_slots(slots))
+        root = f"{output_folder(spark, out_dir)}/inputs/interval_access"
+        slots = tables.keep_traffic_folders(slots, root, days)
+    return active_durations(counted_slots(slots, rules))
 
 
 def client_preferences(
@@ -66,30 +69,42 @@ def client_preferences(
 
 
 def client_request_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give each client's daily volume, number of names and largest count for one name."""
-    stats = weights.request_stats(read_access(spark, data_dir, days))
+    stats = weights.request_stats(pair_requests(read_access(spark, data_dir, days, rules)))
     return keep_days(stats, f"{output_folder(spark, out_dir)}/client_request_stats", days)
 
 
 def client_sld_diversity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Count the distinct second-level domains that each client asked for on each day."""
-    diversity = weights.sld_diversity(read_access(spark, data_dir, days))
+    diversity = weights.sld_diversity(read_access(spark, data_dir, days, rules))
     return keep_days(diversity, f"{output_folder(spark, out_dir)}/client_sld_diversity", days)
 
 
 def client_weights(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Weight each client's vote by its volume and its diversity, storing all three."""
     out_dir = output_folder(spark, out_dir)
     stats = side_by_side(
         spark,
-        lambda: client_request_stats(spark, data_dir, out_dir, days),
-        lambda: client_sld_diversity(spark, data_dir, out_dir, days),
+        lambda: client_request_stats(spark, data_dir, out_dir, days, rules),
+        lambda: client_sld_diversity(spark, data_dir, out_dir, days, rules),
     )
     weighted = weights.weigh_clients(weights.combine_stats(*stats))
     return keep_days(weighted.select(*weights.WEIGHT_COLUMNS), f"{out_dir}/client_weights", days)
@@ -124,5 +139,5 @@ def daily_full_ranking(
 ) -> DataFrame:
     """Rank every voted name on every day in one job, and store each day's ranking as text."""
     ranking = hold_vote(spark, data_dir, days, rules).ranking
-    write_lists(ranking, f"{output_folder(spark, out_dir)}/daily_full_ranking", days=days)
+    write_rankings(ranking, f"{output_folder(spark, out_dir)}/daily_full_ranking", days)
     return ranking

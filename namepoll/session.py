@@ -16,15 +16,27 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a single machine: split even small files over all cores, list a day's slot folders without
+# starting a job for it, and keep generated code instead of fetching and compiling it again.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("namepoll")
+    builder = SparkSession.builder.appName("namepoll").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

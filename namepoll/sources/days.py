@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from namepoll.sources.filesystem import SharedPath
 # A choice of days; None stands for all that there are.
 Days = Sequence[date] | None
 
+_STAGING_NUMBERS = 2**30
+
 
 def distinct_days(rows: DataFrame) -> list[date]:
     """The days that occur in the rows, in order. The calendar bounds their number."""
@@ -24,6 +27,7 @@ def on_days(rows: DataFrame, days: Days) -> DataFrame:
 
 
 def day_folder(root: str, day: date) -> str:
+    """The folder of one day of an output."""
     return f"{root}/pdate={day.isoformat()}"
 
 
@@ -40,10 +44,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, form: str
+    spark: SparkSession, root: str, folders: Sequence[str] | None, schema: StructType, form: str
 ) -> DataFrame:
-    """Read some folders of a partitioned table without listing the others. Absent is empty."""
-    present = [folder for folder in folders if SharedPath(spark, folder).exists()]
+    """Read some day folders of a table without listing the others, or all. Absent is empty."""
+    if folders is None:
+        present = [root] if SharedPath(spark, root).entries("pdate=*") else []
+    else:
+        present = [folder for folder in folders if SharedPath(spark, folder).exists()]
     if not present:
         return no_rows(spark, schema)
     reader = spark.read.format(form).schema(schema).option("basePath", root)
@@ -54,10 +61,40 @@ def read_days(
     spark: SparkSession, root: str, schema: StructType, days: Days = None, form: str = "parquet"
 ) -> DataFrame:
     """Read the chosen days of an output."""
-    folders = [root] if days is None else [day_folder(root, day) for day in days]
+    folders = None if days is None else [day_folder(root, day) for day in days]
     return read_folders(spark, root, folders, schema, form)
 
 
+def replace_folders(
+    rows: DataFrame,
+    root: str,
+    levels: Sequence[str],
+    renewed: Sequence[str] = (),
+    form: str = "parquet",
+) -> None:
+    """Write the rows into folders nested by the columns `levels`, replacing those that get rows.
+
+    Inside the folders `renewed`, those that get no rows are emptied. All others are untouched.
+    """
+    leaves = [leaf for path in renewed for leaf in SharedPath(rows.sparkSession, path).leaves()]
+    earlier_files = [leaf.entries() for leaf in leaves]
+    writer = rows.write.format(form).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("maxRecordsPerFile", 0).partitionBy(*levels).save(root)
+    for leaf, files in zip(leaves, earlier_files):
+        if leaf.entries() == files:
+            rows.drop(*levels).limit(0).write.format(form).mode("overwrite").save(leaf.address)
+
+
+def extend_folders(rows: DataFrame, root: str, levels: Sequence[str]) -> None:
+    """Add the rows to Parquet folders nested by the columns `levels`.
+
+    Each call stages its files under a number of its own. Hadoop's committer would otherwise also
+    publish whatever a killed application had staged there.
+    """
+    staging = {"mapreduce.job.application.attempt.id": 1 + randbelow(_STAGING_NUMBERS)}
+    rows.write.mode("append").options(**staging).partitionBy(*levels).parquet(root)
+
+
 def write_days(
     rows: DataFrame,
     root: str,
@@ -65,17 +102,14 @@ def write_days(
     subfolders: Sequence[str] = (),
     form: str = "parquet",
 ) -> None:
-    """Replace the folders of the days that the rows hold, and leave all other days untouched.
+    """Replace the whole folders of the days that the rows hold, and leave other days untouched.
 
     A day named in `days` is replaced even if it has no rows any more.
     """
-    folders = [SharedPath(rows.sparkSession, day_folder(root, day)) for day in days or ()]
-    earlier_files = [folder.entries() for folder in folders]
-    writer = rows.write.format(form).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.option("maxRecordsPerFile", 0).partitionBy("pdate", *subfolders).save(root)
-    for folder, files in zip(folders, earlier_files):
-        if files and folder.entries() == files:
-            rows.drop("pdate").limit(0).write.format(form).mode("overwrite").save(folder.address)
+    if days is None and subfolders and SharedPath(rows.sparkSession, root).exists():
+        days = distinct_days(rows)
+    renewed = [day_folder(root, day) for day in days or ()]
+    replace_folders(rows, root, ["pdate", *subfolders], renewed, form)
 
 
 def keep_days(rows: DataFrame, root: str, days: Days = None) -> DataFrame:
@@ -86,6 +120,6 @@ def keep_days(rows: DataFrame, root: str, days: Days = None) -> DataFrame:
 
 def append_missing(rows: DataFrame, root: str, key: str) -> None:
     """Append the rows whose key their day does not hold yet, so that a repeat adds nothing."""
-    stored = read_days(rows.sparkSession, root, rows.schema, distinct_days(rows))
-    missing = rows.distinct().join(stored, key, "left_anti")
-    missing.write.mode("append").partitionBy("pdate").parquet(root)
+    if days := distinct_days(rows):
+        stored = read_days(rows.sparkSession, root, rows.schema, days)
+        extend_folders(rows.distinct().join(stored, key, "left_anti"), root, ["pdate"])

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,14 @@ class SharedPath:
         found = self._files.listStatus(self._path, matching)
         return sorted(status.getPath().getName() for status in found)
 
+    def leaves(self) -> Iterator["SharedPath"]:
+        """The innermost `COLUMN=VALUE` folders below this one, last first, or else itself."""
+        inner = self.entries("*=*")
+        for name in reversed(inner):
+            yield from (self / name).leaves()
+        if not inner and self.exists():
+            yield self
+
     def signature(self) -> tuple[int, int, int]:
         """File count, total size and modification time, which change when the content does."""
         content = self._files.getContentSummary(self._path)

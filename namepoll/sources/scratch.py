@@ -12,6 +12,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namepoll.session import side_by_side
 from namepoll.sources.filesystem import TemporaryFolder
@@ -48,6 +49,11 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_with_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows, each with a number of its own that is cheaper to join on than their key."""
+    return store(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def store_all(*frames: DataFrame) -> list[DataFrame]:
     """Store independent frames at the same time."""
     return side_by_side(frames[0].sparkSession, *(partial(store, rows) for rows in frames))

@@ -15,9 +15,17 @@ from pyspark.sql.types import StructField, StructType
 
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import Days, on_days, read_folders
+from namepoll.sources.days import (
+    Days,
+    distinct_days,
+    extend_folders,
+    on_days,
+    read_folders,
+    replace_folders,
+    stored_days,
+)
 from namepoll.sources.filesystem import SharedPath
-from namepoll.sources.schemas import INT, SCHEMAS, check_schema, without
+from namepoll.sources.schemas import DATE, INT, SCHEMAS, check_schema, columns, without
 
 _FLAT_SUFFIX = ".parquet"
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
@@ -32,10 +40,12 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def is_flat(path: str) -> bool:
-    return path.endswith(_FLAT_SUFFIX)
+    """Whether the table at `path` has the flat layout."""
+    return path.rstrip("/").endswith(_FLAT_SUFFIX)
 
 
 def traffic_folder(root: str, day: date) -> str:
+    """The folder of one day of a traffic table."""
     return f"{root}/pdate={day:%Y%m%d}"
 
 
@@ -81,7 +91,19 @@ def check_table(spark: SparkSession, path: str, schema: StructType, days: Days =
         _check_files(spark, path, schema)
         return
     for folder in [path] if days is None else [traffic_folder(path, day) for day in days]:
-        _check_files(spark, _last_leaf(spark, folder), without(schema, "pdate", "pnum"))
+        # One innermost folder shows the schema without listing the whole table.
+        leaf = next(SharedPath(spark, folder).leaves(), None)
+        if leaf is None:
+            raise FileNotFoundError(f"{folder} does not exist")
+        _check_files(spark, leaf.address, without(schema, "pdate", "pnum"))
+
+
+def table_days(spark: SparkSession, data_dir: str, name: str) -> list[date]:
+    """The days that a table holds, in order. Day folders tell them without being read."""
+    path = locate(spark, data_dir, name)
+    if is_flat(path):
+        return distinct_days(read_path(spark, path, columns(pdate=DATE)))
+    return stored_days(spark, path)
 
 
 def folder_schema(schema: StructType) -> StructType:
@@ -100,35 +122,40 @@ def read_traffic_folders(
     spark: SparkSession, root: str, schema: StructType, days: Days = None
 ) -> DataFrame:
     """Read day folders and all their slots in one scan. Absent folders are empty."""
-    folders = [root] if days is None else [traffic_folder(root, day) for day in days]
+    folders = None if days is None else [traffic_folder(root, day) for day in days]
     return with_folder_dates(read_folders(spark, root, folders, folder_schema(schema), "parquet"))
 
 
-def write_traffic_folders(rows: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write a traffic table as day folders, replacing or extending only those that get rows."""
-    day_number = F.year("pdate") * 10000 + F.month("pdate") * 100 + F.day("pdate")
-    writer = _spread_over_slots(rows).withColumn("pdate", day_number).write.mode(mode)
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("pdate", *_slot_level(rows)).parquet(root)
+def write_traffic_folders(rows: DataFrame, root: str, days: Days = None) -> None:
+    """Replace the whole folders of the days that the rows hold, and of those named in `days`."""
+    if days is None and SharedPath(rows.sparkSession, root).exists():
+        days = distinct_days(rows)
+    renewed = [traffic_folder(root, day) for day in days or ()]
+    replace_folders(_ready_for_folders(rows), root, _folder_levels(rows), renewed)
 
 
-def replace_traffic_day(rows: DataFrame, root: str, day: date) -> None:
-    """Make the rows the whole content of one day's folder, leaving no earlier slot behind."""
-    writer = _spread_over_slots(rows).drop("pdate").write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.partitionBy(*_slot_level(rows)).parquet(traffic_folder(root, day))
+def keep_traffic_folders(rows: DataFrame, root: str, days: Days = None) -> DataFrame:
+    """Write a traffic table as day folders and return it as stored."""
+    write_traffic_folders(rows, root, days)
+    return read_traffic_folders(rows.sparkSession, root, rows.schema, days)
 
 
-def _slot_level(rows: DataFrame) -> list[str]:
-    return ["pnum"] if "pnum" in rows.columns else []
+def extend_traffic_folders(rows: DataFrame, root: str) -> None:
+    """Add rows to the day folders of a traffic table."""
+    extend_folders(_ready_for_folders(rows), root, _folder_levels(rows))
 
 
-def _spread_over_slots(rows: DataFrame) -> DataFrame:
-    """Deal slot data out in ranges: a quiet slot gets one file, a busy one many tasks."""
-    if not _slot_level(rows):
-        return rows
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, "pdate", "pnum", "fqdn", "client_ip")
+def _folder_levels(rows: DataFrame) -> list[str]:
+    return [level for level in ("pdate", "pnum") if level in rows.columns]
+
+
+def _ready_for_folders(rows: DataFrame) -> DataFrame:
+    """Slot data is dealt out in ranges: a quiet slot gets one file, a busy one many tasks."""
+    if "pnum" in rows.columns:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(tasks, "pdate", "pnum", "fqdn", "client_ip")
+    day_number = F.year("pdate") * 10000 + F.month("pdate") * 100 + F.day("pdate")
+    return rows.withColumn("pdate", day_number)
 
 
 def _check_files(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -139,12 +166,3 @@ def _check_files(spark: SparkSession, path: str, schema: StructType) -> None:
             return
         raise
     check_schema(path, found, schema)
-
-
-def _last_leaf(spark: SparkSession, folder: str) -> str:
-    """One innermost folder, whose files show the schema without listing the whole table."""
-    path = SharedPath(spark, folder)
-    if not path.exists():
-        raise FileNotFoundError(f"{folder} does not exist")
-    inner = [name for name in path.entries() if name.startswith(("pdate=", "pnum="))]
-    return _last_leaf(spark, f"{folder}/{inner[-1]}") if inner else folder

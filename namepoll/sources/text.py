@@ -1,9 +1,12 @@
 """Lists as tab-separated text: one line per name, the name first, no header and no quoting.
 
-Names are written unchanged. The exceptions are tabs and line breaks, which take the decimal
-escapes of DNS zone files, and a backslash that would be mistaken for the start of one.
+Names are written unchanged, except for what no line of text can carry. Tabs, line breaks and a
+leading byte order mark take the decimal escapes of DNS zone files, and so does a backslash that
+would be mistaken for the start of one of these.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +19,8 @@ ELIGIBLE_FIELDS = columns(domain=TEXT, req=BIGINT, ip=BIGINT)
 
 _ESCAPES = {"\t": r"\009", "\n": r"\010", "\r": r"\013"}
 _ESCAPED_BACKSLASH = r"\092"
-_AMBIGUOUS_BACKSLASH = r"\\(?=009|010|013|092)"
+_ORDER_MARK, _ESCAPED_ORDER_MARK = "\N{BYTE ORDER MARK}", r"\239\187\191"
+_AMBIGUOUS_BACKSLASH = r"\\(?=009|010|013|092|239\\187\\191)"
 
 
 def to_lines(rows: DataFrame, fields: StructType) -> DataFrame:
@@ -49,6 +53,11 @@ def write_lists(
     write_days(to_lines(rows, fields), root, days, form="text")
 
 
+def write_rankings(ranking: DataFrame, root: str, days: Days = None) -> None:
+    """Write each day's ranking as many files that, taken by name, follow in rank order."""
+    write_lists(ranking.orderBy("pdate", "rank"), root, days=days)
+
+
 def write_top_lists(
     top_list: DataFrame, root: str, fields: StructType = RANKING_FIELDS, days: Days = None
 ) -> None:
@@ -64,13 +73,15 @@ def read_lists(
 
 
 def _escape(column: str) -> Column:
-    name = F.regexp_replace(column, _AMBIGUOUS_BACKSLASH, "\\" + _ESCAPED_BACKSLASH)
+    name = F.regexp_replace(column, _AMBIGUOUS_BACKSLASH, re.escape(_ESCAPED_BACKSLASH))
+    name = F.regexp_replace(name, rf"\A{_ORDER_MARK}", re.escape(_ESCAPED_ORDER_MARK))
     for character, escape in _ESCAPES.items():
         name = F.replace(name, F.lit(character), F.lit(escape))
     return name
 
 
 def _unescape(name: Column) -> Column:
-    for character, escape in _ESCAPES.items():
+    escapes = {**_ESCAPES, _ORDER_MARK: _ESCAPED_ORDER_MARK, "\\": _ESCAPED_BACKSLASH}
+    for character, escape in escapes.items():
         name = F.replace(name, F.lit(escape), F.lit(character))
-    return F.replace(name, F.lit(_ESCAPED_BACKSLASH), F.lit("\\"))
+    return name

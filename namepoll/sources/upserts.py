@@ -1,12 +1,13 @@
 """Applying changes to plain Parquet tables exactly once."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namepoll.sources.days import Days, no_rows, read_days, write_days
+from namepoll.sources.days import Days, day_folder, no_rows, read_days, replace_folders
 from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from namepoll.sources.scratch import store
@@ -30,9 +31,13 @@ class StoredTable:
         self._applied = SharedPath(spark, f"{root}/applied")
 
     def read(self, days: Days = None) -> DataFrame:
+        """The stored rows; `days` applies to a table that has the column `pdate`."""
+        if "pdate" not in self.schema.names and self._applied.has_entries():
+            return self.spark.read.schema(self.schema).parquet(self._rows)
         return read_days(self.spark, self._rows, self.schema, days)
 
     def has_applied(self, label: str) -> bool:
+        """Whether the change with this label is in the table."""
         return (self._applied / label).exists()
 
     def apply(
@@ -75,6 +80,30 @@ class StoredTable:
         (self._applied / label).touch()
 
 
+class DeliveryLog:
+    """Rows by day that are never rewritten: each delivery has its own folders, `delivery=LABEL`."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def put(self, delivery: str, rows: DataFrame) -> None:
+        """Add a delivery's rows; on a repeat they take the place of the earlier ones."""
+        labelled = rows.to(self.schema).withColumn("delivery", F.lit(delivery))
+        replace_folders(labelled, self.root, ["pdate", "delivery"])
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows of the chosen days, each with its `delivery`."""
+        schema = StructType([*self.schema, *columns(delivery=TEXT)])
+        return read_days(self.spark, self.root, schema, days)
+
+    def last_folder(self, day: date) -> SharedPath:
+        """The folder of the day's delivery with the greatest label."""
+        folder = SharedPath(self.spark, day_folder(self.root, day))
+        return folder / folder.entries("delivery=*")[-1]
+
+
 class RequestLedger:
     """Remembers which delivery first brought each request, so that later copies can be dropped.
 
@@ -83,20 +112,16 @@ class RequestLedger:
     needed that would lose very late requests.
     """
 
-    _SCHEMA = columns(request_id=BIGINT, hour=INT, pdate=DATE, delivery=TEXT)
-
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+        self._entries = DeliveryLog(spark, root, columns(request_id=BIGINT, hour=INT, pdate=DATE))
 
     def admit(self, delivery: str, requests: DataFrame) -> DataFrame:
         """Record and return the requests that no other delivery brought; the same on a repeat."""
         arrival = [F.to_date("received_ts").alias("pdate"), F.hour("received_ts").alias("hour")]
         hours = requests.select(*arrival).distinct().collect()
-        seen = read_days(self.spark, self.root, self._SCHEMA, list({at.pdate for at in hours}))
+        seen = self._entries.read(list({at.pdate for at in hours}))
         seen = seen.where(F.col("hour").isin({at.hour for at in hours}))
         seen = seen.where(F.col("delivery") != delivery)
         fresh = store(requests.distinct().join(seen, "request_id", "left_anti"))
-        entries = fresh.select("request_id", *arrival, F.lit(delivery).alias("delivery"))
-        write_days(entries, self.root, subfolders=["delivery"])
+        self._entries.put(delivery, fresh.select("request_id", *arrival))
         return fresh

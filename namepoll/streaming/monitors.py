@@ -18,7 +18,7 @@ from namepoll.sources.days import distinct_days, on_days
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
 from namepoll.sources.tables import read_table
-from namepoll.sources.upserts import RequestLedger, StoredTable
+from namepoll.sources.upserts import DeliveryLog, RequestLedger, StoredTable
 from namepoll.streaming.job import StreamJob, request_stream
 
 _SLOT = f"{SLOT_MINUTES} minutes"
@@ -83,7 +83,6 @@ class EligibilityCrossings(StreamJob):
 class TrailingHourTop(StreamJob):
     """Keeps, for the hour before every slot boundary, the `count` names with the most clients."""
 
-    SLOT_KEY = ("pdate", "slot_start", "domain", "ip")
     SLOTS = columns(pdate=DATE, slot_start=TIMESTAMP, domain=TEXT, ip=TEXT, request_cnt=BIGINT)
     LISTS = columns(
         window_end=TIMESTAMP,
@@ -98,18 +97,18 @@ class TrailingHourTop(StreamJob):
         super().__init__(spark, root)
         self.count = count
         self.ledger = RequestLedger(spark, f"{root}/ledger")
-        self.slots = StoredTable(spark, f"{root}/slots", self.SLOTS)
+        self.slots = DeliveryLog(spark, f"{root}/slots", self.SLOTS)
         self.lists = StoredTable(spark, f"{root}/lists", self.LISTS)
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self.ledger.admit(label, batch)
         days = distinct_days(fresh)
-        single = fresh.select("pdate", F.window("ts", _SLOT)["start"], "domain", "ip", F.lit(1))
-        single = single.toDF(*self.SLOTS.names)
-        self.slots.upsert(label, single, self._merge_slots, days)
+        slotted = fresh.withColumn("slot_start", F.window("ts", _SLOT)["start"])
+        counts = slotted.groupBy(*PAIR, "slot_start").agg(F.count("*").alias("request_cnt"))
+        self.slots.put(label, counts)
 
         # At most 144 windows end on a day, and one may reach into the day before.
-        changed = self._in_windows(single.select("slot_start").distinct())
+        changed = self._in_windows(slotted.select("slot_start").distinct())
         changed = F.broadcast(store(changed.select("window_end", "pdate").distinct()))
         nearby = {day + timedelta(offset) for day in days for offset in (-1, 0, 1)}
         recounted = self._in_windows(self.slots.read(list(nearby))).join(changed, changed.columns)
@@ -130,9 +129,6 @@ class TrailingHourTop(StreamJob):
         order = [F.col("client_cnt").desc(), "domain"]
         return first_rows(names, ["window_end"], order, self.count, "rank")
 
-    def _merge_slots(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.SLOT_KEY).agg(F.sum("request_cnt").alias("request_cnt"))
-
     @staticmethod
     def _in_windows(slots: DataFrame) -> DataFrame:
         """Each row once for every window around its slot, under the day on which that one ends."""

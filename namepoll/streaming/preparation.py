@@ -8,8 +8,8 @@ from namepoll.operators.request_log import ACCESS_KEY, SLOT_KEY, roll_up_slots
 from namepoll.operators.traffic import PAIR, counted_slots
 from namepoll.sources.days import Days, append_missing, distinct_days
 from namepoll.sources.schemas import BIGINT, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, columns
-from namepoll.sources.scratch import output_folder
-from namepoll.sources.tables import read_traffic_folders, write_traffic_folders
+from namepoll.sources.scratch import output_folder, store_all
+from namepoll.sources.tables import extend_traffic_folders, read_traffic_folders
 from namepoll.sources.upserts import RequestLedger, StoredTable
 from namepoll.streaming.job import StreamJob, read_stream, request_stream
 
@@ -21,14 +21,15 @@ class SlotFolders(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         is_late = F.col("received_ts") > F.col("ts") + F.expr(_SLOT_LATENESS)
-        append_missing(batch.where(is_late), f"{self.root}/late_requests", "request_id")
+        late, rows = store_all(batch.where(is_late), roll_up_slots(batch.where(~is_late)))
+        append_missing(late, f"{self.root}/late_requests", "request_id")
 
-        rows = roll_up_slots(batch.where(~is_late))
+        # Only the folders of the touched slots, at most 144 a day, can hold these rows already.
         touched = rows.select("pdate", "pnum").distinct().collect()
         stored = self._read(list({slot.pdate for slot in touched}))
         stored = stored.where(F.col("pnum").isin({slot.pnum for slot in touched}))
         new_rows = rows.join(stored, SLOT_KEY, "left_anti")
-        write_traffic_folders(new_rows, f"{self.root}/interval_access", "append")
+        extend_traffic_folders(new_rows, f"{self.root}/interval_access")
 
     def result(self) -> DataFrame:
         return self._read(None).select(*SLOT_KEY)

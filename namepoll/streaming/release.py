@@ -10,16 +10,16 @@ from namepoll.operators.suffixes import SuffixRules
 from namepoll.operators.traffic import Traffic
 from namepoll.operators.vote import Vote
 from namepoll.rules import DEFAULT_RULES, VoteRules
-from namepoll.sources.days import append_missing, day_folder, read_days, stored_days, write_days
-from namepoll.sources.filesystem import SharedPath
+from namepoll.sources.days import append_missing, stored_days
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
 from namepoll.sources.tables import read_table
 from namepoll.sources.text import read_lists, write_top_lists
+from namepoll.sources.upserts import DeliveryLog
 from namepoll.streaming.job import StreamJob, request_stream
 
 _COLLECTED = columns(
-    request_id=BIGINT, ts=TIMESTAMP, fqdn=TEXT, client_ip=TEXT, rtype=INT, pdate=DATE, batch=TEXT
+    request_id=BIGINT, ts=TIMESTAMP, fqdn=TEXT, client_ip=TEXT, rtype=INT, pdate=DATE
 )
 _PUBLISHED_MARK = "_published"
 
@@ -43,28 +43,27 @@ class ContinuousRelease(StreamJob):
         self.suffixes = suffixes
         self.rules = rules
         self.grace = grace
-        self._collected = f"{root}/collected"
+        self._collected = DeliveryLog(spark, f"{root}/collected", _COLLECTED)
         self._top_lists = f"{root}/top_lists"
 
     def process(self, batch: DataFrame, label: str) -> None:
         first_open_day = F.to_date(F.col("received_ts") - F.lit(self.grace))
         on_time = F.col("pdate") >= first_open_day
-        append_missing(batch.where(~on_time), f"{self.root}/missed_deadline", "request_id")
-        collected = batch.where(on_time).withColumn("batch", F.lit(label))
-        write_days(collected.select(*_COLLECTED.names), self._collected, subfolders=["batch"])
+        append_missing(store(batch.where(~on_time)), f"{self.root}/missed_deadline", "request_id")
+        self._collected.put(label, batch.where(on_time))
         self.close_days(before=batch.agg(F.max(first_open_day)).first()[0] or date.min)
 
     def close_days(self, before: date = date.max) -> None:
         """Publish the days before this one that have requests which their list does not reflect."""
         marks = {
-            day: self._mark_of_last_batch(day)
-            for day in stored_days(self.spark, self._collected)
+            day: self._collected.last_folder(day) / _PUBLISHED_MARK
+            for day in stored_days(self.spark, self._collected.root)
             if day < before
         }
         due = [day for day, mark in marks.items() if not mark.exists()]
         if not due:
             return
-        requests = read_days(self.spark, self._collected, _COLLECTED, due)
+        requests = self._collected.read(due)
         access = store(roll_up_access(requests, self.suffixes))
         tables = roll_up_trends(access), access, roll_up_slots(requests)
         vote = Vote.on(Traffic.from_tables(*tables, self.rules), self.rules)
@@ -75,10 +74,6 @@ class ContinuousRelease(StreamJob):
     def result(self) -> DataFrame:
         return read_lists(self.spark, self._top_lists)
 
-    def _mark_of_last_batch(self, day: date) -> SharedPath:
-        folder = SharedPath(self.spark, day_folder(self._collected, day))
-        return folder / folder.entries("batch=*")[-1] / _PUBLISHED_MARK
-
 
 def stream_daily_release(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES

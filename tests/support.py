@@ -1,14 +1,18 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from namepoll.definitions import sql_definition
 from namepoll.sources.schemas import SCHEMAS
@@ -16,12 +20,35 @@ from namepoll.sources.schemas import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session on the same cluster, with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
+    """A frame of these rows that, being handed over as Arrow data, needs no Python workers."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows as one Parquet file with the declared schema of `table`."""
-    schema = to_arrow_schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), path)
+
+
+def write_day_folders(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write traffic tables as day and slot folders and return their `data_dir`."""
+    for name, rows in tables.items():
+        table = _arrow_table(rows, SCHEMAS[name])
+        days = pa.array([f"{day:%Y%m%d}" for day in table["pdate"].to_pylist()])
+        table = table.drop_columns("pdate").append_column("pdate", days)
+        levels = [level for level in ("pdate", "pnum") if level in table.column_names]
+        pq.write_to_dataset(table, folder / name, levels)
+    return str(folder)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
@@ -49,6 +76,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)
 
 
+def rounded_rows(frame: DataFrame) -> list[tuple]:
+    """All rows in their natural order, with floats rounded to six decimals."""
+    return sorted(
+        tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+        for row in frame.collect()
+    )
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows; floats may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -77,10 +112,34 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(file): file.stat().st_mtime_ns for file in sorted(Path(folder).rglob("part-*"))}
 
 
+def lines_of(folder: Path | str) -> list[str]:
+    """The lines of the data files below a folder, taken by name."""
+    content = b"".join(Path(file).read_bytes() for file in data_files(folder))
+    return content.decode().split("\n")[:-1]
+
+
 def only_file_lines(folder: Path | str) -> list[str]:
     """The lines of a folder's single data file."""
-    (file,) = data_files(folder)
-    return Path(file).read_bytes().decode().split("\n")[:-1]
+    assert len(data_files(folder)) == 1
+    return lines_of(folder)
+
+
+class Stop(Exception):
+    """Stands for the sudden end of an application."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, at_call: int = 1) -> Iterator[None]:
+    """Raise `Stop` in place of one call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_once(*arguments, **keywords):
+        if next(calls) == at_call:
+            raise Stop(name)
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, stop_once):
+        yield
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -90,6 +149,11 @@ def final_plan(frame: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
