@@ -27,7 +27,8 @@ def reinforced_scores(vote: Vote, passes: int) -> DataFrame:
     names salted. They then stay where they are, and a pass moves just the scores and the trust.
     """
     names, votes = _numbered_votes(vote)
-    scores = names.select("name", "shards", F.col("first_score").alias("score"))
+    first = _scaled_to_best(names, "first_score")
+    scores = first.select("name", "shards", F.col("first_score").alias("score"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     with _kept_by(votes, "voter") as by_voter, _kept_by(votes, "name", "shard") as by_name:
         for remaining in reversed(range(passes - 1)):
@@ -38,7 +39,6 @@ def reinforced_scores(vote: Vote, passes: int) -> DataFrame:
             scores = trusted.agg(F.expr("sum(points * trust) as score"))
             if remaining % _PASSES_PER_CHECKPOINT == 0:
                 scores = _scaled_to_best(store(scores), "score")
-    first = _scaled_to_best(names, "first_score")
     return first.join(scores.select("name", "score"), "name").select(*NAME, "first_score", "score")
 
 

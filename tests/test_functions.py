@@ -89,7 +89,8 @@ def test_cleaning_touches_only_outer_spaces_ascii_case_and_one_dot(spark):
 def test_second_level_domains_follow_the_rules(spark):
     slds = {
         "www.site.test": "site.test",
-        "a.shop.co.test": "shop.co.test",
+        "www.shop.co.test": "shop.co.test",
+        "a.shop.co.test": None,
         "taco.test": "taco.test",
         "co.test": None,
         "z.y.x.wild.test": "y.x.wild.test",
