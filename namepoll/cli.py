@@ -47,8 +47,10 @@ def _run(options: argparse.Namespace) -> DataFrame:
     accepted = inspect.signature(job).parameters
     chosen = {"days": options.days, "rules": None if rules == DEFAULT_RULES else rules}
     settings = {name: value for name, value in chosen.items() if value}
-    if refused := settings.keys() - accepted.keys():
+    texts = dict(_assignment(text) for text in options.set)
+    if refused := {*settings, *texts} - accepted.keys():
         raise ValueError(f"{options.job} takes no {' and no '.join(sorted(refused))}")
+    settings |= {name: _parse_like(accepted[name].default, text) for name, text in texts.items()}
     if "out_dir" in accepted:
         settings["out_dir"] = options.out
     spark = build_session(options.master)
@@ -57,6 +59,20 @@ def _run(options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise ValueError(f"--set needs NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _parse_like(default: object, text: str) -> object:
+    """The value of a job's parameter, which has the type of its default."""
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], item) for item in text.split(","))
+    return text if default is None else type(default)(text)
+
+
 def _rules(options: argparse.Namespace) -> VoteRules:
     rules = VoteRules(**{name: getattr(options, name) for name in _NUMERIC_RULES})
     return replace(rules, parsed_rtype=None) if options.ignore_rtype else rules
@@ -86,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the job; lists are separated by commas",
+    )
     return parser
 
 

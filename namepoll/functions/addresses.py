@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_GROUP = "[0-9a-fA-F]{1,4}"
-_GROUPS = f"({_GROUP}(:{_GROUP}){{0,6}})?"
-_NOT_EIGHT_GROUPS = "(?!(:*+[^:]++){8})"
-_IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
-_IPV6 = rf"\A({_GROUP}(:{_GROUP}){{7}}|{_NOT_EIGHT_GROUPS}{_GROUPS}::{_GROUPS})\z"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_GROUP = "[0-9a-fA-F]{1,4}+"
+_GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}}+)?+"
+_NOT_EIGHT_GROUPS = "(?!(?::*+[^:]++){8})"
+_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
+_IPV6 = rf"\A(?:{_GROUP}(?::{_GROUP}){{7}}|{_NOT_EIGHT_GROUPS}{_GROUPS}::{_GROUPS})\z"
+_IPV4_OCTETS, _IPV6_GROUPS = 4, 8
 
 # A subnet is the first 24 bits of an IPv4 address or the first 48 bits of an IPv6 address.
-_SUBNET_OCTETS = 3
-_SUBNET_HEX_DIGITS = 12
+_SUBNET_OCTETS, _SUBNET_GROUPS = 3, 3
 
 
 def ip_version(address: Column) -> Column:
@@ -37,7 +37,7 @@ def hex_to_bits(digits: Column) -> Column:
 def subnet_of(address: Column) -> Column:
     """A key for the subnet of an address. Malformed text is a subnet of its own."""
     ipv4 = F.substring_index(address, ".", _SUBNET_OCTETS)
-    ipv6 = F.substring(_ipv6_hex(address), 1, _SUBNET_HEX_DIGITS)
+    ipv6 = _ipv6_hex(address, _SUBNET_GROUPS)
     return (
         F.when(address.rlike(_IPV4), F.concat(F.lit("4/"), ipv4))
         .when(address.rlike(_IPV6), F.concat(F.lit("6/"), ipv6))
@@ -46,13 +46,18 @@ def subnet_of(address: Column) -> Column:
 
 
 def _ipv4_hex(address: Column) -> Column:
-    octets = (F.split_part(address, F.lit("."), F.lit(part)) for part in range(1, 5))
+    octets = _first_fields(address, ".", _IPV4_OCTETS)
     return F.concat(*(F.lpad(F.hex(octet.try_cast("int")), 2, "0") for octet in octets))
 
 
-def _ipv6_hex(address: Column) -> Column:
-    omitted = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit("[^:]+")))
-    eight_groups = F.replace(address, F.lit("::"), F.concat(F.lit(":"), omitted))
-    padded = F.regexp_replace(eight_groups, "([^:]+)", "000$1")
-    digits = F.regexp_replace(padded, ":*[^:]*([^:]{4}):*", "$1")
-    return F.translate(digits, "abcdef", "ABCDEF")
+def _ipv6_hex(address: Column, groups: int = _IPV6_GROUPS) -> Column:
+    """`::` is stretched until the address has all its groups, of which the empty ones are zero."""
+    colons = F.length(address) - F.length(F.replace(address, F.lit(":")))
+    stretched = F.replace(address, F.lit("::"), F.repeat(F.lit(":"), _IPV6_GROUPS + 1 - colons))
+    padded = (F.lpad(group, 4, "0") for group in _first_fields(stretched, ":", groups))
+    return F.upper(F.concat(*padded))
+
+
+def _first_fields(text: Column, separator: str, count: int) -> list[Column]:
+    heads = (F.substring_index(text, separator, fields) for fields in range(1, count + 1))
+    return [F.substring_index(head, separator, -1) for head in heads]

@@ -4,6 +4,8 @@ A set of slots is held as three 48-bit masks. Masks merge by bitwise OR, so repe
 harmless and a pair's slots collapse to 24 bytes before they are shuffled.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,21 +58,36 @@ def active_share(minutes: int) -> Column:
     return periods / (SLOTS_PER_DAY // slots)
 
 
-def slot_pattern() -> Column:
-    """The set as text with one character per slot from midnight on, `1` where it is active."""
-    return F.concat(*(F.reverse(F.lpad(F.bin(mask), _SLOTS_PER_MASK, "0")) for mask in MASKS))
+def first_slot() -> Column:
+    """The earliest slot of the set."""
+    starts = (
+        F.when(mask != 0, offset + F.bit_count((mask - 1).bitwiseAND(F.bitwise_not(mask))))
+        for offset, mask in _masks_by_offset()
+    )
+    return F.coalesce(*starts)
+
 
+def last_slot() -> Column:
+    """The latest slot of the set."""
+    ends = (
+        F.when(mask != 0, offset + F.length(F.bin(mask)) - 1)
+        for offset, mask in reversed(_masks_by_offset())
+    )
+    return F.coalesce(*ends)
 
-def first_slot(pattern: Column) -> Column:
-    """The earliest active slot of a pattern."""
-    return F.instr(pattern, "1") - 1
 
+def longest_run() -> Column:
+    """The length of the longest run of consecutive slots in a set that is not empty.
 
-def last_slot(pattern: Column) -> Column:
-    """The latest active slot of a pattern."""
-    return SLOTS_PER_DAY - F.instr(F.reverse(pattern), "1")
+    Most sets have no two adjacent slots. Only the others are spelled out as binary digits.
+    """
+    masks = [F.col(mask) for mask in MASKS]
+    inside = [F.shiftright(mask, 1).bitwiseAND(mask) for mask in masks]
+    across = [F.shiftright(a, _SLOTS_PER_MASK - 1).bitwiseAND(b) for a, b in pairwise(masks)]
+    digits = F.concat(*(F.lpad(F.bin(mask), _SLOTS_PER_MASK, "0") for mask in reversed(masks)))
+    runs = F.regexp_extract_all(digits, F.lit("11+"), 0)
+    return F.when(F.greatest(*inside, *across) > 0, F.length(F.array_max(runs))).otherwise(1)
 
 
-def longest_run(pattern: Column) -> Column:
-    """The length of the longest run of consecutive active slots of a pattern."""
-    return F.length(F.array_max(F.split(pattern, "0+")))
+def _masks_by_offset() -> list[tuple[int, Column]]:
+    return [(part * _SLOTS_PER_MASK, F.col(mask)) for part, mask in enumerate(MASKS)]

@@ -10,7 +10,7 @@ from namepoll.functions.scoring import whole_quotient
 from namepoll.operators.traffic import NAME, is_parsed
 from namepoll.sources.days import distinct_days, on_days
 
-_BASELINE_DAYS = 3
+BASELINE_DAYS = 3
 
 
 def audience_surges(daily_trends: DataFrame, min_clients: int, factor: int) -> DataFrame:
@@ -18,14 +18,14 @@ def audience_surges(daily_trends: DataFrame, min_clients: int, factor: int) -> D
 
     A day is judged only if the table has all three; a name absent from one of them counts 0 there.
     """
-    lags = range(1, _BASELINE_DAYS + 1)
+    lags = range(1, BASELINE_DAYS + 1)
     known = set(distinct_days(daily_trends))
     judged = [day for day in known if all(day - timedelta(lag) in known for lag in lags)]
     usable = daily_trends.where(is_parsed() & is_forward("fqdn") & (F.col("client_cnt") > 0))
     spread = usable.withColumn("lag", F.explode(F.lit([0, *lags])))
     spread = spread.withColumns({"pdate": F.date_add("pdate", "lag"), "domain": F.col("fqdn")})
     today, *before = (F.expr(f"max(if(lag = {lag}, client_cnt, 0))") for lag in (0, *lags))
-    baseline = F.sort_array(F.array(*before))[_BASELINE_DAYS // 2]
+    baseline = F.sort_array(F.array(*before))[BASELINE_DAYS // 2]
     names = on_days(spread, judged).groupBy(*NAME)
     names = names.agg(today.alias("client_cnt"), baseline.alias("baseline"))
     jumped = whole_quotient(F.col("client_cnt"), factor) >= F.col("baseline")

@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.operators.ordering import number_rows
-from namepoll.operators.traffic import NAME
+from namepoll.operators.traffic import NAME, day_last
 
-# A score as the JVM prints it, such as 1.25E7, and a rank that fits a 64-bit integer.
-_SCORE = r"\A[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
-_RANK = r"\A[0-9]{1,18}\z"
+# The fields of a line: any name, a score as the JVM prints it, such as 1.25E7, and a positive rank
+# that fits a 64-bit integer.
+_DOMAIN = r"\A[^\t]+\t"
+_SCORE = r"[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?\t"
+_RANK = r"(?=0*[1-9])[0-9]{1,18}\r?\z"
 
 
 def parse_lines(ranking_archive: DataFrame) -> DataFrame:
-    """Add `domain`, `score` and `rank` to each line, and the `reason` if it is invalid."""
-    fields = F.split(F.regexp_replace("raw_line", r"\r\z", ""), "\t")
-    domain, score_text, rank_text = (F.get("fields", at) for at in range(3))
-    score, rank = score_text.try_cast("double"), rank_text.try_cast("bigint")
+    """Add `domain`, `score` and `rank` to each line, and the `reason` if it is invalid.
+
+    A sound line costs a single match; only the others are examined field by field.
+    """
+    line = F.col("raw_line")
+    fields = {
+        "domain": F.substring_index(line, "\t", 1),
+        "score": F.substring_index(F.substring_index(line, "\t", 2), "\t", -1).try_cast("double"),
+        "rank": F.rtrim(F.substring_index(line, "\t", -1), F.lit("\r")).try_cast("bigint"),
+    }
+    is_finite = F.col("score") < float("inf")
     reason = (
-        F.when(F.size("fields") != 3, "wrong_field_count")
-        .when(domain == "", "no_domain")
-        .when(~score_text.rlike(_SCORE) | (score == float("inf")), "bad_score")
-        .when(~rank_text.rlike(_RANK) | (rank < 1), "bad_rank")
+        F.when(line.rlike(_DOMAIN + _SCORE + _RANK) & is_finite, None)
+        .when(F.regexp_count(line, F.lit("\t")) != 2, "wrong_field_count")
+        .when(~line.rlike(_DOMAIN), "no_domain")
+        .when(~(line.rlike(_DOMAIN + _SCORE) & is_finite), "bad_score")
+        .otherwise("bad_rank")
     )
-    parsed = {"domain": domain, "score": score, "rank": rank, "reason": reason}
-    return ranking_archive.withColumn("fields", fields).withColumns(parsed).drop("fields")
+    return ranking_archive.withColumns(fields).withColumn("reason", reason)
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
@@ -34,7 +43,8 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def listed_names(parsed: DataFrame) -> DataFrame:
     """One row per day and validly listed name: its lowest rank, and then its highest score."""
     entry = F.struct("rank", (-F.col("score")).alias("negated_score"))
-    best = parsed.where(F.col("reason").isNull()).groupBy(*NAME).agg(F.min(entry).alias("best"))
+    names = parsed.where(F.col("reason").isNull()).groupBy(*day_last(NAME))
+    best = names.agg(F.min(entry).alias("best"))
     return best.select(*NAME, F.abs("best.negated_score").alias("score"), "best.rank")
 
 
@@ -44,15 +54,18 @@ def check_releases(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("line_cnt"), F.count("reason").alias("invalid_lines")
     )
     ordered = number_rows(listed_names(parsed), ["pdate"], ["rank", "domain"], "position")
-    holders = ordered.groupBy("pdate", "rank").agg(F.count("*").alias("names"))
-    ranks = holders.groupBy("pdate").agg(
-        F.sum("names").alias("name_cnt"),
-        (F.max("rank") - F.count("*")).alias("missing_ranks"),
-        F.count_if(F.col("names") > 1).alias("shared_ranks"),
-    )
     before = ordered.select(
-        "pdate", (F.col("position") + 1).alias("position"), F.col("score").alias("score_before")
+        "pdate",
+        (F.col("position") + 1).alias("position"),
+        F.col("rank").alias("rank_before"),
+        F.col("score").alias("score_before"),
+    )
+    is_tied = F.col("rank") == F.col("rank_before")
+    steps = ordered.join(before, ["position", "pdate"], "left")
+    names = steps.groupBy("pdate").agg(
+        F.count("*").alias("name_cnt"),
+        (F.max("rank") - F.count("*") + F.count_if(is_tied)).alias("missing_ranks"),
+        F.count_distinct(F.when(is_tied, F.col("rank"))).alias("shared_ranks"),
+        F.count_if(F.col("score") > F.col("score_before")).alias("order_breaks"),
     )
-    steps = ordered.join(before, ["pdate", "position"]).groupBy("pdate")
-    breaks = steps.agg(F.count_if(F.col("score") > F.col("score_before")).alias("order_breaks"))
-    return lines.join(ranks, "pdate", "left").join(breaks, "pdate", "left").fillna(0)
+    return lines.join(names, "pdate", "left").fillna(0)

@@ -61,11 +61,8 @@ def without_flagged(vote: Vote, client_reviews: DataFrame) -> Vote:
     day = F.col("pdate")
     during = (F.col("since") <= day) & (F.col("until").isNull() | (day < F.col("until")))
     flagged = (F.col("ip") == F.col("flagged_ip")) & during
-    return replace(
-        vote,
-        pairs=vote.pairs.join(periods, flagged, "left_anti"),
-        clients=vote.clients.join(periods, flagged, "left_anti"),
-    )
+    kept = (rows.join(periods, flagged, "left_anti") for rows in (vote.pairs, vote.clients))
+    return Vote(*store_all(*kept), vote.rules)
 
 
 def sld_vote(access: DataFrame, slots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> Vote:
@@ -73,7 +70,7 @@ def sld_vote(access: DataFrame, slots: DataFrame, rules: VoteRules = DEFAULT_RUL
     requests = access.where(is_forward("sld")).groupBy(*PAIR, "sld").agg(F.sum("req").alias("req"))
     timed = requests.join(slot_sets(slots), PAIR, "left").withColumn("domain", F.col("sld"))
     pairs, clients = store_all(_pooled_pairs(timed), client_totals(access))
-    return Vote(_busy_pairs(pairs, rules), clients, rules)
+    return Vote(store(_busy_pairs(pairs, rules)), clients, rules)
 
 
 def purchase_vote(
@@ -104,7 +101,7 @@ def purchase_vote(
         F.count_distinct("p_brand").alias("sld_cnt"),
         F.count("*").alias("name_bound"),
     )
-    return Vote(_busy_pairs(pairs.drop("p_brand"), rules), store(clients), rules)
+    return Vote(*store_all(_busy_pairs(pairs.drop("p_brand"), rules), clients), rules)
 
 
 def _pooled_pairs(rows: DataFrame) -> DataFrame:

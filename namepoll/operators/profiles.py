@@ -53,6 +53,20 @@ def suffix_traffic(access: DataFrame, suffixes: SuffixRules) -> DataFrame:
     return grid.withColumn("day_coverage", F.avg(in_use).over(Window.partitionBy("pdate")))
 
 
+def turnout(vote: Vote) -> DataFrame:
+    """Per day with voters: their number, the places on their ballots, and those without points."""
+    timed = vote.pairs.where(F.col("ad") > 0)
+    lengths = timed.groupBy(*CLIENT).agg(F.count("*").alias("places"))
+    beyond_last_place = F.greatest(F.col("places") - vote.rules.ballot_length, F.lit(0))
+    ballots = lengths.join(vote.weights, CLIENT, "left_semi")
+    return ballots.groupBy("pdate").agg(
+        F.count("*").alias("voter_cnt"),
+        F.sum("places").alias("place_cnt"),
+        F.sum(beyond_last_place).alias("unscored_places"),
+        F.max("places").alias("longest_ballot"),
+    )
+
+
 def weight_deciles(weights: DataFrame) -> DataFrame:
     """Each day's clients in ten groups by weight, with their shares of weight and of requests."""
     clients = weights.select(*CLIENT, "weight", "sum_cnt")

@@ -26,6 +26,7 @@ from namepoll.operators.vote import (
     weighted,
 )
 from namepoll.rules import MAX_BALLOT_LENGTH, VoteRules
+from namepoll.sources.days import Days, on_days
 from namepoll.sources.scratch import store
 
 UNKNOWN_AREA = "unknown"
@@ -45,12 +46,13 @@ def rank_by_area(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     return rank_by_score(scores, ["pdate", "area"])
 
 
-def rank_over_window(scores: DataFrame, window_days: int) -> DataFrame:
-    """For each day with scores, a ranking by their sum over the trailing `window_days` days."""
+def rank_over_window(scores: DataFrame, window_days: int, days: Days = None) -> DataFrame:
+    """For each of the `days` with scores, a ranking by their sum over the last `window_days`."""
     scores = store(scores)
+    ranked_days = on_days(scores, days).select("pdate").distinct()
     later_days = F.sequence("pdate", F.date_add("pdate", window_days - 1))
     spread = scores.withColumn("pdate", F.explode(later_days))
-    spread = spread.join(F.broadcast(scores.select("pdate").distinct()), "pdate")
+    spread = spread.join(F.broadcast(ranked_days), "pdate")
     totals = spread.groupBy(*NAME).agg(
         F.sum("score").alias("score"), F.count("*").cast("int").alias("days_ranked")
     )

@@ -16,7 +16,8 @@ SLOT_KEY = ["pdate", "pnum", "fqdn", "client_ip", "rtype"]
 
 # Limits of DNS: 253 characters per name, and 1 to 63 letters, digits, "-" or "_" per label.
 _MAX_NAME_LENGTH = 253
-_BAD_LABEL = r"[^a-z0-9_.-]|(\A|\.)(\.|\z|[^.]{64})"
+_LABEL = "[a-z0-9_-]{1,63}+"
+_SOUND_LABELS = rf"\A{_LABEL}(?:\.{_LABEL})*+\z"
 
 
 def with_name_and_day(log: DataFrame) -> DataFrame:
@@ -31,8 +32,17 @@ def usable_requests(log: DataFrame) -> DataFrame:
 
 
 def judge_requests(log: DataFrame) -> DataFrame:
-    """Each request once, with the first `reason` to reject it, or null if it is good."""
-    return with_name_and_day(log.distinct()).withColumn("reason", _rejection_reason())
+    """Each request once, with its `verdict` and, if that is `rejected`, the first `reason` why.
+
+    The `pdate` of a rejected request is the day of its arrival, as its own time may be the fault.
+    """
+    is_good = F.col("reason").isNull()
+    filing = {
+        "verdict": F.when(is_good, "accepted").otherwise("rejected"),
+        "pdate": F.when(is_good, F.col("pdate")).otherwise(F.to_date("received_ts")),
+    }
+    judged = with_name_and_day(log.distinct()).withColumn("reason", _rejection_reason())
+    return judged.withColumns(filing)
 
 
 def count_requests(requests: DataFrame) -> DataFrame:
@@ -66,6 +76,6 @@ def _rejection_reason() -> Column:
         .when(F.col("rtype").isNull(), "no_rtype")
         .when(name.isNull() | (name == ""), "no_name")
         .when(F.length(name) > _MAX_NAME_LENGTH, "name_too_long")
-        .when(name.rlike(_BAD_LABEL), "bad_label")
+        .when(~name.rlike(_SOUND_LABELS), "bad_label")
         .when(F.col("ts") > F.col("received_ts"), "clock_ahead")
     )

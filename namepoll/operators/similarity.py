@@ -93,7 +93,7 @@ def similar_groups(
 
 def _band_meetings(items: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that share a MinHash band and are near enough in size to be similar."""
-    bands = store(_band_hashes(items)).select("set_id", "size", F.explode("bands").alias("band"))
+    bands = store(_band_hashes(items))
     shared_bands = bands.groupBy("band").count().where(F.col("count") > 1)
     bands = look_up(bands, shared_bands, ["band"], "left_semi")
     meetings = tiled_join(_side(bands, "a"), _side(bands, "b"), ["band"], "a")
@@ -101,17 +101,18 @@ def _band_meetings(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _band_hashes(items: DataFrame) -> DataFrame:
-    """Each set's MinHash bands. Its items are brought together first, a large set's in shards."""
+    """One row per set and MinHash `band`.
 
-    def band(first_seed: int) -> str:
-        seeds = range(first_seed, first_seed + _HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64(code, {seed}))' for seed in seeds)})"
-
-    bands = ", ".join(band(number * _HASHES_PER_BAND) for number in range(_BANDS))
+    A set's items are first brought together, a large set's in shards, so that their many hashes
+    are reduced to minima before anything more is shuffled.
+    """
     coded = items.select("set_id", "size", F.xxhash64("item").alias("code"))
     shard = F.pmod("code", shard_count(items.sparkSession, F.col("size")))
-    sets = coded.repartition("set_id", shard).groupBy("set_id", "size")
-    return sets.agg(F.expr(f"array({bands}) as bands"))
+    together = coded.repartition("set_id", shard).sortWithinPartitions("set_id")
+    numbered = together.withColumn("number", F.explode(F.lit(list(range(_BANDS)))))
+    minima = (F.min(F.xxhash64("code", "number", F.lit(row))) for row in range(_HASHES_PER_BAND))
+    bands = numbered.groupBy("set_id", "size", "number").agg(F.xxhash64(*minima).alias("band"))
+    return bands.drop("number")
 
 
 def _leading_items(

@@ -60,11 +60,10 @@ def rank_history_upsert(
     """Keep a table of every name's listing history, upserting the releases that it still lacks."""
     root = f"{output_folder(spark, out_dir)}/rank_history"
     table = StoredTable(spark, root, history.HISTORY_SCHEMA)
-    parsed = _parse_archive(spark, data_dir, days)
-    lists = archive.listed_names(parsed)
-    for day in distinct_days(lists):
-        release = history.as_history(on_days(lists, [day]))
-        table.upsert(day.isoformat(), release, history.merge_histories)
+    lines = read_table(spark, data_dir, "ranking_archive", days)
+    for day in distinct_days(archive.listed_names(archive.parse_lines(lines))):
+        release = archive.listed_names(archive.parse_lines(on_days(lines, [day])))
+        table.upsert(day.isoformat(), history.as_history(release), history.merge_histories)
     return table.read()
 
 

@@ -6,33 +6,38 @@ from namepoll.operators.request_log import usable_requests
 from namepoll.operators.suffixes import SuffixRules
 from namepoll.operators.traffic import Traffic, counted_access, counted_slots, eligible_names
 from namepoll.operators.vote import Vote
+from namepoll.plans.summaries import VoteSummaries
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days
 from namepoll.sources.schemas import TRAFFIC_TABLES
-from namepoll.sources.tables import read_table, read_tables
+from namepoll.sources.tables import read_table, read_tables, table_days
 
 
 def read_eligible(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
+    """The names that stand in each day's vote."""
     return eligible_names(read_table(spark, data_dir, "daily_trends", days, rules), rules)
 
 
 def read_access(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
+    """The rows of `daily_access` that count."""
     return counted_access(read_table(spark, data_dir, "daily_access", days, rules), rules)
 
 
 def read_slots(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
+    """The rows of `interval_access` that count."""
     return counted_slots(read_table(spark, data_dir, "interval_access", days, rules), rules)
 
 
 def read_traffic(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> Traffic:
+    """All that a vote is counted from."""
     tables = read_tables(spark, data_dir, *TRAFFIC_TABLES, days=days, rules=rules)
     return Traffic.from_tables(*tables, rules)
 
@@ -40,12 +45,24 @@ def read_traffic(
 def hold_vote(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> Vote:
-    return Vote.on(read_traffic(spark, data_dir, days, rules), rules)
+    """The vote of these days. It starts from summaries in `data_dir` if they are current."""
+    stored = VoteSummaries(spark, data_dir, data_dir, rules).stored_vote(days)
+    return stored or Vote.on(read_traffic(spark, data_dir, days, rules), rules)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable requests of the raw log."""
     return usable_requests(read_table(spark, data_dir, "dns_requests"))
 
 
 def read_suffix_rules(spark: SparkSession, data_dir: str) -> SuffixRules:
+    """The suffixes under which names are registered."""
     return SuffixRules(read_table(spark, data_dir, "suffix_rules"))
+
+
+def with_earlier_days(spark: SparkSession, data_dir: str, days: Days, count: int) -> Days:
+    """The days with traffic that are chosen, or lie at most `count` days before a chosen one."""
+    if days is None:
+        return None
+    known = table_days(spark, data_dir, "daily_trends")
+    return [day for day in known if any(0 <= (chosen - day).days <= count for chosen in days)]

@@ -11,11 +11,12 @@ from namepoll.plans.inputs import hold_vote, read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources.days import distinct_days, on_days, stored_days
+from namepoll.sources.deliveries import RequestLedger
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import read_table, read_tables, table_days
 from namepoll.sources.text import write_rankings
-from namepoll.sources.upserts import RequestLedger, StoredTable
+from namepoll.sources.upserts import StoredTable
 
 
 def late_requests_merge(
@@ -34,7 +35,8 @@ def late_requests_merge(
     delivered = on_days(read_requests(spark, data_dir), distinct_days(daily_access))
     label = late_requests.delivery_label(delivered)
     if not table.has_applied(label):
-        fresh = RequestLedger(spark, f"{root}/ledger").admit(label, delivered)
+        ledger = RequestLedger(spark, f"{root}/ledger")
+        fresh = ledger.admit(label, delivered, completed=table.applied_labels())
         late = roll_up_access(fresh, read_suffix_rules(spark, data_dir))
         table.apply(label, lambda rows: late_requests.merge_late(rows, late), distinct_days(fresh))
     return table.read()
@@ -60,9 +62,12 @@ def late_day_rerelease(
         return ranking
 
     def rank_with_late_requests() -> DataFrame:
-        trends, access, slots = read_tables(spark, data_dir, *TRAFFIC_TABLES, days=affected)
-        access = access.unionByName(roll_up_access(requests, read_suffix_rules(spark, data_dir)))
-        slots = slots.unionByName(roll_up_slots(requests))
+        trends, access, slots = read_tables(
+            spark, data_dir, *TRAFFIC_TABLES, days=affected, rules=rules
+        )
+        late_access = roll_up_access(requests, read_suffix_rules(spark, data_dir))
+        access = access.union(late_access.select(*access.columns))
+        slots = slots.union(roll_up_slots(requests).select(*slots.columns))
         return Vote.on(Traffic.from_tables(trends, access, slots, rules), rules).ranking
 
     old, new = side_by_side(spark, rank_as_prepared, rank_with_late_requests)

@@ -13,6 +13,7 @@ from namepoll.plans.inputs import (
     read_slots,
     read_suffix_rules,
     read_traffic,
+    with_earlier_days,
 )
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days, write_days
@@ -95,10 +96,16 @@ def sld_ranking(
 
 
 def rolling_week_ranking(
-    spark: SparkSession, data_dir: str, rules: VoteRules = DEFAULT_RULES, window_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+    window_days: int = 7,
 ) -> DataFrame:
     """Give a steadier list by adding up each name's scores over the trailing week."""
-    return recounts.rank_over_window(hold_vote(spark, data_dir, rules=rules).scores, window_days)
+    needed = with_earlier_days(spark, data_dir, days, window_days - 1)
+    scores = hold_vote(spark, data_dir, needed, rules).scores
+    return recounts.rank_over_window(scores, window_days, days)
 
 
 def area_rankings(

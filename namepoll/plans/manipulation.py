@@ -10,10 +10,10 @@ from namepoll.operators import abuse, electorates, influence
 from namepoll.operators.similarity import similar_groups, similar_pairs
 from namepoll.operators.traffic import NAME, forward_access
 from namepoll.operators.vote import Vote
-from namepoll.plans.inputs import hold_vote, read_access, read_traffic
+from namepoll.plans.inputs import hold_vote, read_access, read_traffic, with_earlier_days
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import Days
+from namepoll.sources.days import Days, on_days
 from namepoll.sources.tables import read_table
 
 
@@ -64,10 +64,12 @@ def ranking_without_flagged_clients(
 
 
 def traffic_surges(
-    spark: SparkSession, data_dir: str, min_clients: int = 15, factor: int = 5
+    spark: SparkSession, data_dir: str, days: Days = None, min_clients: int = 15, factor: int = 5
 ) -> DataFrame:
     """Flag the names whose audience jumped overnight, to be checked before they are released."""
-    return abuse.audience_surges(read_table(spark, data_dir, "daily_trends"), min_clients, factor)
+    needed = with_earlier_days(spark, data_dir, days, abuse.BASELINE_DAYS)
+    daily_trends = read_table(spark, data_dir, "daily_trends", needed)
+    return on_days(abuse.audience_surges(daily_trends, min_clients, factor), days)
 
 
 def subdomain_floods(spark: SparkSession, data_dir: str, min_throwaway: int = 15) -> DataFrame:

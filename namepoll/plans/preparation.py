@@ -12,7 +12,7 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import write_days
+from namepoll.sources.days import read_days, replace_folders
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import keep_traffic_folders, read_table
 from namepoll.sources.text import write_top_lists
@@ -23,20 +23,14 @@ def request_log_validation(
 ) -> DataFrame:
     """Keep the good requests of the log by day, and quarantine the rest with a reason.
 
-    Returns the id, the name as asked and the reason of every rejected request.
+    One pass files both kinds, under `verdict=accepted` and `verdict=rejected`. Returns the id, the
+    name as asked and the reason of every rejected request.
     """
-    out_dir = output_folder(spark, out_dir)
+    root = f"{output_folder(spark, out_dir)}/validated_requests"
     judged = request_log.judge_requests(read_table(spark, data_dir, "dns_requests"))
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    rejected = judged.where(F.col("reason").isNotNull()).drop("fqdn", "pdate")
-    quarantine = f"{out_dir}/rejected_requests"
-    side_by_side(
-        spark,
-        lambda: write_days(accepted, f"{out_dir}/accepted_requests"),
-        lambda: rejected.write.mode("overwrite").parquet(quarantine),
-    )
-    stored = spark.read.schema(rejected.schema).parquet(quarantine)
-    return stored.select("request_id", "qname", "reason")
+    replace_folders(judged, root, ["verdict", "pdate"])
+    rejected = read_days(spark, f"{root}/verdict=rejected", judged.drop("verdict").schema)
+    return rejected.select("request_id", "qname", "reason")
 
 
 def access_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,8 +61,8 @@ class DailyRelease:
         self.out_dir = out_dir
         self.day = day
         self.rules = rules
-        premises = [rules, *(self._input_version(name) for name in TRAFFIC_TABLES)]
-        self.journal = RunJournal(spark, self.folder("_runs"), premises)
+        versions = [tables.day_version(spark, inputs[name], day) for name in TRAFFIC_TABLES]
+        self.journal = RunJournal(spark, self.folder("_runs"), premises=[rules, *versions])
 
     def run(self) -> DataFrame:
         """Run the stages that are still open and return the published top list."""
@@ -81,7 +81,8 @@ class DailyRelease:
 
     def read_list(self, stage: str) -> DataFrame:
         """The published `full_ranking` or `top_list`, as `domain, score, rank`."""
-        return self._read_text(self.folder(stage), text.RANKING_FIELDS).drop("pdate")
+        lines = self.spark.read.text(self.folder(stage)).withColumn("pdate", F.lit(self.day))
+        return text.from_lines(lines, text.RANKING_FIELDS).drop("pdate")
 
     def store_preferences_and_weights(self) -> list[DataFrame]:
         """The first half of the release. One shuffle of the traffic by pair serves both."""
@@ -89,11 +90,12 @@ class DailyRelease:
             self.spark, *(partial(self._read_input, name) for name in TRAFFIC_TABLES)
         )
         access = traffic.counted_access(daily_access, self.rules)
-        pairs, eligible, diversity = side_by_side(
+        eligible = traffic.eligible_names(trends, self.rules)
+        pairs, diversity, _ = side_by_side(
             self.spark,
             lambda: self._sum_up_pairs(access, traffic.counted_slots(interval_access, self.rules)),
-            lambda: self._store_eligible(trends),
             lambda: self._parquet_stage("sld_diversity", lambda: weights.sld_diversity(access)),
+            lambda: self._store_eligible(eligible),
         )
         return side_by_side(
             self.spark,
@@ -105,14 +107,6 @@ class DailyRelease:
         """The rows of the stage `ballots`, from the stored preferences and weights."""
         return vote.ballot_report(vote.cast_ballots(scored, weighted), self.rules)
 
-    def _input_version(self, name: str) -> tuple:
-        path = self.inputs[name]
-        address = path if tables.is_flat(path) else tables.traffic_folder(path, self.day)
-        source = SharedPath(self.spark, address)
-        if not source.exists():
-            raise FileNotFoundError(f"{name} of {self.day}: {address} does not exist")
-        return address, source.signature()
-
     def _read_input(self, name: str) -> DataFrame:
         schema = tables.required_columns(name, self.rules)
         rows = tables.read_path(self.spark, self.inputs[name], schema, [self.day])
@@ -127,11 +121,9 @@ class DailyRelease:
         pairs = traffic.requested_pairs(access, slots)
         return pairs if all(map(self.journal.is_complete, _STAGES_FROM_PAIRS)) else store(pairs)
 
-    def _store_eligible(self, trends: DataFrame) -> DataFrame:
-        stage, names = "eligible_names", traffic.eligible_names(trends, self.rules)
-        folder = self.folder(stage)
-        self.journal.once(stage, lambda: _write_text(names, folder, text.ELIGIBLE_FIELDS))
-        return self._read_text(folder, text.ELIGIBLE_FIELDS)
+    def _store_eligible(self, eligible: DataFrame) -> None:
+        write = partial(_write_text, eligible, self.folder("eligible_names"), text.ELIGIBLE_FIELDS)
+        self.journal.once("eligible_names", write)
 
     def _store_preferences(self, pairs: DataFrame, eligible: DataFrame) -> DataFrame:
         peaks = pairs.groupBy(*traffic.NAME).agg(F.max("req").alias("req"))
@@ -174,10 +166,6 @@ class DailyRelease:
         self.journal.record(stage)
         return self.spark.read.schema(rows.schema).parquet(self.folder(stage))
 
-    def _read_text(self, folder: str, fields: StructType) -> DataFrame:
-        lines = self.spark.read.text(folder).withColumn("pdate", F.lit(self.day))
-        return text.from_lines(lines, fields)
-
 
 def open_release(
     spark: SparkSession, data_dir: str, out_dir: str, day: date, rules: VoteRules = DEFAULT_RULES

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namepoll.operators import preferences, weights
+from namepoll.operators.profiles import turnout
 from namepoll.operators.traffic import active_durations, counted_slots, only_eligible, pair_requests
 from namepoll.operators.vote import ballot_report
 from namepoll.plans.inputs import hold_vote, read_access, read_eligible, read_traffic
+from namepoll.plans.summaries import VoteSummaries
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources import tables
@@ -118,6 +120,21 @@ def daily_normalizers(
     return weights.normalizers(access, read_eligible(spark, data_dir, days, rules))
 
 
+def vote_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Condense the traffic once for all jobs that hold a vote, and report each day's turnout.
+
+    With `data_dir` as `out_dir`, those jobs start from the summaries while these are current.
+    """
+    summaries = VoteSummaries(spark, data_dir, output_folder(spark, out_dir), rules)
+    return turnout(summaries.refresh(days))
+
+
 def weighted_ballots(
     spark: SparkSession,
     data_dir: str,

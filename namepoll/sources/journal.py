@@ -10,6 +10,11 @@ from namepoll.sources.filesystem import SharedPath
 _END = "run"
 
 
+def fingerprint(premises: object) -> str:
+    """A short name for all that an output depends on, which differs as soon as that does."""
+    return hashlib.sha256(repr(premises).encode()).hexdigest()[:16]
+
+
 class RunJournal:
     """The record of one run: a numbered folder in `root` with a marker for each finished step.
 
@@ -21,7 +26,7 @@ class RunJournal:
     """
 
     def __init__(self, spark: SparkSession, root: str, premises: object):
-        digest = hashlib.sha256(repr(premises).encode()).hexdigest()[:16]
+        digest = fingerprint(premises)
         runs = SharedPath(spark, root)
         count = len(runs.entries())
         self.folder = runs / f"{count:06d}-{digest}"

@@ -106,6 +106,12 @@ def table_days(spark: SparkSession, data_dir: str, name: str) -> list[date]:
     return stored_days(spark, path)
 
 
+def day_version(spark: SparkSession, path: str, day: date) -> tuple:
+    """What tells one state of a table's day from another, without reading its rows."""
+    source = SharedPath(spark, path if is_flat(path) else traffic_folder(path, day))
+    return source.address, source.signature() if source.exists() else None
+
+
 def folder_schema(schema: StructType) -> StructType:
     """The schema as day folders present it, with the day as the number YYYYMMDD."""
     day_number = StructField("pdate", INT)

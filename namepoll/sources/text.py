@@ -21,6 +21,7 @@ _ESCAPES = {"\t": r"\009", "\n": r"\010", "\r": r"\013"}
 _ESCAPED_BACKSLASH = r"\092"
 _ORDER_MARK, _ESCAPED_ORDER_MARK = "\N{BYTE ORDER MARK}", r"\239\187\191"
 _AMBIGUOUS_BACKSLASH = r"\\(?=009|010|013|092|239\\187\\191)"
+_SPECIAL_CHARACTER = rf"[\t\n\r\\{_ORDER_MARK}]"
 
 
 def to_lines(rows: DataFrame, fields: StructType) -> DataFrame:
@@ -77,7 +78,7 @@ def _escape(column: str) -> Column:
     name = F.regexp_replace(name, rf"\A{_ORDER_MARK}", re.escape(_ESCAPED_ORDER_MARK))
     for character, escape in _ESCAPES.items():
         name = F.replace(name, F.lit(character), F.lit(escape))
-    return name
+    return F.when(F.col(column).rlike(_SPECIAL_CHARACTER), name).otherwise(F.col(column))
 
 
 def _unescape(name: Column) -> Column:

@@ -1,16 +1,27 @@
 """Applying changes to plain Parquet tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namepoll.sources.days import Days, day_folder, no_rows, read_days, replace_folders
+from namepoll.sources.days import (
+    Days,
+    day_folder,
+    distinct_days,
+    no_rows,
+    on_days,
+    read_days,
+    read_folders,
+    replace_folders,
+    stored_days,
+)
 from namepoll.sources.filesystem import SharedPath
-from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, columns
-from namepoll.sources.scratch import store
+
+Merge = Callable[[DataFrame], DataFrame]
 
 _PENDING_MARK = "_complete_for_"
 
@@ -36,6 +47,10 @@ class StoredTable:
             return self.spark.read.schema(self.schema).parquet(self._rows)
         return read_days(self.spark, self._rows, self.schema, days)
 
+    def applied_labels(self) -> list[str]:
+        """The labels of all changes that are in the table."""
+        return self._applied.entries()
+
     def has_applied(self, label: str) -> bool:
         """Whether the change with this label is in the table."""
         return (self._applied / label).exists()
@@ -55,13 +70,7 @@ class StoredTable:
         else:
             self._commit(label, change(no_rows(self.spark, self.schema)).to(self.schema), "static")
 
-    def upsert(
-        self,
-        label: str,
-        rows: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        days: Days = None,
-    ) -> None:
+    def upsert(self, label: str, rows: DataFrame, merge: Merge, days: Days = None) -> None:
         """Add `rows`, which lie in `days`; `merge` reduces stored and new rows to one per key."""
         self.apply(label, lambda stored: merge(stored.unionByName(rows)), days)
 
@@ -80,48 +89,62 @@ class StoredTable:
         (self._applied / label).touch()
 
 
-class DeliveryLog:
-    """Rows by day that are never rewritten: each delivery has its own folders, `delivery=LABEL`."""
+class LayeredTable:
+    """A table by day for frequent upserts, which must not rewrite the whole day every time.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    A day lies in the folders `root/rows/pdate=DAY/layer=K`, and layer K holds 2**K upserts merged
+    to one row per key. The layers in use are thus the binary digits of the number of upserts that
+    `root/applied` records for the day; they are merged on reading. An upsert merges its rows and
+    all layers below the lowest free one into that one. Over 144 upserts a row is written at most
+    eight times, and since only a free layer is ever overwritten, a stop does no harm.
+
+    Args:
+        merge: Reduces rows to one per key. Merging in steps must equal merging at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, merge: Merge):
         self.spark = spark
-        self.root = root
         self.schema = schema
-
-    def put(self, delivery: str, rows: DataFrame) -> None:
-        """Add a delivery's rows; on a repeat they take the place of the earlier ones."""
-        labelled = rows.to(self.schema).withColumn("delivery", F.lit(delivery))
-        replace_folders(labelled, self.root, ["pdate", "delivery"])
+        self.merge = merge
+        self._rows = f"{root}/rows"
+        self._applied = f"{root}/applied"
 
     def read(self, days: Days = None) -> DataFrame:
-        """The rows of the chosen days, each with its `delivery`."""
-        schema = StructType([*self.schema, *columns(delivery=TEXT)])
-        return read_days(self.spark, self.root, schema, days)
-
-    def last_folder(self, day: date) -> SharedPath:
-        """The folder of the day's delivery with the greatest label."""
-        folder = SharedPath(self.spark, day_folder(self.root, day))
-        return folder / folder.entries("delivery=*")[-1]
-
-
-class RequestLedger:
-    """Remembers which delivery first brought each request, so that later copies can be dropped.
-
-    Copies of a request share their arrival time. A delivery is therefore compared only with the
-    ids that arrived in the same hours, however long the ledger has grown, and no watermark is
-    needed that would lose very late requests.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._entries = DeliveryLog(spark, root, columns(request_id=BIGINT, hour=INT, pdate=DATE))
-
-    def admit(self, delivery: str, requests: DataFrame) -> DataFrame:
-        """Record and return the requests that no other delivery brought; the same on a repeat."""
-        arrival = [F.to_date("received_ts").alias("pdate"), F.hour("received_ts").alias("hour")]
-        hours = requests.select(*arrival).distinct().collect()
-        seen = self._entries.read(list({at.pdate for at in hours}))
-        seen = seen.where(F.col("hour").isin({at.hour for at in hours}))
-        seen = seen.where(F.col("delivery") != delivery)
-        fresh = store(requests.distinct().join(seen, "request_id", "left_anti"))
-        self._entries.put(delivery, fresh.select("request_id", *arrival))
-        return fresh
+        """One row per key of the chosen days."""
+        days = stored_days(self.spark, self._applied) if days is None else days
+        in_use = {day: self._layers_in_use(day) for day in days}
+        rows = self._read_layers(in_use)
+        return self.merge(rows) if any(len(layers) > 1 for layers in in_use.values()) else rows
+
+    def upsert(self, label: str, rows: DataFrame) -> list[date]:
+        """Merge the rows into each of their days that lacks `label`, and return all their days."""
+        days = distinct_days(rows)
+        due = [day for day in days if not (self._labels(day) / label).exists()]
+        if due:
+            free = {day: self._lowest_free_layer(day) for day in due}
+            below = self._read_layers({day: range(free[day]) for day in due})
+            layer = F.map_from_arrays(F.lit(due), F.lit([free[day] for day in due]))[F.col("pdate")]
+            merged = self.merge(below.unionByName(on_days(rows, due))).to(self.schema)
+            replace_folders(merged.withColumn("layer", layer), self._rows, ["pdate", "layer"])
+        for day in due:
+            (self._labels(day) / label).touch()
+        return days
+
+    def _labels(self, day: date) -> SharedPath:
+        return SharedPath(self.spark, day_folder(self._applied, day))
+
+    def _layers_in_use(self, day: date) -> list[int]:
+        upserts = len(self._labels(day).entries())
+        return [layer for layer in range(upserts.bit_length()) if upserts >> layer & 1]
+
+    def _lowest_free_layer(self, day: date) -> int:
+        in_use = self._layers_in_use(day)
+        return next(layer for layer in count() if layer not in in_use)
+
+    def _read_layers(self, layers: Mapping[date, Iterable[int]]) -> DataFrame:
+        folders = [
+            f"{day_folder(self._rows, day)}/layer={layer}"
+            for day in layers
+            for layer in layers[day]
+        ]
+        return read_folders(self.spark, self._rows, folders, self.schema, "parquet")

@@ -5,5 +5,6 @@ days that it has rows for, old days cost nothing to keep, and no watermark has t
 for being late. Results therefore depend neither on batch boundaries nor on arrival order.
 
 Each `stream_*` function processes what has arrived so far and returns the stored result. Called
-again with the same `out_dir`, it continues where it stopped.
+again with the same `out_dir`, it continues where it stopped. Given an interval `every`, such as
+"10 minutes", it keeps running instead.
 """

@@ -57,9 +57,9 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
         return writer.foreachBatch(self._process_numbered).trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, and return the result."""
-        self.start(stream, every=None).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Process all that has arrived and return the result; with `every`, go on until stopped."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def _process_numbered(self, batch: DataFrame, number: int) -> None:

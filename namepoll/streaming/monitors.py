@@ -11,14 +11,14 @@ from namepoll.functions.names import is_forward
 from namepoll.operators.archive import listed_names, parse_lines
 from namepoll.operators.comparisons import comparable
 from namepoll.operators.ordering import first_rows
-from namepoll.operators.skew import look_up
 from namepoll.operators.traffic import NAME, PAIR, parsed_pairs
 from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES
-from namepoll.sources.days import distinct_days, on_days
+from namepoll.sources.days import distinct_days, on_days, read_days, write_days
+from namepoll.sources.deliveries import DeliveryLog, RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
 from namepoll.sources.tables import read_table
-from namepoll.sources.upserts import DeliveryLog, RequestLedger, StoredTable
+from namepoll.sources.upserts import LayeredTable, StoredTable
 from namepoll.streaming.job import StreamJob, request_stream
 
 _SLOT = f"{SLOT_MINUTES} minutes"
@@ -41,20 +41,16 @@ class EligibilityCrossings(StreamJob):
         super().__init__(spark, root)
         self.threshold = threshold
         self.ledger = RequestLedger(spark, f"{root}/ledger")
-        self.pairs = StoredTable(spark, f"{root}/pairs", self.PAIRS)
-        self.qualified = StoredTable(spark, f"{root}/qualified", self.NAMES)
+        self.pairs = LayeredTable(spark, f"{root}/pairs", self.PAIRS, self._merge_pairs)
 
     def process(self, batch: DataFrame, label: str) -> None:
+        single = {"request_cnt": F.lit(1), "first_ts": F.col("ts")}
         fresh = self.ledger.admit(label, batch)
-        days = distinct_days(fresh)
-        single = fresh.select(*PAIR, F.lit(1), "ts").toDF(*self.PAIRS.names)
-        self.pairs.upsert(label, single, self._merge_pairs, days)
-
-        touched = look_up(self.pairs.read(days), fresh.select(*NAME).distinct(), NAME, "left_semi")
-        self.qualified.upsert(label, self._crossings(touched), self._merge_names, days)
+        days = self.pairs.upsert(label, fresh.withColumns(single).to(self.PAIRS))
+        write_days(self._crossings(self.pairs.read(days)), f"{self.root}/qualified")
 
     def result(self) -> DataFrame:
-        return self.qualified.read()
+        return read_days(self.spark, f"{self.root}/qualified", self.NAMES)
 
     def _crossings(self, pairs: DataFrame) -> DataFrame:
         earliest = first_rows(pairs, NAME, ["first_ts", "ip"], self.threshold, "arrival")
@@ -70,15 +66,6 @@ class EligibilityCrossings(StreamJob):
             F.sum("request_cnt").alias("request_cnt"), F.min("first_ts").alias("first_ts")
         )
 
-    @staticmethod
-    def _merge_names(rows: DataFrame) -> DataFrame:
-        """More requests can only raise the counts and move the crossing forward."""
-        return rows.groupBy(*NAME).agg(
-            F.min("eligible_ts").alias("eligible_ts"),
-            F.max("request_cnt").alias("request_cnt"),
-            F.max("client_cnt").alias("client_cnt"),
-        )
-
 
 class TrailingHourTop(StreamJob):
     """Keeps, for the hour before every slot boundary, the `count` names with the most clients."""
@@ -152,15 +139,14 @@ class ListHitRate(StreamJob):
         fresh = self.ledger.admit(label, batch)
         days = distinct_days(fresh)
         names = fresh.groupBy("pdate", F.hour("ts").alias("hour_of_day"), "domain").count()
-        hits = self._with_ranks(names, days).select(
-            "pdate",
-            "hour_of_day",
-            "list_date",
-            "count",
-            F.when(F.col("rank") <= DEFAULT_RULES.list_length, F.col("count")).otherwise(0),
-            F.when(F.col("rank") <= _HEAD_LENGTH, F.col("count")).otherwise(0),
-        )
-        self.hours.upsert(label, hits.toDF(*self.HOURS.names), self._merge, days)
+        requests, rank = F.col("count"), F.col("rank")
+        counts = {
+            "request_cnt": requests,
+            "listed_cnt": F.when(rank <= DEFAULT_RULES.list_length, requests).otherwise(0),
+            "top_100_cnt": F.when(rank <= _HEAD_LENGTH, requests).otherwise(0),
+        }
+        hits = self._with_ranks(names, days).withColumns(counts).to(self.HOURS)
+        self.hours.upsert(label, hits, self._merge, days)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -168,11 +154,11 @@ class ListHitRate(StreamJob):
     def _with_ranks(self, names: DataFrame, days: Sequence[date]) -> DataFrame:
         """Add `list_date` and `rank`. The archive is read anew, so a new release counts at once."""
         archive = read_table(self.spark, self.archive_dir, "ranking_archive")
-        releases = listed_names(parse_lines(archive))
-        published = distinct_days(releases)
+        published = distinct_days(listed_names(parse_lines(archive)))
         places = {bisect_left(published, day) for day in days}
         in_force = [published[place - 1] for place in places if place]
-        lists = comparable(on_days(releases, in_force)).withColumnRenamed("pdate", "list_date")
+        releases = listed_names(parse_lines(on_days(archive, in_force)))
+        lists = comparable(releases).withColumnRenamed("pdate", "list_date")
         earlier = F.filter(F.lit(in_force).cast("array<date>"), lambda day: day < F.col("pdate"))
         dated = names.withColumn("list_date", F.array_max(earlier))
         return dated.join(lists, ["list_date", "domain"], "left")
@@ -190,25 +176,25 @@ def forward_requests(requests: DataFrame) -> DataFrame:
 
 
 def stream_eligibility_crossings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track which names have qualified for the day's vote, and since when."""
     root = f"{output_folder(spark, out_dir)}/stream_eligibility_crossings"
     job = EligibilityCrossings(spark, root)
-    return job.catch_up(forward_requests(request_stream(spark, data_dir)))
+    return job.run(forward_requests(request_stream(spark, data_dir)), every)
 
 
 def stream_trailing_hour_top(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Show the ten names with the most clients in the last hour, for every ten-minute slot."""
     job = TrailingHourTop(spark, f"{output_folder(spark, out_dir)}/stream_trailing_hour_top")
-    return job.catch_up(forward_requests(request_stream(spark, data_dir)))
+    return job.run(forward_requests(request_stream(spark, data_dir)), every)
 
 
 def stream_list_hit_rate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch hour by hour how much traffic the latest list still covers, to see it go stale."""
     job = ListHitRate(spark, f"{output_folder(spark, out_dir)}/stream_list_hit_rate", data_dir)
-    return job.catch_up(forward_requests(request_stream(spark, data_dir)))
+    return job.run(forward_requests(request_stream(spark, data_dir)), every)

@@ -7,10 +7,11 @@ from namepoll.functions import slots
 from namepoll.operators.request_log import ACCESS_KEY, SLOT_KEY, roll_up_slots
 from namepoll.operators.traffic import PAIR, counted_slots
 from namepoll.sources.days import Days, append_missing, distinct_days
+from namepoll.sources.deliveries import RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store_all
 from namepoll.sources.tables import extend_traffic_folders, read_traffic_folders
-from namepoll.sources.upserts import RequestLedger, StoredTable
+from namepoll.sources.upserts import LayeredTable
 from namepoll.streaming.job import StreamJob, read_stream, request_stream
 
 _SLOT_LATENESS = "interval 2 hours"
@@ -55,12 +56,12 @@ class AccessCounts(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ledger = RequestLedger(spark, f"{root}/ledger")
-        self.table = StoredTable(spark, f"{root}/counts", self.SCHEMA)
+        self.table = LayeredTable(spark, f"{root}/counts", self.SCHEMA, self._merge)
 
     def process(self, batch: DataFrame, label: str) -> None:
+        single = {"request_cnt": F.lit(1), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
         fresh = self.ledger.admit(label, batch)
-        single = fresh.select(*ACCESS_KEY, F.lit(1), "ts", "ts").toDF(*self.SCHEMA.names)
-        self.table.upsert(label, single, self._merge, distinct_days(fresh))
+        self.table.upsert(label, fresh.withColumns(single).to(self.SCHEMA))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -75,60 +76,51 @@ class AccessCounts(StreamJob):
 
 
 class ActiveDurations(StreamJob):
-    """Upserts each pair's set of slots, and the durations that follow from it."""
+    """Upserts each pair's set of slots and its size, the active duration `ad`."""
 
-    REPORT = ("ad", "first_pnum", "last_pnum", "longest_run")
-    SCHEMA = columns(
-        pdate=DATE,
-        domain=TEXT,
-        ip=TEXT,
-        **dict.fromkeys(REPORT, INT),
-        **dict.fromkeys(slots.MASKS, BIGINT),
-    )
+    SCHEMA = columns(pdate=DATE, domain=TEXT, ip=TEXT, **dict.fromkeys(slots.MASKS, BIGINT), ad=INT)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = StoredTable(spark, f"{root}/durations", self.SCHEMA)
+        self.table = LayeredTable(spark, f"{root}/durations", self.SCHEMA, self._merge)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        new = counted_slots(batch).select(*PAIR, *slots.slot_masks())
-        self.table.apply(label, lambda stored: self._merge(stored, new), distinct_days(new))
+        single = counted_slots(batch).select(*PAIR, *slots.slot_masks(), F.lit(1).alias("ad"))
+        self.table.upsert(label, single)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*slots.MASKS)
+        return self.table.read().select(
+            *PAIR,
+            "ad",
+            slots.first_slot().alias("first_pnum"),
+            slots.last_slot().alias("last_pnum"),
+            slots.longest_run().alias("longest_run"),
+        )
 
     @staticmethod
-    def _merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sets = stored.select(*new.columns).union(new).groupBy(*PAIR).agg(*slots.merged_masks())
-        pattern = F.col("pattern")
-        durations = {
-            "ad": slots.slot_count(),
-            "first_pnum": slots.first_slot(pattern),
-            "last_pnum": slots.last_slot(pattern),
-            "longest_run": slots.longest_run(pattern),
-        }
-        return sets.withColumn("pattern", slots.slot_pattern()).withColumns(durations)
+    def _merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(*slots.merged_masks()).withColumn("ad", slots.slot_count())
 
 
 def stream_interval_slots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Fill the slot folders from the live log, setting aside requests over two hours late."""
     job = SlotFolders(spark, f"{output_folder(spark, out_dir)}/stream_interval_slots")
-    return job.catch_up(request_stream(spark, data_dir))
+    return job.run(request_stream(spark, data_dir), every)
 
 
 def stream_access_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the daily access counts current from the live log, however late a request arrives."""
     job = AccessCounts(spark, f"{output_folder(spark, out_dir)}/stream_access_upsert")
-    return job.catch_up(request_stream(spark, data_dir))
+    return job.run(request_stream(spark, data_dir), every)
 
 
 def stream_active_duration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each pair's active duration current as slot data lands, in any order."""
     job = ActiveDurations(spark, f"{output_folder(spark, out_dir)}/stream_active_duration")
-    return job.catch_up(read_stream(spark, data_dir, "interval_access"))
+    return job.run(read_stream(spark, data_dir, "interval_access"), every)

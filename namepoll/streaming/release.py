@@ -11,11 +11,11 @@ from namepoll.operators.traffic import Traffic
 from namepoll.operators.vote import Vote
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import append_missing, stored_days
+from namepoll.sources.deliveries import DeliveryLog
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
 from namepoll.sources.tables import read_table
 from namepoll.sources.text import read_lists, write_top_lists
-from namepoll.sources.upserts import DeliveryLog
 from namepoll.streaming.job import StreamJob, request_stream
 
 _COLLECTED = columns(
@@ -76,12 +76,20 @@ class ContinuousRelease(StreamJob):
 
 
 def stream_daily_release(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish each day's top list at 02:00 on the next; the end of the log closes all open days."""
+    """Publish each day's top list once the log has reached 02:00 on the next.
+
+    Without `every` the log is taken to be complete, and its end closes all open days.
+    """
     root = f"{output_folder(spark, out_dir)}/stream_daily_release"
     suffixes = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
     job = ContinuousRelease(spark, root, suffixes, rules)
-    job.catch_up(request_stream(spark, data_dir))
-    job.close_days()
+    job.start(request_stream(spark, data_dir), every).awaitTermination()
+    if every is None:
+        job.close_days()
     return job.result()

@@ -111,12 +111,11 @@ def test_second_level_domains_follow_the_rules(spark):
 def test_slot_masks_behave_like_sets(spark):
     random = Random(5)
     drawn = [random.choices(range(144), k=random.randrange(1, 300)) for _ in range(50)]
-    drawn += [[0], [143], [47, 48], [95, 96, 96], range(144)]
+    drawn += [[0], [143], [47, 48], [95, 96, 96], [47, 96], range(0, 144, 2), range(144)]
     rows = [(key, slot) for key, chosen in enumerate(drawn) for slot in chosen]
     masks = frame_of(spark, rows, "key int, pnum int").select("key", *slots.slot_masks())
-    pattern = slots.slot_pattern()
-    measures = [slots.slot_count(), slots.first_slot(pattern), slots.last_slot(pattern)]
-    measures += [slots.longest_run(pattern), slots.active_share(30), slots.active_share(480)]
+    measures = [slots.slot_count(), slots.first_slot(), slots.last_slot(), slots.longest_run()]
+    measures += [slots.active_share(30), slots.active_share(480)]
     sets = masks.groupBy("key").agg(*slots.merged_masks())
     for key, *measured in sets.select("key", *measures).collect():
         active = set(drawn[key])

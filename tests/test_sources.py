@@ -1,6 +1,7 @@
 """Reading and writing: text lists, day folders, upserts and scratch tables."""
 
 import shutil
+from collections import Counter
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from namepoll.plans.audits import input_quality_audit
 from namepoll.sources import days, scratch, tables, text
+from namepoll.sources.deliveries import RequestLedger
 from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.schemas import BIGINT, DATE, SCHEMAS, TEXT, SchemaError, columns
-from namepoll.sources.upserts import RequestLedger, StoredTable
+from namepoll.sources.upserts import LayeredTable, StoredTable
 from tests import awkward, worked_day
 from tests.support import (
     Stop,
+    assert_same_rows,
     data_files,
     frame_of,
     only_file_lines,
@@ -121,6 +124,33 @@ def test_a_change_counts_once_wherever_it_is_stopped(spark, tmp_path, marker_nev
     assert data_files(tmp_path / f"rows/pdate={TUESDAY}") == untouched
 
 
+def test_layers_add_up_and_spare_earlier_upserts_a_rewrite(spark, tmp_path):
+    table, totals, files = LayeredTable(spark, str(tmp_path), COUNTS, add_up), Counter(), []
+    for number in range(1, 10):
+        rows = [(MONDAY, "a", number), (MONDAY, f"k{number}", 1), (MONDAY, None, 1)]
+        rows += [(TUESDAY, "a", number)] * (number % 3)
+        table.upsert(f"batch-{number}", frame_of(spark, rows, COUNTS))
+        for day, key, total in rows:
+            totals[day, key] += total
+        assert_same_rows(table.read().collect(), [(*key, total) for key, total in totals.items()])
+        files.append(data_files(tmp_path / f"rows/pdate={MONDAY}/layer=2"))
+    assert files[3] == files[-1] != {}
+
+
+@pytest.mark.parametrize("marker_never_written", [1, 2])
+def test_a_layered_upsert_counts_once_wherever_it_stops(spark, tmp_path, marker_never_written):
+    table = LayeredTable(spark, str(tmp_path), COUNTS, add_up)
+    rows = frame_of(spark, [(MONDAY, "a", 1), (TUESDAY, "a", 10)], COUNTS)
+    table.upsert("first", rows)
+    with stopping(SharedPath, "touch", marker_never_written), pytest.raises(Stop):
+        table.upsert("second", rows)
+    assert rows_of(table.read([TUESDAY])) == [(TUESDAY, "a", 10)]
+
+    for _ in range(2):
+        assert table.upsert("second", rows) == [MONDAY, TUESDAY]
+    assert rows_of(table.read()) == [(MONDAY, "a", 2), (TUESDAY, "a", 20)]
+
+
 def test_the_ledger_admits_each_request_in_one_delivery_only(spark, tmp_path):
     def admit(delivery, ids):
         rows = [(id, None, datetime(2024, 3, id, id), None, None, None) for id in ids]

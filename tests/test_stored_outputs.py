@@ -38,11 +38,12 @@ def files_except(root, day):
 
 def test_every_request_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     preparation.request_log_validation(spark, awkward_dir, str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/accepted_requests").collect()
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_requests").collect()
+    accepted = spark.read.parquet(f"{tmp_path}/validated_requests/verdict=accepted").collect()
+    rejected = spark.read.parquet(f"{tmp_path}/validated_requests/verdict=rejected").collect()
     log = {row[0]: row for row in awkward.tables()["dns_requests"]}
     assert sorted(row.request_id for row in accepted + rejected) == sorted(log)
-    assert all(row[:-1] == log[row.request_id] for row in rejected)
+    assert all(row[:6] == log[row.request_id] for row in rejected)
+    assert all(row.pdate == row.received_ts.date() for row in rejected)
     assert len({row.reason for row in rejected}) == 7
     for row in accepted:
         assert (row.pdate, row.fqdn) == (row.ts.date(), row.qname.strip().lower().rstrip("."))
@@ -120,6 +121,16 @@ def test_a_growing_log_adds_each_late_request_once(spark, awkward_dir, tmp_path)
     assert files_except(f"{out_dir}/merged_access/rows", LATE_DAY) == untouched != {}
 
 
+def test_requests_of_an_abandoned_delivery_count_in_the_next(spark, awkward_dir, tmp_path):
+    tables, out_dir = awkward.tables(), str(tmp_path / "out")
+    earlier_dir = write_tables(tmp_path, {**tables, "dns_requests": tables["dns_requests"][::2]})
+    with stopping(StoredTable, "apply", at_call=2), pytest.raises(Stop):
+        late_traffic.late_requests_merge(spark, earlier_dir, out_dir)
+
+    merged = late_traffic.late_requests_merge(spark, awkward_dir, out_dir)
+    assert_as_defined(merged, awkward_dir, "late_requests_merge")
+
+
 def test_a_rerelease_replaces_only_the_days_with_late_requests(spark, awkward_dir, tmp_path):
     unrelated = (1, datetime(2030, 1, 1), datetime(2030, 1, 1), "10.0.0.1", "a.test", 1)
     earlier_dir = write_tables(tmp_path, {**awkward.tables(), "dns_requests": [unrelated]})

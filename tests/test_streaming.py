@@ -11,7 +11,7 @@ from namepoll.catalog import JOBS
 from namepoll.definitions import sql_definition
 from namepoll.plans.inputs import read_suffix_rules
 from namepoll.sources.days import stored_days
-from namepoll.sources.upserts import StoredTable
+from namepoll.streaming import monitors
 from namepoll.streaming.job import request_stream
 from namepoll.streaming.monitors import stream_eligibility_crossings
 from namepoll.streaming.release import ContinuousRelease
@@ -80,7 +80,7 @@ def test_late_requests_are_set_aside_once(spark, delivered, awkward_dir, job, fo
 
 
 def test_a_stop_between_two_tables_of_a_batch_is_made_good(spark, awkward_dir, tmp_path):
-    with stopping(StoredTable, "apply", at_call=2), pytest.raises(StreamingQueryException):
+    with stopping(monitors, "write_days"), pytest.raises(StreamingQueryException):
         stream_eligibility_crossings(spark, awkward_dir, str(tmp_path))
     result = stream_eligibility_crossings(spark, awkward_dir, str(tmp_path))
     assert_as_defined(result, awkward_dir, "stream_eligibility_crossings")
@@ -95,7 +95,7 @@ def test_a_day_is_published_once_the_log_reaches_its_deadline(spark, awkward_dir
     def receive(request_id, made, received, name):
         request = (request_id, made, received, "10.0.0.1", name, 1)
         write_rows(tmp_path / f"dns_requests.parquet/{request_id}.parquet", "dns_requests", [request])
-        job.catch_up(request_stream(spark, str(tmp_path)))
+        job.run(request_stream(spark, str(tmp_path)))
 
     receive(1, noon, deadline - timedelta(seconds=1), "early.test")
     assert stored_days(spark, lists) == []

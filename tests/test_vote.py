@@ -9,13 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll import Traffic, Vote, VoteRules
+from namepoll.definitions import sql_definition
 from namepoll.operators.vote import rank_by_score
 from namepoll.plans import voting
 from namepoll.plans.inputs import hold_vote, read_traffic
+from namepoll.plans.lists import rolling_week_ranking
+from namepoll.plans.manipulation import traffic_surges
 from namepoll.sources.days import day_folder
 from namepoll.sources.text import read_lists
-from tests import worked_day
-from tests.support import data_files, frame_of, rounded_rows, rows_of, write_tables
+from tests import awkward, worked_day
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    frame_of,
+    rounded_rows,
+    rows_of,
+    write_tables,
+)
 from tests.worked_day import DAY
 
 
@@ -141,6 +151,13 @@ def test_a_rerun_of_one_day_replaces_only_that_day(spark, tmp_path, job):
     assert data_files(day_folder(root, DAY)).keys().isdisjoint(before[DAY])
 
 
+@pytest.mark.parametrize("job", [rolling_week_ranking, traffic_surges])
+def test_a_job_for_one_day_still_sees_the_days_before_it(spark, awkward_dir, job):
+    day = awkward.DAYS[3]
+    expected = f"SELECT * FROM ({sql_definition(job.__name__)}) WHERE pdate = '{day}'"
+    assert assert_matches_sql(job(spark, awkward_dir, days=[day]), awkward_dir, expected) > 0
+
+
 def test_the_stored_ranking_reads_back_as_it_was_returned(spark, awkward_dir, tmp_path):
     ranking = voting.daily_full_ranking(spark, awkward_dir, str(tmp_path))
     assert rows_of(read_lists(spark, f"{tmp_path}/daily_full_ranking")) == rows_of(ranking)
