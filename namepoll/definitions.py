@@ -8,7 +8,7 @@ subquery by writing `{{NAME}}`.
 import re
 from importlib.resources import files
 
-_PACKAGES = ("namepoll.operators", "namepoll.plans", "namepoll.streaming")
+_PACKAGES = ("namepoll.operators", "namepoll.plans", "namepoll.streaming", "namepoll.learning")
 _SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +10,12 @@ from namepoll.functions.names import ascii_lower, labels, self_and_parents
 from namepoll.operators.categories import INFRASTRUCTURE
 
 _TRAFFIC_FEATURES = ("audience", "intensity", "site_audience", "site_intensity")
+_STEPS_PER_UNIT = 2
 _BUCKETS = 2**16
 
 
 def name_examples(eligible: DataFrame, access: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each eligible name once, with its features and, if an exact entry lists it, its `label`."""
+    """Each eligible name once, with its `tokens` and, if an exact entry lists it, its `label`."""
     names = eligible.groupBy("domain").agg(
         F.avg(F.log1p("ip")).alias("audience"),
         F.avg(F.log1p("req") - F.log1p("ip")).alias("intensity"),
@@ -28,20 +29,24 @@ def name_examples(eligible: DataFrame, access: DataFrame, categories: DataFrame)
     )
     names = names.join(at_site, "domain", "left").fillna(0.0)
     names = names.withColumn("lowered", ascii_lower(F.col("domain")))
-    return names.join(verdicts, "lowered", "left").select(
-        "domain", "label", _tokens(F.col("lowered")).alias("tokens"), *_TRAFFIC_FEATURES
-    )
+    tokens = F.concat(_spelling_tokens(F.col("lowered")), *map(_step_tokens, _TRAFFIC_FEATURES))
+    return names.join(verdicts, "lowered", "left").select("domain", "label", tokens.alias("tokens"))
 
 
 def name_learner() -> Pipeline:
     """Logistic regression over hashed tokens, so that the model's size is fixed."""
-    hashing = HashingTF(inputCol="tokens", outputCol="text", numFeatures=_BUCKETS, binary=True)
-    assembler = VectorAssembler(inputCols=["text", *_TRAFFIC_FEATURES], outputCol="features")
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_BUCKETS, binary=True)
     model = LogisticRegression(labelCol="target", regParam=0.002, standardization=False, maxIter=30)
-    return Pipeline(stages=[hashing, assembler, model])
+    return Pipeline(stages=[hashing, model])
+
+
+def _step_tokens(feature: str) -> Column:
+    """A token for every step that a number reaches, so that close numbers share most tokens."""
+    steps = F.sequence(F.lit(0), F.floor(F.col(feature) * _STEPS_PER_UNIT))
+    return F.transform(steps, lambda step: F.concat(F.lit(f"{feature}:"), step))
 
 
-def _tokens(name: Column) -> Column:
+def _spelling_tokens(name: Column) -> Column:
     """The host label without digits, the domains above it, and how each word begins and ends."""
     host = F.concat(F.lit("host:"), F.regexp_replace(labels(name)[0], "[0-9]+", ""))
     words = F.regexp_extract_all(name, F.lit("[a-z]+"), 0)

@@ -8,6 +8,8 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namepoll.functions.slots import is_slot
+from namepoll.operators.traffic import is_parsed
 from namepoll.session import side_by_side
 
 MEASURES = ("request_cnt", "sld_cnt", "slot_cnt")
@@ -15,8 +17,12 @@ MEASURES = ("request_cnt", "sld_cnt", "slot_cnt")
 _STARTS = 4
 
 
-def client_measures(access: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each client's requests, distinct slds and distinct slots over all days."""
+def client_measures(access: DataFrame, interval_access: DataFrame) -> DataFrame:
+    """Each client's requests, distinct slds and distinct slots over all days.
+
+    A client is active in a slot even if the name that it asked for is unknown.
+    """
+    slots = interval_access.where(is_parsed() & is_slot()).withColumnRenamed("client_ip", "ip")
     volumes = access.groupBy("ip").agg(
         F.sum("req").alias("request_cnt"), F.count_distinct("sld").alias("sld_cnt")
     )
@@ -39,8 +45,9 @@ def fit_segments(measures: DataFrame, count: int) -> PipelineModel:
         ]
     ).fit(measures)
     points = scaling.transform(measures)
+    # The default solver fails if there are fewer distinct points than segments.
     starts = [
-        KMeans(k=count, predictionCol="segment", maxIter=50, tol=0.005, seed=seed)
+        KMeans(k=count, predictionCol="segment", solver="row", maxIter=50, tol=0.005, seed=seed)
         for seed in range(_STARTS)
     ]
     fitted = side_by_side(measures.sparkSession, *(partial(start.fit, points) for start in starts))
