@@ -18,13 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
     edges = store(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
     while not _are_stars(edges):
-        lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-        hooked = look_up(edges, lowest, ["root"], "left")
-        edges = store(hooked.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
-
-        hooked = look_up(edges, _lowest_neighbours(edges), ["node"])
-        other = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = store(hooked.select(other.alias("node"), F.col("lowest").alias("root")).distinct())
+        edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 
@@ -50,8 +44,23 @@ def dense_cores(access: DataFrame, min_clients: int, min_names: Sequence[int]) -
             F.sum("degree").alias("degree"), F.max("original").alias("original")
         )
         nodes = store(updated.dropna(subset=["original"]))
-    core = nodes.where("is_name").select("min_names", "node", "degree", "original")
-    return core.toDF("min_names", "domain", "core_clients", "all_clients")
+    return nodes.where("is_name").selectExpr(
+        "min_names", "node as domain", "degree as core_clients", "original as all_clients"
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge on to the lowest neighbour of its root."""
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    hooked = look_up(edges, lowest, ["root"], "left")
+    return hooked.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node, and all its other roots, on its lowest root."""
+    hooked = look_up(edges, _lowest_neighbours(edges), ["node"])
+    other = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return hooked.select(other.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

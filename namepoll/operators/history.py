@@ -40,8 +40,15 @@ def release_calendar(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def as_history(release: DataFrame) -> DataFrame:
     """Each listed name as a history of that one day."""
     return release.select(
-        "domain", "pdate", "pdate", F.lit(1), "rank", "score", "rank", "pdate"
-    ).toDF(*HISTORY_SCHEMA.names)
+        "domain",
+        F.col("pdate").alias("first_date"),
+        F.col("pdate").alias("last_date"),
+        F.lit(1).alias("days_listed"),
+        F.col("rank").alias("last_rank"),
+        F.col("score").alias("last_score"),
+        F.col("rank").alias("best_rank"),
+        F.col("pdate").alias("best_date"),
+    )
 
 
 def merge_histories(histories: DataFrame) -> DataFrame:

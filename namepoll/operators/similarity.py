@@ -59,10 +59,11 @@ def similar_pairs(
         raise ValueError(f"too many pairs below {_LOWEST_SAFE_SIMILARITY} would be missed")
     distinct = _DistinctSets(rows, [], owner, item, min_size)
     similar = _verified(_band_meetings(distinct.items, threshold), distinct.items, threshold)
-    copied = distinct.sets.where(F.col("copies") > 1)
-    similar = similar.union(copied.select("set_id", "set_id", "size", "size", "size"))
-
-    half_named = store(similar.join(distinct.owners.toDF("a", "owner_a"), "a"))
+    # A set with several owners is paired with itself, since its owners are similar to each other.
+    copied = distinct.sets.where(F.col("copies") > 1).selectExpr(
+        "set_id as a", "set_id as b", "size as size_a", "size as size_b", "size as shared"
+    )
+    half_named = store(similar.unionByName(copied).join(distinct.owners.toDF("a", "owner_a"), "a"))
     pairs = tiled_join(half_named, distinct.owners.toDF("b", "owner_b"), ["b"], "owner_a")
     return pairs.where("a != b or owner_a < owner_b").select(
         F.least("owner_a", "owner_b").alias("a"),

@@ -29,15 +29,16 @@ def late_requests_merge(
     """
     root = f"{output_folder(spark, out_dir)}/merged_access"
     daily_access = read_table(spark, data_dir, "daily_access")
+    requests, suffixes = read_requests(spark, data_dir), read_suffix_rules(spark, data_dir)
     table = StoredTable(spark, root, late_requests.MERGED_ACCESS_SCHEMA)
     table.apply("start", lambda _: late_requests.keyed_access(daily_access))
 
-    delivered = on_days(read_requests(spark, data_dir), distinct_days(daily_access))
+    delivered = on_days(requests, table_days(spark, data_dir, "daily_access"))
     label = late_requests.delivery_label(delivered)
     if not table.has_applied(label):
         ledger = RequestLedger(spark, f"{root}/ledger")
         fresh = ledger.admit(label, delivered, completed=table.applied_labels())
-        late = roll_up_access(fresh, read_suffix_rules(spark, data_dir))
+        late = roll_up_access(fresh, suffixes)
         table.apply(label, lambda rows: late_requests.merge_late(rows, late), distinct_days(fresh))
     return table.read()
 
@@ -54,6 +55,7 @@ def late_day_rerelease(
     prepared = table_days(spark, data_dir, "daily_access")
     unreleased = sorted(set(prepared) - set(stored_days(spark, root)))
     requests = on_days(read_requests(spark, data_dir), prepared)
+    suffixes = read_suffix_rules(spark, data_dir)
     affected = distinct_days(requests)
 
     def rank_as_prepared() -> DataFrame:
@@ -65,8 +67,7 @@ def late_day_rerelease(
         trends, access, slots = read_tables(
             spark, data_dir, *TRAFFIC_TABLES, days=affected, rules=rules
         )
-        late_access = roll_up_access(requests, read_suffix_rules(spark, data_dir))
-        access = access.union(late_access.select(*access.columns))
+        access = access.union(roll_up_access(requests, suffixes).select(*access.columns))
         slots = slots.union(roll_up_slots(requests).select(*slots.columns))
         return Vote.on(Traffic.from_tables(trends, access, slots, rules), rules).ranking
 

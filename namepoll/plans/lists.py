@@ -31,8 +31,8 @@ def custom_ranking(
     unwanted: Sequence[str] = categories.INFRASTRUCTURE,
 ) -> DataFrame:
     """Publish each day's list without content-delivery and API names, renumbered."""
-    ranking = hold_vote(spark, data_dir, days, rules).ranking
     entries = read_table(spark, data_dir, "domain_categories")
+    ranking = hold_vote(spark, data_dir, days, rules).ranking
     custom = cut_list(categories.without_categories(ranking, entries, unwanted), rules)
     write_top_lists(custom, f"{output_folder(spark, out_dir)}/custom_ranking", days=days)
     return custom
@@ -46,8 +46,8 @@ def category_top_lists(
     count: int = 100,
 ) -> DataFrame:
     """List the best-ranked names of each category for every day."""
-    ranking = hold_vote(spark, data_dir, days, rules).ranking
     entries = read_table(spark, data_dir, "domain_categories")
+    ranking = hold_vote(spark, data_dir, days, rules).ranking
     return categories.best_of_each_category(ranking, entries, count)
 
 
@@ -59,9 +59,9 @@ def one_name_per_site_list(
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish each day's list with only the best name of every site, as crawlers need it."""
+    suffixes = read_suffix_rules(spark, data_dir)
     ranking = hold_vote(spark, data_dir, days, rules).ranking
-    best = categories.best_of_each_site(ranking, read_suffix_rules(spark, data_dir))
-    top_lists = cut_list(best, rules)
+    top_lists = cut_list(categories.best_of_each_site(ranking, suffixes), rules)
     write_top_lists(top_lists, f"{output_folder(spark, out_dir)}/one_name_per_site_list", days=days)
     return top_lists
 
@@ -74,8 +74,8 @@ def consensus_top_list(
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish one list from the voted one and other publishers', to offset each one's bias."""
-    own = comparisons.comparable(hold_vote(spark, data_dir, days, rules).top_list)
     peers = comparisons.comparable_peers(read_table(spark, data_dir, "peer_lists", days))
+    own = comparisons.comparable(hold_vote(spark, data_dir, days, rules).top_list)
     top_lists = cut_list(comparisons.consensus(own, peers), rules)
     write_top_lists(top_lists, f"{output_folder(spark, out_dir)}/consensus_top_list", days=days)
     return top_lists
@@ -116,8 +116,8 @@ def area_rankings(
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rank names for each area by the votes of the clients there, stored by day and area."""
-    vote = hold_vote(spark, data_dir, days, rules)
-    rankings = recounts.rank_by_area(vote, read_table(spark, data_dir, "ip_blocks"))
+    ip_blocks = read_table(spark, data_dir, "ip_blocks")
+    rankings = recounts.rank_by_area(hold_vote(spark, data_dir, days, rules), ip_blocks)
     write_days(rankings, f"{output_folder(spark, out_dir)}/area_rankings", days, ["area"])
     return rankings
 

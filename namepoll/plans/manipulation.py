@@ -57,9 +57,11 @@ def ranking_without_flagged_clients(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
     """Recount each day without the clients known by then to be automated, beside the old ranks."""
+    reviews = read_table(spark, data_dir, "client_reviews")
     vote = hold_vote(spark, data_dir, days, rules)
-    cleaned = electorates.without_flagged(vote, read_table(spark, data_dir, "client_reviews"))
-    old, new = side_by_side(spark, lambda: vote.ranking, lambda: cleaned.ranking)
+    old, new = side_by_side(
+        spark, lambda: vote.ranking, lambda: electorates.without_flagged(vote, reviews).ranking
+    )
     return old.select(*NAME, F.col("rank").alias("old_rank")).join(new, NAME, "left")
 
 
@@ -91,7 +93,8 @@ def voter_rings(
     """
     access = forward_access(read_access(spark, data_dir, days))
     groups = similar_groups(access, ["pdate"], "ip", "domain", min_names, similarity)
-    return groups.where(F.col("group_size") >= min_members).toDF("pdate", "ip", "ring", "ring_size")
+    rings = groups.withColumnsRenamed({"first_owner": "ring", "group_size": "ring_size"})
+    return rings.where(F.col("ring_size") >= min_members)
 
 
 def approx_companion_domains(
@@ -104,4 +107,4 @@ def approx_companion_domains(
     """Find pairs of names with nearly the same audience, such as a site and its helpers."""
     access = forward_access(read_access(spark, data_dir, days))
     pairs = similar_pairs(access, "domain", "ip", min_clients, similarity)
-    return pairs.toDF("domain_a", "domain_b", "shared_clients", "jaccard")
+    return pairs.withColumnsRenamed({"a": "domain_a", "b": "domain_b", "shared": "shared_clients"})

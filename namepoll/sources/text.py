@@ -44,7 +44,7 @@ def from_lines(lines: DataFrame, fields: StructType) -> DataFrame:
 
 def in_list_order(top_list: DataFrame) -> DataFrame:
     """Gather each day in one task, in rank order. The list's length bounds that task's work."""
-    return top_list.repartition("pdate").sortWithinPartitions("pdate", "rank")
+    return top_list.repartition("pdate").sortWithinPartitions("pdate", "rank", "domain")
 
 
 def write_lists(

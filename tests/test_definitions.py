@@ -40,3 +40,10 @@ def test_job_matches_its_sql(comparisons, job, tables):
     row_count = comparisons[job, tables].result()
     if tables == "awkward":
         assert row_count > 0
+
+
+def test_the_other_jobs_accept_empty_tables(spark, empty_dir):
+    others = [name for name in JOBS if name not in DEFINED_JOBS]
+    with ThreadPoolExecutor(_JOBS_AT_A_TIME) as pool:
+        row_counts = pool.map(lambda job: JOBS[job](spark, empty_dir).count(), others)
+    assert dict(zip(others, row_counts)) == dict.fromkeys(others, 0)
