@@ -16,6 +16,7 @@ from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.tables import locate
 
 _NUMERIC_RULES = ("min_requests", "min_clients", "ballot_length", "list_length")
+_COMMON_PARAMETERS = ("spark", "data_dir", "out_dir", "days", "rules")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,6 +64,8 @@ def _assignment(text: str) -> tuple[str, str]:
     name, sign, value = text.partition("=")
     if not sign:
         raise ValueError(f"--set needs NAME=VALUE, not {text!r}")
+    if name in _COMMON_PARAMETERS:
+        raise ValueError(f"{name} has options of its own and cannot be given by --set")
     return name, value
 
 

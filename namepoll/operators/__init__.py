@@ -1 +1,5 @@
-"""Operators from DataFrames to DataFrames. They know nothing of paths or file formats."""
+"""Operators from DataFrames to DataFrames. They know nothing of input or output paths.
+
+An operator that needs an intermediate result more than once stores it in the shared folder, so
+calling one may already run Spark jobs.
+"""

@@ -6,7 +6,7 @@ Each signal lies between 0 and 1, is high when suspicious, and is damped for sma
 * `same_profile`: the chance that two of its voters ask for equally many slds.
 * `first_places`: the share of its voters that rank it first.
 * `persistence`: how much of the day its voters keep asking for it, on a log scale.
-* `lockstep`: the chance that two requests for it fall into the same slot.
+* `lockstep`: the chance that two of its voters first ask for it in the same slot.
 * `rise`: the share of its voters beyond its median over the week before.
 
 As in ECOD (Li et al., 2022), a signal's surprise is minus the logarithm of the share of that day's
@@ -19,16 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepoll.functions.addresses import subnet_of
+from namepoll.functions.slots import first_slot
 from namepoll.operators.locations import locate_addresses
 from namepoll.operators.ordering import number_rows
-from namepoll.operators.traffic import NAME, PAIR
+from namepoll.operators.traffic import NAME, Traffic
 from namepoll.operators.vote import Vote, borda_score, rank_by_score
-from namepoll.rules import SLOTS_PER_DAY
+from namepoll.rules import SLOTS_PER_DAY, VoteRules
 from namepoll.sources.days import distinct_days
 from namepoll.sources.scratch import store
 
 SIGNALS = ("same_block", "same_profile", "first_places", "persistence", "lockstep", "rise")
 
+# The signals that measure how often two voters agree, and the ballot column that each compares.
+_COINCIDENCES = {"same_block": "block", "same_profile": "sld_cnt", "lockstep": "first_slot"}
+
 # Every audience is taken to have this many further, unremarkable voters.
 _PRIOR_VOTERS = 5
 _BASELINE_DAYS = 7
@@ -37,9 +41,10 @@ _BASELINE_DAYS = 7
 _STEPS = 1000
 
 
-def anomaly_scores(vote: Vote, slots: DataFrame, ip_blocks: DataFrame) -> DataFrame:
+def anomaly_scores(traffic: Traffic, ip_blocks: DataFrame, rules: VoteRules) -> DataFrame:
     """Every ranked name with its signals, its `anomaly_score` and its day's `queue_position`."""
-    names = rank_by_score(_signals(vote, slots, ip_blocks)).drop("score")
+    vote = Vote.on(traffic, rules, [first_slot().alias("first_slot")])
+    names = rank_by_score(_signals(vote, ip_blocks)).drop("score")
     steps = F.array(*(F.floor(F.col(signal) * _STEPS) for signal in SIGNALS))
     by_signal = F.map_from_arrays(F.lit(list(SIGNALS)), steps)
     observed = names.select("*", F.explode(by_signal).alias("signal", "step"))
@@ -57,11 +62,11 @@ def anomaly_scores(vote: Vote, slots: DataFrame, ip_blocks: DataFrame) -> DataFr
     return number_rows(scored, ["pdate"], [F.col("anomaly_score").desc(), "rank"], "queue_position")
 
 
-def _signals(vote: Vote, slots: DataFrame, ip_blocks: DataFrame) -> DataFrame:
+def _signals(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     block = F.coalesce("ip_prefix", subnet_of(F.col("ip"))).alias("block")
     blocks = locate_addresses(vote.clients, ip_blocks).select("ip", block)
     ballots = vote.with_client_details(blocks).ballots
-    ballots = store(ballots.select(*PAIR, "index", "weight", "ad", "sld_cnt", "block"))
+    ballots = store(ballots.select(*NAME, "index", "weight", "ad", *_COINCIDENCES.values()))
 
     damped_voters = F.count("*") + _PRIOR_VOTERS
     names = ballots.groupBy(*NAME).agg(
@@ -70,13 +75,8 @@ def _signals(vote: Vote, slots: DataFrame, ip_blocks: DataFrame) -> DataFrame:
         (F.count_if(F.col("index") == 1) / damped_voters).alias("first_places"),
         (F.sum(F.log(float(SLOTS_PER_DAY), "ad")) / damped_voters).alias("persistence"),
     )
-    coincidences = [
-        _coincidence(ballots, "block", "same_block"),
-        _coincidence(ballots, "sld_cnt", "same_profile"),
-        _coincidence(slots.distinct(), "pnum", "lockstep"),
-    ]
-    for coincidence in coincidences:
-        names = names.join(coincidence, NAME)
+    for signal, column in _COINCIDENCES.items():
+        names = names.join(_coincidence(ballots, column, signal), NAME)
     return names.withColumn("rise", _rise(distinct_days(ballots)))
 
 

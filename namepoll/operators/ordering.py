@@ -61,8 +61,8 @@ def number_within(
     columns are joined to the result, and rows of groups that it lacks are left out.
     """
     ordinary, hot = split_hot_groups(rows, groups, by, size)
-    number = F.row_number().over(_so_far(by, order)).cast("bigint")
-    result = _with_groups(ordinary.withColumn(name, number), groups, by)
+    result = _over_groups(ordinary, groups, by, order, {name: F.row_number()})
+    result = result.withColumn(name, F.col(name).cast("bigint"))
     return result if hot is None else result.unionByName(number_rows(hot, by, order, name))
 
 
@@ -76,8 +76,7 @@ def running_sums_within(
 ) -> DataFrame:
     """`running_sums` for many groups, with `groups` and `size` as in `number_within`."""
     ordinary, hot = split_hot_groups(rows, groups, by, size)
-    totals = {name: F.sum(value).over(_so_far(by, order)) for name, value in sums.items()}
-    result = _with_groups(ordinary.withColumns(totals), groups, by)
+    result = _over_groups(ordinary, groups, by, order, {name: F.sum(sums[name]) for name in sums})
     return result if hot is None else result.unionByName(running_sums(hot, by, order, sums))
 
 
@@ -96,9 +95,22 @@ def first_rows(
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
-def _with_groups(windowed: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A window leaves its rows partitioned and sorted by group, just as a merge join needs them."""
-    return windowed.join(groups.hint("merge"), list(by))
+def _over_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    functions: Mapping[str, Column],
+) -> DataFrame:
+    """Add window functions over each group, and the group's columns.
+
+    The window leaves its rows partitioned and sorted just as a merge join needs them. A hash leads
+    the key, because it tells groups apart far faster than texts that begin alike.
+    """
+    key, lead = ["_lead", *by], F.xxhash64(F.col(by[0]).cast("string"))
+    added = {name: function.over(_so_far(key, order)) for name, function in functions.items()}
+    windowed = rows.withColumn("_lead", lead).withColumns(added)
+    return windowed.join(groups.withColumn("_lead", lead).hint("merge"), key).drop("_lead")
 
 
 def _so_far(by: Sequence[str], order: Order) -> WindowSpec:

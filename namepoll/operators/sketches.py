@@ -19,8 +19,8 @@ _TRACKED_COUNTERS = 6144
 _REPORTED_COUNTERS = 250
 _MERGE_FAN_IN = 64
 
-# Quantiles are off by at most one position in this many.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one position in this many. A task's summary grows with it.
+_QUANTILE_ACCURACY = 2000
 
 
 def hourly_cardinalities(slots: DataFrame) -> DataFrame:

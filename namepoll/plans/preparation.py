@@ -4,7 +4,6 @@ The tables are written in the day-folder layout, so `out_dir` can be the `data_d
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from namepoll.operators import request_log
 from namepoll.operators.traffic import Traffic

@@ -110,7 +110,7 @@ class DailyRelease:
     def _read_input(self, name: str) -> DataFrame:
         schema = tables.required_columns(name, self.rules)
         rows = tables.read_path(self.spark, self.inputs[name], schema, [self.day])
-        if not tables.is_flat(self.inputs[name]):
+        if not tables.is_flat(self.spark, self.inputs[name]):
             return rows
         root = f"{self.out_dir}/inputs/{name}"
         self.journal.once(name, lambda: tables.write_traffic_folders(rows, root, [self.day]))

@@ -49,7 +49,7 @@ def active_duration(
     The slots are read from day and slot folders; a flat table is first laid out so in `out_dir`.
     """
     slots = tables.read_table(spark, data_dir, "interval_access", days, rules)
-    if tables.is_flat(tables.locate(spark, data_dir, "interval_access")):
+    if tables.is_flat(spark, tables.locate(spark, data_dir, "interval_access")):
         root = f"{output_folder(spark, out_dir)}/inputs/interval_access"
         slots = tables.keep_traffic_folders(slots, root, days)
     return active_durations(counted_slots(slots, rules))

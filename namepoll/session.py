@@ -8,14 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# What must be fixed before the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has chosen.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On a single machine: split even small files over all cores, list a day's slot folders without
@@ -33,12 +36,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("namepoll").config(map=SESSION_DEFAULTS)
+    builder = SparkSession.builder.appName("namepoll").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_DEFAULTS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, default in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -48,7 +48,7 @@ def read_folders(
 ) -> DataFrame:
     """Read some day folders of a table without listing the others, or all. Absent is empty."""
     if folders is None:
-        present = [root] if SharedPath(spark, root).entries("pdate=*") else []
+        present = [root] if SharedPath(spark, root).has_entries("pdate=*") else []
     else:
         present = [folder for folder in folders if SharedPath(spark, folder).exists()]
     if not present:

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,18 +19,16 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.address}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this address."""
         return self._files.exists(self._path)
 
-    def has_entries(self) -> bool:
-        return self.exists() and self._files.listStatusIterator(self._path).hasNext()
+    def has_entries(self, pattern: str = "*") -> bool:
+        """Whether any name directly inside this folder matches."""
+        return len(self._matching(pattern)) > 0
 
     def entries(self, pattern: str = "*") -> list[str]:
         """The sorted matching names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        found = self._files.listStatus(self._path, matching)
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._matching(pattern))
 
     def leaves(self) -> Iterator["SharedPath"]:
         """The innermost `COLUMN=VALUE` folders below this one, last first, or else itself."""
@@ -56,6 +54,12 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.address} to {target.address}")
 
+    def _matching(self, pattern: str) -> Sequence:
+        if not self.exists():
+            return []
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._files.listStatus(self._path, matches)
+
 
 class TemporaryFolder(SharedPath):
     """A new folder with a random name. Only such folders are ever removed by this library."""

@@ -1,6 +1,6 @@
 """Input tables, in either of two layouts.
 
-* Flat: `NAME.parquet`, a Parquet file or a folder of them.
+* Flat: the file `NAME.parquet`, or a folder `NAME.parquet` or `NAME` of Parquet files.
 * Day folders, for the traffic tables: `NAME/pdate=YYYYMMDD`, with the subfolders `pnum=0` to
   `pnum=143` for slot data. A slot without a folder is empty.
 """
@@ -39,9 +39,10 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
-def is_flat(path: str) -> bool:
-    """Whether the table at `path` has the flat layout."""
-    return path.rstrip("/").endswith(_FLAT_SUFFIX)
+def is_flat(spark: SparkSession, path: str) -> bool:
+    """Whether the table at `path` has the flat layout, by its name or by the files in it."""
+    is_named_so = path.rstrip("/").endswith(_FLAT_SUFFIX)
+    return is_named_so or SharedPath(spark, path).has_entries(f"*{_FLAT_SUFFIX}")
 
 
 def traffic_folder(root: str, day: date) -> str:
@@ -80,14 +81,14 @@ def read_tables(
 def read_path(spark: SparkSession, path: str, schema: StructType, days: Days = None) -> DataFrame:
     """Read the table at `path`, after `check_table`."""
     check_table(spark, path, schema, days)
-    if is_flat(path):
+    if is_flat(spark, path):
         return on_days(spark.read.schema(schema).parquet(path).select(*schema.names), days)
     return read_traffic_folders(spark, path, schema, days)
 
 
 def check_table(spark: SparkSession, path: str, schema: StructType, days: Days = None) -> None:
     """Fail if the table's files do not fit the schema, or a chosen day lacks its folder."""
-    if is_flat(path):
+    if is_flat(spark, path):
         _check_files(spark, path, schema)
         return
     for folder in [path] if days is None else [traffic_folder(path, day) for day in days]:
@@ -101,14 +102,14 @@ def check_table(spark: SparkSession, path: str, schema: StructType, days: Days =
 def table_days(spark: SparkSession, data_dir: str, name: str) -> list[date]:
     """The days that a table holds, in order. Day folders tell them without being read."""
     path = locate(spark, data_dir, name)
-    if is_flat(path):
+    if is_flat(spark, path):
         return distinct_days(read_path(spark, path, columns(pdate=DATE)))
     return stored_days(spark, path)
 
 
 def day_version(spark: SparkSession, path: str, day: date) -> tuple:
     """What tells one state of a table's day from another, without reading its rows."""
-    source = SharedPath(spark, path if is_flat(path) else traffic_folder(path, day))
+    source = SharedPath(spark, path if is_flat(spark, path) else traffic_folder(path, day))
     return source.address, source.signature() if source.exists() else None
 
 

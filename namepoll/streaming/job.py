@@ -21,7 +21,7 @@ def read_stream(
     path, schema = tables.locate(spark, data_dir, name), SCHEMAS[name]
     tables.check_table(spark, path, schema)
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    if not tables.is_flat(path):
+    if not tables.is_flat(spark, path):
         return tables.with_folder_dates(reader.schema(tables.folder_schema(schema)).parquet(path))
     # The file source takes no single file, but it takes a pattern that matches one.
     folder, entry = path.rsplit("/", 1)

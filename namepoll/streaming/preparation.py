@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namepoll.functions import slots
 from namepoll.operators.request_log import ACCESS_KEY, SLOT_KEY, roll_up_slots
 from namepoll.operators.traffic import PAIR, counted_slots
-from namepoll.sources.days import Days, append_missing, distinct_days
+from namepoll.sources.days import Days, append_missing
 from namepoll.sources.deliveries import RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store_all

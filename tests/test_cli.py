@@ -46,6 +46,7 @@ def test_a_job_takes_its_own_parameters_and_its_result_is_stored(spark, worked_d
         ("run list_churn --data in --out out --min-clients 2", "takes no rules"),
         ("run voter_rings --data in --out out --set size=3", "takes no size"),
         ("run voter_rings --data in --out out --set min_names", "needs NAME=VALUE"),
+        ("run voter_rings --data in --out out --set days=2024-03-04", "options of its own"),
     ],
 )
 def test_mistakes_are_explained(capsys, arguments, message):

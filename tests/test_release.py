@@ -82,7 +82,7 @@ def test_every_stage_is_stored_and_a_second_run_replaces_them(spark, data_dir, o
         assert files and files.keys().isdisjoint(first[stage])
 
 
-def test_both_lists_are_in_rank_order_however_many_tasks_count(strained_spark, awkward_dir, out_dir):
+def test_both_lists_are_in_rank_order_with_many_tasks(strained_spark, awkward_dir, out_dir):
     daily_top_list_release(strained_spark, awkward_dir, out_dir, VoteRules(list_length=12))
     full = lines_of(f"{out_dir}/full_ranking")
     assert len(data_files(f"{out_dir}/full_ranking")) > 1

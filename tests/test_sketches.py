@@ -45,7 +45,8 @@ def test_hourly_cardinalities(spark, data_dir):
         data_dir,
         f"""SELECT pdate, hour, count(*), count(DISTINCT ip), count(DISTINCT domain),
                    count(DISTINCT (domain, ip))
-            FROM (SELECT *, unnest([pnum // 6, -1]) AS hour FROM ({sql_definition("counted_slots")}))
+            FROM (SELECT *, unnest([pnum // 6, -1]) AS hour
+                  FROM ({sql_definition("counted_slots")}))
             GROUP BY ALL""",
     )
     estimated = profiles.approx_traffic_cardinalities(spark, data_dir).collect()

@@ -27,6 +27,7 @@ from tests.support import (
     only_file_lines,
     rows_of,
     stopping,
+    write_rows,
     write_tables,
 )
 
@@ -80,6 +81,12 @@ def test_traffic_folders_hold_the_same_rows_as_the_flat_table(spark, awkward_dir
     assert tables.table_days(spark, str(tmp_path), "interval_access") == days.distinct_days(flat)
 
 
+def test_a_plain_folder_of_files_is_a_flat_table(spark, tmp_path):
+    rows = worked_day.TABLES["daily_trends"]
+    write_rows(tmp_path / "daily_trends/part-0.parquet", "daily_trends", rows)
+    assert_same_rows(tables.read_table(spark, str(tmp_path), "daily_trends").collect(), rows)
+
+
 def test_appending_ignores_files_that_a_killed_application_left_staged(spark, tmp_path):
     rows = frame_of(spark, [(MONDAY, "a", 1)], COUNTS)
     days.append_missing(rows, f"{tmp_path}/elsewhere", "key")

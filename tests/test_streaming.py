@@ -14,6 +14,7 @@ from namepoll.sources.days import stored_days
 from namepoll.streaming import monitors
 from namepoll.streaming.job import request_stream
 from namepoll.streaming.monitors import stream_eligibility_crossings
+from namepoll.streaming.preparation import AccessCounts
 from namepoll.streaming.release import ContinuousRelease
 from tests import awkward
 from tests.support import (
@@ -86,6 +87,21 @@ def test_a_stop_between_two_tables_of_a_batch_is_made_good(spark, awkward_dir, t
     assert_as_defined(result, awkward_dir, "stream_eligibility_crossings")
 
 
+def test_a_running_job_takes_in_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    requests, log = awkward.tables()["dns_requests"], tmp_path / "dns_requests.parquet"
+    log.mkdir()
+    job = AccessCounts(spark, f"{tmp_path}/out")
+    query = job.start(request_stream(spark, str(tmp_path)), every="1 second")
+    try:
+        for part, rows in enumerate([requests[:2000], [], requests[1500:]]):
+            write_rows(tmp_path / "arriving", "dns_requests", rows)
+            (tmp_path / "arriving").rename(log / f"{part}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_as_defined(job.result(), awkward_dir, "stream_access_upsert")
+
+
 def test_a_day_is_published_once_the_log_reaches_its_deadline(spark, awkward_dir, tmp_path):
     day, deadline = date(2024, 3, 4), datetime(2024, 3, 5, 2)
     noon, lists = datetime(2024, 3, 4, 12), f"{tmp_path}/out/top_lists"
@@ -93,8 +109,8 @@ def test_a_day_is_published_once_the_log_reaches_its_deadline(spark, awkward_dir
     job = ContinuousRelease(spark, f"{tmp_path}/out", read_suffix_rules(spark, awkward_dir), rules)
 
     def receive(request_id, made, received, name):
-        request = (request_id, made, received, "10.0.0.1", name, 1)
-        write_rows(tmp_path / f"dns_requests.parquet/{request_id}.parquet", "dns_requests", [request])
+        file = tmp_path / f"dns_requests.parquet/{request_id}.parquet"
+        write_rows(file, "dns_requests", [(request_id, made, received, "10.0.0.1", name, 1)])
         job.run(request_stream(spark, str(tmp_path)))
 
     receive(1, noon, deadline - timedelta(seconds=1), "early.test")

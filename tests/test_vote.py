@@ -163,7 +163,9 @@ def test_the_stored_ranking_reads_back_as_it_was_returned(spark, awkward_dir, tm
     assert rows_of(read_lists(spark, f"{tmp_path}/daily_full_ranking")) == rows_of(ranking)
 
 
-@pytest.mark.parametrize("bad", [{"ballot_length": 0}, {"ballot_length": 10**7}, {"list_length": 0}])
+@pytest.mark.parametrize(
+    "bad", [{"ballot_length": 0}, {"ballot_length": 10**7}, {"list_length": 0}]
+)
 def test_impossible_rules_are_refused(bad):
     with pytest.raises(ValueError, match=next(iter(bad))):
         VoteRules(**bad)
