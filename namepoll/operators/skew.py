@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from namepoll.sources.scratch import store
 
+# One task sorts a group of the default size in about a second, faster than it could be split.
 HOT_GROUP_SETTING = "spark.namepoll.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 100_000
+_DEFAULT_HOT_GROUP_ROWS = 200_000
 
 # Rows of short keys that may be broadcast once they have been counted.
 _BROADCAST_ROWS = 500_000
@@ -37,10 +38,11 @@ def look_up(
 def with_day_totals(rows: DataFrame, *totals: Column, of: DataFrame | None = None) -> DataFrame:
     """Add aggregates over the row's whole day, taken from `of` or else from the rows themselves.
 
-    They form one row per day and are therefore broadcast.
+    They form one row per day and are therefore broadcast. Being an outer join on a unique key, the
+    join drops out of any plan that ends up using none of them.
     """
     per_day = (rows if of is None else of).groupBy("pdate").agg(*totals)
-    return rows.join(F.broadcast(per_day), "pdate")
+    return rows.join(F.broadcast(per_day), "pdate", "left")
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:

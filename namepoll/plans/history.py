@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namepoll.operators import archive, comparisons, history
 from namepoll.operators.vote import cut_list
-from namepoll.plans.inputs import hold_vote
+from namepoll.plans.inputs import hold_vote, read_archive
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources.days import Days, distinct_days, keep_days, on_days, write_days
@@ -60,7 +60,7 @@ def rank_history_upsert(
     """Keep a table of every name's listing history, upserting the releases that it still lacks."""
     root = f"{output_folder(spark, out_dir)}/rank_history"
     table = StoredTable(spark, root, history.HISTORY_SCHEMA)
-    lines = read_table(spark, data_dir, "ranking_archive", days)
+    lines = read_archive(spark, data_dir, days)
     for day in distinct_days(archive.listed_names(archive.parse_lines(lines))):
         release = archive.listed_names(archive.parse_lines(on_days(lines, [day])))
         table.upsert(day.isoformat(), history.as_history(release), history.merge_histories)
@@ -97,7 +97,7 @@ def peer_list_agreement(
 
 
 def _parse_archive(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
-    return archive.parse_lines(read_table(spark, data_dir, "ranking_archive", days))
+    return archive.parse_lines(read_archive(spark, data_dir, days))
 
 
 def _read_releases(spark: SparkSession, data_dir: str) -> DataFrame:

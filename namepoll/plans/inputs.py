@@ -1,6 +1,7 @@
 """The starting points that many jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namepoll.operators.request_log import usable_requests
 from namepoll.operators.suffixes import SuffixRules
@@ -8,9 +9,11 @@ from namepoll.operators.traffic import Traffic, counted_access, counted_slots, e
 from namepoll.operators.vote import Vote
 from namepoll.plans.summaries import VoteSummaries
 from namepoll.rules import DEFAULT_RULES, VoteRules
-from namepoll.sources.days import Days
+from namepoll.sources.days import Days, on_days
+from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.schemas import TRAFFIC_TABLES
-from namepoll.sources.tables import read_table, read_tables, table_days
+from namepoll.sources.tables import find_table, read_table, read_tables, table_days
+from namepoll.sources.text import read_release_lines
 
 
 def read_eligible(
@@ -50,9 +53,21 @@ def hold_vote(
     return stored or Vote.on(read_traffic(spark, data_dir, days, rules), rules)
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable requests of the raw log."""
-    return usable_requests(read_table(spark, data_dir, "dns_requests"))
+def read_requests(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    """The usable requests of the raw log that were made on these days."""
+    requests = usable_requests(read_table(spark, data_dir, "dns_requests"))
+    if days:
+        # Unlike a list of days, a range reaches the scan as a filter on the request time.
+        requests = requests.where(F.col("pdate").between(min(days), max(days)))
+    return on_days(requests, days)
+
+
+def read_archive(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    """The lines of earlier releases: `ranking_archive`, or else those published in `data_dir`."""
+    published = f"{data_dir}/full_ranking"
+    if find_table(spark, data_dir, "ranking_archive") or not SharedPath(spark, published).exists():
+        return read_table(spark, data_dir, "ranking_archive", days)
+    return on_days(read_release_lines(spark, published), days)
 
 
 def read_suffix_rules(spark: SparkSession, data_dir: str) -> SuffixRules:

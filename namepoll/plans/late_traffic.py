@@ -29,11 +29,11 @@ def late_requests_merge(
     """
     root = f"{output_folder(spark, out_dir)}/merged_access"
     daily_access = read_table(spark, data_dir, "daily_access")
-    requests, suffixes = read_requests(spark, data_dir), read_suffix_rules(spark, data_dir)
+    delivered = read_requests(spark, data_dir, table_days(spark, data_dir, "daily_access"))
+    suffixes = read_suffix_rules(spark, data_dir)
     table = StoredTable(spark, root, late_requests.MERGED_ACCESS_SCHEMA)
     table.apply("start", lambda _: late_requests.keyed_access(daily_access))
 
-    delivered = on_days(requests, table_days(spark, data_dir, "daily_access"))
     label = late_requests.delivery_label(delivered)
     if not table.has_applied(label):
         ledger = RequestLedger(spark, f"{root}/ledger")
@@ -54,7 +54,7 @@ def late_day_rerelease(
     root = f"{output_folder(spark, out_dir)}/daily_full_ranking"
     prepared = table_days(spark, data_dir, "daily_access")
     unreleased = sorted(set(prepared) - set(stored_days(spark, root)))
-    requests = on_days(read_requests(spark, data_dir), prepared)
+    requests = read_requests(spark, data_dir, prepared)
     suffixes = read_suffix_rules(spark, data_dir)
     affected = distinct_days(requests)
 

@@ -1,6 +1,8 @@
 """Preparing the traffic tables from a raw request log.
 
 The tables are written in the day-folder layout, so `out_dir` can be the `data_dir` of other jobs.
+A day is replaced whole. If the log holds only the late requests of earlier days, leave those out of
+`days`; `late_traffic` merges them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import read_days, replace_folders
+from namepoll.sources.days import Days, read_days, replace_folders
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import keep_traffic_folders, read_table
 from namepoll.sources.text import write_top_lists
@@ -32,41 +34,51 @@ def request_log_validation(
     return rejected.select("request_id", "qname", "reason")
 
 
-def access_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def access_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+) -> DataFrame:
     """Roll the log up to `daily_access`: requests per name and client, with the name's sld."""
-    requests, suffixes = read_requests(spark, data_dir), read_suffix_rules(spark, data_dir)
-    return _keep(request_log.roll_up_access(requests, suffixes), out_dir, "daily_access")
+    requests, suffixes = read_requests(spark, data_dir, days), read_suffix_rules(spark, data_dir)
+    return _keep(request_log.roll_up_access(requests, suffixes), out_dir, "daily_access", days)
 
 
-def interval_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def interval_slots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+) -> DataFrame:
     """Sort the log into `interval_access`: who asked for what in each ten-minute slot."""
-    slots = request_log.roll_up_slots(read_requests(spark, data_dir))
-    return _keep(slots, out_dir, "interval_access")
+    slots = request_log.roll_up_slots(read_requests(spark, data_dir, days))
+    return _keep(slots, out_dir, "interval_access", days)
 
 
-def trends_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trends_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+) -> DataFrame:
     """Roll the log up to `daily_trends`: requests and distinct clients per name."""
-    counts = request_log.count_requests(read_requests(spark, data_dir))
-    return _keep(request_log.roll_up_trends(counts), out_dir, "daily_trends")
+    counts = request_log.count_requests(read_requests(spark, data_dir, days))
+    return _keep(request_log.roll_up_trends(counts), out_dir, "daily_trends", days)
 
 
 def ranking_from_request_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Go from the raw log to each day's top list, storing the three traffic tables on the way."""
     out_dir = output_folder(spark, out_dir)
 
     def prepare_daily_tables() -> tuple[DataFrame, DataFrame]:
-        access = access_rollup(spark, data_dir, out_dir)
-        return _keep(request_log.roll_up_trends(access), out_dir, "daily_trends"), access
+        access = access_rollup(spark, data_dir, out_dir, days)
+        return _keep(request_log.roll_up_trends(access), out_dir, "daily_trends", days), access
 
     daily_tables, slots = side_by_side(
-        spark, prepare_daily_tables, lambda: interval_slots(spark, data_dir, out_dir)
+        spark, prepare_daily_tables, lambda: interval_slots(spark, data_dir, out_dir, days)
     )
     top_lists = Vote.on(Traffic.from_tables(*daily_tables, slots, rules), rules).top_list
-    write_top_lists(top_lists, f"{out_dir}/top_lists")
+    write_top_lists(top_lists, f"{out_dir}/top_lists", days=days)
     return top_lists
 
 
-def _keep(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:
-    return keep_traffic_folders(rows, f"{output_folder(rows.sparkSession, out_dir)}/{table}")
+def _keep(rows: DataFrame, out_dir: str | None, table: str, days: Days) -> DataFrame:
+    return keep_traffic_folders(rows, f"{output_folder(rows.sparkSession, out_dir)}/{table}", days)

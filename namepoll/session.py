@@ -22,13 +22,14 @@ SQL_DEFAULTS = {
 }
 
 # On a single machine: split even small files over all cores, list a day's slot folders without
-# starting a job for it, and keep generated code instead of fetching and compiling it again.
+# starting a job for it, keep generated code instead of compiling it again, and log plans briefly.
 LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -31,11 +31,16 @@ _FLAT_SUFFIX = ".parquet"
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of a table inside `data_dir`, in whichever layout it has, if it is there."""
+    paths = (f"{data_dir}/{name}{_FLAT_SUFFIX}", f"{data_dir}/{name}")
+    return next((path for path in paths if SharedPath(spark, path).exists()), None)
+
+
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path of a table inside `data_dir`, in whichever layout it has."""
-    for path in (f"{data_dir}/{name}{_FLAT_SUFFIX}", f"{data_dir}/{name}"):
-        if SharedPath(spark, path).exists():
-            return path
+    """The path of a table that `data_dir` must hold."""
+    if path := find_table(spark, data_dir, name):
+        return path
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 

@@ -73,6 +73,13 @@ def read_lists(
     return from_lines(read_days(spark, root, columns(value=TEXT, pdate=DATE), days, "text"), fields)
 
 
+def read_release_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each `raw_line` of the lists in the folders `root/YYYY-MM-DD`, with its day `pdate`."""
+    lines = spark.read.text(f"{root}/????-??-??", lineSep="\n")
+    day = F.regexp_extract("_metadata.file_path", r"/([0-9-]{10})/[^/]*\z", 1).cast(DATE)
+    return lines.select(day.alias("pdate"), F.col("value").alias("raw_line"))
+
+
 def _escape(column: str) -> Column:
     name = F.regexp_replace(column, _AMBIGUOUS_BACKSLASH, re.escape(_ESCAPED_BACKSLASH))
     name = F.regexp_replace(name, rf"\A{_ORDER_MARK}", re.escape(_ESCAPED_ORDER_MARK))

@@ -12,12 +12,12 @@ from namepoll.operators.archive import listed_names, parse_lines
 from namepoll.operators.comparisons import comparable
 from namepoll.operators.ordering import first_rows
 from namepoll.operators.traffic import NAME, PAIR, parsed_pairs
+from namepoll.plans.inputs import read_archive
 from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES
 from namepoll.sources.days import distinct_days, on_days, read_days, write_days
 from namepoll.sources.deliveries import DeliveryLog, RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
-from namepoll.sources.tables import read_table
 from namepoll.sources.upserts import LayeredTable, StoredTable
 from namepoll.streaming.job import StreamJob, request_stream
 
@@ -153,7 +153,7 @@ class ListHitRate(StreamJob):
 
     def _with_ranks(self, names: DataFrame, days: Sequence[date]) -> DataFrame:
         """Add `list_date` and `rank`. The archive is read anew, so a new release counts at once."""
-        archive = read_table(self.spark, self.archive_dir, "ranking_archive")
+        archive = read_archive(self.spark, self.archive_dir)
         published = distinct_days(listed_names(parse_lines(archive)))
         places = {bisect_left(published, day) for day in days}
         in_force = [published[place - 1] for place in places if place]

@@ -9,12 +9,12 @@ from namepoll.operators.request_log import roll_up_access, roll_up_slots, roll_u
 from namepoll.operators.suffixes import SuffixRules
 from namepoll.operators.traffic import Traffic
 from namepoll.operators.vote import Vote
+from namepoll.plans.inputs import read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import append_missing, stored_days
 from namepoll.sources.deliveries import DeliveryLog
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
-from namepoll.sources.tables import read_table
 from namepoll.sources.text import read_lists, write_top_lists
 from namepoll.streaming.job import StreamJob, request_stream
 
@@ -87,8 +87,7 @@ def stream_daily_release(
     Without `every` the log is taken to be complete, and its end closes all open days.
     """
     root = f"{output_folder(spark, out_dir)}/stream_daily_release"
-    suffixes = SuffixRules(read_table(spark, data_dir, "suffix_rules"))
-    job = ContinuousRelease(spark, root, suffixes, rules)
+    job = ContinuousRelease(spark, root, read_suffix_rules(spark, data_dir), rules)
     job.start(request_stream(spark, data_dir), every).awaitTermination()
     if every is None:
         job.close_days()

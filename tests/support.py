@@ -107,9 +107,9 @@ def assert_as_defined(frame: DataFrame, data_dir: str, definition: str) -> int:
     return assert_matches_sql(frame, data_dir, sql_definition(definition))
 
 
-def data_files(folder: Path | str) -> dict[str, int]:
+def data_files(folder: Path | str, pattern: str = "part-*") -> dict[str, int]:
     """The data files below a folder, with their modification times."""
-    return {str(file): file.stat().st_mtime_ns for file in sorted(Path(folder).rglob("part-*"))}
+    return {str(file): file.stat().st_mtime_ns for file in sorted(Path(folder).rglob(pattern))}
 
 
 def lines_of(folder: Path | str) -> list[str]:

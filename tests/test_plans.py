@@ -7,7 +7,7 @@ from namepoll import Traffic, Vote
 from namepoll.operators.ordering import first_rows
 from namepoll.operators.skew import HOT_GROUP_SETTING, look_up
 from namepoll.operators.traffic import pair_activity
-from namepoll.plans.inputs import read_eligible, read_traffic
+from namepoll.plans.inputs import read_eligible, read_requests, read_traffic
 from tests import awkward
 from tests.support import final_plan, session_with, write_day_folders
 
@@ -59,6 +59,11 @@ def test_filters_and_column_choices_reach_the_scan(cluster, awkward_dir):
     assert "sld:string" not in final_plan(pair_activity(traffic.access, traffic.slots))
 
 
+def test_the_choice_of_days_reaches_the_scan_of_the_log(cluster, awkward_dir):
+    plan = final_plan(read_requests(cluster, awkward_dir, awkward.DAYS[-2:]))
+    assert "GreaterThanOrEqual(ts,2024-03-01T00:00)" in plan.split("PushedFilters:")[1]
+
+
 def test_only_the_folders_of_the_chosen_day_are_listed(cluster, tmp_path):
     names = ("daily_trends", "daily_access", "interval_access")
     data_dir = write_day_folders(tmp_path, {name: awkward.tables()[name] for name in names})

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from namepoll import VoteRules
+from namepoll.plans.history import release_deltas
 from namepoll.plans.release import (
     DailyRelease,
     daily_top_list_release,
@@ -90,6 +91,18 @@ def test_both_lists_are_in_rank_order_with_many_tasks(strained_spark, awkward_di
     assert only_file_lines(f"{out_dir}/top_list") == full[:12] != full
 
 
+def test_published_releases_serve_as_the_archive(spark, data_dir, out_dir):
+    open_release(spark, data_dir, out_dir, DAY).run()
+    earlier = Path(f"{out_dir}/full_ranking/2024-03-01/part-00000")
+    earlier.parent.mkdir()
+    earlier.write_text("c.y.test\t1.25E7\t1\nb.x.test\t9.0\t2\ngone.test\t1.0\t3\n")
+    assert rounded_rows(release_deltas(spark, out_dir)) == [
+        (DAY, "a.x.test", None, 2, "entered"),
+        (DAY, "b.x.test", 2, 3, "down"),
+        (DAY, "gone.test", 3, None, "left"),
+    ]
+
+
 def test_a_missing_day_is_reported(spark, data_dir, out_dir):
     with pytest.raises(FileNotFoundError, match="pdate=20240305"):
         release_day(spark, data_dir, out_dir, 2024, 3, 5)

@@ -1,11 +1,12 @@
 """What the batch jobs store beside their results, and what they leave alone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from namepoll import VoteRules
+from namepoll.definitions import sql_definition
 from namepoll.plans import history, late_traffic, lists, preparation, voting
 from namepoll.sources.days import day_folder, stored_days
 from namepoll.sources.text import read_lists
@@ -14,10 +15,12 @@ from tests import awkward
 from tests.support import (
     Stop,
     assert_as_defined,
+    assert_matches_sql,
     data_files,
     only_file_lines,
     rows_of,
     stopping,
+    write_day_folders,
     write_tables,
 )
 
@@ -55,6 +58,15 @@ def test_prepared_tables_serve_as_the_input_of_other_jobs(spark, awkward_dir, tm
     assert rows_of(voting.daily_full_ranking(spark, str(tmp_path))) == rows_of(top_lists)
 
 
+def test_preparing_one_day_leaves_the_stored_traffic_of_others_alone(spark, awkward_dir, tmp_path):
+    out_dir = write_day_folders(tmp_path, {"daily_access": awkward.tables()["daily_access"]})
+    stored, new_day = data_files(out_dir, "*.parquet"), awkward.DAYS[-1] + timedelta(1)
+    access = preparation.access_rollup(spark, awkward_dir, out_dir, [new_day])
+    expected = f"SELECT * FROM ({sql_definition('access_rollup')}) WHERE pdate = '{new_day}'"
+    assert assert_matches_sql(access, awkward_dir, expected) > 0
+    assert stored and stored.items() < data_files(out_dir, "*.parquet").items()
+
+
 def test_the_import_quarantines_damaged_lines_with_a_reason(spark, tmp_path):
     # Made-up lines, all but the last three damaged on purpose.
     reasons = {
