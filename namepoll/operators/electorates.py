@@ -10,7 +10,7 @@ from namepoll.functions.addresses import subnet_of
 from namepoll.functions.names import in_hash_sample, is_forward
 from namepoll.functions.slots import merged_masks, slot_count, slot_masks
 from namepoll.operators.skew import look_up
-from namepoll.operators.traffic import CLIENT, NAME, PAIR, Traffic, slot_sets
+from namepoll.operators.traffic import CLIENT, NAME, PAIR, Traffic, day_last, slot_sets
 from namepoll.operators.vote import Vote
 from namepoll.operators.weights import client_totals
 from namepoll.rules import DEFAULT_RULES, SLOTS_PER_DAY, VoteRules
@@ -68,8 +68,9 @@ def without_flagged(vote: Vote, client_reviews: DataFrame) -> Vote:
 def sld_vote(access: DataFrame, slots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> Vote:
     """A vote in which `domain` is a second-level domain, pooling the names below it."""
     requests = access.where(is_forward("sld")).groupBy(*PAIR, "sld").agg(F.sum("req").alias("req"))
-    timed = requests.join(slot_sets(slots), PAIR, "left").withColumn("domain", F.col("sld"))
-    pairs, clients = store_all(_pooled_pairs(timed), client_totals(access))
+    timed = requests.join(slot_sets(slots), day_last(PAIR), "left")
+    pooled = _pooled_pairs(timed.withColumn("domain", F.col("sld")))
+    pairs, clients = store_all(pooled, client_totals(access))
     return Vote(store(_busy_pairs(pairs, rules)), clients, rules)
 
 
@@ -114,4 +115,4 @@ def _busy_pairs(pairs: DataFrame, rules: VoteRules) -> DataFrame:
     """The pairs of the names that reach both thresholds by these pairs alone."""
     busy = (F.sum("req") >= rules.min_requests) & (F.count("*") >= rules.min_clients)
     eligible = pairs.groupBy(*NAME).agg(busy.alias("busy")).where("busy").select(*NAME)
-    return look_up(pairs, eligible, NAME, "left_semi")
+    return look_up(pairs, eligible, day_last(NAME), "left_semi")

@@ -35,7 +35,8 @@ def top_contributors(vote: Vote, count: int) -> DataFrame:
     """The `count` clients that contributed most to each name, with their shares of its score."""
     votes = store(contributions(vote).select(*PAIR, F.col("index").cast("int"), "units"))
     scores = votes.groupBy(*NAME).agg(exact_sum(F.col("units")).cast("double").alias("score"))
-    top = first_rows(votes, NAME, [F.col("units").desc(), "ip"], count, "contributor_rank")
+    largest_first = [F.col("units").desc(), "ip"]
+    top = first_rows(votes, day_last(NAME), largest_first, count, "contributor_rank")
     contribution = from_units(F.col("units")).cast("double")
     return top.join(scores, NAME).select(
         *NAME,

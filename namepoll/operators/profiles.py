@@ -10,7 +10,7 @@ from namepoll.functions.scoring import to_units, whole_quotient
 from namepoll.operators.ordering import number_rows, running_sums
 from namepoll.operators.skew import with_day_totals
 from namepoll.operators.suffixes import SuffixRules
-from namepoll.operators.traffic import CLIENT, NAME, eligible_names, pair_requests
+from namepoll.operators.traffic import CLIENT, NAME, day_last, eligible_names, pair_requests
 from namepoll.operators.vote import Vote
 from namepoll.rules import VoteRules
 from namepoll.sources.days import distinct_days
@@ -94,7 +94,7 @@ def list_coverage(vote: Vote) -> DataFrame:
     distinct clients.
     """
     ranks = store(vote.ranking.drop("score"))
-    ranked_pairs = vote.pairs.join(ranks, NAME)
+    ranked_pairs = vote.pairs.join(ranks, day_last(NAME))
     favourites = ranked_pairs.groupBy(*CLIENT).agg(F.min("rank").alias("rank"))
     clients = favourites.groupBy("pdate", "rank").agg(F.count("*").alias("clients"))
     requests = vote.pairs.groupBy(*NAME).agg(F.sum("req").alias("requests"))
@@ -127,9 +127,9 @@ def threshold_effects(
     level = F.coalesce(*(F.when(activity >= bar, bar) for bar in sorted(thresholds, reverse=True)))
     names = store(eligible_names(daily_trends, lowest).groupBy(*NAME).agg(level.alias("level")))
 
-    per_client = pair_requests(access).join(names, NAME).groupBy(*CLIENT, "level")
+    per_client = pair_requests(access).join(names, day_last(NAME)).groupBy(*CLIENT, "level")
     per_client = per_client.agg(F.count("*").alias("pair_cnt"), F.sum("req").alias("request_cnt"))
-    is_highest = F.col("level") == F.max("level").over(Window.partitionBy(*CLIENT))
+    is_highest = F.col("level") == F.max("level").over(Window.partitionBy(*day_last(CLIENT)))
     stacked = per_client.withColumn("client_cnt", is_highest.cast("int")).unionByName(
         names.withColumn("domain_cnt", F.lit(1)), allowMissingColumns=True
     )

@@ -93,7 +93,7 @@ def rank_by_voting_rule(ballots: DataFrame, ballot_length: int) -> DataFrame:
         "unweighted": points * UNITS_PER_POINT,
     }
     is_borda = F.col("voting_rule") == "borda"
-    borda_rank = F.max(F.when(is_borda, F.col("rank"))).over(Window.partitionBy(*NAME))
+    borda_rank = F.max(F.when(is_borda, F.col("rank"))).over(Window.partitionBy(*day_last(NAME)))
     rankings = recount(ballots, "voting_rule", units)
     return rankings.withColumn("borda_rank", borda_rank).where(~is_borda)
 

@@ -27,24 +27,26 @@ _CROWD = 200
 class _DistinctSets:
     """The owners' sets of at least `min_size` items; identical ones are kept only once.
 
-    They are recognized by their size and a 128-bit digest of their items.
+    They are recognized by their size and a 128-bit digest of their items. In a set's `bitmap`, each
+    item turns on one of 64 bits.
 
     Attributes:
-        sets: `set_id, size, copies` and the first owner of each set.
-        items: `set_id, size, item`.
+        sets: `set_id, size, bitmap, copies` and the first owner of each set.
+        items: `set_id, size, bitmap, item`.
         owners: Every owner with its `set_id`.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], owner: str, item: str, min_size: int):
         members = store(rows.select(*by, owner, F.col(item).alias("item")).distinct())
         digest = [F.expr(f"bit_xor(xxhash64({seed}, item)) as digest_{seed}") for seed in (0, 1)]
-        content = ["digest_0", "digest_1", "size", *by]
-        owners = members.groupBy(*by, owner).agg(F.count("*").alias("size"), *digest)
+        bitmap = F.expr("bit_or(shiftleft(1L, hash(item) & 63)) as bitmap")
+        content = ["digest_0", "digest_1", "size", "bitmap", *by]
+        owners = members.groupBy(*by, owner).agg(F.count("*").alias("size"), bitmap, *digest)
         owners = store(owners.where(F.col("size") >= min_size))
         sets = owners.groupBy(*content).agg(F.min(owner).alias(owner), F.count("*").alias("copies"))
         self.sets = store_with_ids(sets, "set_id")
         items = members.join(self.sets, [owner, *by])
-        self.items = store(items.select("set_id", "size", *by, "item"))
+        self.items = store(items.select("set_id", "size", "bitmap", *by, "item"))
         self.owners = owners.join(self.sets.drop(owner), content).select("set_id", *by, owner)
 
 
@@ -82,7 +84,7 @@ def similar_groups(
     its group.
     """
     distinct, token = _DistinctSets(rows, by, owner, item, min_size), ["item", *by]
-    leading = _leading_items(distinct.items.drop("size"), distinct.sets, token, threshold)
+    leading = _leading_items(distinct.items, distinct.sets, token, threshold)
     links = _links(leading, distinct.items, token, threshold)
     sets = _with_roots(distinct.sets, connected_components(links))
     groups = sets.groupBy("root").agg(
@@ -93,12 +95,12 @@ def similar_groups(
 
 
 def _band_meetings(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a MinHash band and are near enough in size to be similar."""
+    """The pairs that share a MinHash band and could be similar by their sizes and bitmaps."""
     bands = store(_band_hashes(items))
     shared_bands = bands.groupBy("band").count().where(F.col("count") > 1)
     bands = look_up(bands, shared_bands, ["band"], "left_semi")
     meetings = tiled_join(_side(bands, "a"), _side(bands, "b"), ["band"], "a")
-    return meetings.where(_is_smaller() & _reaches(F.col("size_a"), threshold))
+    return meetings.where(_is_smaller() & _reaches(F.least("size_a", _most_shared()), threshold))
 
 
 def _band_hashes(items: DataFrame) -> DataFrame:
@@ -107,13 +109,13 @@ def _band_hashes(items: DataFrame) -> DataFrame:
     A set's items are first brought together, a large set's in shards, so that their many hashes
     are reduced to minima before anything more is shuffled.
     """
-    coded = items.select("set_id", "size", F.xxhash64("item").alias("code"))
+    coded = items.select("set_id", "size", "bitmap", F.xxhash64("item").alias("code"))
     shard = F.pmod("code", shard_count(items.sparkSession, F.col("size")))
     together = coded.repartition("set_id", shard).sortWithinPartitions("set_id")
     numbered = together.withColumn("number", F.explode(F.lit(list(range(_BANDS)))))
     minima = (F.min(F.xxhash64("code", "number", F.lit(row))) for row in range(_HASHES_PER_BAND))
-    bands = numbered.groupBy("set_id", "size", "number").agg(F.xxhash64(*minima).alias("band"))
-    return bands.drop("number")
+    bands = numbered.groupBy("set_id", "size", "bitmap", "number")
+    return bands.agg(F.xxhash64(*minima).alias("band")).drop("number")
 
 
 def _leading_items(
@@ -125,9 +127,9 @@ def _leading_items(
     begins with it. This is the prefix filter of Xiao et al. (2008).
     """
     holders = items.groupBy(*token).agg(F.count("*").alias("holders"))
-    common = look_up(items, holders.where(F.col("holders") > 1), token)
+    common = look_up(items.select("set_id", *token), holders.where(F.col("holders") > 1), token)
     order = [F.col("holders").desc(), "item"]
-    sizes = sets.select("set_id", "size", "copies")
+    sizes = sets.select("set_id", "size", "bitmap", "copies")
     placed = number_within(common, sizes, ["set_id"], "size", order, "rest")
     leads = F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator
     return store(placed.where(leads).drop("holders"))
@@ -167,7 +169,7 @@ def _anchors() -> Column:
 
 def _meetings(leading: DataFrame, token: Sequence[str], threshold: Fraction) -> DataFrame:
     """The pairs that share a leading item early enough to be similar, unless both are settled."""
-    leading = leading.select(*token, "set_id", "size", "rest", "root", "settled")
+    leading = leading.select(*token, "set_id", "size", "bitmap", "rest", "root", "settled")
     could_match_equal = _reaches(F.col("rest"), threshold, 2 * F.col("size"))
     smaller = _side(leading.where(could_match_equal), "a")
     visits = F.when(F.col("settled"), F.lit([False])).otherwise(F.lit([False, True]))
@@ -175,7 +177,7 @@ def _meetings(leading: DataFrame, token: Sequence[str], threshold: Fraction) ->
     return tiled_join(smaller, larger, [*token, "settled"], "a").where(
         _is_smaller()
         & (F.col("root_a") != F.col("root_b"))
-        & _reaches(F.least("rest_a", "rest_b"), threshold)
+        & _reaches(F.least("rest_a", "rest_b", _most_shared()), threshold)
     )
 
 
@@ -195,7 +197,7 @@ def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    renames = {column: f"{column}_{side}" for column in ("size", "rest", "root")}
+    renames = {column: f"{column}_{side}" for column in ("size", "bitmap", "rest", "root")}
     return rows.withColumnsRenamed({"set_id": side, **renames})
 
 
@@ -203,6 +205,14 @@ def _is_smaller() -> Column:
     return F.expr("size_a < size_b or (size_a = size_b and a < b)")
 
 
+def _most_shared() -> Column:
+    """A bound on the overlap: every bit in which the bitmaps differ stands for an unshared item.
+
+    It rules out most chance meetings inside the join, before they are shuffled for verification.
+    """
+    return F.expr("(size_a + size_b - bit_count(bitmap_a ^ bitmap_b)) div 2")
+
+
 def _reaches(overlap: Column, threshold: Fraction, sizes: Column | None = None) -> Column:
     """Whether this overlap makes two sets similar whose sizes add up to `sizes`."""
     sizes = F.col("size_a") + F.col("size_b") if sizes is None else sizes

@@ -106,7 +106,7 @@ def pair_requests(access: DataFrame) -> DataFrame:
 
 def slot_sets(slots: DataFrame) -> DataFrame:
     """One row per day, name and client, with its set of slots as bit masks."""
-    return slots.select(*PAIR, *slot_masks()).groupBy(*PAIR).agg(*merged_masks())
+    return slots.select(*PAIR, *slot_masks()).groupBy(*day_last(PAIR)).agg(*merged_masks())
 
 
 def active_durations(slots: DataFrame) -> DataFrame:

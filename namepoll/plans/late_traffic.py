@@ -12,6 +12,7 @@ from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources.days import distinct_days, on_days, stored_days
 from namepoll.sources.deliveries import RequestLedger
+from namepoll.sources.journal import fingerprint
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import read_table, read_tables, table_days
@@ -24,15 +25,18 @@ def late_requests_merge(
 ) -> DataFrame:
     """Merge the log's requests for already prepared days into a stored access table.
 
-    The table starts from `daily_access`. Only days with late requests are rewritten, and a request
-    counts once however often it is delivered. `added_cnt` is the late part of each count.
+    Each day starts from its rows in `daily_access`. Only days with late requests are rewritten, and
+    a request counts once however often it is delivered. `added_cnt` is the late part of each count.
     """
     root = f"{output_folder(spark, out_dir)}/merged_access"
-    daily_access = read_table(spark, data_dir, "daily_access")
-    delivered = read_requests(spark, data_dir, table_days(spark, data_dir, "daily_access"))
+    prepared = table_days(spark, data_dir, "daily_access")
+    delivered = read_requests(spark, data_dir, prepared)
     suffixes = read_suffix_rules(spark, data_dir)
     table = StoredTable(spark, root, late_requests.MERGED_ACCESS_SCHEMA)
-    table.apply("start", lambda _: late_requests.keyed_access(daily_access))
+    table.finish_pending()
+    if new_days := sorted(set(prepared) - set(table.days())):
+        start = late_requests.keyed_access(read_table(spark, data_dir, "daily_access", new_days))
+        table.apply(f"days-{fingerprint(new_days)}", lambda _: start, new_days)
 
     label = late_requests.delivery_label(delivered)
     if not table.has_applied(label):

@@ -41,6 +41,10 @@ class StoredTable:
         self._pending = SharedPath(spark, f"{root}/pending")
         self._applied = SharedPath(spark, f"{root}/applied")
 
+    def days(self) -> list[date]:
+        """The days that the table holds."""
+        return stored_days(self.spark, self._rows) if self._applied.has_entries() else []
+
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows; `days` applies to a table that has the column `pdate`."""
         if "pdate" not in self.schema.names and self._applied.has_entries():
@@ -59,14 +63,14 @@ class StoredTable:
         self, label: str, change: Callable[[DataFrame], DataFrame], days: Days = None
     ) -> None:
         """Replace the stored rows of `days` by `change(stored rows)`, unless done under `label`."""
-        self._finish_pending()
+        self.finish_pending()
         if self.has_applied(label):
             return
         if self._applied.has_entries():
             changed = change(self.read(days)).to(self.schema)
             changed.write.mode("overwrite").parquet(self._pending.address)
             (self._pending / f"{_PENDING_MARK}{label}").touch()
-            self._finish_pending()
+            self.finish_pending()
         else:
             self._commit(label, change(no_rows(self.spark, self.schema)).to(self.schema), "static")
 
@@ -74,7 +78,8 @@ class StoredTable:
         """Add `rows`, which lie in `days`; `merge` reduces stored and new rows to one per key."""
         self.apply(label, lambda stored: merge(stored.unionByName(rows)), days)
 
-    def _finish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Copy in the change that is written in full but not yet applied, if there is one."""
         for mark in self._pending.entries(f"{_PENDING_MARK}*"):
             label = mark.removeprefix(_PENDING_MARK)
             if not self.has_applied(label):

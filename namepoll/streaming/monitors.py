@@ -11,7 +11,7 @@ from namepoll.functions.names import is_forward
 from namepoll.operators.archive import listed_names, parse_lines
 from namepoll.operators.comparisons import comparable
 from namepoll.operators.ordering import first_rows
-from namepoll.operators.traffic import NAME, PAIR, parsed_pairs
+from namepoll.operators.traffic import NAME, PAIR, day_last, parsed_pairs
 from namepoll.plans.inputs import read_archive
 from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES
 from namepoll.sources.days import distinct_days, on_days, read_days, write_days
@@ -53,7 +53,7 @@ class EligibilityCrossings(StreamJob):
         return read_days(self.spark, f"{self.root}/qualified", self.NAMES)
 
     def _crossings(self, pairs: DataFrame) -> DataFrame:
-        earliest = first_rows(pairs, NAME, ["first_ts", "ip"], self.threshold, "arrival")
+        earliest = first_rows(pairs, day_last(NAME), ["first_ts", "ip"], self.threshold, "arrival")
         deciding = earliest.where(F.col("arrival") == self.threshold)
         counts = pairs.groupBy(*NAME).agg(
             F.sum("request_cnt").alias("request_cnt"), F.count("*").alias("client_cnt")

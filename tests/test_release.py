@@ -103,6 +103,11 @@ def test_published_releases_serve_as_the_archive(spark, data_dir, out_dir):
     ]
 
 
+def test_a_day_without_eligible_names_gets_empty_lists(spark, data_dir, out_dir):
+    release = open_release(spark, data_dir, out_dir, DAY, VoteRules(min_clients=1000))
+    assert release.run().isEmpty() and release.read_list("full_ranking").isEmpty()
+
+
 def test_a_missing_day_is_reported(spark, data_dir, out_dir):
     with pytest.raises(FileNotFoundError, match="pdate=20240305"):
         release_day(spark, data_dir, out_dir, 2024, 3, 5)

@@ -133,6 +133,16 @@ def test_a_growing_log_adds_each_late_request_once(spark, awkward_dir, tmp_path)
     assert files_except(f"{out_dir}/merged_access/rows", LATE_DAY) == untouched != {}
 
 
+def test_a_day_that_is_prepared_later_joins_the_merged_table(spark, awkward_dir, tmp_path):
+    tables, out_dir = awkward.tables(), str(tmp_path / "out")
+    earlier_access = [row for row in tables["daily_access"] if row[-1] < LATE_DAY]
+    earlier_dir = write_tables(tmp_path, {**tables, "daily_access": earlier_access})
+    late_traffic.late_requests_merge(spark, earlier_dir, out_dir)
+
+    merged = late_traffic.late_requests_merge(spark, awkward_dir, out_dir)
+    assert_as_defined(merged, awkward_dir, "late_requests_merge")
+
+
 def test_requests_of_an_abandoned_delivery_count_in_the_next(spark, awkward_dir, tmp_path):
     tables, out_dir = awkward.tables(), str(tmp_path / "out")
     earlier_dir = write_tables(tmp_path, {**tables, "dns_requests": tables["dns_requests"][::2]})
