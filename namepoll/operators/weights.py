@@ -46,25 +46,27 @@ def client_totals(access: DataFrame) -> DataFrame:
     )
 
 
-def combine_stats(requests: DataFrame, diversity: DataFrame) -> DataFrame:
-    """The rows of `client_totals`, from the results of `request_stats` and `sld_diversity`."""
+def weigh_from_stats(requests: DataFrame, diversity: DataFrame) -> DataFrame:
+    """`weigh_clients` for the results of `request_stats` and `sld_diversity`."""
     volumes = requests.select(*CLIENT, "sum_cnt", F.col("fqdn_cnt").alias("name_bound"))
-    return volumes.join(diversity, day_last(CLIENT), "full")
+    everyone = volumes.unionByName(diversity, allowMissingColumns=True)
+    return weigh_clients(volumes.join(diversity, day_last(CLIENT)), everyone)
 
 
-def weigh_clients(totals: DataFrame) -> DataFrame:
+def weigh_clients(totals: DataFrame, everyone: DataFrame | None = None) -> DataFrame:
     """Add `weight` to the clients that have both a volume and a diversity.
 
-    It is the geometric mean of the two, each log-scaled by the day's largest. A client that
-    hammers a single domain therefore weighs little.
+    It is the geometric mean of the two, each log-scaled by the day's largest in `everyone`, or else
+    in `totals`. A client that hammers a single domain therefore weighs little.
     """
+    everyone = totals if everyone is None else everyone
     maxima = [F.max("sum_cnt").alias("max_sum"), F.max("sld_cnt").alias("max_sld")]
     scaled = {
         "nor_sld": log_scaled("sld_cnt", "max_sld"),
         "nor_sum": log_scaled("sum_cnt", "max_sum"),
     }
     voters = totals.where((F.col("sum_cnt") > 0) & (F.col("sld_cnt") > 0))
-    voters = with_day_totals(voters, *maxima, of=totals).withColumns(scaled)
+    voters = with_day_totals(voters, *maxima, of=everyone).withColumns(scaled)
     weighted = voters.withColumn("weight", geometric_mean("nor_sld", "nor_sum"))
     return weighted.drop("max_sum", "max_sld")
 

@@ -134,8 +134,7 @@ class DailyRelease:
 
     def _store_weights(self, pairs: DataFrame, diversity: DataFrame) -> DataFrame:
         requests = self._parquet_stage("request_stats", lambda: weights.request_stats(pairs))
-        totals = weights.combine_stats(requests, diversity)
-        return self._parquet_stage("weights", lambda: weights.weigh_clients(totals))
+        return self._parquet_stage("weights", lambda: weights.weigh_from_stats(requests, diversity))
 
     def _write_drafts(self, ballots: DataFrame) -> None:
         ranking = vote.rank_by_score(vote.tally(ballots, self.rules))

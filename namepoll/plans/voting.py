@@ -108,7 +108,7 @@ def client_weights(
         lambda: client_request_stats(spark, data_dir, out_dir, days, rules),
         lambda: client_sld_diversity(spark, data_dir, out_dir, days, rules),
     )
-    weighted = weights.weigh_clients(weights.combine_stats(*stats))
+    weighted = weights.weigh_from_stats(*stats)
     return keep_days(weighted.select(*weights.WEIGHT_COLUMNS), f"{out_dir}/client_weights", days)
 
 
