@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.operators.skew import broadcast_if_small, look_up
-from namepoll.sources.scratch import store
+from namepoll.sources.scratch import iterate, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     in a logarithmic number of passes and never gather a node's neighbours.
     """
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
-    edges = store(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-    while not _are_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
-    return edges
+    return iterate(
+        links.where(F.col("a") != F.col("b")).select(*ends).distinct(),
+        lambda edges: None if _are_stars(edges) else _small_star(store(_large_star(edges))),
+    )
 
 
 def dense_cores(access: DataFrame, min_clients: int, min_names: Sequence[int]) -> DataFrame:

@@ -48,6 +48,14 @@ class SharedPath:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename this path to `target`, which must not exist yet."""
         self._files.mkdirs(target._path.getParent())

@@ -5,34 +5,39 @@ size, so Spark broadcasts it only if it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepoll.session import side_by_side
+from namepoll.session import side_by_side, temporary_setting
 from namepoll.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without the setting. It gets a temporary folder, which is removed
+    when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="namepoll-"))
-    return context.getCheckpointDir()
+    return _application_folder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -40,13 +45,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/namepoll-output-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused address for intermediate files, which last as long as a stored table."""
+    return f"{_current_folder(spark)}/{uuid4().hex}"
+
+
+def lasting_path(spark: SparkSession, suffix: str) -> str:
+    """An unused address for a file that must last until the application ends."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{uuid4().hex}{suffix}"
+
+
 def store(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a Parquet table that is removed when the application ends."""
-    spark = rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    """Compute the rows once, as a Parquet table that ends with its scope or the application."""
+    path = scratch_path(rows.sparkSession)
     # Without dictionaries, writing is faster and the size is closer to that in memory.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_with_ids(rows: DataFrame, name: str) -> DataFrame:
@@ -59,20 +73,59 @@ def store_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(store, rows) for rows in frames))
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and free the tables and shuffle files that it needed."""
+    outer = _current_folder(spark)
+    with scratch_scope(spark), temporary_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = compute()
+        with _storing_in(outer):
+            return store(rows)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply `step` to the stored state until it returns None, and give the last state.
+
+    A pass's tables are removed once the next state is stored, so the space that a loop takes does
+    not grow with its length.
+    """
+    spark, previous = state.sparkSession, None
+    while True:
+        folder = TemporaryFolder(spark, _current_folder(spark))
+        with _storing_in(folder.address):
+            state = store(state)
+            if previous:
+                previous.remove()
+            following = step(state)
+        if following is None:
+            return state
+        state, previous = following, folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables stored inside the block when it ends, as long-running streams need."""
     folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scoped_folder.set(folder.address)
+    try:
+        with _storing_in(folder.address):
+            yield
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def _storing_in(folder: str) -> Iterator[None]:
+    token = _scoped_folder.set(folder)
     try:
         yield
     finally:
         _scoped_folder.reset(token)
-        folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
+def _current_folder(spark: SparkSession) -> str:
+    return _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
+def _application_folder(spark: SparkSession, parent: str) -> str:
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
         _application_folders[key] = TemporaryFolder(spark, parent).address
