@@ -132,7 +132,9 @@ def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
         F.sum("weight").alias("votes"), *ayes
     )
     # This bias carries a lane into its top bit exactly if the lane has more than half the votes.
-    biased = tallies.where("votes > 0").withColumn("bias", F.expr(f"(32767 - votes div 2) * {_LANES}"))
+    # Setting the sign keeps the sum in range, and merely inverts the highest lane's outcome.
+    bias = F.expr(f"(32767 - votes div 2) * {_LANES} | shiftleft(1L, 63)")
+    biased = tallies.where("votes > 0").withColumn("bias", bias)
     majorities = {f"simhash_{part}": F.expr(_majority_bits(part)) for part in parts}
     blocks = [
         f"{2 * part + half << 32}L | shiftright(simhash_{part}, {32 * half}) & {2**32 - 1}"
@@ -145,10 +147,9 @@ def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
 
 
 def _majority_bits(part: int) -> str:
-    """The top bits of all biased lanes as one long. The highest is flipped, to stay in range."""
-    lowest = f"({-(2**63) + 1}L - 1)"
+    """The top bits of all biased lanes, gathered in one long."""
     return " | ".join(
-        f"shiftleft(shiftright(bias + {lowest} + ayes_{part}_{bit}, 15) & {_LANES}, {bit})"
+        f"shiftleft(shiftright(bias + ayes_{part}_{bit}, 15) & {_LANES}, {bit})"
         for bit in range(16)
     )
 
