@@ -1,19 +1,36 @@
 """The corpus operators applied to the tables of one folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namepoll.llm.decontamination import find_leaks
+from namepoll.llm.html_extraction import extract_main_text
 from namepoll.llm.jaccard_join import near_duplicate_classes
+from namepoll.llm.knn_join import quantised, top_inner_products
 from namepoll.llm.language_id import fit_language_profiles, identify_languages
 from namepoll.llm.line_dedup import drop_repeated_lines
 from namepoll.llm.lm_scoring import fit_language_model, score_texts
+from namepoll.llm.packing import cut_into_pieces, pack_pieces
 from namepoll.llm.rows import in_fold
+from namepoll.llm.secret_scan import DETECTORS, scan_secrets, with_spans
+from namepoll.llm.warc import read_archives, resolve_revisits, write_archives
+from namepoll.sources.scratch import scratch_path, store, store_outcome
+
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, taken from where the pages of its host agree that it is."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and mixture. A fifth is `held_out` of training, to judge them by."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -47,3 +64,84 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and report what the archives give back. `out_dir` keeps the files."""
+
+    def round_trip() -> DataFrame:
+        folder = out_dir or scratch_path(spark)
+        write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+        measures = {
+            "payload_bytes": F.length("payload").cast("long"),
+            "payload_digest": F.sha2("payload", 256),
+        }
+        records = store(read_archives(spark, folder).withColumns(measures).drop("payload", "url"))
+        return resolve_revisits(records, *measures).select(
+            "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to"), "segments"
+        )
+
+    return store_outcome(spark, round_trip)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document goes in the training sequences."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False
+) -> DataFrame:
+    """Pack documents with the byte-level tokenizer in `tokenizer_dir`, or else `TOKENIZER_DIR`."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep_ids)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest quantised inner products."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it is `contaminated`, by which items, and the best `overlap`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
+    )
+    return _document_ids(docs).join(found, "doc_id", "left").select(
+        "doc_id",
+        F.col("overlap").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets. Its `source` is its owner, and it is a repository of its own."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    findings = scan_secrets(docs, owner=F.col("source"), repository=F.col("doc_id"))
+
+    def count(field: str, value: str) -> Column:
+        matching = F.filter("found", lambda span: span[field] == value)
+        return F.size(matching).cast("long").alias(f"n_{value}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return with_spans(_document_ids(docs), findings, "found").select(
+        "doc_id",
+        *(count("kind", detector.kind) for detector in DETECTORS if detector.certain),
+        F.sha2(listed(F.filter("found", lambda span: span.certain)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        count("verdict", "live"),
+        count("verdict", "example"),
+    )
+
+
+def _document_ids(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id").dropna().distinct()

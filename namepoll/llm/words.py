@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from namepoll.llm.batches import expand, offsets_of
 
@@ -18,6 +19,10 @@ def folding(separators: bytes) -> bytes:
 
 
 BY_WHITE_SPACE = folding(b" \t\n\v\f\r")
+_BY_PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+
+# The Unicode ranges of Latin-1 signs, general punctuation and CJK punctuation.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3004}\x{FF01}-\x{FF0F}]"
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,28 @@ class Words:
     counts: np.ndarray
 
 
+class Vocabulary:
+    """Numbers a set of word hashes from 1, and gives all other words the number 0."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = np.concatenate([[np.uint64(0)], np.unique(hashes)])
+        # A sparse table over the hashes' top bits settles most words in a single access.
+        self._shift = np.uint64(60 - len(self._hashes).bit_length())
+        slots = (self._hashes[1:] >> self._shift).view(np.int64)
+        self._by_slot = np.zeros(1 << 64 - int(self._shift), np.int32)
+        self._by_slot[slots] = np.arange(1, len(self._hashes))
+        self._by_slot[slots[1:][slots[1:] == slots[:-1]]] = -1
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        numbers = self._by_slot.take((hashes >> self._shift).view(np.int64))
+        unsettled = np.flatnonzero(numbers < 0)
+        numbers[unsettled] = self._hashes[:-1].searchsorted(hashes[unsettled])
+        return numbers * (self._hashes.take(numbers) == hashes)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts end to end, nulls as empty, and the offsets between them."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -64,6 +91,12 @@ def split_words(texts: pa.Array, fold: bytes = BY_WHITE_SPACE) -> Words:
     return Words(_hash_spans(spaced, starts, ends - starts), np.diff(first_words))
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The words of the texts without regard to case or punctuation."""
+    unpunctuated = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return split_words(pc.utf8_lower(unpunctuated), _BY_PUNCTUATION)
+
+
 def shingle_hashes(words: Words, width: int) -> Words:
     """Every run of `width` words, repeats included. A shorter text is one run, unless empty."""
     firsts = offsets_of(words.counts)[:-1]
