@@ -6,6 +6,7 @@ subquery by writing `{{NAME}}`.
 """
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _PACKAGES = ("namepoll.operators", "namepoll.plans", "namepoll.streaming", "namepoll.learning")
@@ -13,17 +14,17 @@ _SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 
 def has_sql_definition(name: str) -> bool:
-    return _read(name) is not None
+    return _read(name, _PACKAGES) is not None
 
 
-def sql_definition(name: str) -> str:
+def sql_definition(name: str, packages: Sequence[str] = _PACKAGES) -> str:
     """One self-contained statement over the input tables."""
-    text = _read(name)
+    text = _read(name, packages)
     if text is None:
         raise KeyError(f"{name} has no SQL definition")
-    return _SUBQUERY.sub(lambda used: f"(\n{sql_definition(used[1])})", text)
+    return _SUBQUERY.sub(lambda used: f"(\n{sql_definition(used[1], packages)})", text)
 
 
-def _read(name: str) -> str | None:
-    candidates = (files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+def _read(name: str, packages: Sequence[str]) -> str | None:
+    candidates = (files(package) / "sql" / f"{name}.sql" for package in packages)
     return next((file.read_text("utf-8") for file in candidates if file.is_file()), None)
