@@ -6,7 +6,7 @@ alignment is a leak by itself; a looser one is if the item's answer is there too
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from namepoll.llm.batches import Columns, as_lists, map_bites, offsets_of
 from namepoll.llm.latent_space import Passages, inverse_frequencies, latent_basis
 from namepoll.llm.rows import one_per_id, without_ids
+from namepoll.llm.subsequences import Pattern
 from namepoll.llm.words import Vocabulary, plain_words
 from namepoll.sources.scratch import store, store_outcome
 
@@ -106,8 +107,12 @@ def _search(texts: DataFrame, block: DataFrame, rules: LeakRules) -> DataFrame:
         as_lists(vocabulary.numbers(words.hashes), words.counts) for words in (questions, answers)
     )
     index = spark.sparkContext.broadcast(_build_index(docs, question_terms, len(vocabulary), rules))
-    checked = zip(items["item_id"].to_pylist(), question_terms.to_pylist(), answer_terms.to_pylist())
-    checks = [_Item(key, words, answer or words[-rules.closing_words :]) for key, words, answer in checked]
+    checks = [
+        _Item(key, Pattern(words), Pattern(answer or words[-rules.closing_words :]))
+        for key, words, answer in zip(
+            items["item_id"].to_pylist(), question_terms.to_pylist(), answer_terms.to_pylist()
+        )
+    ]
     return map_bites(docs, "terms", lambda bite: _leaks(bite, index.value, checks, rules), _LEAKS)
 
 
@@ -125,8 +130,8 @@ class _Index:
 @dataclass(frozen=True)
 class _Item:
     item_id: int | None
-    words: list[int]
-    answer: list[int]
+    words: Pattern
+    answer: Pattern
 
 
 def _build_index(docs: DataFrame, items: pa.Array, term_count: int, rules: LeakRules) -> _Index:
@@ -171,8 +176,8 @@ def _leaks(bite: pa.RecordBatch, index: _Index, items: list[_Item], rules: LeakR
     found = []
     for window, number, cosine in _candidates(windows, index, rules):
         row, item = windows.owners[window], items[number]
-        start = max(windows.starts[window] - 2 * len(item.words), bounds[row])
-        end = min(windows.ends[window] + 2 * len(item.words) + len(item.answer), bounds[row + 1])
+        start = max(windows.starts[window] - 2 * item.words.size, bounds[row])
+        end = min(windows.ends[window] + 2 * item.words.size + item.answer.size, bounds[row + 1])
         if evidence := _verify(item, windows.terms[start:end].tolist(), rules):
             found.append((bite["doc_id"][row].as_py(), item.item_id, min(cosine, 1), *evidence))
     names = ["doc_id", "item_id", "cosine", "overlap", "has_answer"]
@@ -181,41 +186,14 @@ def _leaks(bite: pa.RecordBatch, index: _Index, items: list[_Item], rules: LeakR
 
 def _verify(item: _Item, region: list[int], rules: LeakRules) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if the region leaks the item."""
-    size, places = len(item.words), _places(item.words)
+    words, size = item.words, item.words.size
     floor = min(rules.min_words, size)
     least = max(floor, min(rules.min_run, rules.min_overlap_with_answer * size))
-    if common_subsequence(places, size, region) < least:
+    if words.common_subsequence(region) < least:
         return None
     starts = range(0, max(len(region) - size, 1), max(size // 4, 1))
-    common = max(common_subsequence(places, size, region[at : at + 2 * size]) for at in starts)
-    has_answer = longest_run(_places(item.answer), region) == len(item.answer)
+    common = max(words.common_subsequence(region[at : at + 2 * size]) for at in starts)
+    has_answer = item.answer.longest_run(region) == item.answer.size
     needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
-    is_leak = common >= max(floor, needed * size) or longest_run(places, region) >= rules.min_run
+    is_leak = common >= max(floor, needed * size) or words.longest_run(region) >= rules.min_run
     return (common / size, has_answer) if is_leak else None
-
-
-def _places(words: Sequence[int]) -> dict[int, int]:
-    """For each word, the places where it stands as the bits of a number."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(words):
-        places[word] = places.get(word, 0) | 1 << place
-    return places
-
-
-def common_subsequence(places: dict[int, int], size: int, text: Sequence[int]) -> int:
-    """The length of the longest common subsequence, by Hyyrö's bit-parallel recurrence (2004)."""
-    unmatched = everything = (1 << size) - 1
-    for bits in filter(None, map(places.get, text)):
-        matches = unmatched & bits
-        unmatched = (unmatched + matches | unmatched - matches) & everything
-    return size - unmatched.bit_count()
-
-
-def longest_run(places: dict[int, int], text: Sequence[int]) -> int:
-    """The most words that the two sequences have in common without a gap."""
-    bits = [places.get(word, 0) for word in text] + [0]
-    runs, length = [(at, ends) for at, ends in enumerate(bits) if ends], 0
-    while runs:
-        runs = [(at + 1, more) for at, ends in runs if (more := ends << 1 & bits[at + 1])]
-        length += 1
-    return length

@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         }
         records = store(read_archives(spark, folder).withColumns(measures).drop("payload", "url"))
         return resolve_revisits(records, *measures).select(
-            "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to"), "segments"
+            "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to")
         )
 
     return store_outcome(spark, round_trip)
