@@ -16,6 +16,10 @@ from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.tables import locate
 
 _NUMERIC_RULES = ("min_requests", "min_clients", "ballot_length", "list_length")
+_FEED_SWITCHES = {
+    "wide_rtype": "accept rtype as a 64-bit integer",
+    "numeric_clients": "read client_ip as an integer",
+}
 _COMMON_PARAMETERS = ("spark", "data_dir", "out_dir", "days", "rules")
 
 
@@ -77,7 +81,8 @@ def _parse_like(default: object, text: str) -> object:
 
 
 def _rules(options: argparse.Namespace) -> VoteRules:
-    rules = VoteRules(**{name: getattr(options, name) for name in _NUMERIC_RULES})
+    names = (*_NUMERIC_RULES, *_FEED_SWITCHES)
+    rules = VoteRules(**{name: getattr(options, name) for name in names})
     return replace(rules, parsed_rtype=None) if options.ignore_rtype else rules
 
 
@@ -86,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--out", required=True, help="folder for the outputs")
     common.add_argument("--master", help="Spark master; spark-submit sets it otherwise")
     common.add_argument("--ignore-rtype", action="store_true", help="take all records as parsed")
+    for name, meaning in _FEED_SWITCHES.items():
+        common.add_argument(_flag(name), action="store_true", help=meaning)
     for name in _NUMERIC_RULES:
         default = getattr(DEFAULT_RULES, name)
         common.add_argument(_flag(name), type=int, default=default, help=f"default {default}")

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from namepoll.operators.preferences import eligible_pairs
 from namepoll.operators.traffic import Traffic
@@ -18,10 +19,13 @@ from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.journal import fingerprint
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TRAFFIC_TABLES, columns
 
-_SCHEMAS = {
-    "pairs": columns(pdate=DATE, domain=TEXT, ip=TEXT, req=BIGINT, ad=INT),
-    "clients": columns(pdate=DATE, ip=TEXT, sum_cnt=BIGINT, sld_cnt=BIGINT, name_bound=BIGINT),
-}
+
+def _schemas(rules: VoteRules) -> dict[str, StructType]:
+    ip = BIGINT if rules.numeric_clients else TEXT
+    return {
+        "pairs": columns(pdate=DATE, domain=TEXT, ip=ip, req=BIGINT, ad=INT),
+        "clients": columns(pdate=DATE, ip=ip, sum_cnt=BIGINT, sld_cnt=BIGINT, name_bound=BIGINT),
+    }
 
 
 class VoteSummaries:
@@ -69,7 +73,7 @@ class VoteSummaries:
         versions = [tables.day_version(self.spark, path, day) for path in paths]
         eligibility = [self.rules.min_requests, self.rules.min_clients, self.rules.parsed_rtype]
         mark = f"_made_from_{fingerprint([*eligibility, *versions])}"
-        folders = (day_folder(f"{self.root}/{summary}", day) for summary in _SCHEMAS)
+        folders = (day_folder(f"{self.root}/{summary}", day) for summary in _schemas(self.rules))
         return [SharedPath(self.spark, folder) / mark for folder in folders]
 
     def _write(self, days: Sequence[date]) -> None:
@@ -86,6 +90,6 @@ class VoteSummaries:
     def _read(self, days: Sequence[date]) -> Vote:
         summaries = {
             summary: read_days(self.spark, f"{self.root}/{summary}", schema, days)
-            for summary, schema in _SCHEMAS.items()
+            for summary, schema in _schemas(self.rules).items()
         }
         return Vote(**summaries, rules=self.rules)

@@ -22,6 +22,8 @@ class VoteRules:
         ballot_length: Places that earn points: the first earns this many, the last earns one.
         list_length: Names on the published top list.
         parsed_rtype: The `rtype` of usable records, or None for a feed without that column.
+        wide_rtype: Whether the feed may hold `rtype` as a 64-bit integer.
+        numeric_clients: Whether the feed's `client_ip` is an integer instead of text.
     """
 
     min_requests: int = 15
@@ -29,6 +31,8 @@ class VoteRules:
     ballot_length: int = 1000
     list_length: int = 1_000_000
     parsed_rtype: int | None = 1
+    wide_rtype: bool = False
+    numeric_clients: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.ballot_length <= MAX_BALLOT_LENGTH:

@@ -1,5 +1,7 @@
 """The columns that each input must have."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
@@ -22,7 +24,16 @@ _INTEGERS_BY_WIDTH = [ByteType(), ShortType(), INT, BIGINT]
 
 
 class SchemaError(ValueError):
-    """An input lacks a required column, or holds it with a wrong type."""
+    """A file in `folder` lacks required columns, or holds them with wrong types."""
+
+    def __init__(self, folder: str, faults: Mapping[str, str]):
+        super().__init__(folder, faults)
+        self.folder = folder
+        self.faults = faults
+
+    def __str__(self) -> str:
+        problems = (f"column {name} is {fault}" for name, fault in self.faults.items())
+        return f"{self.folder}: {'; '.join(problems)}"
 
 
 def columns(**types: DataType) -> StructType:
@@ -68,21 +79,21 @@ SCHEMAS = {
 TRAFFIC_TABLES = ("daily_trends", "daily_access", "interval_access")
 
 
-def check_schema(source: str, found: StructType, required: StructType) -> None:
+def check_schema(folder: str, found: StructType, required: StructType) -> None:
     """Raise a `SchemaError` that names each missing or mistyped column.
 
     Further columns are allowed, and so are integers narrower than required.
     """
     types = {field.name: field.dataType for field in found}
-    problems = []
+    faults = {}
     for field in required:
         if field.name not in types:
-            problems.append(f"column {field.name} is missing")
+            faults[field.name] = "missing"
         elif not _fits(types[field.name], field.dataType):
             actual, expected = types[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"column {field.name} is {actual} instead of {expected}")
-    if problems:
-        raise SchemaError(f"{source}: {'; '.join(problems)}")
+            faults[field.name] = f"{actual} instead of {expected}"
+    if faults:
+        raise SchemaError(folder, faults)
 
 
 def _fits(found: DataType, required: DataType) -> bool:

@@ -5,10 +5,10 @@
   `pnum=143` for slot data. A slot without a folder is empty.
 """
 
+import errno
 from datetime import date
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -25,10 +25,10 @@ from namepoll.sources.days import (
     stored_days,
 )
 from namepoll.sources.filesystem import SharedPath
-from namepoll.sources.schemas import DATE, INT, SCHEMAS, check_schema, columns, without
+from namepoll.sources.footers import check_files
+from namepoll.sources.schemas import BIGINT, DATE, INT, SCHEMAS, columns
 
 _FLAT_SUFFIX = ".parquet"
-_NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -56,8 +56,14 @@ def traffic_folder(root: str, day: date) -> str:
 
 
 def required_columns(name: str, rules: VoteRules = DEFAULT_RULES) -> StructType:
-    """The declared schema of a table; `rtype` is required only if the rules look at it."""
-    return SCHEMAS[name] if rules.parsed_rtype is not None else without(SCHEMAS[name], "rtype")
+    """The declared schema of a table, with `rtype` and `client_ip` as the rules describe them."""
+    types = {field.name: field.dataType for field in SCHEMAS[name]}
+    for column, is_wide in (("rtype", rules.wide_rtype), ("client_ip", rules.numeric_clients)):
+        if is_wide and column in types:
+            types[column] = BIGINT
+    if rules.parsed_rtype is None:
+        types.pop("rtype", None)
+    return columns(**types)
 
 
 def read_table(
@@ -84,24 +90,17 @@ def read_tables(
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType, days: Days = None) -> DataFrame:
-    """Read the table at `path`, after `check_table`."""
-    check_table(spark, path, schema, days)
+    """Read the table at `path`. Fails if a file does not fit, or a chosen day has no folder."""
     if is_flat(spark, path):
-        return on_days(spark.read.schema(schema).parquet(path).select(*schema.names), days)
-    return read_traffic_folders(spark, path, schema, days)
-
-
-def check_table(spark: SparkSession, path: str, schema: StructType, days: Days = None) -> None:
-    """Fail if the table's files do not fit the schema, or a chosen day lacks its folder."""
-    if is_flat(spark, path):
-        _check_files(spark, path, schema)
-        return
-    for folder in [path] if days is None else [traffic_folder(path, day) for day in days]:
-        # One innermost folder shows the schema without listing the whole table.
-        leaf = next(SharedPath(spark, folder).leaves(), None)
-        if leaf is None:
-            raise FileNotFoundError(f"{folder} does not exist")
-        _check_files(spark, leaf.address, without(schema, "pdate", "pnum"))
+        rows = spark.read.schema(schema).parquet(path).select(*schema.names)
+        check_files(rows, schema)
+        return on_days(rows, days)
+    for day in days or ():
+        if not SharedPath(spark, traffic_folder(path, day)).exists():
+            raise FileNotFoundError(errno.ENOENT, "No such folder", traffic_folder(path, day))
+    rows = read_traffic_folders(spark, path, schema, days)
+    check_files(rows, schema)
+    return rows
 
 
 def table_days(spark: SparkSession, data_dir: str, name: str) -> list[date]:
@@ -168,13 +167,3 @@ def _ready_for_folders(rows: DataFrame) -> DataFrame:
         rows = rows.repartitionByRange(tasks, "pdate", "pnum", "fqdn", "client_ip")
     day_number = F.year("pdate") * 10000 + F.month("pdate") * 100 + F.day("pdate")
     return rows.withColumn("pdate", day_number)
-
-
-def _check_files(spark: SparkSession, path: str, schema: StructType) -> None:
-    try:
-        found = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() == _NO_FILES:
-            return
-        raise
-    check_schema(path, found, schema)

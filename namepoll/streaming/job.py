@@ -19,7 +19,7 @@ def read_stream(
 ) -> DataFrame:
     """Follow the files of a table with its declared schema, after checking those already there."""
     path, schema = tables.locate(spark, data_dir, name), SCHEMAS[name]
-    tables.check_table(spark, path, schema)
+    tables.read_path(spark, path, schema)
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     if not tables.is_flat(spark, path):
         return tables.with_folder_dates(reader.schema(tables.folder_schema(schema)).parquet(path))
