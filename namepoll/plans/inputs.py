@@ -1,5 +1,7 @@
 """The starting points that many jobs share."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,9 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.summaries import VoteSummaries
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import Days, on_days
-from namepoll.sources.filesystem import SharedPath
+from namepoll.sources.releases import ReleaseStore
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.tables import find_table, read_table, read_tables, table_days
-from namepoll.sources.text import read_release_lines
 
 
 def read_eligible(
@@ -63,11 +64,21 @@ def read_requests(spark: SparkSession, data_dir: str, days: Days = None) -> Data
 
 
 def read_archive(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
-    """The lines of earlier releases: `ranking_archive`, or else those published in `data_dir`."""
-    published = f"{data_dir}/full_ranking"
-    if find_table(spark, data_dir, "ranking_archive") or not SharedPath(spark, published).exists():
-        return read_table(spark, data_dir, "ranking_archive", days)
-    return on_days(read_release_lines(spark, published), days)
+    """The lines of the releases published in `data_dir`, and of other days in `ranking_archive`."""
+    releases = ReleaseStore(spark, data_dir)
+    published, lines = releases.days(), releases.lines(days=days)
+    if published and not find_table(spark, data_dir, "ranking_archive"):
+        return lines
+    archived = read_table(spark, data_dir, "ranking_archive", days)
+    return archived.where(~F.col("pdate").isin(published)).union(lines) if published else archived
+
+
+def archive_days(spark: SparkSession, data_dir: str) -> list[date]:
+    """The days of `read_archive`, in order, without reading a line."""
+    published = ReleaseStore(spark, data_dir).days()
+    if published and not find_table(spark, data_dir, "ranking_archive"):
+        return published
+    return sorted({*published, *table_days(spark, data_dir, "ranking_archive")})
 
 
 def read_suffix_rules(spark: SparkSession, data_dir: str) -> SuffixRules:

@@ -10,13 +10,13 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import hold_vote, read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import distinct_days, on_days, stored_days
+from namepoll.sources.days import distinct_days, on_days
 from namepoll.sources.deliveries import RequestLedger
 from namepoll.sources.journal import fingerprint
+from namepoll.sources.releases import TOP_LIST, ReleaseStore
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import read_table, read_tables, table_days
-from namepoll.sources.text import write_rankings
 from namepoll.sources.upserts import StoredTable
 
 
@@ -50,21 +50,21 @@ def late_requests_merge(
 def late_day_rerelease(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace the stored rankings of the days for which the log has late requests.
+    """Replace the published lists of the days for which the log has late requests.
 
-    Days without a stored ranking are first released as prepared; all others stay untouched.
+    Days without a release are first released as prepared; all others stay untouched.
     Returns the new rankings, with each name's `old_rank` from before the late requests.
     """
-    root = f"{output_folder(spark, out_dir)}/daily_full_ranking"
+    releases = ReleaseStore(spark, output_folder(spark, out_dir))
     prepared = table_days(spark, data_dir, "daily_access")
-    unreleased = sorted(set(prepared) - set(stored_days(spark, root)))
+    unreleased = sorted(set(prepared) - set(releases.days(TOP_LIST)))
     requests = read_requests(spark, data_dir, prepared)
     suffixes = read_suffix_rules(spark, data_dir)
     affected = distinct_days(requests)
 
     def rank_as_prepared() -> DataFrame:
         ranking = hold_vote(spark, data_dir, sorted({*unreleased, *affected}), rules).ranking
-        write_rankings(on_days(ranking, unreleased), root)
+        releases.publish(on_days(ranking, unreleased), rules.list_length, unreleased)
         return ranking
 
     def rank_with_late_requests() -> DataFrame:
@@ -76,6 +76,6 @@ def late_day_rerelease(
         return Vote.on(Traffic.from_tables(trends, access, slots, rules), rules).ranking
 
     old, new = side_by_side(spark, rank_as_prepared, rank_with_late_requests)
-    write_rankings(new, root, affected)
+    releases.publish(new, rules.list_length, affected)
     old_ranks = on_days(old, affected).select(*NAME, F.col("rank").alias("old_rank"))
     return new.join(old_ranks, NAME, "left")

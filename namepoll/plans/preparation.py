@@ -1,11 +1,16 @@
 """Preparing the traffic tables from a raw request log.
 
 The tables are written in the day-folder layout, so `out_dir` can be the `data_dir` of other jobs.
-A day is replaced whole. If the log holds only the late requests of earlier days, leave those out of
-`days`; `late_traffic` merges them.
+A day that is already stored is replaced only if it is named in `days`, because a later log may hold
+nothing but its late requests; `late_traffic` merges those.
 """
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namepoll.operators import request_log
 from namepoll.operators.traffic import Traffic
@@ -13,10 +18,11 @@ from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import read_requests, read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import Days, read_days, replace_folders
+from namepoll.sources.days import Days, distinct_days, extend_folders, read_days, stored_days
+from namepoll.sources.releases import TOP_LIST, ReleaseStore
+from namepoll.sources.schemas import SCHEMAS, TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder
-from namepoll.sources.tables import keep_traffic_folders, read_table
-from namepoll.sources.text import write_top_lists
+from namepoll.sources.tables import keep_traffic_folders, read_table, read_traffic_folders
 
 
 def request_log_validation(
@@ -24,38 +30,46 @@ def request_log_validation(
 ) -> DataFrame:
     """Keep the good requests of the log by day, and quarantine the rest with a reason.
 
-    One pass files both kinds, under `verdict=accepted` and `verdict=rejected`. Returns the id, the
-    name as asked and the reason of every rejected request.
+    Both kinds are added to what earlier logs left under `verdict=accepted` and `verdict=rejected`,
+    each request once. Returns the id, the name as asked and the reason of every rejected request.
     """
     root = f"{output_folder(spark, out_dir)}/validated_requests"
     judged = request_log.judge_requests(read_table(spark, data_dir, "dns_requests"))
-    replace_folders(judged, root, ["verdict", "pdate"])
-    rejected = read_days(spark, f"{root}/verdict=rejected", judged.drop("verdict").schema)
-    return rejected.select("request_id", "qname", "reason")
+    schema = judged.drop("verdict").schema
+    accepted, rejected = f"{root}/verdict=accepted", f"{root}/verdict=rejected"
+    if stored_days(spark, accepted) or stored_days(spark, rejected):
+        days = distinct_days(judged)
+        filed = read_days(spark, accepted, schema, days).union(read_days(spark, rejected, schema, days))
+        judged = judged.join(filed, "request_id", "left_anti")
+    extend_folders(judged, root, ["verdict", "pdate"])
+    return read_days(spark, rejected, schema).select("request_id", "qname", "reason")
 
 
 def access_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
 ) -> DataFrame:
     """Roll the log up to `daily_access`: requests per name and client, with the name's sld."""
-    requests, suffixes = read_requests(spark, data_dir, days), read_suffix_rules(spark, data_dir)
-    return _keep(request_log.roll_up_access(requests, suffixes), out_dir, "daily_access", days)
+    roll_up = partial(request_log.roll_up_access, suffixes=read_suffix_rules(spark, data_dir))
+    return _prepare(spark, data_dir, f"{output_folder(spark, out_dir)}/daily_access", days, roll_up)
 
 
 def interval_slots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
 ) -> DataFrame:
     """Sort the log into `interval_access`: who asked for what in each ten-minute slot."""
-    slots = request_log.roll_up_slots(read_requests(spark, data_dir, days))
-    return _keep(slots, out_dir, "interval_access", days)
+    root = f"{output_folder(spark, out_dir)}/interval_access"
+    return _prepare(spark, data_dir, root, days, request_log.roll_up_slots)
 
 
 def trends_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
 ) -> DataFrame:
     """Roll the log up to `daily_trends`: requests and distinct clients per name."""
-    counts = request_log.count_requests(read_requests(spark, data_dir, days))
-    return _keep(request_log.roll_up_trends(counts), out_dir, "daily_trends", days)
+
+    def roll_up(requests: DataFrame) -> DataFrame:
+        return request_log.roll_up_trends(request_log.count_requests(requests))
+
+    return _prepare(spark, data_dir, f"{output_folder(spark, out_dir)}/daily_trends", days, roll_up)
 
 
 def ranking_from_request_log(
@@ -65,20 +79,37 @@ def ranking_from_request_log(
     days: Days = None,
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Go from the raw log to each day's top list, storing the three traffic tables on the way."""
+    """Go from the raw log to each day's top list, storing the three traffic tables on the way.
+
+    Without `days`, the log's days that have no release yet are published and returned.
+    """
     out_dir = output_folder(spark, out_dir)
+    roll_ups = (trends_rollup, access_rollup, interval_slots)
+    side_by_side(spark, *(partial(job, spark, data_dir, out_dir, days) for job in roll_ups))
+    releases = ReleaseStore(spark, out_dir)
+    due = _days_to_prepare(spark, data_dir, releases.days(TOP_LIST), days)
+    tables = (
+        read_traffic_folders(spark, f"{out_dir}/{name}", SCHEMAS[name], due)
+        for name in TRAFFIC_TABLES
+    )
+    vote = Vote.on(Traffic.from_tables(*tables, rules), rules)
+    releases.publish(vote.ranking, rules.list_length, due)
+    return vote.top_list
 
-    def prepare_daily_tables() -> tuple[DataFrame, DataFrame]:
-        access = access_rollup(spark, data_dir, out_dir, days)
-        return _keep(request_log.roll_up_trends(access), out_dir, "daily_trends", days), access
 
-    daily_tables, slots = side_by_side(
-        spark, prepare_daily_tables, lambda: interval_slots(spark, data_dir, out_dir, days)
-    )
-    top_lists = Vote.on(Traffic.from_tables(*daily_tables, slots, rules), rules).top_list
-    write_top_lists(top_lists, f"{out_dir}/top_lists", days=days)
-    return top_lists
+def _days_to_prepare(spark: SparkSession, data_dir: str, done: list[date], days: Days) -> Days:
+    """The named days, or else those of the log that are not done yet."""
+    if days is not None or not done:
+        return days
+    return distinct_days(read_requests(spark, data_dir).where(~F.col("pdate").isin(done)))
 
 
-def _keep(rows: DataFrame, out_dir: str | None, table: str, days: Days) -> DataFrame:
-    return keep_traffic_folders(rows, f"{output_folder(rows.sparkSession, out_dir)}/{table}", days)
+def _prepare(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    days: Days,
+    roll_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    days = _days_to_prepare(spark, data_dir, stored_days(spark, root), days)
+    return keep_traffic_folders(roll_up(read_requests(spark, data_dir, days)), root, days)

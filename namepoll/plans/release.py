@@ -6,8 +6,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from namepoll.operators import preferences, traffic, vote, weights
 from namepoll.rules import DEFAULT_RULES, VoteRules
@@ -16,12 +14,12 @@ from namepoll.sources import tables, text
 from namepoll.sources.days import no_rows
 from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.journal import RunJournal
+from namepoll.sources.releases import TOP_LIST, ReleaseStore
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.scratch import output_folder, store
 
 _LOG = logging.getLogger(__name__)
 
-_LISTS = ("full_ranking", "top_list")
 _STAGES_FROM_PAIRS = ("max_requests", "preferences", "request_stats")
 
 
@@ -40,8 +38,7 @@ class DailyRelease:
     not finish, and had the same inputs and rules, this run continues it: recorded stages are
     reused and any other output is replaced unread. Otherwise all outputs are replaced.
 
-    The two lists are written aside and moved into place when both are whole, so readers never
-    see a partial one. A list that they supersede is kept in the run's folder.
+    The two lists are published in the `ReleaseStore` at `out_dir`.
 
     Args:
         inputs: The paths of `daily_trends`, `daily_access` and `interval_access`. The day's rows
@@ -61,6 +58,7 @@ class DailyRelease:
         self.out_dir = out_dir
         self.day = day
         self.rules = rules
+        self.releases = ReleaseStore(spark, out_dir)
         versions = [tables.day_version(spark, inputs[name], day) for name in TRAFFIC_TABLES]
         self.journal = RunJournal(spark, self.folder("_runs"), premises=[rules, *versions])
 
@@ -69,11 +67,10 @@ class DailyRelease:
         scored, weighted = self.store_preferences_and_weights()
         ballots = self._parquet_stage("ballots", lambda: self.cast_ballots(scored, weighted))
         self.journal.once("drafts", lambda: self._write_drafts(ballots))
-        for stage in _LISTS:
-            self._publish(stage)
+        self.releases.move_into_place(self.journal.folder)
         self.journal.finish()
-        _LOG.info("published the top list of %s in %s", self.day, self.folder("top_list"))
-        return self.read_list("top_list")
+        _LOG.info("published the top list of %s in %s", self.day, self.folder(TOP_LIST))
+        return self.read_list(TOP_LIST)
 
     def folder(self, stage: str) -> str:
         """Where the day's output of a stage lies."""
@@ -81,8 +78,7 @@ class DailyRelease:
 
     def read_list(self, stage: str) -> DataFrame:
         """The published `full_ranking` or `top_list`, as `domain, score, rank`."""
-        lines = self.spark.read.text(self.folder(stage)).withColumn("pdate", F.lit(self.day))
-        return text.from_lines(lines, text.RANKING_FIELDS).drop("pdate")
+        return self.releases.read(stage, [self.day]).drop("pdate")
 
     def store_preferences_and_weights(self) -> list[DataFrame]:
         """The first half of the release. One shuffle of the traffic by pair serves both."""
@@ -122,8 +118,8 @@ class DailyRelease:
         return pairs if all(map(self.journal.is_complete, _STAGES_FROM_PAIRS)) else store(pairs)
 
     def _store_eligible(self, eligible: DataFrame) -> None:
-        write = partial(_write_text, eligible, self.folder("eligible_names"), text.ELIGIBLE_FIELDS)
-        self.journal.once("eligible_names", write)
+        writer = text.to_lines(eligible, text.ELIGIBLE_FIELDS).drop("pdate").write.mode("overwrite")
+        self.journal.once("eligible_names", partial(writer.text, self.folder("eligible_names")))
 
     def _store_preferences(self, pairs: DataFrame, eligible: DataFrame) -> DataFrame:
         peaks = pairs.groupBy(*traffic.NAME).agg(F.max("req").alias("req"))
@@ -138,23 +134,7 @@ class DailyRelease:
 
     def _write_drafts(self, ballots: DataFrame) -> None:
         ranking = vote.rank_by_score(vote.tally(ballots, self.rules))
-        top_list = text.in_list_order(vote.cut_list(ranking, self.rules)).coalesce(1)
-        side_by_side(
-            self.spark,
-            lambda: _write_text(ranking.orderBy("rank"), self._draft("full_ranking").address),
-            lambda: _write_text(top_list, self._draft("top_list").address),
-        )
-
-    def _draft(self, stage: str) -> SharedPath:
-        return self.journal.folder / "drafts" / stage
-
-    def _publish(self, stage: str) -> None:
-        """Move a list into place, unless that happened before a stop."""
-        draft, published = self._draft(stage), SharedPath(self.spark, self.folder(stage))
-        if draft.exists():
-            if published.exists():
-                published.move_to(self.journal.folder / "superseded" / stage)
-            draft.move_to(published)
+        self.releases.draft(ranking, self.rules.list_length, [self.day], self.journal.folder)
 
     def _parquet_stage(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.journal.is_complete(stage):
@@ -197,8 +177,3 @@ def daily_top_list_release(
         return no_rows(spark, text.RANKING_FIELDS)
     out_dir = output_folder(spark, out_dir)
     return release_day(spark, data_dir, out_dir, latest.year, latest.month, latest.day, rules)
-
-
-def _write_text(rows: DataFrame, folder: str, fields: StructType = text.RANKING_FIELDS) -> None:
-    writer = text.to_lines(rows, fields).drop("pdate").write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).text(folder)

@@ -12,8 +12,9 @@ from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
 from namepoll.sources import tables
 from namepoll.sources.days import Days, keep_days
+from namepoll.sources.releases import ReleaseStore
 from namepoll.sources.scratch import output_folder, store
-from namepoll.sources.text import ELIGIBLE_FIELDS, read_lists, write_lists, write_rankings
+from namepoll.sources.text import ELIGIBLE_FIELDS, read_lists, write_lists
 
 
 def eligible_domains(
@@ -154,7 +155,7 @@ def daily_full_ranking(
     days: Days = None,
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Rank every voted name on every day in one job, and store each day's ranking as text."""
+    """Rank every voted name on every day in one job, and publish each day's two lists."""
     ranking = hold_vote(spark, data_dir, days, rules).ranking
-    write_rankings(ranking, f"{output_folder(spark, out_dir)}/daily_full_ranking", days)
+    ReleaseStore(spark, output_folder(spark, out_dir)).publish(ranking, rules.list_length, days)
     return ranking

@@ -42,11 +42,6 @@ def from_lines(lines: DataFrame, fields: StructType) -> DataFrame:
     )
 
 
-def in_list_order(top_list: DataFrame) -> DataFrame:
-    """Gather each day in one task, in rank order. The list's length bounds that task's work."""
-    return top_list.repartition("pdate").sortWithinPartitions("pdate", "rank", "domain")
-
-
 def write_lists(
     rows: DataFrame, root: str, fields: StructType = RANKING_FIELDS, days: Days = None
 ) -> None:
@@ -62,8 +57,9 @@ def write_rankings(ranking: DataFrame, root: str, days: Days = None) -> None:
 def write_top_lists(
     top_list: DataFrame, root: str, fields: StructType = RANKING_FIELDS, days: Days = None
 ) -> None:
-    """Write each day's top list as one file in rank order."""
-    write_lists(in_list_order(top_list), root, fields, days)
+    """Write each day's top list as one file in rank order; its length bounds that task's work."""
+    in_order = top_list.repartition("pdate").sortWithinPartitions("pdate", "rank", "domain")
+    write_lists(in_order, root, fields, days)
 
 
 def read_lists(
@@ -73,13 +69,6 @@ def read_lists(
     return from_lines(read_days(spark, root, columns(value=TEXT, pdate=DATE), days, "text"), fields)
 
 
-def read_release_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Each `raw_line` of the lists in the folders `root/YYYY-MM-DD`, with its day `pdate`."""
-    lines = spark.read.text(f"{root}/????-??-??", lineSep="\n")
-    day = F.regexp_extract("_metadata.file_path", r"/([0-9-]{10})/[^/]*\z", 1).cast(DATE)
-    return lines.select(day.alias("pdate"), F.col("value").alias("raw_line"))
-
-
 def _escape(column: str) -> Column:
     name = F.regexp_replace(column, _AMBIGUOUS_BACKSLASH, re.escape(_ESCAPED_BACKSLASH))
     name = F.regexp_replace(name, rf"\A{_ORDER_MARK}", re.escape(_ESCAPED_ORDER_MARK))

@@ -51,6 +51,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outputs as they are stored now."""
 
+    def finish(self) -> None:
+        """Settle what is still open once all that has arrived is processed."""
+
     def start(self, stream: DataFrame, every: str | None = "10 minutes") -> StreamingQuery:
         """Process the stream in the background at this interval; with None, only what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,6 +63,9 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Process all that has arrived and return the result; with `every`, go on until stopped."""
         self.start(stream, every).awaitTermination()
+        if every is None:
+            with scratch_scope(self.spark):
+                self.finish()
         return self.result()
 
     def _process_numbered(self, batch: DataFrame, number: int) -> None:

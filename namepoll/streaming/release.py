@@ -13,9 +13,9 @@ from namepoll.plans.inputs import read_suffix_rules
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.sources.days import append_missing, stored_days
 from namepoll.sources.deliveries import DeliveryLog
+from namepoll.sources.releases import TOP_LIST, ReleaseStore
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
-from namepoll.sources.text import read_lists, write_top_lists
 from namepoll.streaming.job import StreamJob, request_stream
 
 _COLLECTED = columns(
@@ -25,7 +25,7 @@ _PUBLISHED_MARK = "_published"
 
 
 class ContinuousRelease(StreamJob):
-    """Collects each day's requests until `grace` after its end, and then publishes its top list.
+    """Collects each day's requests until `grace` after its end, and then publishes its lists.
 
     The log's own arrival times are the clock. Requests received after the deadline go to
     `missed_deadline`. One that was received in time but is read only later reopens its day.
@@ -35,16 +35,17 @@ class ContinuousRelease(StreamJob):
         self,
         spark: SparkSession,
         root: str,
+        releases: ReleaseStore,
         suffixes: SuffixRules,
         rules: VoteRules = DEFAULT_RULES,
         grace: timedelta = timedelta(hours=2),
     ):
         super().__init__(spark, root)
+        self.releases = releases
         self.suffixes = suffixes
         self.rules = rules
         self.grace = grace
         self._collected = DeliveryLog(spark, f"{root}/collected", _COLLECTED)
-        self._top_lists = f"{root}/top_lists"
 
     def process(self, batch: DataFrame, label: str) -> None:
         first_open_day = F.to_date(F.col("received_ts") - F.lit(self.grace))
@@ -67,12 +68,15 @@ class ContinuousRelease(StreamJob):
         access = store(roll_up_access(requests, self.suffixes))
         tables = roll_up_trends(access), access, roll_up_slots(requests)
         vote = Vote.on(Traffic.from_tables(*tables, self.rules), self.rules)
-        write_top_lists(vote.top_list, self._top_lists, days=due)
+        self.releases.publish(vote.ranking, self.rules.list_length, due)
         for day in due:
             marks[day].touch()
 
+    def finish(self) -> None:
+        self.close_days()
+
     def result(self) -> DataFrame:
-        return read_lists(self.spark, self._top_lists)
+        return self.releases.read(TOP_LIST)
 
 
 def stream_daily_release(
@@ -82,13 +86,11 @@ def stream_daily_release(
     every: str | None = None,
     rules: VoteRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish each day's top list once the log has reached 02:00 on the next.
+    """Publish each day's lists once the log has reached 02:00 on the next.
 
     Without `every` the log is taken to be complete, and its end closes all open days.
     """
-    root = f"{output_folder(spark, out_dir)}/stream_daily_release"
-    job = ContinuousRelease(spark, root, read_suffix_rules(spark, data_dir), rules)
-    job.start(request_stream(spark, data_dir), every).awaitTermination()
-    if every is None:
-        job.close_days()
-    return job.result()
+    out_dir, suffixes = output_folder(spark, out_dir), read_suffix_rules(spark, data_dir)
+    releases = ReleaseStore(spark, out_dir)
+    job = ContinuousRelease(spark, f"{out_dir}/stream_daily_release", releases, suffixes, rules)
+    return job.run(request_stream(spark, data_dir), every)
