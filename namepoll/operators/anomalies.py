@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepoll.functions.addresses import subnet_of
+from namepoll.functions.scoring import exact_sum, to_units
 from namepoll.functions.slots import first_slot
 from namepoll.operators.locations import locate_addresses
-from namepoll.operators.ordering import number_rows
+from namepoll.operators.ordering import number_rows, running_sums
+from namepoll.operators.skew import look_up, with_day_totals
 from namepoll.operators.traffic import NAME, Traffic
 from namepoll.operators.vote import Vote, borda_score, rank_by_score
 from namepoll.rules import SLOTS_PER_DAY, VoteRules
-from namepoll.sources.days import distinct_days
+from namepoll.sources.days import Days, distinct_days, on_days
 from namepoll.sources.scratch import store
 
 SIGNALS = ("same_block", "same_profile", "first_places", "persistence", "lockstep", "rise")
@@ -35,26 +37,32 @@ _COINCIDENCES = {"same_block": "block", "same_profile": "sld_cnt", "lockstep": "
 
 # Every audience is taken to have this many further, unremarkable voters.
 _PRIOR_VOTERS = 5
-_BASELINE_DAYS = 7
+BASELINE_DAYS = 7
 
-# Signals are compared in this many steps, which bounds the table of their distributions.
-_STEPS = 1000
 
+def anomaly_scores(
+    traffic: Traffic, ip_blocks: DataFrame, rules: VoteRules, days: Days = None
+) -> DataFrame:
+    """The ranked names of `days` with their signals, `anomaly_score` and `queue_position`.
 
-def anomaly_scores(traffic: Traffic, ip_blocks: DataFrame, rules: VoteRules) -> DataFrame:
-    """Every ranked name with its signals, its `anomaly_score` and its day's `queue_position`."""
+    The traffic must include the `BASELINE_DAYS` before them, as far as there are any.
+    """
     vote = Vote.on(traffic, rules, [first_slot().alias("first_slot")])
-    names = rank_by_score(_signals(vote, ip_blocks)).drop("score")
-    steps = F.array(*(F.floor(F.col(signal) * _STEPS) for signal in SIGNALS))
-    by_signal = F.map_from_arrays(F.lit(list(SIGNALS)), steps)
-    observed = names.select("*", F.explode(by_signal).alias("signal", "step"))
-
-    signal = Window.partitionBy("pdate", "signal")
-    reaching = F.sum("count").over(signal.orderBy(F.col("step").desc()))
-    surprises = observed.groupBy("pdate", "signal", "step").count()
-    surprises = surprises.withColumn("surprise", F.log(F.sum("count").over(signal) / reaching))
+    names = rank_by_score(store(on_days(_signals(vote, ip_blocks), days))).drop("score")
+    by_signal = F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*SIGNALS))
+    observed = names.select("*", F.explode(by_signal).alias("signal", "value"))
+
+    level = ["pdate", "signal", "value"]
+    tails = running_sums(
+        observed.groupBy(*level).count(),
+        ["pdate", "signal"],
+        [F.col("value").desc()],
+        {"reaching": F.col("count")},
+    )
+    tails = with_day_totals(tails, F.count("*").alias("names"), of=names)
+    surprises = tails.select(*level, F.log(F.col("names") / F.col("reaching")).alias("surprise"))
 
-    judged = observed.join(F.broadcast(surprises), ["pdate", "signal", "step"])
+    judged = look_up(observed, surprises, level)
     scored = judged.groupBy(*NAME, "rank", "voter_cnt", *SIGNALS).agg(
         F.sum(F.col("surprise").cast("decimal(12,9)")).cast("double").alias("anomaly_score"),
         F.max(F.struct("surprise", "signal"))["signal"].alias("main_signal"),
@@ -69,11 +77,13 @@ def _signals(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     ballots = store(ballots.select(*NAME, "index", "weight", "ad", *_COINCIDENCES.values()))
 
     damped_voters = F.count("*") + _PRIOR_VOTERS
+    # An exact sum, so that names with the same durations tie in whatever order they are added.
+    ballots = ballots.withColumn("lasting", F.log(float(SLOTS_PER_DAY), "ad"))
     names = ballots.groupBy(*NAME).agg(
         borda_score(vote.rules.ballot_length).alias("score"),
         F.count("*").alias("voter_cnt"),
         (F.count_if(F.col("index") == 1) / damped_voters).alias("first_places"),
-        (F.sum(F.log(float(SLOTS_PER_DAY), "ad")) / damped_voters).alias("persistence"),
+        (exact_sum(to_units("lasting")).cast("double") / damped_voters).alias("persistence"),
     )
     for signal, column in _COINCIDENCES.items():
         names = names.join(_coincidence(ballots, column, signal), NAME)
@@ -90,9 +100,9 @@ def _coincidence(rows: DataFrame, column: str, name: str) -> DataFrame:
 def _rise(days: list[date]) -> Column:
     """Days on which the name had no voter count as 0; without earlier days there is no rise."""
     ages = F.transform(F.lit(days).cast("array<date>"), lambda day: F.datediff("pdate", day))
-    earlier_days = F.size(F.filter(ages, lambda age: age.between(1, _BASELINE_DAYS)))
+    earlier_days = F.size(F.filter(ages, lambda age: age.between(1, BASELINE_DAYS)))
     history = Window.partitionBy("domain").orderBy(F.unix_date("pdate"))
-    audiences = F.collect_list("voter_cnt").over(history.rangeBetween(-_BASELINE_DAYS, -1))
+    audiences = F.collect_list("voter_cnt").over(history.rangeBetween(-BASELINE_DAYS, -1))
     median = F.get(F.sort_array(audiences, asc=False), (earlier_days / 2).cast("int"))
     gain = F.greatest(F.col("voter_cnt") - F.coalesce(median, F.lit(0)), F.lit(0))
     return F.when(earlier_days > 0, gain / (F.col("voter_cnt") + _PRIOR_VOTERS)).otherwise(0.0)

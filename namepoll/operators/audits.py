@@ -33,8 +33,8 @@ def count_faults(table: DataFrame) -> DataFrame:
     return per_key.groupBy("pdate").agg(*(F.sum(name).alias(name) for name in counts), surplus)
 
 
-def slot_report(interval_access: DataFrame) -> DataFrame:
-    """Every slot of every day with its pairs and clients, judged against its median over days."""
+def slot_counts(interval_access: DataFrame) -> DataFrame:
+    """Every slot of every day with its numbers of pairs and of clients."""
     slot = ["pdate", "pnum"]
     per_client = counted_slots(interval_access).groupBy(*slot, "ip")
     per_client = per_client.agg(F.count_distinct("domain").alias("names"))
@@ -43,13 +43,17 @@ def slot_report(interval_access: DataFrame) -> DataFrame:
     )
     every_slot = F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)))
     grid = interval_access.select("pdate").distinct().withColumn("pnum", every_slot)
+    return grid.join(filled, slot, "left").fillna(0)
+
+
+def slot_report(slots: DataFrame) -> DataFrame:
+    """The rows of `slot_counts`, each judged against the median of its slot over all days."""
     usual = F.median("pair_cnt").over(Window.partitionBy("pnum"))
     status = (
         F.when(F.col("pair_cnt") == 0, "missing")
         .when(F.col("pair_cnt") < F.col("usual_pairs") * _THIN_SHARE, "thin")
         .otherwise("ok")
     )
-    slots = grid.join(filled, slot, "left").fillna(0)
     return slots.withColumn("usual_pairs", usual).withColumn("status", status)
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from namepoll.operators import audits
 from namepoll.operators.traffic import counted_access, counted_slots
 from namepoll.plans.inputs import read_suffix_rules
-from namepoll.sources.days import Days
+from namepoll.sources.days import Days, day_folder, on_days, read_days, write_days
+from namepoll.sources.filesystem import SharedPath
+from namepoll.sources.journal import fingerprint
 from namepoll.sources.schemas import TRAFFIC_TABLES
-from namepoll.sources.tables import read_table, read_tables
+from namepoll.sources.scratch import output_folder
+from namepoll.sources.tables import day_version, locate, read_table, read_tables, table_days
 
 
 def input_quality_audit(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
@@ -26,9 +29,27 @@ def input_quality_audit(spark: SparkSession, data_dir: str, days: Days = None) -
     return reduce(DataFrame.unionByName, reports)
 
 
-def slot_completeness(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
-    """Find lost or nearly empty ten-minute slots, which would understate active durations."""
-    return audits.slot_report(read_table(spark, data_dir, "interval_access", days))
+def slot_completeness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Days = None
+) -> DataFrame:
+    """Find lost or nearly empty ten-minute slots, which would understate active durations.
+
+    Slots are judged against all days, whichever are chosen. Each day's counts are kept in
+    `out_dir`, so a later run reads only the days that are new or have changed.
+    """
+    root = f"{output_folder(spark, out_dir)}/slot_counts"
+    source = locate(spark, data_dir, "interval_access")
+    marks = {
+        day: SharedPath(spark, day_folder(root, day))
+        / f"_made_from_{fingerprint(day_version(spark, source, day))}"
+        for day in table_days(spark, data_dir, "interval_access")
+    }
+    outdated = [day for day, mark in marks.items() if not mark.exists()]
+    counts = audits.slot_counts(read_table(spark, data_dir, "interval_access", outdated))
+    write_days(counts, root, outdated)
+    for day in outdated:
+        marks[day].touch()
+    return on_days(audits.slot_report(read_days(spark, root, counts.schema, list(marks))), days)
 
 
 def input_reconciliation(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
