@@ -166,7 +166,7 @@ def _gzip_member(record: bytes, level: int) -> bytes:
 
 def _parse(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    files = (map(itemgetter(1), rows) for _, rows in groupby(pieces, itemgetter(0)))
+    files = ((row[1] + BLANK_LINE for row in rows) for _, rows in groupby(pieces, itemgetter(0)))
     rows = (_physical_row(*record) for file in files for record in decode_records(file))
     return _batched(rows, layout)
 

@@ -16,23 +16,24 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def decode_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """The fields, named in lower case, and the block of each record of a file cut at blank lines.
+    """The fields, named in lower case, and the block of each record in the pieces of one file.
 
     `Content-Length` alone tells where a block ends, so a block may hold anything, even records.
     The block is None if it does not end where it should. Bytes between records are skipped.
     """
-    pieces = iter(pieces)
-    for head in pieces:
-        version, *lines = head.lstrip(b"\r\n").decode(errors="replace").split("\r\n")
-        if not version.startswith("WARC/"):
-            continue
-        fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-        length = number(fields.get("content-length"))
-        parts, size = [], -len(BLANK_LINE)
-        while length is not None and size < length and (part := next(pieces, None)) is not None:
-            parts.append(part)
-            size += len(BLANK_LINE) + len(part)
-        yield fields, BLANK_LINE.join(parts) if size == length else None
+    unread, fields, length = bytearray(), None, 0
+    for piece in pieces:
+        unread += piece
+        while (end := unread.find(BLANK_LINE, length)) >= 0:
+            if fields is None:
+                fields = _decode_fields(unread[:end])
+                length = max(number(fields and fields.get("content-length")) or 0, 0)
+            else:
+                yield fields, bytes(unread[:end]) if end == length else None
+                fields, length = None, 0
+            del unread[: end + len(BLANK_LINE)]
+    if fields is not None:
+        yield fields, None
 
 
 def encode_response(payload: bytes | None, chunk_bytes: int) -> bytes:
@@ -67,3 +68,11 @@ def number(value: str | None) -> int | None:
         return found if value and -(2**63) <= (found := int(value)) < 2**63 else None
     except ValueError:
         return None
+
+
+def _decode_fields(head: bytes) -> dict[str, str] | None:
+    version, *lines = head.lstrip(b"\r\n").decode(errors="replace").split("\r\n")
+    if not version.startswith("WARC/"):
+        return None
+    named = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t") for name, _, value in named}
