@@ -30,7 +30,7 @@ _COSINES_AT_ONCE = 1 << 21
 class LeakRules:
     """What counts as a leak, and how it is searched for.
 
-    A document leaks an item if, in a stretch of at most twice the item's length, it has the item's
+    A document leaks an item if, in a stretch half as long again as the item, it has the item's
     words in order: `min_overlap` of them, or `min_overlap_with_answer` and the answer, or any
     `min_run` in a row. Fewer than `min_words` words never suffice, unless they are the whole item.
     An item without an answer of its own is answered by its last `closing_words`.
@@ -191,8 +191,8 @@ def _verify(item: _Item, region: list[int], rules: LeakRules) -> tuple[float, bo
     least = max(floor, min(rules.min_run, rules.min_overlap_with_answer * size))
     if words.common_subsequence(region) < least:
         return None
-    starts = range(0, max(len(region) - size, 1), max(size // 4, 1))
-    common = max(words.common_subsequence(region[at : at + 2 * size]) for at in starts)
+    starts = range(0, max(len(region) - size, 1), max(size // 8, 1))
+    common = max(words.common_subsequence(region[at : at + size * 3 // 2 + 1]) for at in starts)
     has_answer = item.answer.longest_run(region) == item.answer.size
     needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
     is_leak = common >= max(floor, needed * size) or words.longest_run(region) >= rules.min_run
