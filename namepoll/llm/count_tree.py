@@ -49,9 +49,9 @@ class CountTree:
     """A packed R-tree, loaded from the top by cutting each node along its widest coordinate."""
 
     def __init__(self, points: Points):
-        self._order = _packing_order(points, np.arange(len(points.sizes)))
-        labels = points.labels[self._order]
-        self._levels = [_Level(points.counts[self._order], points.sizes[self._order], labels, labels)]
+        self._order = order = _packing_order(points, np.arange(len(points.sizes)))
+        labels = points.labels[order]
+        self._levels = [_Level(points.counts[order], points.sizes[order], labels, labels)]
         while len(self._levels[-1].least_size) > 1:
             self._levels.append(self._levels[-1].parents())
 

@@ -216,7 +216,8 @@ def _describe(rules: JoinRules, bite: pa.RecordBatch, levels_of: LookUp) -> Colu
     owner, levels, shared = owner[kept], levels[kept], sets.hashes[kept].view(np.int64)
     rarest_first = np.lexsort((levels, owner))
     _, place = expand(shared_counts * is_open)
-    points = np.bincount(owner * rules.groups + shared % rules.groups, minlength=rows * rules.groups)
+    cells = owner * rules.groups + shared % rules.groups
+    points = np.bincount(cells, minlength=rows * rules.groups)
 
     digests, bounds = [None] * rows, offsets_of(sizes)
     for row in np.flatnonzero(is_open):

@@ -148,11 +148,9 @@ def _plan(
 
     spark = data.sparkSession
     needs = [(group, cell, float(bound)) for (group, cell), bound in np.ndenumerate(least)]
-    tables = [
-        (list(groups.items()), "cell int, group int"),
-        (needs, "group int, cell int, least_distance double"),
-    ]
-    return tuple(broadcast_if_small(spark.createDataFrame(*table), len(table[0])) for table in tables)
+    needed = spark.createDataFrame(needs, "group int, cell int, least_distance double")
+    grouped = spark.createDataFrame(list(groups.items()), "cell int, group int")
+    return broadcast_if_small(grouped, len(groups)), broadcast_if_small(needed, len(needs))
 
 
 def _group_cells(sizes: dict[int, int], between: np.ndarray, group_size: int) -> dict[int, int]:
@@ -168,7 +166,9 @@ def _group_cells(sizes: dict[int, int], between: np.ndarray, group_size: int) ->
     return groups
 
 
-def _solve_tile(k: int, width: int, exact: type, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _solve_tile(
+    k: int, width: int, exact: type, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The best `k` of the tile's data for each of its queries."""
     tile = pa.Table.from_batches(batches).sort_by("vec_id")
     is_query, ids = tile["is_query"].to_numpy(), tile["vec_id"].to_numpy()

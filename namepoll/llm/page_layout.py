@@ -33,8 +33,8 @@ _FURNITURE_TAGS = frozenset(
     " video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot"
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies copyright dialog discussion foot"
     " footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager"
     " pagination popup promo recommended related replies reply share sharing side sidebar signup"
     " social sponsor sponsored subscribe toolbar topbar widget".split()
@@ -116,8 +116,12 @@ class Page:
             box.parent.has_landmark |= box.has_landmark
         for box in inner:
             wraps_page = box.has_landmark and 2 * box.prose > root.prose and box.tag != "header"
-            is_menu = box.linked > _MENU_LINK_SHARE * (box.linked + box.prose) and not box.has_landmark
-            box.is_excluded = box.parent.is_excluded or is_menu or box.is_furniture and not wraps_page
+            is_menu = box.linked > _MENU_LINK_SHARE * (box.linked + box.prose)
+            box.is_excluded = (
+                box.parent.is_excluded
+                or (is_menu and not box.has_landmark)
+                or (box.is_furniture and not wraps_page)
+            )
         for box in reversed(inner):
             if not box.is_excluded:
                 box.parent.score += _INHERITANCE * box.score

@@ -32,7 +32,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language and mixture. A fifth is `held_out` of training, to judge them by."""
+    """Every document's language and mixture. A fifth is `held_out` of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 5, 0)
     found = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))

@@ -75,7 +75,8 @@ def scan_secrets(
     owner's null repositories. Rows are identified as in `one_per_id`.
     """
     holders = [owner.cast("string").alias("owner"), repository.cast("string").alias("repository")]
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), *holders, "text"), "doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), *holders, "text")
+    texts = one_per_id(texts, "doc_id", "text")
     schema = (
         "doc_id long, owner string, repository string, kind string, start long, end long,"
         " certain boolean, value_hash string, looks_random boolean"

@@ -122,7 +122,8 @@ def count_keys(texts: DataFrame, size: int, keys_of: KeysOf, packing: Packing) -
 
     parcels = texts.select("text").mapInArrow(send, parcel_schema)
     schema = "shard int, packed binary, size_bytes long, distinct_keys long, total long"
-    shards = store_outcome(texts.sparkSession, lambda: map_groups(parcels, ["shard"], gather, schema))
+    gathered = partial(map_groups, parcels, ["shard"], gather, schema)
+    shards = store_outcome(texts.sparkSession, gathered)
     size_bytes = shards.agg(F.sum("size_bytes")).first()[0] or 0
     return CountTable(shards, shard_count, size_bytes, keys_of, packing)
 
@@ -175,8 +176,8 @@ def _map_by_request(
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         look_ups = []
         for number, keys_of in enumerate(finders):
-            own = answers.filter(pc.field("table") == number).sort_by("shard")
-            counts = np.concatenate([np.empty(0, np.uint64), *map(_decode, own["counts"].to_pylist())])
+            own = answers.filter(pc.field("table") == number).sort_by("shard")["counts"]
+            counts = np.concatenate([np.empty(0, np.uint64), *map(_decode, own.to_pylist())])
             look_ups.append(partial(_read_replies, _chunk_keys(rows.to_batches(), keys_of), counts))
         results = (compute(bite, *look_ups) for bite in bites(rows.to_batches(), "text"))
         return pa.Table.from_batches([as_batch(result, layout) for result in results], layout)

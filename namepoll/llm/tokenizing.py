@@ -107,7 +107,8 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), cuts.searchsorted(offsets)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, cuts.searchsorted(offsets)
 
 
 def _joined_for_speed(words: list[bytes]) -> list[str]:
@@ -115,7 +116,8 @@ def _joined_for_speed(words: list[bytes]) -> list[str]:
     content = b"".join(words)
     data = np.frombuffer(b" " + content + b"  ", np.uint8)
     joints = offsets_of(list(map(len, words)))
-    is_safe = (data[joints + 1] == 0x20) & (_is_visible(data[joints]) | _is_visible(data[joints + 2]))
+    before, at, after = data[joints], data[joints + 1], data[joints + 2]
+    is_safe = (at == 0x20) & (_is_visible(before) | _is_visible(after))
     is_safe[::_WORDS_PER_CALL] = is_safe[-1] = False
     cuts = joints[~is_safe].tolist()
     return [content[start:end].decode() for start, end in zip(cuts, cuts[1:])]

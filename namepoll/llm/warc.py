@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, rules: ArchiveRules | None = Non
     """
     rules = rules or ArchiveRules()
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
-    bodies = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("body"))
+    bodies = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) as body")
     bodies = bodies.withColumn("digest", F.sha2("body", 256))
     large = bodies.where(F.length("body") >= rules.min_revisit_bytes)
     digests = store(large.select("page_id", "digest"))
@@ -122,7 +122,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _records(
-    rules: ArchiveRules, page_id: int, url: str | None, body: bytes, digest: str, original: int | None
+    rules: ArchiveRules,
+    page_id: int,
+    url: str | None,
+    body: bytes,
+    digest: str,
+    original: int | None,
 ) -> Iterator[bytes]:
     def record_id(page: int, segment: int = 1) -> str:
         name = hashlib.sha1(f"{rules.date}/{page}/{digest}/{segment}".encode()).digest()
@@ -212,7 +217,8 @@ def _joined(sorted_segments: Iterator[dict]) -> dict:
         error = "missing segment"
     elif not error and len(block) != total:
         error = "wrong total length"
-    return _finished(distinct[0] | {"record_id": distinct[0]["origin"]}, len(distinct), block, error)
+    first = distinct[0] | {"record_id": distinct[0]["origin"]}
+    return _finished(first, len(distinct), block, error)
 
 
 def _finished(row: dict, segments: int, block: bytes | None, error: str | None) -> dict:

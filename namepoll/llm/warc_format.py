@@ -5,6 +5,11 @@ from collections.abc import Iterable, Iterator, Mapping
 
 BLANK_LINE = b"\r\n\r\n"
 
+_RESPONSE_HEAD = (
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
+)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IS_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r\n]*chunked", re.IGNORECASE)
 
@@ -38,11 +43,10 @@ def decode_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], by
 
 def encode_response(payload: bytes | None, chunk_bytes: int) -> bytes:
     """An HTTP response in chunked transfer coding; without a payload, only its header."""
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
     if payload is None:
-        return head + BLANK_LINE
+        return _RESPONSE_HEAD
     chunks = [payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes)]
-    return head + BLANK_LINE + b"".join(b"%x\r\n%b\r\n" % (len(x), x) for x in [*chunks, b""])
+    return _RESPONSE_HEAD + b"".join(b"%x\r\n%b\r\n" % (len(x), x) for x in [*chunks, b""])
 
 
 def decode_response(block: bytes) -> bytes | None:

@@ -117,6 +117,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     hashes = mix(eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
     span, place = expand((lengths - 1) >> 3)
     skipped = 8 * (place + 1)
-    rest = eight_bytes[starts[span] + skipped] & _FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    rest = eight_bytes[starts[span] + skipped]
+    rest &= _FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
     np.add.at(hashes, span, extended(mix(rest), skipped.view(np.uint64)))
     return hashes + lengths.view(np.uint64) * _GOLDEN
