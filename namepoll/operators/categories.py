@@ -18,19 +18,11 @@ def categorize(ranking: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows whose name an entry covers, with the `category` of the most specific entry.
 
     Of entries for the same name, an exact one beats one that includes subdomains, and then the
-    first category wins. Each name is looked up under itself and its parents, in an equi-join.
+    first category wins.
     """
-    entries = (
-        categories.where(F.col("category").isNotNull())
-        .groupBy(ascii_lower(F.col("listed_name")).alias("listed_name"), "with_subdomains")
-        .agg(F.min("category").alias("category"))
-    )
-    lowered = ranking.withColumn("lowered", ascii_lower(F.col("domain")))
-    tries = lowered.withColumn("listed_name", F.explode(self_and_parents(F.col("lowered"))))
-    covers = F.col("with_subdomains") | (F.col("listed_name") == F.col("lowered"))
-    covering = look_up(tries, entries, ["listed_name"]).where(covers)
     precedence = F.struct(-F.length("listed_name"), "with_subdomains", "category")
-    return covering.groupBy(*ranking.columns).agg(F.min(precedence)["category"].alias("category"))
+    covering = _covering(ranking, categories).groupBy(*ranking.columns)
+    return covering.agg(F.min(precedence)["category"].alias("category"))
 
 
 def without_categories(
@@ -38,7 +30,7 @@ def without_categories(
 ) -> DataFrame:
     """Remove the names that any unwanted entry covers and renumber; `full_rank` is the old rank."""
     banned = categories.where(F.col("category").isin(list(unwanted)))
-    kept = ranking.join(categorize(ranking.select(*NAME), banned), NAME, "left_anti")
+    kept = ranking.join(_covering(ranking.select(*NAME), banned), NAME, "left_anti")
     kept = kept.withColumnRenamed("rank", "full_rank")
     return number_rows(kept, ["pdate"], ["full_rank"], "rank")
 
@@ -62,3 +54,16 @@ def best_of_each_category(ranking: DataFrame, categories: DataFrame, count: int)
     covered = categorize(ranking, categories)
     best = first_rows(covered, ["pdate", "category"], ["rank"], count, "category_rank")
     return best.select("pdate", "category", "domain", "score", "rank", "category_rank")
+
+
+def _covering(ranking: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each row with each entry that covers it, looked up under its name and its parents."""
+    entries = (
+        categories.where(F.col("category").isNotNull())
+        .groupBy(ascii_lower(F.col("listed_name")).alias("listed_name"), "with_subdomains")
+        .agg(F.min("category").alias("category"))
+    )
+    lowered = ranking.withColumn("lowered", ascii_lower(F.col("domain")))
+    tries = lowered.withColumn("listed_name", F.explode(self_and_parents(F.col("lowered"))))
+    covers = F.col("with_subdomains") | (F.col("listed_name") == F.col("lowered"))
+    return look_up(tries, entries, ["listed_name"]).where(covers)

@@ -1,13 +1,24 @@
 """Iterative algorithms over the graph of clients and names. Each stores its state as it goes."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.operators.skew import broadcast_if_small, look_up
+from namepoll.session import side_by_side
 from namepoll.sources.scratch import iterate, store
 
+_NODE = ["is_name", "node"]
+
+# A pass that removes this share of the links is worth a rewrite of the rest.
+_BULK_SHARE = 1 / 16
+
+# Links in one part of the index that smaller passes read.
+_PART_LINKS = 10_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` of the links `a, b` that is not the smallest of its component, with that `root`.
@@ -23,30 +34,68 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def dense_cores(access: DataFrame, min_clients: int, min_names: Sequence[int]) -> DataFrame:
-    """For each `min_names`, the names left when weak names and clients are removed until none is.
+    """Per `min_names`, the names left when weak names and clients are removed until none is."""
+    pairs = store(access.select("domain", "ip").distinct())
+
+    def core(least: int) -> DataFrame:
+        is_weak = F.col("degree") < F.when(F.col("is_name"), min_clients).otherwise(least)
+        names = iterate(pairs, partial(_without_weak, is_weak)).groupBy("domain")
+        return names.agg(F.lit(least).alias("min_names"), F.count("*").alias("core_clients"))
+
+    cores = side_by_side(access.sparkSession, *(partial(core, least) for least in set(min_names)))
+    everyone = pairs.groupBy("domain").agg(F.count("*").alias("all_clients"))
+    named = reduce(DataFrame.union, cores).join(everyone, "domain")
+    return named.select("min_names", "domain", "core_clients", "all_clients")
 
-    The links are stored once and only scanned after that. A pass shuffles just the degrees, and
-    what the newly removed nodes take away from their neighbours.
+
+def _without_weak(is_weak: Column, pairs: DataFrame) -> DataFrame | None:
+    """The pairs less those of weak nodes, or None if no node is weak.
+
+    Rewriting all pairs pays only if many go. Otherwise the removals are first followed further.
     """
-    node = ["is_name", "node"]
-    pairs = store(access.select("domain", "ip").distinct())
     links = pairs.selectExpr("stack(2, true, domain, ip, false, ip, domain) as (is_name, node, to)")
-    degrees = links.groupBy(*node).agg(F.count("*").alias("degree"), F.count("*").alias("original"))
-    nodes = store(degrees.withColumn("min_names", F.explode(F.lit(list(min_names)))))
-    is_weak = F.col("degree") < F.when(F.col("is_name"), min_clients).otherwise(F.col("min_names"))
-    while weak_count := nodes.where(is_weak).count():
-        weak = broadcast_if_small(nodes.where(is_weak).select("min_names", *node), weak_count)
-        losses = links.join(weak, node).selectExpr(
-            "min_names", "not is_name as is_name", "to as node", "-1L as degree"
-        )
-        changes = nodes.where(~is_weak).unionByName(losses, allowMissingColumns=True)
-        updated = changes.groupBy("min_names", *node).agg(
-            F.sum("degree").alias("degree"), F.max("original").alias("original")
-        )
-        nodes = store(updated.dropna(subset=["original"]))
-    return nodes.where("is_name").selectExpr(
-        "min_names", "node as domain", "degree as core_clients", "original as all_clients"
-    )
+    degrees = store(links.groupBy(*_NODE).agg(F.count("*").alias("degree")))
+    lost, total = degrees.agg(F.sum(F.when(is_weak, F.col("degree"))), F.sum("degree")).first()
+    if not lost:
+        return None
+    if lost < total * _BULK_SHARE:
+        degrees = _follow_removals(links, degrees, is_weak, total)
+    gone = degrees.where(is_weak)
+    for side, column in ((F.col("is_name"), "domain"), (~F.col("is_name"), "ip")):
+        pairs = pairs.join(gone.where(side).selectExpr(f"node as {column}"), column, "left_anti")
+    return pairs
+
+
+def _follow_removals(
+    links: DataFrame, degrees: DataFrame, is_weak: Column, budget: int
+) -> DataFrame:
+    """The remaining degrees of the nodes that the removal of weak ones reaches, pass by pass.
+
+    A pass reads only the parts of the links that the newly weak nodes lie in, and rewrites only the
+    nodes reached so far. It ends early once those rewrites add up to `budget` rows.
+    """
+    part = F.pmod(F.xxhash64("node"), F.lit(ceil(budget / _PART_LINKS))).alias("part")
+    far_ends = degrees.selectExpr("not is_name as is_name", "node as to", "degree as start")
+    index = links.join(far_ends, ["is_name", "to"]).select("*", part)
+    index = store(index.hint("rebalance", "part"), "part")
+
+    def spread(reached: DataFrame) -> DataFrame | None:
+        nonlocal budget
+        is_new = is_weak & ~F.col("removed")
+        tallies = F.count("*"), F.count_if(is_new), F.collect_set(F.when(is_new, part))
+        size, new_count, parts = reached.agg(*tallies).first()
+        budget -= size
+        if not new_count or budget < 0:
+            return None
+        new = broadcast_if_small(reached.where(is_new), new_count)
+        cut = index.where(F.col("part").isin(parts)).join(new, _NODE, "left_semi")
+        changes = reached.select(*_NODE, "start", F.expr("start - degree as loss"), is_weak)
+        changes = changes.union(cut.selectExpr("not is_name", "to", "start", "1L", "false"))
+        merged = changes.toDF(*_NODE, "start", "loss", "removed").groupBy(*_NODE, "start")
+        return merged.agg(F.expr("start - sum(loss) as degree"), F.expr("any(removed) as removed"))
+
+    first = degrees.selectExpr(*_NODE, "degree as start", "degree", "false as removed")
+    return iterate(first.where(is_weak), spread)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ any size. Pairs are formed only where a signature is shared, and each is then ve
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.operators.graphs import connected_components
 from namepoll.operators.ordering import number_within
-from namepoll.operators.skew import look_up, shard_count, tiled_join
+from namepoll.operators.skew import look_up, shard_count, tile_count, tiled_join
 from namepoll.sources.scratch import store, store_with_ids
 
 # MinHash bands: sets of similarity 0.5 share one with a chance of 98.4%, those of 0.6 of 99.99%.
@@ -20,9 +21,17 @@ _BANDS = 64
 _HASHES_PER_BAND = 4
 _LOWEST_SAFE_SIMILARITY = Fraction(1, 2)
 
+# Candidates are verified only if their minima suggest a similarity this close to the threshold.
+# The estimate errs by 0.033 at one standard deviation, so this loses 0.5% of the pairs right at it.
+_ESTIMATE_MARGIN = 0.085
+_BITS_PER_MINIMUM = 4
+
 # An item that leads more sets than this is crowded.
 _CROWD = 200
 
+# The numbers of parts into which a set may be cut. Sets of like size round up to the same one.
+_PART_COUNTS = sorted({ceil(1.25**step) for step in range(96)})
+
 
 class _DistinctSets:
     """The owners' sets of at least `min_size` items; identical ones are kept only once.
@@ -85,7 +94,8 @@ def similar_groups(
     """
     distinct, token = _DistinctSets(rows, by, owner, item, min_size), ["item", *by]
     leading = _leading_items(distinct.items, distinct.sets, token, threshold)
-    links = _links(leading, distinct.items, token, threshold)
+    signatures = _signatures(leading, distinct.items, token, threshold)
+    links = _links(signatures, distinct.items, token, threshold)
     sets = _with_roots(distinct.sets, connected_components(links))
     groups = sets.groupBy("root").agg(
         F.min(owner).alias("first_owner"), F.sum("copies").alias("group_size")
@@ -95,27 +105,50 @@ def similar_groups(
 
 
 def _band_meetings(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a MinHash band and could be similar by their sizes and bitmaps."""
+    """The pairs that share a MinHash band, and agree in enough of all their minima."""
     bands = store(_band_hashes(items))
     shared_bands = bands.groupBy("band").count().where(F.col("count") > 1)
-    bands = look_up(bands, shared_bands, ["band"], "left_semi")
-    meetings = tiled_join(_side(bands, "a"), _side(bands, "b"), ["band"], "a")
-    return meetings.where(_is_smaller() & _reaches(F.least("size_a", _most_shared()), threshold))
+    sharing = look_up(bands.select("set_id", "size", "band"), shared_bands, ["band"], "left_semi")
+    sharing = store(sharing.join(_sketches(bands), "set_id"))
+    meetings = tiled_join(_side(sharing, "a"), _side(sharing, "b"), ["band"], "a")
+    is_close = _estimated_similarity() >= float(threshold) - _ESTIMATE_MARGIN
+    return meetings.where(_is_smaller() & _reaches(F.col("size_a"), threshold) & is_close)
 
 
 def _band_hashes(items: DataFrame) -> DataFrame:
-    """One row per set and MinHash `band`.
+    """One row per set and MinHash band: its `number`, its `minima` and their hash `band`.
 
     A set's items are first brought together, a large set's in shards, so that their many hashes
     are reduced to minima before anything more is shuffled.
     """
-    coded = items.select("set_id", "size", "bitmap", F.xxhash64("item").alias("code"))
+    coded = items.select("set_id", "size", F.xxhash64("item").alias("code"))
     shard = F.pmod("code", shard_count(items.sparkSession, F.col("size")))
     together = coded.repartition("set_id", shard).sortWithinPartitions("set_id")
     numbered = together.withColumn("number", F.explode(F.lit(list(range(_BANDS)))))
     minima = (F.min(F.xxhash64("code", "number", F.lit(row))) for row in range(_HASHES_PER_BAND))
-    bands = numbered.groupBy("set_id", "size", "bitmap", "number")
-    return bands.agg(F.xxhash64(*minima).alias("band")).drop("number")
+    bands = numbered.groupBy("set_id", "size", "number").agg(F.array(*minima).alias("minima"))
+    return bands.withColumn("band", F.xxhash64("minima"))
+
+
+def _sketches(bands: DataFrame) -> DataFrame:
+    """The lowest bits of all of a set's minima (Li and König, 2010), with one band in each bit."""
+    planes = (
+        f"bit_or(shiftleft(shiftright(minima[{row}], {bit}) & 1, number))"
+        for row in range(_HASHES_PER_BAND)
+        for bit in range(_BITS_PER_MINIMUM)
+    )
+    return bands.groupBy("set_id").agg(F.expr(f"array({', '.join(planes)}) as sketch"))
+
+
+def _estimated_similarity() -> Column:
+    """The share of minima in which two sketches agree, less what they would by chance."""
+    planes = range(_HASHES_PER_BAND * _BITS_PER_MINIMUM)
+    differing = (
+        " | ".join(f"sketch_a[{at}] ^ sketch_b[{at}]" for at in planes[first:][:_BITS_PER_MINIMUM])
+        for first in planes[::_BITS_PER_MINIMUM]
+    )
+    if_disjoint = _BANDS * _HASHES_PER_BAND * (1 - 0.5**_BITS_PER_MINIMUM)
+    return 1 - sum(F.bit_count(F.expr(bands)) for bands in differing) / if_disjoint
 
 
 def _leading_items(
@@ -135,6 +168,53 @@ def _leading_items(
     return store(placed.where(leads).drop("holders"))
 
 
+def _signatures(
+    leading: DataFrame, items: DataFrame, token: Sequence[str], threshold: Fraction
+) -> DataFrame:
+    """The leading items as hashes, with the crowded ones replaced by `_part_signatures`.
+
+    Sets that hold only popular items share a leading one with many to which they are not similar.
+    """
+    crowds = leading.groupBy(*token).count().where(F.col("count") > _CROWD)
+    marked = look_up(leading, crowds, token, "left")
+    rare = marked.where(F.col("count").isNull()).drop("count")
+    rare = rare.withColumns({"item": F.xxhash64("item"), "whole": F.lit(True)})
+    described = [column for column in leading.columns if column not in ("item", "rest")]
+    crowded = marked.dropna(subset=["count"]).groupBy(*described).agg(F.max("rest").alias("rest"))
+    if crowded.isEmpty():
+        return rare
+    return store(rare.unionByName(_part_signatures(store(crowded), items, threshold)))
+
+
+def _part_signatures(sets: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of each part of a set, `whole` or less any one item. Similar sets share one.
+
+    Items are dealt by hash into more than half as many parts as two similar sets can have unshared
+    items. In some part the two then differ by one item at most (Deng et al., 2015), which sets of
+    popular items hardly ever do by chance. A set has about as many signatures as items.
+    """
+    shared, either = threshold.numerator, threshold.denominator
+
+    def parts_for(size: str) -> Column:
+        least = F.expr(f"({size}) * {either - shared} div {either + shared} + 1")
+        return F.array_min(F.filter(F.lit(_PART_COUNTS), lambda count: count >= least))
+
+    limits = {"own": parts_for("size"), "most": parts_for(f"size * {either} div {shared}")}
+    counts = F.filter(F.lit(_PART_COUNTS), lambda count: count.between(F.col("own"), F.col("most")))
+    cuts = sets.withColumns(limits).select("set_id", F.explode(counts).alias("parts"))
+
+    part = ["set_id", "parts", "part"]
+    coded = items.select("set_id", F.xxhash64("item").alias("code")).join(cuts, "set_id")
+    removals = coded.selectExpr(*part[:2], "pmod(code, parts) as part", "code", "false as whole")
+    nothing = cuts.selectExpr(*part[:2], "explode(sequence(0, parts - 1)) as part", "0L", "true")
+    removals = removals.union(nothing)
+    contents = removals.groupBy(*part).agg(F.bit_xor("code").alias("content"))
+    signed = removals.join(contents, part).selectExpr(
+        "set_id", "xxhash64(parts, part, content ^ code) as item", "whole"
+    )
+    return signed.join(sets, "set_id")
+
+
 def _links(
     leading: DataFrame, items: DataFrame, token: Sequence[str], threshold: Fraction
 ) -> DataFrame:
@@ -143,13 +223,14 @@ def _links(
     Near copies would crowd an item with pairs that add nothing. They are therefore first linked
     to two anchors of the item. Sets that this puts into the item's main group need not meet again.
     """
-    crowds = leading.groupBy(*token).agg(F.count("*").alias("crowd"), _anchors().alias("anchors"))
+    wholes = leading.where("whole")
+    crowds = wholes.groupBy(*token).agg(F.count("*").alias("crowd"), _anchors().alias("anchors"))
     crowds = crowds.where(F.col("crowd") > _CROWD)
     if crowds.isEmpty():
         unsettled = leading.withColumns({"root": F.col("set_id"), "settled": F.lit(False)})
         return _verified(_meetings(unsettled, token, threshold), items, threshold)
 
-    spokes = look_up(_side(leading, "a"), crowds, token).select("*", F.inline("anchors"))
+    spokes = look_up(_side(wholes, "a"), crowds, token).select("*", F.inline("anchors"))
     spokes = spokes.where((F.col("a") != F.col("b")) & _reaches(F.col("rest_a"), threshold))
     early = connected_components(_verified(spokes, items, threshold))
     rooted = _with_roots(leading, early)
@@ -168,13 +249,18 @@ def _anchors() -> Column:
 
 
 def _meetings(leading: DataFrame, token: Sequence[str], threshold: Fraction) -> DataFrame:
-    """The pairs that share a leading item early enough to be similar, unless both are settled."""
-    leading = leading.select(*token, "set_id", "size", "bitmap", "rest", "root", "settled")
+    """The pairs that share a signature early enough to be similar, unless both are settled.
+
+    The signature must be a whole one for at least one of the two.
+    """
+    leading = leading.select(*token, "set_id", "size", "bitmap", "rest", "root", "settled", "whole")
     could_match_equal = _reaches(F.col("rest"), threshold, 2 * F.col("size"))
     smaller = _side(leading.where(could_match_equal), "a")
-    visits = F.when(F.col("settled"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = _side(leading, "b").withColumn("settled", F.explode(visits))
-    return tiled_join(smaller, larger, [*token, "settled"], "a").where(
+    larger = _side(leading, "b")
+    for flag, shunned in (("settled", True), ("whole", False)):
+        visits = F.expr(f"if({flag} = {shunned}, array(not {flag}), array(false, true))")
+        larger = larger.withColumn(flag, F.explode(visits))
+    return tiled_join(smaller, larger, [*token, "settled", "whole"], "a").where(
         _is_smaller()
         & (F.col("root_a") != F.col("root_b"))
         & _reaches(F.least("rest_a", "rest_b", _most_shared()), threshold)
@@ -182,10 +268,16 @@ def _meetings(leading: DataFrame, token: Sequence[str], threshold: Fraction) ->
 
 
 def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates that really are similar, with their number of `shared` items."""
+    """The candidates that really are similar, with their number of `shared` items.
+
+    A large set's items are probed in tiles, so that no task expands it for all its candidates.
+    """
     pair = ["a", "b", "size_a", "size_b"]
-    members = items.select("set_id", "item")
-    probes = candidates.select(*pair).distinct().join(members.toDF("a", "item"), "a")
+    members, candidates = items.select("set_id", "item"), store(candidates.select(*pair).distinct())
+    own_tile = F.pmod(F.xxhash64("item"), tile_count(F.col("size"))).alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), tile_count(F.col("size_a")) - 1))
+    tiles = items.select(F.col("set_id").alias("a"), "item", own_tile)
+    probes = candidates.withColumn("tile", every_tile).join(tiles, ["a", "tile"])
     hits = probes.join(members.toDF("b", "item"), ["b", "item"])
     counted = hits.groupBy(*pair).agg(F.count("*").alias("shared"))
     return counted.where(_reaches(F.col("shared"), threshold))
@@ -197,7 +289,7 @@ def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    renames = {column: f"{column}_{side}" for column in ("size", "bitmap", "rest", "root")}
+    renames = {name: f"{name}_{side}" for name in ("size", "bitmap", "sketch", "rest", "root")}
     return rows.withColumnsRenamed({"set_id": side, **renames})
 
 

@@ -72,7 +72,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by
     Each key's left rows are dealt into tiles by the column `spread_by`, and a right row visits
     every tile of its key.
     """
-    tiles = store(left.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")))
+    tiles = store(left.groupBy(*keys).agg(tile_count(F.count("*")).alias("_tiles")))
     own_tile = F.pmod(F.xxhash64(spread_by), "_tiles")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     dealt = left.join(tiles, list(keys)).withColumn("_tile", own_tile).drop("_tiles")
@@ -80,6 +80,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by
     return dealt.join(visiting, [*keys, "_tile"]).drop("_tile")
 
 
+def tile_count(group_rows: Column) -> Column:
+    """Into how many tiles a group is dealt for a many-to-many join."""
+    return F.ceil(group_rows / _TILE_ROWS)
+
+
 def shard_count(spark: SparkSession, group_rows: Column) -> Column:
     """Into how many shards a group must be salted so that none of them is hot."""
     return F.ceil(group_rows / hot_group_rows(spark))

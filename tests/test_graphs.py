@@ -5,11 +5,13 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from math import ceil
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from namepoll import VoteRules
 from namepoll.definitions import sql_definition
+from namepoll.operators import graphs, similarity
 from namepoll.operators.graphs import connected_components, dense_cores
 from namepoll.operators.similarity import similar_groups, similar_pairs
 from namepoll.plans.manipulation import approx_companion_domains
@@ -86,6 +88,17 @@ def test_a_core_is_reached_however_long_the_removals_take(spark):
     assert_same_rows(dense_cores(access, 2, [2, 4]).collect(), expected)
 
 
+def test_small_removals_are_followed_without_rewriting_the_links(spark, monkeypatch):
+    block = [(f"n{name}", f"c{client}") for name in range(20) for client in range(20)]
+    tail = [(f"n{at + step}", f"c{at + 1}") for at in range(19, 24) for step in (0, 1)]
+    rewrites = Mock(wraps=graphs._without_weak)
+    monkeypatch.setattr(graphs, "_without_weak", rewrites)
+    monkeypatch.setattr(graphs, "_PART_LINKS", 100)
+    cores = dense_cores(frame_of(spark, block + tail, "domain string, ip string"), 2, [2])
+    assert_same_rows(cores.collect(), core_by_hand(block + tail, 2, 2))
+    assert rewrites.call_count == 2
+
+
 def test_dense_voting_core(spark, supplied_dir):
     pairs = run_sql(supplied_dir, f"SELECT domain, ip FROM ({sql_definition('forward_access')})")
     expected = core_by_hand(pairs, 15, 3) + core_by_hand(pairs, 15, 15)
@@ -139,3 +152,44 @@ def test_similar_pairs_are_found_at_the_very_threshold_and_among_copies(strained
 def test_approx_companion_domains(spark, supplied_dir):
     true = run_sql(supplied_dir, sql_definition("companion_domains"))
     assert_nearly_all_and_no_others(approx_companion_domains(spark, supplied_dir).collect(), true)
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """The numbers of candidate pairs that the similarity joins go on to verify."""
+    counts, verify = [], similarity._verified
+
+    def counting(candidates, *rest):
+        counts.append(candidates.select("a", "b").distinct().count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    return counts
+
+
+def test_large_sets_that_merely_overlap_are_not_verified(spark, verified_pairs):
+    random, threshold = Random(7), Fraction(1, 2)
+    sets = {f"owner{number}": set(random.sample(range(2000), 900)) for number in range(200)}
+    sets |= {f"twin{number}": sets[f"owner{number}"] - set(range(300)) for number in range(20)}
+    found = similar_pairs(members_of(spark, sets), "owner", "item", 15, threshold)
+    assert_nearly_all_and_no_others(found.collect(), similar_by_hand(sets, 15, threshold))
+    assert sum(verified_pairs) < 30
+
+
+def test_a_crowd_of_popular_items_does_not_meet_in_pairs(spark, monkeypatch):
+    random, threshold, meetings, join = Random(8), Fraction(4, 5), [], similarity.tiled_join
+    bases = [random.sample(range(50), random.randrange(8, 24)) for _ in range(3000)]
+    sets = {f"base{number}": set(base) for number, base in enumerate(bases)}
+    sets |= varied_sets(random, bases[:150], 2)
+
+    def counting(*arguments):
+        meetings.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(similarity, "tiled_join", counting)
+    found = similar_groups(members_of(spark, sets), ["day"], "owner", "item", 8, threshold)
+    large = [owner for owner in sets if len(sets[owner]) >= 8]
+    groups = components_by_hand(large, [pair[:2] for pair in similar_by_hand(sets, 8, threshold)])
+    expected = [(1, owner, min(group), len(group)) for owner, group in groups.items()]
+    assert_same_rows(found.collect(), expected)
+    assert sum(meetings) < 15 * len(sets)
