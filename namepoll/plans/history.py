@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namepoll.operators import archive, comparisons, history
 from namepoll.operators.vote import cut_list
-from namepoll.plans.inputs import hold_vote, read_archive
+from namepoll.plans.inputs import archive_days, hold_vote, read_archive
 from namepoll.rules import DEFAULT_RULES, VoteRules
 from namepoll.session import side_by_side
-from namepoll.sources.days import Days, distinct_days, keep_days, on_days, write_days
+from namepoll.sources.days import Days, keep_days, write_days
 from namepoll.sources.scratch import output_folder, store, store_all
 from namepoll.sources.tables import read_table
 from namepoll.sources.text import write_top_lists
@@ -60,10 +60,14 @@ def rank_history_upsert(
     """Keep a table of every name's listing history, upserting the releases that it still lacks."""
     root = f"{output_folder(spark, out_dir)}/rank_history"
     table = StoredTable(spark, root, history.HISTORY_SCHEMA)
-    lines = read_archive(spark, data_dir, days)
-    for day in distinct_days(archive.listed_names(archive.parse_lines(lines))):
-        release = archive.listed_names(archive.parse_lines(on_days(lines, [day])))
-        table.upsert(day.isoformat(), history.as_history(release), history.merge_histories)
+    table.finish_pending()
+    for day in archive_days(spark, data_dir):
+        if (days is None or day in days) and not table.has_applied(day.isoformat()):
+            parsed = _parse_archive(spark, data_dir, [day])
+            # A release without a valid line stays open for a sound delivery.
+            if not parsed.where("reason is null").isEmpty():
+                release = history.as_history(archive.listed_names(parsed))
+                table.upsert(day.isoformat(), release, history.merge_histories)
     return table.read()
 
 

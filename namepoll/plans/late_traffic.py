@@ -64,7 +64,8 @@ def late_day_rerelease(
 
     def rank_as_prepared() -> DataFrame:
         ranking = hold_vote(spark, data_dir, sorted({*unreleased, *affected}), rules).ranking
-        releases.publish(on_days(ranking, unreleased), rules.list_length, unreleased)
+        first = on_days(ranking, unreleased)
+        releases.publish(first, rules.list_length, distinct_days(first))
         return ranking
 
     def rank_with_late_requests() -> DataFrame:

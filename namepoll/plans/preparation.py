@@ -39,8 +39,8 @@ def request_log_validation(
     accepted, rejected = f"{root}/verdict=accepted", f"{root}/verdict=rejected"
     if stored_days(spark, accepted) or stored_days(spark, rejected):
         days = distinct_days(judged)
-        filed = read_days(spark, accepted, schema, days).union(read_days(spark, rejected, schema, days))
-        judged = judged.join(filed, "request_id", "left_anti")
+        good, bad = (read_days(spark, folder, schema, days) for folder in (accepted, rejected))
+        judged = judged.join(good.union(bad), "request_id", "left_anti")
     extend_folders(judged, root, ["verdict", "pdate"])
     return read_days(spark, rejected, schema).select("request_id", "qname", "reason")
 

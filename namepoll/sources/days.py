@@ -82,7 +82,12 @@ def replace_folders(
     writer.option("maxRecordsPerFile", 0).partitionBy(*levels).save(root)
     for leaf, files in zip(leaves, earlier_files):
         if leaf.entries() == files:
-            rows.drop(*levels).limit(0).write.format(form).mode("overwrite").save(leaf.address)
+            write_no_rows(leaf, rows.drop(*levels).schema, form)
+
+
+def write_no_rows(folder: SharedPath, schema: StructType, form: str = "parquet") -> None:
+    """Overwrite an output folder that no longer has any rows."""
+    no_rows(folder.spark, schema).write.format(form).mode("overwrite").save(folder.address)
 
 
 def extend_folders(rows: DataFrame, root: str, levels: Sequence[str]) -> None:

@@ -1,35 +1,46 @@
 """Keeping what arrives in deliveries that may be repeated or may overlap."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namepoll.sources.days import Days, day_folder, read_days, replace_folders
+from namepoll.sources.days import Days, day_folder, read_days, read_folders, replace_folders
 from namepoll.sources.filesystem import SharedPath
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from namepoll.sources.scratch import store
 
 
 class DeliveryLog:
-    """Rows by day that are never rewritten: each delivery has its own folders, `delivery=LABEL`."""
+    """Rows by day that are never rewritten: each delivery has its own folders, `delivery=LABEL`.
+
+    Rows with the column `pnum` lie in a folder for their slot inside that of their day.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self._labelled = StructType([*schema, *columns(delivery=TEXT)])
 
     def put(self, delivery: str, rows: DataFrame) -> None:
         """Add a delivery's rows; on a repeat they take the place of the earlier ones."""
         labelled = rows.to(self.schema).withColumn("delivery", F.lit(delivery))
-        replace_folders(labelled, self.root, ["pdate", "delivery"])
+        levels = [level for level in ("pdate", "pnum", "delivery") if level in labelled.columns]
+        if "pnum" in levels:
+            labelled = labelled.hint("rebalance", "pdate", "pnum")
+        replace_folders(labelled, self.root, levels)
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the chosen days, each with its `delivery`."""
-        schema = StructType([*self.schema, *columns(delivery=TEXT)])
-        return read_days(self.spark, self.root, schema, days)
+        return read_days(self.spark, self.root, self._labelled, days)
+
+    def read_slots(self, slots: Iterable[tuple[date, int]]) -> DataFrame:
+        """The rows of the chosen slots. No other folder is even listed."""
+        folders = [f"{day_folder(self.root, day)}/pnum={number}" for day, number in slots]
+        return read_folders(self.spark, self.root, folders, self._labelled, "parquet")
 
     def last_folder(self, day: date) -> SharedPath:
         """The folder of the day's delivery with the greatest label."""

@@ -51,7 +51,7 @@ class ReleaseStore:
         return text.from_lines(self.lines(kind, days).toDF("pdate", "value"), text.RANKING_FIELDS)
 
     def publish(self, ranking: DataFrame, list_length: int, days: Days = None) -> None:
-        """Replace both lists of the ranking's days. Given as `days`, these may include empty ones."""
+        """Replace both lists of the ranking's days. If given, `days` may add empty ones."""
         if days is not None and not days:
             return
         work = self.root / f"_runs/{uuid4().hex}"

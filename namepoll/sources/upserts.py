@@ -1,6 +1,6 @@
 """Applying changes to plain Parquet tables exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import count
 
@@ -12,26 +12,28 @@ from namepoll.sources.days import (
     Days,
     day_folder,
     distinct_days,
-    no_rows,
     on_days,
     read_days,
     read_folders,
     replace_folders,
     stored_days,
+    write_no_rows,
 )
 from namepoll.sources.filesystem import SharedPath
+from namepoll.sources.schemas import without
 
 Merge = Callable[[DataFrame], DataFrame]
 
 _PENDING_MARK = "_complete_for_"
+_COMPACTED_LAYER = 16
 
 
 class StoredTable:
     """A Parquet table in `root/rows` that takes each labelled change once, from a single writer.
 
-    A change is first written in full to `root/pending` and only then copied over the days that it
-    touches. A stop before that copy leaves the table as it was; after a stop during it, the next
-    change finishes the copy first. The labels of finished changes are kept in `root/applied`.
+    A change is written once, in full, to `root/pending`, and its files then take the place of those
+    of the days that it touches. A stop before that leaves the table as it was; after a stop during
+    it, the next change finishes it first. The labels of finished changes are in `root/applied`.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
@@ -66,42 +68,45 @@ class StoredTable:
         self.finish_pending()
         if self.has_applied(label):
             return
-        if self._applied.has_entries():
-            changed = change(self.read(days)).to(self.schema)
-            changed.write.mode("overwrite").parquet(self._pending.address)
-            (self._pending / f"{_PENDING_MARK}{label}").touch()
-            self.finish_pending()
-        else:
-            self._commit(label, change(no_rows(self.spark, self.schema)).to(self.schema), "static")
+        writer = change(self.read(days)).to(self.schema).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
+        by_day = "pdate" if "pdate" in self.schema.names else None
+        writer.parquet(self._pending.address, partitionBy=by_day)
+        (self._pending / f"{_PENDING_MARK}{label}").touch()
+        self.finish_pending()
 
     def upsert(self, label: str, rows: DataFrame, merge: Merge, days: Days = None) -> None:
         """Add `rows`, which lie in `days`; `merge` reduces stored and new rows to one per key."""
         self.apply(label, lambda stored: merge(stored.unionByName(rows)), days)
 
     def finish_pending(self) -> None:
-        """Copy in the change that is written in full but not yet applied, if there is one."""
+        """Move in the change that is written in full but not yet applied, if there is one."""
         for mark in self._pending.entries(f"{_PENDING_MARK}*"):
             label = mark.removeprefix(_PENDING_MARK)
             if not self.has_applied(label):
-                rows = self.spark.read.schema(self.schema).parquet(self._pending.address)
-                self._commit(label, rows, "dynamic")
+                for staged in self._pending.leaves():
+                    self._move_in(staged)
+                (self._applied / label).touch()
 
-    def _commit(self, label: str, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        if "pdate" in self.schema.names:
-            writer = writer.partitionBy("pdate")
-        writer.parquet(self._rows)
-        (self._applied / label).touch()
+    def _move_in(self, staged: SharedPath) -> None:
+        files, cleared = staged.entries("part-*"), staged / "_cleared"
+        target = SharedPath(self.spark, self._rows + staged.address[len(self._pending.address) :])
+        if files and target.exists() and not cleared.exists():
+            write_no_rows(target, without(self.schema, "pdate"))
+        cleared.touch()
+        for name in files:
+            (staged / name).move_to(target / name)
 
 
 class LayeredTable:
     """A table by day for frequent upserts, which must not rewrite the whole day every time.
 
-    A day lies in the folders `root/rows/pdate=DAY/layer=K`, and layer K holds 2**K upserts merged
-    to one row per key. The layers in use are thus the binary digits of the number of upserts that
-    `root/applied` records for the day; they are merged on reading. An upsert merges its rows and
-    all layers below the lowest free one into that one. Over 144 upserts a row is written at most
-    eight times, and since only a free layer is ever overwritten, a stop does no harm.
+    A day lies in the folders `root/rows/pdate=DAY/layer=K`, each with one row per key, which are
+    merged on reading. An upsert merges its rows and all layers below the lowest free one into that
+    one, records the layers now in use in `root/applied`, and then empties those that it absorbed.
+    Over 144 upserts a row is written at most eight times. A stop does no harm, since a layer in
+    use is never overwritten. Read as plain Parquet, the table counts nothing twice, and a day that
+    was compacted has one row per key.
 
     Args:
         merge: Reduces rows to one per key. Merging in steps must equal merging at once.
@@ -114,37 +119,67 @@ class LayeredTable:
         self._rows = f"{root}/rows"
         self._applied = f"{root}/applied"
 
-    def read(self, days: Days = None) -> DataFrame:
-        """One row per key of the chosen days."""
-        days = stored_days(self.spark, self._applied) if days is None else days
-        in_use = {day: self._layers_in_use(day) for day in days}
+    def days(self) -> list[date]:
+        """The days that the table holds."""
+        return stored_days(self.spark, self._applied)
+
+    def read(self, days: Days = None, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key of the chosen days; given `keys`, only their rows are merged."""
+        in_use = {day: self._layers_in_use(day) for day in (self.days() if days is None else days)}
         rows = self._read_layers(in_use)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return self.merge(rows) if any(len(layers) > 1 for layers in in_use.values()) else rows
 
     def upsert(self, label: str, rows: DataFrame) -> list[date]:
         """Merge the rows into each of their days that lacks `label`, and return all their days."""
         days = distinct_days(rows)
-        due = [day for day in days if not (self._labels(day) / label).exists()]
-        if due:
-            free = {day: self._lowest_free_layer(day) for day in due}
-            below = self._read_layers({day: range(free[day]) for day in due})
-            layer = F.map_from_arrays(F.lit(due), F.lit([free[day] for day in due]))[F.col("pdate")]
-            merged = self.merge(below.unionByName(on_days(rows, due))).to(self.schema)
-            replace_folders(merged.withColumn("layer", layer), self._rows, ["pdate", "layer"])
-        for day in due:
-            (self._labels(day) / label).touch()
+        due = [day for day in days if not self._records(day).has_entries(f"*@{label}")]
+        self._merge_into({day: self._free_layer(day, 0) for day in due}, label, on_days(rows, due))
+        self._empty_absorbed(days)
         return days
 
-    def _labels(self, day: date) -> SharedPath:
+    def compact(self, days: Sequence[date]) -> None:
+        """Merge each of these days into a single layer, which small upserts will not rewrite."""
+        due = [day for day in days if len(self._layers_in_use(day)) > 1]
+        self._merge_into({day: self._free_layer(day, _COMPACTED_LAYER) for day in due}, "", None)
+        self._empty_absorbed(days)
+
+    def _merge_into(self, targets: Mapping[date, int], label: str, rows: DataFrame | None) -> None:
+        """Fill each day's target with the rows and the layers below it; without rows, with all."""
+        if not targets:
+            return
+        in_use = {day: set(self._layers_in_use(day)) for day in targets}
+        absorbed = in_use if rows is None else {day: set(range(targets[day])) for day in targets}
+        old = self._read_layers(absorbed)
+        merged = self.merge(old if rows is None else old.unionByName(rows)).to(self.schema)
+        layer = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
+        merged = merged.withColumn("layer", layer[F.col("pdate")])
+        replace_folders(merged, self._rows, ["pdate", "layer"])
+        for day, target in targets.items():
+            layers = "-".join(map(str, sorted(in_use[day] - absorbed[day] | {target})))
+            records = self._records(day)
+            (records / f"{len(records.entries()):09d}-{layers}@{label}").touch()
+
+    def _empty_absorbed(self, days: Sequence[date]) -> None:
+        for day in days:
+            folder = SharedPath(self.spark, day_folder(self._rows, day))
+            in_use = {f"layer={layer}" for layer in self._layers_in_use(day)}
+            for name in set(folder.entries("layer=*")) - in_use:
+                if not (mark := folder / f"{name}/_emptied").exists():
+                    write_no_rows(folder / name, without(self.schema, "pdate"))
+                    mark.touch()
+
+    def _records(self, day: date) -> SharedPath:
         return SharedPath(self.spark, day_folder(self._applied, day))
 
     def _layers_in_use(self, day: date) -> list[int]:
-        upserts = len(self._labels(day).entries())
-        return [layer for layer in range(upserts.bit_length()) if upserts >> layer & 1]
+        latest = max(self._records(day).entries(), default="")
+        return [int(layer) for layer in latest.partition("@")[0].split("-")[1:]]
 
-    def _lowest_free_layer(self, day: date) -> int:
+    def _free_layer(self, day: date, lowest: int) -> int:
         in_use = self._layers_in_use(day)
-        return next(layer for layer in count() if layer not in in_use)
+        return next(layer for layer in count(lowest) if layer not in in_use)
 
     def _read_layers(self, layers: Mapping[date, Iterable[int]]) -> DataFrame:
         folders = [

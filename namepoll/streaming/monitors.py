@@ -1,24 +1,25 @@
 """Live views of the forward traffic: who qualifies, who leads, and what the last list covers."""
 
-from bisect import bisect_left
-from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from namepoll.functions.names import is_forward
-from namepoll.operators.archive import listed_names, parse_lines
-from namepoll.operators.comparisons import comparable
+from namepoll.functions.slots import slot_of
 from namepoll.operators.ordering import first_rows
+from namepoll.operators.skew import broadcast_if_small
 from namepoll.operators.traffic import NAME, PAIR, day_last, parsed_pairs
-from namepoll.plans.inputs import read_archive
-from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES
-from namepoll.sources.days import distinct_days, on_days, read_days, write_days
+from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES, SLOTS_PER_DAY, SLOTS_PER_HOUR
+from namepoll.sources.days import distinct_days, on_days
 from namepoll.sources.deliveries import DeliveryLog, RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from namepoll.sources.scratch import output_folder, store
 from namepoll.sources.upserts import LayeredTable, StoredTable
+from namepoll.streaming.editions import Edition, ListEditions
 from namepoll.streaming.job import StreamJob, request_stream
 
 _SLOT = f"{SLOT_MINUTES} minutes"
@@ -29,10 +30,19 @@ _HEAD_LENGTH = 100
 class EligibilityCrossings(StreamJob):
     """Keeps the names with `threshold` clients in a day, and the time at which they got there.
 
-    Every client makes a request, so the same threshold for requests is met by then as well.
+    Every client makes a request, so the same threshold for requests is met by then as well. A
+    name's state is its two counts and its earliest clients. A batch merges that state for its own
+    names only, and probes the day's known pairs with its own to see which clients are new.
     """
 
-    PAIRS = columns(pdate=DATE, domain=TEXT, ip=TEXT, request_cnt=BIGINT, first_ts=TIMESTAMP)
+    PAIRS = columns(pdate=DATE, domain=TEXT, ip=TEXT)
+    STATES = columns(
+        pdate=DATE,
+        domain=TEXT,
+        request_cnt=BIGINT,
+        client_cnt=BIGINT,
+        earliest=ArrayType(columns(first_ts=TIMESTAMP, ip=TEXT)),
+    )
     NAMES = columns(
         pdate=DATE, domain=TEXT, eligible_ts=TIMESTAMP, request_cnt=BIGINT, client_cnt=BIGINT
     )
@@ -41,36 +51,61 @@ class EligibilityCrossings(StreamJob):
         super().__init__(spark, root)
         self.threshold = threshold
         self.ledger = RequestLedger(spark, f"{root}/ledger")
-        self.pairs = LayeredTable(spark, f"{root}/pairs", self.PAIRS, self._merge_pairs)
+        self.pairs = DeliveryLog(spark, f"{root}/pairs", self.PAIRS)
+        self.states = LayeredTable(spark, f"{root}/states", self.STATES, self._merge)
+        self.qualified = StoredTable(spark, f"{root}/qualified", self.NAMES)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        single = {"request_cnt": F.lit(1), "first_ts": F.col("ts")}
-        fresh = self.ledger.admit(label, batch)
-        days = self.pairs.upsert(label, fresh.withColumns(single).to(self.PAIRS))
-        write_days(self._crossings(self.pairs.read(days)), f"{self.root}/qualified")
+        fresh = self.ledger.admit(label, batch).groupBy(*PAIR)
+        pairs = store(fresh.agg(F.count("*").alias("request_cnt"), F.min("ts").alias("first_ts")))
+        days, size = distinct_days(pairs), pairs.count()
+
+        known = self.pairs.read(days).where(F.col("delivery") != label)
+        known = known.join(broadcast_if_small(pairs, size), day_last(PAIR), "left_semi")
+        pairs = store(pairs.join(known, day_last(PAIR), "left"))
+        self.pairs.put(label, pairs.where("delivery is null"))
+        self.states.upsert(label, self._states_of(pairs))
+
+        names = broadcast_if_small(pairs.select(*NAME), size)
+        crossed = self.states.read(days, names).where(F.col("client_cnt") >= self.threshold)
+        crossed = crossed.withColumn("eligible_ts", F.get("earliest", self.threshold - 1).first_ts)
+        self.qualified.apply(
+            label,
+            lambda stored: stored.join(names, NAME, "left_anti").union(crossed.to(self.NAMES)),
+            days,
+        )
 
     def result(self) -> DataFrame:
-        return read_days(self.spark, f"{self.root}/qualified", self.NAMES)
+        return self.qualified.read()
 
-    def _crossings(self, pairs: DataFrame) -> DataFrame:
-        earliest = first_rows(pairs, day_last(NAME), ["first_ts", "ip"], self.threshold, "arrival")
-        deciding = earliest.where(F.col("arrival") == self.threshold)
+    def _states_of(self, pairs: DataFrame) -> DataFrame:
+        first = first_rows(pairs, day_last(NAME), ["first_ts", "ip"], self.threshold, "arrival")
+        earliest = F.sort_array(F.collect_list(F.struct("first_ts", "ip"))).alias("earliest")
         counts = pairs.groupBy(*NAME).agg(
-            F.sum("request_cnt").alias("request_cnt"), F.count("*").alias("client_cnt")
+            F.sum("request_cnt").alias("request_cnt"),
+            F.count_if(F.col("delivery").isNull()).alias("client_cnt"),
         )
-        return deciding.select(*NAME, F.col("first_ts").alias("eligible_ts")).join(counts, NAME)
+        return store(counts.join(first.groupBy(*NAME).agg(earliest), NAME))
 
-    @staticmethod
-    def _merge_pairs(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR).agg(
-            F.sum("request_cnt").alias("request_cnt"), F.min("first_ts").alias("first_ts")
+    def _merge(self, states: DataFrame) -> DataFrame:
+        merged = states.groupBy(*NAME).agg(
+            F.sum("request_cnt").alias("request_cnt"),
+            F.sum("client_cnt").alias("client_cnt"),
+            F.sort_array(F.flatten(F.collect_list("earliest"))).alias("earliest"),
         )
+        each_once = F.expr("filter(earliest, (x, at) -> array_position(earliest.ip, x.ip) > at)")
+        return merged.withColumn("earliest", F.slice(each_once, 1, self.threshold))
 
 
 class TrailingHourTop(StreamJob):
-    """Keeps, for the hour before every slot boundary, the `count` names with the most clients."""
+    """Keeps, for the hour before every slot boundary, the `count` names with the most clients.
+
+    A batch reads only the slots that share a window with one of its own.
+    """
 
-    SLOTS = columns(pdate=DATE, slot_start=TIMESTAMP, domain=TEXT, ip=TEXT, request_cnt=BIGINT)
+    SLOTS = columns(
+        pdate=DATE, pnum=INT, slot_start=TIMESTAMP, domain=TEXT, ip=TEXT, request_cnt=BIGINT
+    )
     LISTS = columns(
         window_end=TIMESTAMP,
         domain=TEXT,
@@ -88,18 +123,21 @@ class TrailingHourTop(StreamJob):
         self.lists = StoredTable(spark, f"{root}/lists", self.LISTS)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self.ledger.admit(label, batch)
-        days = distinct_days(fresh)
-        slotted = fresh.withColumn("slot_start", F.window("ts", _SLOT)["start"])
-        counts = slotted.groupBy(*PAIR, "slot_start").agg(F.count("*").alias("request_cnt"))
-        self.slots.put(label, counts)
-
-        # At most 144 windows end on a day, and one may reach into the day before.
-        changed = self._in_windows(slotted.select("slot_start").distinct())
-        changed = F.broadcast(store(changed.select("window_end", "pdate").distinct()))
-        nearby = {day + timedelta(offset) for day in days for offset in (-1, 0, 1)}
-        recounted = self._in_windows(self.slots.read(list(nearby))).join(changed, changed.columns)
-        top = self._top(recounted)
+        slot = {"pnum": slot_of("ts"), "slot_start": F.window("ts", _SLOT)["start"]}
+        slotted = self.ledger.admit(label, batch).withColumns(slot)
+        self.slots.put(label, slotted.groupBy(*PAIR, *slot).agg(F.count("*").alias("request_cnt")))
+
+        # A day has 144 slots, and as many windows end on it.
+        touched = store(slotted.select("pdate", *slot).distinct())
+        changed = F.broadcast(self._in_windows(touched).select("window_end", "pdate").distinct())
+        nearby = {
+            (day + timedelta(days), number)
+            for day, own, _ in touched.collect()
+            for offset in range(1 - SLOTS_PER_HOUR, SLOTS_PER_HOUR)
+            for days, number in [divmod(own + offset, SLOTS_PER_DAY)]
+        }
+        windows = self._in_windows(self.slots.read_slots(nearby))
+        top = self._top(windows.join(changed, changed.columns))
         self.lists.apply(
             label,
             lambda stored: stored.join(changed, "window_end", "left_anti").unionByName(top),
@@ -124,49 +162,64 @@ class TrailingHourTop(StreamJob):
 
 
 class ListHitRate(StreamJob):
-    """Counts each hour's requests, and those for names on the last list before their day."""
+    """Counts each hour's requests, and those for names on the last list before their day.
+
+    Requests are also kept by name. When another list comes into force for a day, or its list is
+    released again, the day is recounted from these, so its hours never mix two lists.
+    """
 
     COUNTS = ("request_cnt", "listed_cnt", "top_100_cnt")
-    HOURS = columns(pdate=DATE, hour_of_day=INT, list_date=DATE, **dict.fromkeys(COUNTS, BIGINT))
+    NAMES = columns(pdate=DATE, hour_of_day=INT, domain=TEXT, request_cnt=BIGINT)
+    HOURS = columns(
+        pdate=DATE, hour_of_day=INT, list_date=DATE, edition=TEXT, **dict.fromkeys(COUNTS, BIGINT)
+    )
 
     def __init__(self, spark: SparkSession, root: str, archive_dir: str):
         super().__init__(spark, root)
-        self.archive_dir = archive_dir
+        self.editions = ListEditions(spark, archive_dir, f"{root}/editions")
         self.ledger = RequestLedger(spark, f"{root}/ledger")
+        self.names = DeliveryLog(spark, f"{root}/names", self.NAMES)
         self.hours = StoredTable(spark, f"{root}/hours", self.HOURS)
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self.ledger.admit(label, batch)
-        days = distinct_days(fresh)
-        names = fresh.groupBy("pdate", F.hour("ts").alias("hour_of_day"), "domain").count()
-        requests, rank = F.col("count"), F.col("rank")
-        counts = {
-            "request_cnt": requests,
+        names = fresh.groupBy("pdate", F.hour("ts").alias("hour_of_day"), "domain")
+        self.names.put(label, names.agg(F.count("*").alias("request_cnt")))
+        self._update(label, distinct_days(fresh))
+
+    def finish(self) -> None:
+        self._update(f"recount-{uuid4().hex}", [])
+
+    def result(self) -> DataFrame:
+        return self.hours.read().drop("edition")
+
+    def _update(self, label: str, delivered: list[date]) -> None:
+        """Add the delivery `label` to its days, and recount the days whose list has changed."""
+        self.hours.finish_pending()
+        counted = dict(self.hours.read().select("pdate", "edition").distinct().collect())
+        in_force = self.editions.in_force({*counted, *delivered})
+        outdated = [day for day in counted if counted[day] != in_force[day].key]
+        if days := sorted({*outdated, *delivered}):
+            is_outdated = F.col("pdate").isin(outdated)
+            names = self.names.read(days).where(is_outdated | (F.col("delivery") == label))
+            hits = [self._hits(on_days(names, [day]), in_force[day]) for day in days]
+
+            def change(stored: DataFrame) -> DataFrame:
+                rows = reduce(DataFrame.union, hits, stored.where(~is_outdated))
+                hours = rows.groupBy(*rows.drop(*self.COUNTS).columns)
+                return hours.agg(*(F.sum(count).alias(count) for count in self.COUNTS))
+
+            self.hours.apply(label, change, days)
+
+    def _hits(self, names: DataFrame, edition: Edition) -> DataFrame:
+        requests, rank = F.col("request_cnt"), F.col("rank")
+        added = {
+            "list_date": F.lit(edition.day).cast(DATE),
+            "edition": F.lit(edition.key),
             "listed_cnt": F.when(rank <= DEFAULT_RULES.list_length, requests).otherwise(0),
             "top_100_cnt": F.when(rank <= _HEAD_LENGTH, requests).otherwise(0),
         }
-        hits = self._with_ranks(names, days).withColumns(counts).to(self.HOURS)
-        self.hours.upsert(label, hits, self._merge, days)
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
-
-    def _with_ranks(self, names: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Add `list_date` and `rank`. The archive is read anew, so a new release counts at once."""
-        archive = read_archive(self.spark, self.archive_dir)
-        published = distinct_days(listed_names(parse_lines(archive)))
-        places = {bisect_left(published, day) for day in days}
-        in_force = [published[place - 1] for place in places if place]
-        releases = listed_names(parse_lines(on_days(archive, in_force)))
-        lists = comparable(releases).withColumnRenamed("pdate", "list_date")
-        earlier = F.filter(F.lit(in_force).cast("array<date>"), lambda day: day < F.col("pdate"))
-        dated = names.withColumn("list_date", F.array_max(earlier))
-        return dated.join(lists, ["list_date", "domain"], "left")
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        totals = (F.sum(count).alias(count) for count in self.COUNTS)
-        hours = rows.groupBy("pdate", "hour_of_day")
-        return hours.agg(F.max("list_date").alias("list_date"), *totals)
+        return names.join(edition.ranks, "domain", "left").withColumns(added).to(self.HOURS)
 
 
 def forward_requests(requests: DataFrame) -> DataFrame:

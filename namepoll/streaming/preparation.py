@@ -1,5 +1,7 @@
 """Keeping the inputs of the vote current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,23 @@ class SlotFolders(StreamJob):
         return read_traffic_folders(self.spark, root, SCHEMAS["interval_access"], days)
 
 
-class AccessCounts(StreamJob):
+class UpsertJob(StreamJob):
+    """Keeps a `table` whose days end up with one row per key.
+
+    A day is compacted by the first batch that brings only later ones, and at the stream's end.
+    """
+
+    table: LayeredTable
+
+    def upsert(self, label: str, rows: DataFrame) -> None:
+        earliest = min(self.table.upsert(label, rows), default=date.min)
+        self.table.compact([day for day in self.table.days() if day < earliest])
+
+    def finish(self) -> None:
+        self.table.compact(self.table.days())
+
+
+class AccessCounts(UpsertJob):
     """Upserts the count and the first and last time of each day's name, client and type."""
 
     SCHEMA = columns(
@@ -61,7 +79,7 @@ class AccessCounts(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         single = {"request_cnt": F.lit(1), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
         fresh = self.ledger.admit(label, batch)
-        self.table.upsert(label, fresh.withColumns(single).to(self.SCHEMA))
+        self.upsert(label, fresh.withColumns(single).to(self.SCHEMA))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -75,7 +93,7 @@ class AccessCounts(StreamJob):
         )
 
 
-class ActiveDurations(StreamJob):
+class ActiveDurations(UpsertJob):
     """Upserts each pair's set of slots and its size, the active duration `ad`."""
 
     SCHEMA = columns(pdate=DATE, domain=TEXT, ip=TEXT, **dict.fromkeys(slots.MASKS, BIGINT), ad=INT)
@@ -86,7 +104,7 @@ class ActiveDurations(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         single = counted_slots(batch).select(*PAIR, *slots.slot_masks(), F.lit(1).alias("ad"))
-        self.table.upsert(label, single)
+        self.upsert(label, single)
 
     def result(self) -> DataFrame:
         return self.table.read().select(

@@ -116,13 +116,13 @@ def test_a_faulty_column_is_named(spark, tmp_path, table, column, kind, message)
         input_quality_audit(spark, data_dir)
 
 
-@pytest.mark.parametrize("marker_never_written", [1, 2])
-def test_a_change_counts_once_wherever_it_is_stopped(spark, tmp_path, marker_never_written):
+@pytest.mark.parametrize("stop", [("touch", 1), ("touch", 2), ("move_to", 1), ("touch", 3)])
+def test_a_change_counts_once_wherever_it_is_stopped(spark, tmp_path, stop):
     table = StoredTable(spark, str(tmp_path), COUNTS)
     table.upsert("first", frame_of(spark, [(MONDAY, "a", 1), (TUESDAY, "a", 1)], COUNTS), add_up)
     untouched = data_files(tmp_path / f"rows/pdate={TUESDAY}")
     change = frame_of(spark, [(MONDAY, "a", 10), (MONDAY, "b", 20)], COUNTS)
-    with stopping(SharedPath, "touch", marker_never_written), pytest.raises(Stop):
+    with stopping(SharedPath, *stop), pytest.raises(Stop):
         table.upsert("second", change, add_up, [MONDAY])
 
     for _ in range(2):
@@ -141,7 +141,13 @@ def test_layers_add_up_and_spare_earlier_upserts_a_rewrite(spark, tmp_path):
             totals[day, key] += total
         assert_same_rows(table.read().collect(), [(*key, total) for key, total in totals.items()])
         files.append(data_files(tmp_path / f"rows/pdate={MONDAY}/layer=2"))
-    assert files[3] == files[-1] != {}
+        plain = spark.read.parquet(f"{tmp_path}/rows")
+        assert plain.agg(F.sum("total")).first()[0] == totals.total()
+    assert files[3] == files[6] != {}
+
+    table.compact(table.days())
+    plain = spark.read.parquet(f"{tmp_path}/rows").select(*COUNTS.names)
+    assert_same_rows(plain.collect(), [(*key, total) for key, total in totals.items()])
 
 
 @pytest.mark.parametrize("marker_never_written", [1, 2])
@@ -182,6 +188,17 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert lasting.exists() and lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    shared, sizes = Path(spark.conf.get("spark.checkpoint.dir")), []
+
+    def step(rows):
+        sizes.append(len(data_files(shared)))
+        return scratch.store(rows.selectExpr("id + 1 as id")) if len(sizes) < 5 else None
+
+    assert rows_of(scratch.iterate(spark.range(1).coalesce(1), step)) == [(4,)]
+    assert len(set(sizes)) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     with (
         patch.object(scratch, "SHARED_FOLDER_SETTING", "spark.unset"),

@@ -1,7 +1,7 @@
 """What the batch jobs store beside their results, and what they leave alone."""
 
-from datetime import datetime, timedelta
-from pathlib import Path
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +9,8 @@ from namepoll import VoteRules
 from namepoll.definitions import sql_definition
 from namepoll.plans import history, late_traffic, lists, preparation, voting
 from namepoll.sources.days import day_folder, stored_days
+from namepoll.sources.releases import LISTS, TOP_LIST, ReleaseStore
+from namepoll.sources.tables import read_table
 from namepoll.sources.text import read_lists
 from namepoll.sources.upserts import StoredTable
 from tests import awkward
@@ -54,7 +56,10 @@ def test_every_request_is_either_accepted_or_quarantined(spark, awkward_dir, tmp
 
 def test_prepared_tables_serve_as_the_input_of_other_jobs(spark, awkward_dir, tmp_path):
     top_lists = preparation.ranking_from_request_log(spark, awkward_dir, str(tmp_path))
-    assert_one_ordered_file_per_day(spark, f"{tmp_path}/top_lists")
+    assert rows_of(ReleaseStore(spark, str(tmp_path)).read(TOP_LIST)) == rows_of(top_lists) != []
+    for folder in (tmp_path / TOP_LIST).iterdir():
+        ranks = [int(line.split("\t")[2]) for line in only_file_lines(folder)]
+        assert ranks == sorted(ranks)
     assert rows_of(voting.daily_full_ranking(spark, str(tmp_path))) == rows_of(top_lists)
 
 
@@ -118,8 +123,11 @@ def test_the_history_takes_releases_in_any_order_and_after_a_stop(spark, awkward
     assert_as_defined(table, awkward_dir, "rank_history_upsert")
 
     complete = data_files(tmp_path)
-    history.rank_history_upsert(spark, awkward_dir, str(tmp_path))
+    with patch.object(history, "read_archive", wraps=history.read_archive) as reading:
+        history.rank_history_upsert(spark, awkward_dir, str(tmp_path))
     assert data_files(tmp_path) == complete
+    read_again = {f"{day}" for call in reading.call_args_list for day in call.args[2]}
+    assert read_again.isdisjoint(mark.name for mark in tmp_path.glob("rank_history/applied/*"))
 
 
 def test_a_growing_log_adds_each_late_request_once(spark, awkward_dir, tmp_path):
@@ -156,12 +164,61 @@ def test_requests_of_an_abandoned_delivery_count_in_the_next(spark, awkward_dir,
 def test_a_rerelease_replaces_only_the_days_with_late_requests(spark, awkward_dir, tmp_path):
     unrelated = (1, datetime(2030, 1, 1), datetime(2030, 1, 1), "10.0.0.1", "a.test", 1)
     earlier_dir = write_tables(tmp_path, {**awkward.tables(), "dns_requests": [unrelated]})
-    root = str(Path(earlier_dir, "daily_full_ranking"))
+    releases = ReleaseStore(spark, earlier_dir)
     assert late_traffic.late_day_rerelease(spark, earlier_dir, earlier_dir).isEmpty()
-    assert stored_days(spark, root) == awkward.DAYS
-    untouched = files_except(root, LATE_DAY)
+    assert releases.days() == releases.days(TOP_LIST) == awkward.DAYS
+    untouched = {kind: files_except(tmp_path / kind, LATE_DAY) for kind in LISTS}
 
     moved = late_traffic.late_day_rerelease(spark, awkward_dir, earlier_dir)
     assert_as_defined(moved, awkward_dir, "late_day_rerelease")
-    assert rows_of(read_lists(spark, root, days=[LATE_DAY])) == rows_of(moved.drop("old_rank"))
-    assert files_except(root, LATE_DAY) == untouched
+    for kind in LISTS:
+        assert rows_of(releases.read(kind, [LATE_DAY])) == rows_of(moved.drop("old_rank"))
+        assert files_except(tmp_path / kind, LATE_DAY) == untouched[kind] != {}
+
+
+def test_the_history_jobs_read_backfilled_days_beside_the_archive(spark, worked_dir, tmp_path):
+    write_tables(tmp_path, {"ranking_archive": [(LATE_DAY, "a.x.test\t9.0\t1")]})
+    voting.daily_full_ranking(spark, worked_dir, str(tmp_path), rules=VoteRules(list_length=1))
+    assert len(only_file_lines(tmp_path / TOP_LIST)) == 1
+    listed = history.rank_history_upsert(spark, str(tmp_path)).select("domain", "days_listed")
+    assert rows_of(listed) == [("a.x.test", 2), ("b.x.test", 1), ("c.y.test", 1)]
+
+
+@pytest.fixture
+def two_logs(tmp_path):
+    """A day's log, and the next day's with copies and with late requests, good and bad."""
+
+    def request(number, made, received):
+        name = "a.test" if number % 2 else "bad..test"
+        return number, datetime(2024, 3, made), datetime(2024, 3, received), "10.0.0.1", name, 1
+
+    first = [request(number, 4, 4) for number in range(100)]
+    second = [*first[:4], request(100, 4, 4), request(101, 4, 5), request(103, 5, 5)]
+    return [
+        write_tables(tmp_path / name, {"dns_requests": log, "suffix_rules": []})
+        for name, log in (("first", first), ("second", second))
+    ]
+
+
+def test_a_later_log_adds_to_the_validated_requests(spark, two_logs, tmp_path):
+    for data_dir in [*two_logs, two_logs[1]]:
+        rejected = preparation.request_log_validation(spark, data_dir, str(tmp_path))
+    filed = spark.read.parquet(f"{tmp_path}/validated_requests").collect()
+    assert sorted(row.request_id for row in filed) == [*range(102), 103]
+    assert rejected.count() == 51
+
+
+def test_a_stored_day_is_rolled_up_again_only_if_it_is_named(spark, two_logs, tmp_path):
+    def requests_per_day(table):
+        sums = read_table(spark, out_dir, table).groupBy("pdate").sum("request_cnt")
+        return [total for _, total in rows_of(sums)]
+
+    out_dir, rules = str(tmp_path / "out"), VoteRules(min_requests=1, min_clients=1)
+    preparation.ranking_from_request_log(spark, two_logs[0], out_dir, rules=rules)
+    first_day = data_files(out_dir)
+    preparation.ranking_from_request_log(spark, two_logs[1], out_dir, rules=rules)
+    assert first_day.items() < data_files(out_dir).items()
+    assert requests_per_day("daily_trends") == requests_per_day("daily_access") == [100, 1]
+
+    preparation.trends_rollup(spark, two_logs[1], out_dir, [date(2024, 3, 4)])
+    assert requests_per_day("daily_trends") == [6, 1]

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,9 @@ from namepoll import VoteRules
 from namepoll.catalog import JOBS
 from namepoll.definitions import sql_definition
 from namepoll.plans.inputs import read_suffix_rules
-from namepoll.sources.days import stored_days
-from namepoll.streaming import monitors
+from namepoll.sources.releases import ReleaseStore
+from namepoll.sources.upserts import StoredTable
+from namepoll.streaming import editions, monitors
 from namepoll.streaming.job import request_stream
 from namepoll.streaming.monitors import stream_eligibility_crossings
 from namepoll.streaming.preparation import AccessCounts
@@ -80,8 +82,18 @@ def test_late_requests_are_set_aside_once(spark, delivered, awkward_dir, job, fo
     assert sorted(rows_of(set_aside)) == sorted(run_sql(awkward_dir, late)) != []
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [("stream_access_upsert", "counts"), ("stream_active_duration", "durations")]
+)
+def test_a_plain_read_of_the_stored_table_gives_each_key_once(spark, delivered, job, table):
+    result, root = delivered[job].result()
+    stored = spark.read.parquet(f"{root}/{table}/rows")
+    shared = [column for column in result.columns if column in stored.columns]
+    assert rows_of(stored.select(shared)) == rows_of(result.select(shared))
+
+
 def test_a_stop_between_two_tables_of_a_batch_is_made_good(spark, awkward_dir, tmp_path):
-    with stopping(monitors, "write_days"), pytest.raises(StreamingQueryException):
+    with stopping(StoredTable, "apply"), pytest.raises(StreamingQueryException):
         stream_eligibility_crossings(spark, awkward_dir, str(tmp_path))
     result = stream_eligibility_crossings(spark, awkward_dir, str(tmp_path))
     assert_as_defined(result, awkward_dir, "stream_eligibility_crossings")
@@ -104,20 +116,86 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, awkward_dir, tmp_pat
 
 def test_a_day_is_published_once_the_log_reaches_its_deadline(spark, awkward_dir, tmp_path):
     day, deadline = date(2024, 3, 4), datetime(2024, 3, 5, 2)
-    noon, lists = datetime(2024, 3, 4, 12), f"{tmp_path}/out/top_lists"
+    noon, lists = datetime(2024, 3, 4, 12), f"{tmp_path}/out/top_list"
     rules = VoteRules(min_requests=1, min_clients=1)
-    job = ContinuousRelease(spark, f"{tmp_path}/out", read_suffix_rules(spark, awkward_dir), rules)
+    releases = ReleaseStore(spark, f"{tmp_path}/out")
+    suffixes = read_suffix_rules(spark, awkward_dir)
+    job = ContinuousRelease(spark, f"{tmp_path}/out", releases, suffixes, rules)
 
     def receive(request_id, made, received, name):
         file = tmp_path / f"dns_requests.parquet/{request_id}.parquet"
         write_rows(file, "dns_requests", [(request_id, made, received, "10.0.0.1", name, 1)])
-        job.run(request_stream(spark, str(tmp_path)))
+        job.start(request_stream(spark, str(tmp_path)), None).awaitTermination()
 
     receive(1, noon, deadline - timedelta(seconds=1), "early.test")
-    assert stored_days(spark, lists) == []
+    assert releases.days() == []
     receive(2, noon, deadline, "late.test")
-    assert stored_days(spark, lists) == [day]
+    assert releases.days() == [day]
     assert only_file_lines(lists) == ["early.test\t1000.0\t1"]
     published = data_files(lists)
     receive(3, deadline, deadline, "next-day.test")
     assert data_files(lists) == published
+
+
+class Feed:
+    """Delivers made-up requests to a monitor, one batch at a time."""
+
+    def __init__(self, spark, folder, job):
+        self.spark, self.folder, self.job, self.sent = spark, folder, job, 0
+
+    def deliver(self, *requests):
+        """Each request is its time, client and name."""
+        rows = [(self.sent + at, ts, ts, ip, name, 1) for at, (ts, ip, name) in enumerate(requests)]
+        if rows:
+            file = self.folder / f"dns_requests.parquet/{self.sent}.parquet"
+            write_rows(file, "dns_requests", rows)
+        self.sent += len(rows)
+        stream = monitors.forward_requests(request_stream(self.spark, str(self.folder)))
+        return rows_of(self.job.run(stream))
+
+
+def test_a_day_is_recounted_when_another_list_comes_into_force(spark, tmp_path):
+    def release(day, line):
+        (tmp_path / f"full_ranking/2024-03-0{day}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"full_ranking/2024-03-0{day}/part-0").write_text(line)
+
+    day, request = date(2024, 3, 5), (datetime(2024, 3, 5, 1), "10.0.0.1", "old.test")
+    feed = Feed(spark, tmp_path, monitors.ListHitRate(spark, f"{tmp_path}/out", str(tmp_path)))
+    with patch.object(editions, "read_archive", wraps=editions.read_archive) as reading:
+        release(1, "never.test\t1.0\t1\n")
+        release(2, "old.test\t1.0\t1\n")
+        release(3, "a line damaged for this test\n")
+        assert feed.deliver(*[request] * 10) == [(day, 1, date(2024, 3, 2), 10, 10, 10)]
+        release(4, "new.test\t1.0\t1\n")
+        assert feed.deliver(request) == [(day, 1, date(2024, 3, 4), 11, 0, 0)]
+        assert feed.deliver(request) == [(day, 1, date(2024, 3, 4), 12, 0, 0)]
+        release(4, "OLD.test\t1.0\t101\n")
+        assert feed.deliver() == [(day, 1, date(2024, 3, 4), 12, 12, 0)]
+    assert [call.args[2][0].day for call in reading.call_args_list] == [3, 2, 4, 4]
+
+
+def test_a_small_batch_merges_only_its_own_names(spark, tmp_path):
+    noon, job = datetime(2024, 3, 4, 12), monitors.EligibilityCrossings(spark, f"{tmp_path}/out", 2)
+    feed, merged = Feed(spark, tmp_path, job), []
+    for minute, client in ((10, "a"), (20, "b")):
+        feed.deliver(*((noon.replace(minute=minute), client, f"n{n}.test") for n in range(50)))
+
+    def counting(states):
+        merged.append(states.count())
+        return job._merge(states)
+
+    job.states.merge = counting
+    names = feed.deliver((noon, "b", "n0.test"), (noon, "a", "n1.test"))
+    assert [(row[2].minute, *row[3:]) for row in names[:3]] == [(10, 3, 2), (20, 3, 2), (20, 2, 2)]
+    assert len(names) == 50 and 0 < max(merged) <= 4
+
+
+def test_a_batch_reads_only_the_slots_that_share_a_window_with_it(spark, tmp_path):
+    midnight, job = datetime(2024, 3, 5), monitors.TrailingHourTop(spark, f"{tmp_path}/out")
+    feed = Feed(spark, tmp_path, job)
+    feed.deliver(*((midnight + timedelta(minutes=10 * n), "a", "a.test") for n in range(-9, 9)))
+    with patch.object(job, "_top", wraps=job._top) as recount:
+        feed.deliver((midnight, "b", "a.test"))
+    files = [file for file in recount.call_args.args[0].inputFiles() if "pnum=" in file]
+    slots = {int(file.split("pnum=")[1].split("/")[0]) for file in files}
+    assert slots == {*range(139, 144), *range(6)}

@@ -15,8 +15,7 @@ from namepoll.plans import voting
 from namepoll.plans.inputs import hold_vote, read_traffic
 from namepoll.plans.lists import rolling_week_ranking
 from namepoll.plans.manipulation import traffic_surges
-from namepoll.sources.days import day_folder
-from namepoll.sources.text import read_lists
+from namepoll.sources.releases import ReleaseStore
 from tests import awkward, worked_day
 from tests.support import (
     assert_matches_sql,
@@ -138,17 +137,22 @@ def test_row_order_and_partitioning_change_no_digit(spark, strained_spark, awkwa
     assert rows_of(Vote.on(mixed).ranking) == rows_of(hold_vote(spark, awkward_dir).ranking)
 
 
-@pytest.mark.parametrize("job", [voting.client_weights, voting.daily_full_ranking])
-def test_a_rerun_of_one_day_replaces_only_that_day(spark, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [
+        (voting.client_weights, "client_weights/pdate="),
+        (voting.daily_full_ranking, "full_ranking/"),
+    ],
+)
+def test_a_rerun_of_one_day_replaces_only_that_day(spark, tmp_path, job, folder):
     other_day, out_dir = DAY + timedelta(1), str(tmp_path / "out")
     data_dir = write_tables(tmp_path, worked_day.tables_of(DAY, other_day))
-    root = f"{out_dir}/{job.__name__}"
     job(spark, data_dir, out_dir)
-    before = {day: data_files(day_folder(root, day)) for day in (DAY, other_day)}
+    before = {day: data_files(f"{out_dir}/{folder}{day}") for day in (DAY, other_day)}
 
     assert job(spark, data_dir, out_dir, days=[DAY]).count() == 3
-    assert data_files(day_folder(root, other_day)) == before[other_day] != {}
-    assert data_files(day_folder(root, DAY)).keys().isdisjoint(before[DAY])
+    assert data_files(f"{out_dir}/{folder}{other_day}") == before[other_day] != {}
+    assert data_files(f"{out_dir}/{folder}{DAY}").keys().isdisjoint(before[DAY])
 
 
 @pytest.mark.parametrize("job", [rolling_week_ranking, traffic_surges])
@@ -160,7 +164,7 @@ def test_a_job_for_one_day_still_sees_the_days_before_it(spark, awkward_dir, job
 
 def test_the_stored_ranking_reads_back_as_it_was_returned(spark, awkward_dir, tmp_path):
     ranking = voting.daily_full_ranking(spark, awkward_dir, str(tmp_path))
-    assert rows_of(read_lists(spark, f"{tmp_path}/daily_full_ranking")) == rows_of(ranking)
+    assert rows_of(ReleaseStore(spark, str(tmp_path)).read()) == rows_of(ranking)
 
 
 @pytest.mark.parametrize(
