@@ -16,6 +16,7 @@ from namepoll.plans import (
     models,
     preparation,
     profiles,
+    publishing,
     release,
     voting,
 )
@@ -27,6 +28,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     release,
+    publishing,
     voting,
     preparation,
     late_traffic,

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepoll.operators import abuse, electorates, influence
+from namepoll.operators.attribution import score_changes
 from namepoll.operators.similarity import similar_groups, similar_pairs
 from namepoll.operators.traffic import NAME, forward_access
+from namepoll.operators.trials import Trials, run_trials
 from namepoll.operators.vote import Vote
 from namepoll.plans.inputs import hold_vote, read_access, read_traffic, with_earlier_days
 from namepoll.rules import DEFAULT_RULES, VoteRules
@@ -28,6 +30,13 @@ def score_explanations(
     return influence.top_contributors(hold_vote(spark, data_dir, days, rules), count)
 
 
+def score_change_attribution(
+    spark: SparkSession, data_dir: str, rules: VoteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Explain each name's change since the day before by turnover, choices, places and weights."""
+    return score_changes(hold_vote(spark, data_dir, rules=rules))
+
+
 def vote_concentration(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -46,6 +55,20 @@ def manipulation_cost(
     return influence.cost_of_ranks(hold_vote(spark, data_dir, days, rules), target_ranks)
 
 
+def forged_traffic_trials(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+    attackers: Sequence[int] = (15, 150),
+    requests: Sequence[int] = (10, 1_000_000),
+    cover_names: Sequence[int] = (0, 1000),
+) -> DataFrame:
+    """Show the rank that forged traffic wins for a new name, by vote and under plain counts."""
+    trials = Trials(attackers, requests, cover_names)
+    return run_trials(hold_vote(spark, data_dir, days, rules), trials)
+
+
 def subnet_voter_ranking(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily release: its inputs, its stages, reruns, and going on after a stop."""
 
 from datetime import timedelta
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from namepoll import VoteRules
+from namepoll.plans.audits import input_quality_audit
 from namepoll.plans.history import release_deltas
+from namepoll.plans.publishing import release_catch_up, shareable_traffic_export
 from namepoll.plans.release import (
     DailyRelease,
     daily_top_list_release,
@@ -120,6 +123,54 @@ def test_a_missing_column_is_reported_before_any_stage_is_written(spark, data_di
     assert not data_files(out_dir)
 
 
+@pytest.mark.parametrize(
+    ("change", "message"),
+    [
+        (lambda table: table.drop_columns("client_ip"), "pnum=40: column client_ip is missing"),
+        (lambda table: table.set_column(0, "fqdn", table["rtype"]), "pnum=40: column fqdn is int"),
+    ],
+)
+def test_one_faulty_file_in_one_slot_is_reported(spark, data_dir, out_dir, change, message):
+    earlier = DAY - timedelta(1)
+    [sound] = Path(f"{data_dir}/interval_access/pdate={earlier:%Y%m%d}/pnum=40").iterdir()
+    pq.write_table(change(pq.ParquetFile(sound).read()), sound.with_name("later.parquet"))
+    with pytest.raises(SchemaError, match=message):
+        open_release(spark, data_dir, out_dir, earlier).run()
+    assert not data_files(out_dir)
+    with pytest.raises(SchemaError, match=message):
+        input_quality_audit(spark, data_dir)
+
+
+def test_catching_up_holds_a_broken_day_back_until_it_is_mended(spark, data_dir, out_dir):
+    earlier, slot = DAY - timedelta(1), f"{data_dir}/interval_access/pdate={DAY:%Y%m%d}/pnum=100"
+    rewrite_files(slot, lambda table: table.rename_columns({"client_ip": "client"}))
+    assert {row.pdate for row in release_catch_up(spark, data_dir, out_dir).collect()} == {earlier}
+    held_back = rounded_rows(spark.read.parquet(f"{out_dir}/held_back"))
+    assert held_back == [(DAY, f"file://{slot}", "client_ip", "missing")]
+    files, published = data_files(out_dir, "*"), data_files(f"{out_dir}/top_list")
+    release_catch_up(spark, data_dir, out_dir)
+    assert data_files(out_dir, "*") == files
+
+    rewrite_files(slot, lambda table: table.rename_columns({"client": "client_ip"}))
+    latest = release_catch_up(spark, data_dir, out_dir).where(f"pdate = '{DAY}' and prev_rank > 0")
+    assert rounded_rows(latest.select("domain", "score", "rank")) == RANKING
+    assert published.items() < data_files(f"{out_dir}/top_list").items()
+    assert spark.read.parquet(f"{out_dir}/held_back").isEmpty()
+
+
+def test_an_export_with_numeric_clients_gives_the_same_release(spark, worked_dir, out_dir):
+    clients = shareable_traffic_export(spark, worked_dir, out_dir, secret="made up").collect()
+    order = sorted(range(1, 6), key=lambda n: sha256(b"made upi%d" % n).hexdigest())
+    shown = {order[row.client_id - 1]: row[2:6] for row in clients}
+    assert shown[1] == (4, 57, 3, "a.x.test") and shown[4] == (1, 0, 0, None)
+
+    export, rules = f"{out_dir}/export", VoteRules(wide_rtype=True, numeric_clients=True)
+    assert rounded_rows(open_release(spark, export, out_dir, DAY, rules).run()) == RANKING
+    assert lines_of(f"{export}/full_ranking") == lines_of(f"{out_dir}/full_ranking")
+    with pytest.raises(SchemaError, match="column rtype is bigint"):
+        open_release(spark, export, out_dir, DAY).run()
+
+
 def test_a_feed_without_rtype_and_with_narrow_counts_is_accepted(spark, data_dir, out_dir):
     def plain(table):
         table = table.filter(pa.array([kind == 1 for kind in table["rtype"].to_pylist()]))
