@@ -1,15 +1,35 @@
 """Every job with an exact result returns the columns, types and rows that its SQL states."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from namepoll.catalog import JOBS
-from namepoll.definitions import has_sql_definition
-from tests.support import assert_as_defined
+from namepoll.definitions import has_sql_definition, sql_definition
+from namepoll.sources.days import on_days
+from tests import awkward
+from tests.support import assert_as_defined, assert_same_rows, run_sql
 
 DEFINED_JOBS = [name for name in JOBS if has_sql_definition(name)]
 
+# These pool the chosen days into one result. All others that take `days` answer for each day.
+POOLING_JOBS = {
+    "approx_companion_domains",
+    "approx_period_reach",
+    "automated_client_classifier",
+    "client_locations",
+    "client_segments",
+    "dense_voting_core",
+    "infrastructure_name_classifier",
+    "rank_history_upsert",
+    "related_domains",
+    "sld_mismatches",
+}
+DAILY_JOBS = [
+    name for name in JOBS if "days" in signature(JOBS[name]).parameters and name not in POOLING_JOBS
+]
+
 # A job on small tables mostly waits for planning, so several are run at a time.
 _JOBS_AT_A_TIME = 5
 
@@ -47,3 +67,26 @@ def test_the_other_jobs_accept_empty_tables(spark, empty_dir):
     with ThreadPoolExecutor(_JOBS_AT_A_TIME) as pool:
         row_counts = pool.map(lambda job: JOBS[job](spark, empty_dir).count(), others)
     assert dict(zip(others, row_counts)) == dict.fromkeys(others, 0)
+
+
+@pytest.fixture(scope="module")
+def one_day_runs(request, spark, awkward_dir):
+    """For each selected job, its rows for one day alone and that day's rows among all."""
+    day = awkward.DAYS[3]
+
+    def run(job):
+        alone = JOBS[job](spark, awkward_dir, days=[day]).collect()
+        if job in DEFINED_JOBS:
+            among_all = f"SELECT * FROM ({sql_definition(job)}) WHERE pdate = '{day}'"
+            return alone, run_sql(awkward_dir, among_all)
+        return alone, on_days(JOBS[job](spark, awkward_dir), [day]).collect()
+
+    selected = [test for test in request.session.items if "one_day_runs" in test.fixturenames]
+    with ThreadPoolExecutor(_JOBS_AT_A_TIME) as pool:
+        yield {job: pool.submit(run, job) for job in (x.callspec.params["job"] for x in selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", DAILY_JOBS)
+def test_choosing_a_day_does_not_change_its_answer(one_day_runs, job):
+    assert_same_rows(*one_day_runs[job].result())
