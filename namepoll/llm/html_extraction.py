@@ -3,10 +3,15 @@
 One page can mislead a scorer, as when a short article stands beside a long teaser. But a host's
 pages share a few templates, so each page votes for the path of its best container, and all are
 then extracted again along the winning paths. Paths consist of tags and classes with their serial
-numbers blanked, such as `body/div.page/div.post-*`.
+numbers blanked, such as `body/div.page/div.post-*`. The vote also shows which paths inside a winner
+hold the same text whatever the article, and so belong to the template.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +20,42 @@ from namepoll.llm.page_layout import Page
 from namepoll.operators.skew import look_up
 from namepoll.sources.scratch import store
 
+_BALLOT = ["host", "path", "part", "article", "content"]
+
+# A part is fixed if it has this many different articles around it for each text of its own.
+_ARTICLES_PER_FIXED_TEXT = 8
+
 
 def consensus_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """Per `host`, the `paths` that won enough of its pages' votes, most first and ties by name.
+    """Per `host`, the `winners`: each a `path` with enough votes, and the `fixed` paths inside it.
 
-    A host has at most 1 / `min_share` of them. Pages without a host or without prose do not vote.
+    A host has at most 1 / `min_share` winners, most votes first and ties by name. Pages without a
+    host or without prose do not vote.
     """
 
     def vote(bite: pa.RecordBatch) -> Columns:
-        chosen = (Page(html).best_container() for html in bite["html"].to_pylist())
-        return {"host": bite["host"], "path": [box and box.path for box in chosen]}
+        rows = [row for page in bite.to_pylist() for row in _ballot(**page)]
+        return {name: [row[place] for row in rows] for place, name in enumerate(_BALLOT)}
 
     voters = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-    ballots = map_bites(voters, "html", vote, "host string, path string").dropna()
-    tally = store(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
+    schema = "host string, path string, part string, article binary, content binary"
+    ballots = store(map_bites(voters, "html", vote, schema))
+    tally = ballots.where("part is null").groupBy("host", "path").agg(F.count("*").alias("votes"))
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    winners = look_up(tally, turnout, ["host"]).where(
+    winners = look_up(store(tally), turnout, ["host"]).where(
         F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
     )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    parts = ballots.where("part is not null").groupBy("host", "path", "part")
+    parts = parts.agg(
+        F.count("*").alias("pages"),
+        (F.count_distinct("article") / F.count_distinct("content")).alias("reuse"),
+    )
+    parts = parts.where(F.col("reuse") >= _ARTICLES_PER_FIXED_TEXT)
+    is_common = F.col("pages") >= min_share * F.col("votes")
+    fixed = F.sort_array(F.collect_list(F.when(is_common, F.col("part")))).alias("fixed")
+    winners = winners.join(parts, ["host", "path"], "left").groupBy(*tally.columns).agg(fixed)
+    entry = F.struct((-F.col("votes")).alias("negated_votes"), "path", "fixed")
+    return winners.groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias("winners"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -49,7 +70,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     """
 
     def extract(bite: pa.RecordBatch) -> Columns:
-        found = map(_extract, bite["html"].to_pylist(), bite["paths"].to_pylist())
+        found = map(_extract, bite["html"].to_pylist(), bite["winners"].to_pylist())
         results = dict(zip(["text", "path", "by_consensus"], zip(*found)))
         return {"page_id": bite["page_id"], "url": bite["url"], **results}
 
@@ -70,10 +91,23 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
 
 
-def _extract(html: str | None, paths: list[str] | None) -> tuple[str, str | None, bool]:
+def _ballot(host: str, html: str) -> Iterator[tuple]:
+    """The page's vote, and for each part of its choice the digests of the whole and the part."""
+    page = Page(html)
+    if path := page.best_path():
+        yield host, path, None, None, None
+        article, parts = xxhash.xxh3_64(), defaultdict(xxhash.xxh3_64)
+        for block in page.blocks_at(path):
+            article.update(block.text.encode())
+            parts[block.owner.path].update(block.text.encode())
+        for part in sorted(parts.keys() - {path}):
+            yield host, path, part, article.digest(), parts[part].digest()
+
+
+def _extract(html: str | None, winners: list[dict] | None) -> tuple[str, str | None, bool]:
     page = Page(html or "")
-    for path in paths or ():
-        if boxes := page.containers_at(path):
-            return page.text_of(boxes), path, True
-    own = page.best_container()
-    return (page.text_of([own]), own.path, False) if own else ("", None, False)
+    for winner in winners or ():
+        if blocks := page.blocks_at(winner["path"], winner["fixed"]):
+            return " ".join(block.text for block in blocks), winner["path"], True
+    own = page.best_path()
+    return " ".join(block.text for block in page.blocks_at(own)), own, False

@@ -1,18 +1,22 @@
 """Reading one page as text blocks inside a tree of scored containers."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # The HTML elements that end a block of text, by the part they play.
 _CONTAINERS = frozenset(
     "article aside blockquote center details dialog div dl fieldset figure footer form header"
     " hgroup main menu nav ol section table td ul".split()
 )
-_PARAGRAPHS = frozenset(
-    "address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS.union(
+    "address caption dd dt figcaption legend li p pre summary th tr".split()
 )
+_PARTS_OF_PROSE = frozenset("blockquote details dl figure header hgroup ol table ul".split())
 _BREAKS = frozenset("body br hr html".split())
 _IGNORED = frozenset("area base col embed head img input link meta source track wbr".split())
 
@@ -52,8 +56,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S+
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9a-f]*\d[0-9a-f]*\b|\d{3,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# The part of a container's score that its parent inherits.
-_INHERITANCE = 0.65
+# A container scores its own prose, twice if that has a title, and this part of its children's
+# scores. Lists, quotations and the like are no articles by themselves and hand on all of theirs.
+_INHERITANCE = 0.4
 # A container with more of its text in links than this is a menu.
 _MENU_LINK_SHARE = 0.7
 # Elements nested deeper are read as text of the innermost one, much as browsers do.
@@ -78,8 +83,14 @@ class Container:
     is_excluded: bool = False
 
 
+class Block(NamedTuple):
+    text: str
+    owner: Container
+    is_heading: bool
+
+
 class Page:
-    """The `blocks` of a page, each a text with its container, and the `containers` in order."""
+    """The `blocks` of a page and its `containers`, both in order."""
 
     def __init__(self, html: str):
         reader = _Reader()
@@ -87,29 +98,46 @@ class Page:
         self.blocks, self.containers = reader.blocks, reader.containers
         self._score()
 
-    def best_container(self) -> Container | None:
-        """The container with the highest score, or the article element around it."""
-        best = max(self.containers, key=lambda box: -1 if box.is_excluded else box.score)
-        box = best
-        while box and box.tag != "article":
-            box = box.parent
-        return (box or best) if best.score > 0 and not best.is_excluded else None
+    def best_path(self) -> str | None:
+        """The path of the container with the highest score, or None if there is no prose.
+
+        It is widened to an article element around it, or to an ancestor that adds only headings.
+        """
+        best = max(self.containers, key=lambda box: 0 if box.is_excluded else box.score)
+        if not best.score:
+            return None
+        ancestors = [best]
+        while ancestors[-1].parent and ancestors[-1].tag != "article":
+            ancestors.append(ancestors[-1].parent)
+        if ancestors[-1].tag == "article":
+            return ancestors[-1].path
+        inner = self.blocks_at(best.path)
+        for box in ancestors[1:]:
+            if len(outer := self._kept([box])) > len(inner):
+                return box.path if _paragraphs(outer) == _paragraphs(inner) else best.path
+        return best.path
+
+    def blocks_at(self, path: str, shunned: Collection[str] = ()) -> list[Block]:
+        """The blocks of the best container with this path and of its siblings of the same kind.
 
-    def containers_at(self, path: str) -> list[Container]:
-        """The best container with this path, together with its siblings of the same class."""
+        Furniture and menus are left out, and so are the containers with `shunned` paths.
+        """
         found = [box for box in self.containers if box.path == path and not box.is_excluded]
-        best = max(found, key=lambda box: box.score, default=None)
-        if best is None or not best.label:
-            return [best] if best else []
-        return [box for box in found if box.parent is best.parent and box.label == best.label]
+        if not found:
+            return []
+        best = max(found, key=lambda box: box.score)
+        alike = [box for box in found if box.parent is best.parent and box.label == best.label]
+        blocks = self._kept(alike if best.label or best.tag == "section" else [best])
+        return [block for block in blocks if block.owner.path not in shunned]
 
-    def text_of(self, boxes: list[Container]) -> str:
-        """The blocks inside the containers, without furniture and menus, joined by blanks."""
+    def _kept(self, boxes: list[Container]) -> list[Block]:
         inside = (block for box in boxes for block in self.blocks[box.first : box.end])
-        return " ".join(text for text, owner in inside if not owner.is_excluded)
+        return [block for block in inside if not block.owner.is_excluded]
 
     def _score(self) -> None:
         root, *inner = self.containers
+        for box in inner:
+            box.score *= 1 + box.has_landmark
         for box in reversed(inner):
             box.parent.prose += box.prose
             box.parent.linked += box.linked
@@ -124,7 +152,11 @@ class Page:
             )
         for box in reversed(inner):
             if not box.is_excluded:
-                box.parent.score += _INHERITANCE * box.score
+                box.parent.score += box.score * (1 if box.tag in _PARTS_OF_PROSE else _INHERITANCE)
+
+
+def _paragraphs(blocks: list[Block]) -> int:
+    return sum(not block.is_heading for block in blocks)
 
 
 class _Reader:
@@ -216,7 +248,7 @@ class _Reader:
             return
         if text := " ".join("".join(self.pieces).split()):
             linked = min(self.linked, len(text))
-            self.blocks.append((text, self.box))
+            self.blocks.append(Block(text, self.box, not _HEADINGS.isdisjoint(self.open_tags)))
             self.box.linked += linked
             self.box.prose += len(text) - linked
             self.box.score += len(text) - linked
