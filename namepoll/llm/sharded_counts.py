@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.llm.batches import (
-    BITE_BYTES,
     Columns,
     arrow_schema,
     as_batch,
@@ -29,13 +29,13 @@ from namepoll.llm.batches import (
     run_starts,
     supply_library,
 )
-from namepoll.sources.scratch import store, store_outcome
+from namepoll.sources.scratch import store_outcome, store_with_ids
 
 BROADCAST_BYTES_SETTING = "spark.namepoll.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 160 << 20
 
 _TEXT_BYTES_PER_SHARD = 12 << 20
-_CHUNK_BYTES = 4 * BITE_BYTES
+_BITES_PER_CHUNK = 4
 _BUFFERED_KEYS = 1 << 20
 _CHUNKS_PER_SHARD_COPY = 1 << 16
 
@@ -160,43 +160,57 @@ def _map_by_broadcast(
 def _map_by_request(
     texts: DataFrame, tables: Sequence[CountTable], compute: Callable[..., Columns], schema: str
 ) -> DataFrame:
-    chunk_count = max(1, math.ceil(text_bytes(texts) / _CHUNK_BYTES))
-    # Storing pins every row to its chunk, so that it asks and is answered in the same one.
-    chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunk_count))
-    chunks = store(texts.withColumn("chunk", chunk))
-    replies = reduce(
-        DataFrame.unionByName,
-        (
-            _replies(chunks, chunk_count, table).withColumn("table", F.lit(number))
-            for number, table in enumerate(tables)
-        ),
-    )
+    chunks = _chunks(texts)
+    replies = [
+        store_outcome(texts.sparkSession, partial(_replies, chunks, table, number))
+        for number, table in enumerate(tables)
+    ]
     layout, finders = arrow_schema(schema), [table.keys_of for table in tables]
 
-    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        look_ups = []
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, look_ups = _unpacked(chunk["rows"][0]), []
         for number, keys_of in enumerate(finders):
             own = answers.filter(pc.field("table") == number).sort_by("shard")["counts"]
             counts = np.concatenate([np.empty(0, np.uint64), *map(_decode, own.to_pylist())])
-            look_ups.append(partial(_read_replies, _chunk_keys(rows.to_batches(), keys_of), counts))
-        results = (compute(bite, *look_ups) for bite in bites(rows.to_batches(), "text"))
-        return pa.Table.from_batches([as_batch(result, layout) for result in results], layout)
+            look_ups.append(partial(_read_replies, _chunk_keys(parts, keys_of), counts))
+        return pa.Table.from_batches([as_batch(compute(bite, *look_ups), layout) for bite in parts])
+
+    answered = chunks.groupBy("chunk").cogroup(reduce(DataFrame.union, replies).groupBy("chunk"))
+    return answered.applyInArrow(run, schema)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Runs of bites, each as one value. Stored, so that a chunk is answered just as it asked."""
+    layout = arrow_schema("rows binary")
 
-    return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(run, schema)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, options = bites(batches, "text"), pa.ipc.IpcWriteOptions(compression="zstd")
+        while parts := list(islice(waiting, _BITES_PER_CHUNK)):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, parts[0].schema, options=options) as stream:
+                stream.write_table(pa.Table.from_batches(parts))
+            yield as_batch({"rows": [packed.getvalue().to_pybytes()]}, layout)
 
+    return store_with_ids(texts.mapInArrow(pack, "rows binary"), "chunk")
 
-def _replies(chunks: DataFrame, chunk_count: int, table: CountTable) -> DataFrame:
+
+def _unpacked(rows: pa.BinaryScalar) -> list[pa.RecordBatch]:
+    return list(pa.ipc.open_stream(rows.as_py()))
+
+
+def _replies(chunks: DataFrame, table: CountTable, number: int) -> DataFrame:
     """For each chunk and shard, the `counts` of the chunk's sorted keys that lie in the shard."""
     keys_of, packing, shard_count = table.keys_of, table.packing, table.shard_count
-    schema = "chunk long, shard int, counts binary"
-    layout = arrow_schema(schema)
+    asking, answering = "chunk long, shard int, keys binary", "chunk long, shard int, counts binary"
+    request_layout, reply_layout = arrow_schema(asking), arrow_schema(answering)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        batches = list(batches)
-        keys = _chunk_keys(batches, keys_of)
-        shards, cuts = _by_shard(keys, shard_count)
-        chunk = [batches[0]["chunk"][0].as_py()] * len(cuts)
-        yield {"chunk": chunk, "shard": shards, "keys": [_encode(keys[cut]) for cut in cuts]}
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, rows in zip(batch["chunk"].to_pylist(), batch["rows"]):
+                keys = _chunk_keys(_unpacked(rows), keys_of)
+                shards, cuts = _by_shard(keys, shard_count)
+                requests = {"shard": shards, "keys": [_encode(keys[cut]) for cut in cuts]}
+                yield as_batch(requests | {"chunk": [chunk] * len(cuts)}, request_layout)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         packed = shard["packed"][0].as_py() if len(shard) else None
@@ -204,21 +218,20 @@ def _replies(chunks: DataFrame, chunk_count: int, table: CountTable) -> DataFram
             _encode(_read_shard(packing, packed, _decode(keys)))
             for keys in requests["keys"].to_pylist()
         ]
-        return pa.table([requests["chunk"], requests["shard"], counts], schema=layout)
+        return pa.table([requests["chunk"], requests["shard"], counts], schema=reply_layout)
 
     # Every chunk asks for the most frequent keys, so many chunks are served by copies of a shard.
-    copies = math.ceil(chunk_count / _CHUNKS_PER_SHARD_COPY)
-    requests = map_groups(
-        chunks.select("chunk", "text"), ["chunk"], ask, "chunk long, shard int, keys binary"
-    ).withColumn("copy", (F.col("chunk") % copies).cast("int"))
-    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
-    shards = table.shards.select("shard", "packed", every_copy)
+    copies = chunks.count() // _CHUNKS_PER_SHARD_COPY + 1
+    own_copy = F.pmod(F.hash("chunk"), F.lit(copies))
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    requests = chunks.mapInArrow(ask, asking).withColumn("copy", own_copy)
+    shards = table.shards.select("shard", "packed").withColumn("copy", every_copy)
     together = requests.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    return together.applyInArrow(answer, schema)
+    return together.applyInArrow(answer, answering).withColumn("table", F.lit(number))
 
 
-def _chunk_keys(batches: Sequence[pa.RecordBatch], keys_of: KeysOf) -> np.ndarray:
-    return _tally(np.concatenate([keys_of(bite["text"]) for bite in bites(batches, "text")]))[0]
+def _chunk_keys(parts: Sequence[pa.RecordBatch], keys_of: KeysOf) -> np.ndarray:
+    return _tally(np.concatenate([keys_of(bite["text"]) for bite in parts]))[0]
 
 
 def _read_replies(asked: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
