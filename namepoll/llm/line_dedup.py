@@ -7,6 +7,7 @@
 4. Of each connected group, only the first occurrence by document and line number stays.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,9 @@ from namepoll.operators.graphs import connected_components
 from namepoll.operators.skew import tiled_join
 from namepoll.sources.scratch import store, store_outcome
 
-# A word's 64 votes are summed four at a time, in the 16-bit lanes of a long. With these limits no
-# lane overflows; a line of more words gets one fingerprint for each stretch.
+# The votes on a hash's 64 bits are summed four at a time, in the 16-bit lanes of a long. So that no
+# lane overflows, a very long line gets one fingerprint for each stretch of words.
 _LANES = 0x0001_0001_0001_0001
-_MAX_WEIGHT = 8
 _STRETCH_WORDS = 4000
 
 _PLACE = ["doc_id", "line_no"]
@@ -91,10 +91,10 @@ def drop_repeated_lines(
     return joined.withColumns(changes).drop(owner, gone)
 
 
-def _normalised(line: Column) -> Column:
-    """Lower-case words with single blanks between them. Lone blanks are not even matched."""
-    gap = r"[^a-z \p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]*+| [^a-z\p{L}\p{M}\p{N}]++"
-    return F.trim(F.regexp_replace(F.lower(line), gap, " "))
+def _words_of(line: Column) -> Column:
+    """The runs of letters and digits, in lower case. The pattern skips a-z and blanks fast."""
+    punctuation = r"[^ a-z](?<![\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]*+"
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), punctuation, " "), " "), "")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -104,37 +104,33 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
     """Per line and stretch: a 96-bit digest of the line, its `words` and the SimHash `blocks`.
 
-    A word votes with its length, since long words are the rare ones. A number has a single vote,
-    so that dates and counters hardly move the fingerprint of the line around them.
+    A word has 1, 2, 4 or 8 votes by its length, since long words are the rare ones. A number has
+    one, so that dates and counters hardly move the fingerprint of the line around them.
     """
-    lines = _lines(texts).select(*_PLACE, _normalised(F.col("raw")).alias("plain"))
-    lines = lines.selectExpr(
-        *_PLACE, "xxhash64(plain) as digest", "hash(plain) as check", "split(plain, ' ') as split"
+    lines = _lines(texts).select(*_PLACE, _words_of(F.col("raw")).alias("split"))
+    measures = {"digest": F.xxhash64("split"), "check": F.hash("split"), "words": F.size("split")}
+    words = lines.withColumns(measures).selectExpr(
+        *_PLACE, *measures, "posexplode_outer(split) as (position, word)"
     )
-    words = lines.selectExpr(
-        *_PLACE, *_DIGEST, "size(split) as words", "split"
-    ).selectExpr(*_PLACE, *_DIGEST, "words", "posexplode_outer(split) as (position, word)")
     parts = range(bits // 64)
     votes = words.selectExpr(
         *_PLACE,
-        *_DIGEST,
-        "words",
+        *measures,
         f"int(position div {_STRETCH_WORDS}) as stretch",
-        f"bigint(least(octet_length(word), if(word < ':', 1, {_MAX_WEIGHT}))) as weight",
+        "if(word >= ':', least(shiftright(octet_length(word), 1), 3), 0) as doublings",
         *(f"xxhash64({part}, word) as hash_{part}" for part in parts),
     )
     ayes = [
-        F.expr(f"sum((shiftright(hash_{part}, {bit}) & {_LANES}) * weight) as ayes_{part}_{bit}")
+        F.expr(f"sum(shiftleft(hash_{part} >> {bit} & {_LANES}, doublings)) as ayes_{part}_{bit}")
         for part in parts
         for bit in range(16)
     ]
-    tallies = votes.groupBy(*_PLACE, *_DIGEST, "words", "stretch").agg(
-        F.sum("weight").alias("votes"), *ayes
-    )
+    turnout = F.expr("sum(shiftleft(1, doublings)) as votes")
+    tallies = votes.groupBy(*_PLACE, *measures, "stretch").agg(turnout, *ayes)
     # This bias carries a lane into its top bit exactly if the lane has more than half the votes.
     # Setting the sign keeps the sum in range, and merely inverts the highest lane's outcome.
     bias = F.expr(f"(32767 - votes div 2) * {_LANES} | shiftleft(1L, 63)")
-    biased = tallies.where("votes > 0").withColumn("bias", bias)
+    biased = tallies.where("votes * words > 0").withColumn("bias", bias)
     majorities = {f"simhash_{part}": F.expr(_majority_bits(part)) for part in parts}
     blocks = [
         f"{2 * part + half << 32}L | shiftright(simhash_{part}, {32 * half}) & {2**32 - 1}"
@@ -160,8 +156,8 @@ def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     A block's lines are first held against its most frequent one, which settles a crowd of variants
     in linear time. Only those that do not resemble it are compared with the rest.
     """
-    postings = distinct.select(
-        "line", "words", F.coalesce("copies", F.lit(1)).alias("copies"), F.explode("blocks").alias("block")
+    postings = distinct.selectExpr(
+        "line", "words", "coalesce(copies, 1) as copies", "explode(blocks) as block"
     )
     crowds = counted(postings.groupBy("block").count().where("count > 1").select("block"))
     members = store(postings.join(crowds, "block", "left_semi"))
@@ -180,31 +176,29 @@ def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _similar(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs `a < b` among `line, other` whose edit similarity is high enough."""
-    lengths = ["words", "other_words"]
-    close = meetings.where(100 * F.least(*lengths).cast("long") >= F.greatest(*lengths).cast("long") * percent)
+    close = meetings.where(
+        f"100L * least(words, other_words) >= {percent}L * greatest(words, other_words)"
+    )
     ends = [F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")]
     pairs = store(close.select(*ends).distinct())
 
     wanted = counted(pairs.select(F.inline(F.array("a", "b"))).distinct())
-    holders = texts.join(wanted, "doc_id", "left_semi")
-    spelled = store(
-        _lines(holders)
-        .join(wanted, _PLACE, "left_semi")
-        .select(F.struct(*_PLACE).alias("line"), _spelling(_normalised(F.col("raw"))).alias("signs"))
-    )
+    lines = _lines(texts.join(wanted, "doc_id", "left_semi")).join(wanted, _PLACE, "left_semi")
+    signs = _spelling(_words_of(F.col("raw"))).alias("signs")
+    spelled = store(lines.select(F.struct(*_PLACE).alias("line"), signs))
     for end in ("a", "b"):
         pairs = pairs.join(spelled.selectExpr(f"line as {end}", f"signs as {end}_signs"), end)
     edits = f"int(greatest(length(a_signs), length(b_signs)) * {100 - percent}L div 100)"
     return store(pairs.where(f"levenshtein(a_signs, b_signs, {edits}) >= 0").select("a", "b"))
 
 
-def _spelling(plain: Column) -> Column:
+def _spelling(words: Column) -> Column:
     """One character for each word, out of a million, so that `levenshtein` counts word edits."""
 
     def surrogate_pair(word: Column) -> Column:
         return F.hex(F.xxhash64(word).bitwiseAND(0x03FF_03FF).bitwiseOR(0xD800_DC00))
 
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(plain, " "), surrogate_pair), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words, surrogate_pair), "")), "UTF-16BE")
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -212,6 +206,6 @@ def _without(lines: Column, gone: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` a single time, although `use` refers to it inside a loop."""
     return F.transform(F.array(value), use)[0]
