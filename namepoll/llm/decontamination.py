@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namepoll.llm.batches import Columns, as_lists, map_bites, offsets_of
-from namepoll.llm.latent_space import Passages, inverse_frequencies, latent_basis
+from namepoll.llm.batches import Columns, as_lists, map_bites
+from namepoll.llm.latent_space import Passages, latent_basis, packed_terms, passage_frequencies
 from namepoll.llm.rows import one_per_id, without_ids
 from namepoll.llm.subsequences import Pattern
 from namepoll.llm.words import Vocabulary, plain_words
@@ -99,14 +99,15 @@ def _search(texts: DataFrame, block: DataFrame, rules: LeakRules) -> DataFrame:
 
     def number_words(bite: pa.RecordBatch) -> Columns:
         words = plain_words(bite["text"])
-        terms = as_lists(vocabulary.numbers(words.hashes), words.counts)
+        terms = packed_terms(vocabulary.numbers(words.hashes), words.counts)
         return {"doc_id": bite["doc_id"], "terms": terms}
 
-    docs = store(map_bites(texts, "text", number_words, "doc_id long, terms array<int>"))
+    docs = store(map_bites(texts, "text", number_words, "doc_id long, terms binary"))
     question_terms, answer_terms = (
         as_lists(vocabulary.numbers(words.hashes), words.counts) for words in (questions, answers)
     )
-    index = spark.sparkContext.broadcast(_build_index(docs, question_terms, len(vocabulary), rules))
+    targets = packed_terms(vocabulary.numbers(questions.hashes), questions.counts)
+    index = spark.sparkContext.broadcast(_build_index(docs, targets, len(vocabulary), rules))
     checks = [
         _Item(key, Pattern(words), Pattern(answer or words[-rules.closing_words :]))
         for key, words, answer in zip(
@@ -137,7 +138,7 @@ class _Item:
 def _build_index(docs: DataFrame, items: pa.Array, term_count: int, rules: LeakRules) -> _Index:
     windows = (2 * rules.passage_words, rules.passage_words)
     passages = Passages.windows(items, rules.passage_words, rules.passage_words)
-    shares, holders = inverse_frequencies(docs, term_count, *windows)
+    shares, holders = passage_frequencies(docs, term_count, *windows)
     is_stop = (shares > rules.stop_share) & (holders > rules.stop_windows)
     # An item that leaked everywhere has only frequent words, so its rarer half always counts.
     for start, end in zip(passages.starts, passages.ends):
@@ -172,12 +173,12 @@ def _candidates(
 
 def _leaks(bite: pa.RecordBatch, index: _Index, items: list[_Item], rules: LeakRules) -> Columns:
     windows = Passages.windows(bite["terms"], 2 * rules.passage_words, rules.passage_words)
-    bounds = offsets_of(bite["terms"].value_lengths())
     found = []
     for window, number, cosine in _candidates(windows, index, rules):
         row, item = windows.owners[window], items[number]
-        start = max(windows.starts[window] - 2 * item.words.size, bounds[row])
-        end = min(windows.ends[window] + 2 * item.words.size + item.answer.size, bounds[row + 1])
+        reach = item.words.size * 3 // 2
+        start = max(windows.starts[window] - reach, windows.bounds[row])
+        end = min(windows.ends[window] + reach + item.answer.size, windows.bounds[row + 1])
         if evidence := _verify(item, windows.terms[start:end].tolist(), rules):
             found.append((bite["doc_id"][row].as_py(), item.item_id, min(cosine, 1), *evidence))
     names = ["doc_id", "item_id", "cosine", "overlap", "has_answer"]
@@ -188,12 +189,12 @@ def _verify(item: _Item, region: list[int], rules: LeakRules) -> tuple[float, bo
     """The overlap and whether the answer is there, if the region leaks the item."""
     words, size = item.words, item.words.size
     floor = min(rules.min_words, size)
-    least = max(floor, min(rules.min_run, rules.min_overlap_with_answer * size))
-    if words.common_subsequence(region) < least:
+    most = words.common_subsequence(region)
+    is_quoted = most >= rules.min_run and words.shares_run(region, rules.min_run)
+    if not is_quoted and most < max(floor, rules.min_overlap_with_answer * size):
         return None
     starts = range(0, max(len(region) - size, 1), max(size // 8, 1))
     common = max(words.common_subsequence(region[at : at + size * 3 // 2 + 1]) for at in starts)
-    has_answer = item.answer.longest_run(region) == item.answer.size
+    has_answer = item.answer.shares_run(region, item.answer.size)
     needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
-    is_leak = common >= max(floor, needed * size) or words.longest_run(region) >= rules.min_run
-    return (common / size, has_answer) if is_leak else None
+    return (common / size, has_answer) if is_quoted or common >= max(floor, needed * size) else None

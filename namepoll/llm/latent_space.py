@@ -1,6 +1,6 @@
 """Latent semantic analysis of passages, by a randomised SVD whose products run on the cluster.
 
-Documents are given as arrays of `terms`: one number for each word, 0 for words outside the
+Documents are given as packed `terms`: one number for each word, 0 for words outside the
 vocabulary. Their passages are overlapping windows, and the rows of a TF-IDF matrix A that is never
 stored. Following Halko, Martinsson and Tropp (2011), a random basis is repeatedly multiplied by
 A'A; only matrices of vocabulary by rank reach the driver.
@@ -17,6 +17,15 @@ from namepoll.llm.batches import expand, offsets_of, run_starts, sum_arrays
 
 _OVERSAMPLING = 16
 
+# Entries of a sparse matrix that are multiplied together, few enough to stay in the cache.
+_ENTRIES_AT_ONCE = 4096
+
+
+def packed_terms(terms: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's terms as one binary value, which Spark moves far faster than an array."""
+    buffers = [pa.py_buffer(part.astype(np.int32)) for part in (4 * offsets_of(counts), terms)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, *buffers])
+
 
 @dataclass(frozen=True)
 class Sparse:
@@ -28,17 +37,16 @@ class Sparse:
     height: int
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix, taking the n-th entries of all rows at once."""
+        """The product with a dense matrix. Rows with equally many entries are taken together."""
         sizes = np.bincount(self.rows, minlength=self.height)
-        fullest_first = np.argsort(-sizes, kind="stable")
-        firsts = offsets_of(sizes)[fullest_first]
-        sums = np.zeros((self.height, dense.shape[1]), dense.dtype)
-        for place, count in enumerate(self.height - np.cumsum(np.bincount(sizes))[:-1]):
-            entries = firsts[:count] + place
-            terms = dense.take(self.columns[entries], axis=0)
-            terms *= self.values[entries, None]
-            sums[:count] += terms
-        return sums.take(np.argsort(fullest_first), axis=0)
+        firsts, by_size = offsets_of(sizes), np.argsort(sizes)
+        batches = sizes[by_size] + np.cumsum(sizes[by_size]) // _ENTRIES_AT_ONCE
+        product = np.empty((self.height, dense.shape[1]), dense.dtype)
+        for rows in np.split(by_size, run_starts(batches))[1:]:
+            entries = firsts[rows, None] + np.arange(sizes[rows[0]])
+            factors = dense.take(self.columns[entries], axis=0)
+            product[rows] = (self.values[entries[:, None]] @ factors)[:, 0]
+        return product
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """A'A times a dense matrix."""
@@ -49,9 +57,10 @@ class Sparse:
 
 @dataclass(frozen=True)
 class Passages:
-    """Ranges `starts` to `ends` of one long array of `terms`, each from the text in `owners`."""
+    """Ranges `starts` to `ends` of the `terms` of consecutive texts, which meet at `bounds`."""
 
     terms: np.ndarray
+    bounds: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -59,11 +68,12 @@ class Passages:
     @classmethod
     def windows(cls, texts: pa.Array, width: int, stride: int) -> "Passages":
         """Windows that cover each text to its end. The last is moved back to be full, if it can."""
-        lengths = pc.list_value_length(texts).to_numpy().astype(np.int64)
+        terms = np.frombuffer(b"".join(texts.to_pylist()), np.int32)
+        lengths = pc.binary_length(texts).to_numpy().astype(np.int64) // terms.itemsize
         owners, place = expand(np.maximum(-((width - lengths) // stride), 0) + (lengths > 0))
-        firsts, ends = offsets_of(lengths)[owners], np.minimum(place * stride + width, lengths[owners])
-        terms = pc.list_flatten(texts).to_numpy()
-        return cls(terms, owners, firsts + np.maximum(ends - width, 0), firsts + ends)
+        bounds = offsets_of(lengths)
+        ends = np.minimum(bounds[owners] + place * stride + width, bounds[owners + 1])
+        return cls(terms, bounds, owners, np.maximum(ends - width, bounds[owners]), ends)
 
     def weighted(self, idf: np.ndarray) -> Sparse:
         """The TF-IDF matrix, with logarithmic term frequencies. Terms of weight 0 are left out."""
@@ -77,7 +87,7 @@ class Passages:
         return Sparse(rows, columns, (1 + np.log(frequencies)) * idf[columns], len(self.starts))
 
 
-def inverse_frequencies(
+def passage_frequencies(
     docs: DataFrame, term_count: int, width: int, stride: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each term, the share and the number of all the documents' passages that hold it."""

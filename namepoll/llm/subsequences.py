@@ -1,6 +1,6 @@
 """Aligning one short sequence of words with many others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 
 class Pattern:
@@ -8,6 +8,7 @@ class Pattern:
 
     def __init__(self, words: Sequence[int]):
         self.size = len(words)
+        self._words = words
         self._places: dict[int, int] = {}
         for place, word in enumerate(words):
             self._places[word] = self._places.get(word, 0) | 1 << place
@@ -20,11 +21,10 @@ class Pattern:
             unmatched = (unmatched + matches | unmatched - matches) & everything
         return self.size - unmatched.bit_count()
 
-    def longest_run(self, text: Sequence[int]) -> int:
-        """The most words that the two have in common without a gap."""
-        places = [self._places.get(word, 0) for word in text] + [0]
-        runs, length = [(at, ends) for at, ends in enumerate(places) if ends], 0
-        while runs:
-            runs = [(at + 1, more) for at, ends in runs if (more := ends << 1 & places[at + 1])]
-            length += 1
-        return length
+    def shares_run(self, text: Sequence[int], length: int) -> bool:
+        """Whether the two have this many words in common without a gap."""
+        return not set(_runs(self._words, length)).isdisjoint(_runs(text, length))
+
+
+def _runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skipped:] for skipped in range(length)))
