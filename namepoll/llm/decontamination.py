@@ -7,7 +7,7 @@ alignment is a leak by itself; a looser one is if the item's answer is there too
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.llm.batches import Columns, as_lists, map_bites
-from namepoll.llm.latent_space import Passages, latent_basis, packed_terms, passage_frequencies
+from namepoll.llm.latent_space import (
+    Passages,
+    Sparse,
+    latent_basis,
+    packed_terms,
+    passage_frequencies,
+)
 from namepoll.llm.rows import one_per_id, without_ids
 from namepoll.llm.subsequences import Pattern
 from namepoll.llm.words import Vocabulary, plain_words
@@ -48,10 +54,10 @@ class LeakRules:
     min_words: int = 8
     closing_words: int = 4
     passage_words: int = 32
-    rank: int = 128
+    rank: int = 160
     svd_passes: int = 2
-    min_cosine: float = 0.4
-    min_presence: float = 0.3
+    min_cosine: float = 0.3
+    min_presence: float = 0.15
     stop_share: float = 0.05
     stop_windows: int = 100
     block_bytes: int = 200_000
@@ -148,12 +154,25 @@ def _build_index(docs: DataFrame, items: pa.Array, term_count: int, rules: LeakR
     idf = np.where(is_stop, 0, 1 - np.log(shares)).astype(np.float32)
 
     targets = passages.weighted(idf)
-    basis = latent_basis(docs, targets, idf, windows, rules.rank, rules.svd_passes)
+    balanced = _balanced(targets, passages)
+    basis = latent_basis(docs, balanced, idf, windows, rules.rank, rules.svd_passes)
     vectors = targets.times(basis)
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
     return _Index(idf, basis, vectors / lengths[:, None], lengths, passages.owners)
 
 
+def _balanced(targets: Sparse, passages: Passages) -> Sparse:
+    """Give all passages the same say in the basis, or it would leave out the short items.
+
+    Passages that overlap share theirs.
+    """
+    squares = np.bincount(targets.rows, targets.values**2)[targets.rows]
+    item = passages.owners[targets.rows]
+    covered = np.bincount(passages.owners, passages.ends - passages.starts)
+    scale = np.sqrt(np.diff(passages.bounds)[item] / covered[item] / squares)
+    return replace(targets, values=(targets.values * scale).astype(np.float32))
+
+
 def _candidates(
     windows: Passages, index: _Index, rules: LeakRules
 ) -> Iterator[tuple[int, int, float]]:

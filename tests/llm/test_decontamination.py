@@ -55,6 +55,14 @@ def test_planted_items_are_found_and_nothing_else(spark, block_bytes):
     assert leaks_of(spark, texts, rows, LeakRules(block_bytes=block_bytes)) == expected
 
 
+def test_short_items_are_not_crowded_out_of_a_small_latent_space(spark):
+    random = Random(6)
+    items = [prose(random, 14 if key < 40 else 60) for key in range(400)]
+    texts = [hidden(random, items[key % 40]) for key in range(400)]
+    rows = [(key, " ".join(words), None) for key, words in enumerate(items)]
+    assert leaks_of(spark, texts, rows) == {(key, key % 40) for key in range(400)}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     random = Random(2)
     question = invented_words(random, 30)
