@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.address}/{name}")
 
+    def uri(self) -> str:
+        """The address with its file system spelled out."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this address."""
         return self._files.exists(self._path)
