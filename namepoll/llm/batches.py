@@ -36,9 +36,9 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    address = lasting_path(spark, ".zip")
-    SharedPath(spark, address).write_bytes(content.getvalue())
-    context.addPyFile(address)
+    file = SharedPath(spark, lasting_path(spark, ".zip"))
+    file.write_bytes(content.getvalue())
+    context.addPyFile(file.uri())
     _supplied_applications.add(context.applicationId)
 
 
