@@ -29,14 +29,17 @@ from namepoll.llm.rows import counted, dealt_into_grid, one_per_id, without_ids
 from namepoll.llm.sharded_counts import LookUp, count_keys, map_with_counts, text_bytes
 from namepoll.llm.words import Words, shingle_hashes, split_words
 from namepoll.operators.graphs import connected_components
-from namepoll.operators.skew import look_up
+from namepoll.operators.skew import look_up, tiled_join
 from namepoll.sources.scratch import store, store_outcome
 
 _SET_SCHEMA = (
-    "doc_id long, size long, digest binary, typicality double,"
+    "doc_id long, size long, shared_size long, digest binary, typicality double,"
     " point array<int>, leading array<long>, shared array<long>"
 )
 
+# More sets than this with one leading shingle are a crowd, which sends about this many scouts.
+_CROWD, _SCOUTS = 64, 4
+
 
 @dataclass(frozen=True)
 class JoinRules:
@@ -59,9 +62,9 @@ class JoinRules:
 def near_duplicate_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """Per document, `n_shingles` and `component_id`: the smallest `doc_id` that links lead to.
 
-    Only the hubs probe the trees at first, which joins the bulk of a group of copies in linear
-    time. All sets that their hub did not reach probe next, skipping nodes of their own class, so
-    no link that could join two classes is missed.
+    Only a few scouts probe the trees at first, which joins the bulk of a group of copies in linear
+    time. All sets outside their neighbourhood's largest class probe next, skipping nodes of their
+    own class, so no link that could join two classes is missed.
 
     A text of too few words is one shingle. One that is null or has no words has none and links
     with nothing. Rows are identified as in `one_per_id`.
@@ -69,11 +72,12 @@ def near_duplicate_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> D
 
     def classify() -> DataFrame:
         members, sets = _distinct_sets(docs, rules)
-        places = _neighbourhoods(sets)
+        places = _neighbourhoods(sets, rules.percent)
         alone = places.withColumn("label", F.col("doc_id"))
-        first = _links(alone, F.col("doc_id") == F.col("hub"), sets, rules)
-        stars = connected_components(first)
-        labelled = _with_root(_with_root(places, stars, "doc_id", "label"), stars, "hub", "home")
+        stars = connected_components(_links(alone, F.col("scouts"), sets, rules))
+        labelled = _with_root(places, stars, "doc_id", "label")
+        homes = labelled.groupBy("hub", "label").count().groupBy("hub")
+        labelled = look_up(labelled, homes.agg(F.max_by("label", "count").alias("home")), ["hub"])
         rest = _links(labelled, F.col("label") != F.col("home"), sets, rules)
         known = stars.selectExpr("node as a", "root as b")
         roots = connected_components(known.unionByName(rest.select("a", "b")))
@@ -90,7 +94,7 @@ def similar_pairs(docs: DataFrame, rules: JoinRules = JoinRules()) -> tuple[Data
     Links are all pairs `a < b` of set ids that are similar enough, with their `similarity`.
     """
     members, sets = _distinct_sets(docs, rules)
-    places = _neighbourhoods(sets).withColumn("label", F.col("doc_id"))
+    places = _neighbourhoods(sets, rules.percent).withColumn("label", F.col("doc_id"))
     return members, _links(places, F.lit(True), sets, rules)
 
 
@@ -118,14 +122,25 @@ def _distinct_sets(docs: DataFrame, rules: JoinRules) -> tuple[DataFrame, DataFr
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """The distinct rows `hub, doc_id`. Any two similar sets have a hub in common."""
-    postings = sets.select("doc_id", "typicality", F.explode("leading").alias("shingle"))
+def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct rows `hub, doc_id`. Any two similar sets have a hub in common.
+
+    A set stays away if it has too much of its own to resemble even the smallest one there. The hub
+    `scouts`, and so do a few arbitrary members of a crowd, in case the hub is unlike them.
+    """
+    leading = F.explode("leading").alias("shingle")
+    postings = sets.select("doc_id", "size", "shared_size", "typicality", leading)
     hubs = postings.groupBy("shingle").agg(
-        F.max_by("doc_id", "typicality").alias("hub"), F.count("*").alias("sets")
+        F.max_by("doc_id", "typicality").alias("hub"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("sets"),
     )
-    gathered = look_up(postings, hubs.where("sets > 1").drop("sets"), ["shingle"])
-    return store(gathered.select("hub", "doc_id").distinct())
+    gathered = look_up(postings, hubs.where("sets > 1"), ["shingle"]).where(
+        f"100 * shared_size >= {percent} * (size + greatest(least_size - shared_size, 0))"
+    )
+    is_drawn = f"sets > {_CROWD} and (hash(doc_id) / {2**32} + 0.5) * sets < {_SCOUTS}"
+    scouts = F.expr(f"any(doc_id = hub or {is_drawn}) as scouts")
+    return store(gathered.groupBy("hub", "doc_id").agg(scouts))
 
 
 def _links(places: DataFrame, is_probe: Column, sets: DataFrame, rules: JoinRules) -> DataFrame:
@@ -166,9 +181,12 @@ def _search_tile(rules: JoinRules, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     needed = sets.join(counted(ends), "doc_id", "left_semi")
-    for end in ("a", "b"):
-        side = needed.selectExpr(f"doc_id as {end}", f"size as {end}_size", f"shared as {end}_set")
-        pairs = pairs.join(side, end)
+    a, b = (
+        needed.selectExpr(f"doc_id as {end}", f"size as {end}_size", f"shared as {end}_set")
+        for end in "ab"
+    )
+    # A hub's pairs are too small to be split as skewed until they carry a set, so they are tiled.
+    pairs = tiled_join(pairs, a, ["a"], "b").join(b, "b")
     overlap = F.size(F.array_intersect("a_set", "b_set")).cast("long")
     # Stored, because a filter on the overlap would compute it several times inside the join.
     measured = store(pairs.select("a", "b", "a_size", "b_size", overlap.alias("overlap")))
@@ -227,6 +245,7 @@ def _describe(rules: JoinRules, bite: pa.RecordBatch, levels_of: LookUp) -> Colu
     return {
         "doc_id": bite["doc_id"],
         "size": sizes,
+        "shared_size": shared_counts,
         "digest": digests,
         "typicality": np.bincount(owner, levels, rows) / np.maximum(sizes, 1) + jitter,
         "point": as_lists(points.reshape(rows, -1)[is_open].ravel(), rules.groups * is_open),

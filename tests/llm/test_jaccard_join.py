@@ -63,10 +63,12 @@ def test_every_link_between_different_sets_is_listed(spark, texts):
     assert any(similarity == 0.8 for _, _, similarity in expected)
 
 
-def test_a_crowd_of_near_copies_costs_one_verification_each(spark, monkeypatch):
+def test_a_crowd_of_near_copies_costs_a_few_verifications_each(spark, monkeypatch):
     random, verified, verify = Random(4), [], jaccard_join._verified
     story = invented_words(random, 200)
     crowd = [" ".join(edited(random, story, 1)) for _ in range(1500)]
+    # Excerpts have no rare shingle, so they become hubs although they link with nothing.
+    crowd += [" ".join(story[at : at + 44]) for at in range(0, 200, 20)]
 
     def counting(pairs, *rest):
         verified.append(pairs.count())
@@ -74,4 +76,4 @@ def test_a_crowd_of_near_copies_costs_one_verification_each(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     classes = near_duplicate_classes(texts_frame(spark, crowd))
-    assert classes.where("component_id = 0").count() == 1500 and sum(verified) < 2 * 1500
+    assert classes.where("component_id = 0").count() == 1500 and sum(verified) < 12 * 1500
