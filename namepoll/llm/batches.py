@@ -95,7 +95,7 @@ def sum_arrays(
     """Add up, by name, the arrays that `compute` makes of every bite; they come back flattened.
 
     Each task sums its own bites, and the tasks' sums are added block by block across the cluster.
-    The driver receives one array per name, whatever the size of the input.
+    Only one array per name is collected, whatever the size of the input.
     """
     supply_library(rows.sparkSession)
     schema = "name string, start long, numbers binary"

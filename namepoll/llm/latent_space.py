@@ -3,7 +3,7 @@
 Documents are given as packed `terms`: one number for each word, 0 for words outside the
 vocabulary. Their passages are overlapping windows, and the rows of a TF-IDF matrix A that is never
 stored. Following Halko, Martinsson and Tropp (2011), a random basis is repeatedly multiplied by
-A'A; only matrices of vocabulary by rank reach the driver.
+A'A; only matrices of vocabulary by rank are collected.
 """
 
 from dataclasses import dataclass

@@ -52,6 +52,7 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_ABSURD_REFERENCE = re.compile("&#[0-9]{1000,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9a-f]*\d[0-9a-f]*\b|\d{3,}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -169,7 +170,7 @@ class _Reader:
         self.pieces, self.linked = [], 0
 
     def read(self, html: str) -> None:
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ABSURD_REFERENCE.sub("&#xFFFD", html))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and slash:

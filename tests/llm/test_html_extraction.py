@@ -24,6 +24,7 @@ def on_its_own(html):
     ("html", "text"),
     [
         ("", ""),
+        pytest.param(f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless reference"),
         ("just\n text", "just text"),
         ("<p>a<b>b</b> <i>c</i><p>d<br>e<hr>f</p>g", "ab c d e f g"),
         (
