@@ -23,6 +23,9 @@ from namepoll.sources.scratch import store, store_outcome
 _LANES = 0x0001_0001_0001_0001
 _STRETCH_WORDS = 4000
 
+# Words that vote from one row, since updating the sums costs more than working out a vote.
+_ROW_WORDS = 4
+
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "check"]
 
@@ -102,35 +105,18 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
-    """Per line and stretch: a 96-bit digest of the line, its `words` and the SimHash `blocks`.
-
-    A word has 1, 2, 4 or 8 votes by its length, since long words are the rare ones. A number has
-    one, so that dates and counters hardly move the fingerprint of the line around them.
-    """
+    """Per line and stretch: a 96-bit digest of the line, its `words` and the SimHash `blocks`."""
     lines = _lines(texts).select(*_PLACE, _words_of(F.col("raw")).alias("split"))
     measures = {"digest": F.xxhash64("split"), "check": F.hash("split"), "words": F.size("split")}
-    words = lines.withColumns(measures).selectExpr(
-        *_PLACE, *measures, "posexplode_outer(split) as (position, word)"
-    )
+    starts = F.expr(f"explode_outer(sequence(0, greatest(words - 1, 0), {_ROW_WORDS}))")
+    rows = lines.withColumns(measures).withColumn("start", starts)
+    rows = rows.withColumn("stretch", F.expr(f"int(start div {_STRETCH_WORDS})"))
     parts = range(bits // 64)
-    votes = words.selectExpr(
-        *_PLACE,
-        *measures,
-        f"int(position div {_STRETCH_WORDS}) as stretch",
-        "if(word >= ':', least(shiftright(octet_length(word), 1), 3), 0) as doublings",
-        *(f"xxhash64({part}, word) as hash_{part}" for part in parts),
-    )
-    ayes = [
-        F.expr(f"sum(shiftleft(hash_{part} >> {bit} & {_LANES}, doublings)) as ayes_{part}_{bit}")
-        for part in parts
-        for bit in range(16)
-    ]
-    turnout = F.expr("sum(shiftleft(1, doublings)) as votes")
-    tallies = votes.groupBy(*_PLACE, *measures, "stretch").agg(turnout, *ayes)
+    tallies = _tally_votes(rows, [*_PLACE, *measures, "stretch"], parts)
     # This bias carries a lane into its top bit exactly if the lane has more than half the votes.
     # Setting the sign keeps the sum in range, and merely inverts the highest lane's outcome.
     bias = F.expr(f"(32767 - votes div 2) * {_LANES} | shiftleft(1L, 63)")
-    biased = tallies.where("votes * words > 0").withColumn("bias", bias)
+    biased = tallies.where("votes > 0").withColumn("bias", bias)
     majorities = {f"simhash_{part}": F.expr(_majority_bits(part)) for part in parts}
     blocks = [
         f"{2 * part + half << 32}L | shiftright(simhash_{part}, {32 * half}) & {2**32 - 1}"
@@ -142,6 +128,33 @@ def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def _tally_votes(rows: DataFrame, key: list[str], parts: range) -> DataFrame:
+    """Sum all `votes` of the words from each row's `start` on, and the `ayes` for each hash bit.
+
+    A word has 1, 2, 4 or 8 votes by its length, since long words are the rare ones. A number has
+    one, so that dates and counters hardly move the fingerprint of the line around them.
+    """
+    seats, ballots = range(_ROW_WORDS), {}
+    for seat in seats:
+        word = f"word_{seat}"
+        ballots[f"doublings_{seat}"] = f"if({word} >= ':', least(octet_length({word}) >> 1, 3), 0)"
+        for part in parts:
+            ballots[f"hash_{part}_{seat}"] = f"nvl2({word}, xxhash64({part}, {word}), 0L)"
+
+    def total(vote: str) -> Column:
+        weighted = (f"shiftleft({vote.format(seat=seat)}, doublings_{seat})" for seat in seats)
+        return F.sum(F.expr(" + ".join(weighted)))
+
+    ayes = (
+        total(f"hash_{part}_{{seat}} >> {bit} & {_LANES}").alias(f"ayes_{part}_{bit}")
+        for part in parts
+        for bit in range(16)
+    )
+    words = {f"word_{seat}": F.get("split", F.col("start") + seat) for seat in seats}
+    cast = rows.withColumns(words).withColumns({name: F.expr(ballots[name]) for name in ballots})
+    return cast.groupBy(*key).agg(total("nvl2(word_{seat}, 1, 0)").alias("votes"), *ayes)
+
+
 def _majority_bits(part: int) -> str:
     """The top bits of all biased lanes, gathered in one long."""
     return " | ".join(
@@ -161,35 +174,39 @@ def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
     crowds = counted(postings.groupBy("block").count().where("count > 1").select("block"))
     members = store(postings.join(crowds, "block", "left_semi"))
+    spelled = _spelled(members, texts)
     commonest = F.min(F.struct(-F.col("copies"), "line", "words")).alias("head")
     heads = members.groupBy("block").agg(commonest)
     heads = counted(heads.selectExpr("block", "head.line as other", "head.words as other_words"))
     followers = members.join(heads, "block").where("line != other")
-    direct = _similar(followers, texts, percent)
+    direct = store(_similar(followers, spelled, percent))
 
     is_link = (F.col("a") == F.least("line", "other")) & (F.col("b") == F.greatest("line", "other"))
     strays = followers.join(direct, is_link, "left_anti").select("block", "line", "words")
     peers = followers.selectExpr("block", "line as other", "words as other_words")
     meetings = tiled_join(store(strays), peers, ["block"], "line").where("line != other")
-    return direct.union(_similar(meetings, texts, percent))
+    return direct.union(_similar(meetings, spelled, percent))
 
 
-def _similar(meetings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _spelled(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `signs` of the given lines, fetched from their documents."""
+    wanted = counted(members.select("line.*").distinct())
+    lines = _lines(texts.join(wanted, "doc_id", "left_semi")).join(wanted, _PLACE, "left_semi")
+    signs = _spelling(_words_of(F.col("raw"))).alias("signs")
+    return store(lines.select(F.struct(*_PLACE).alias("line"), signs))
+
+
+def _similar(meetings: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs `a < b` among `line, other` whose edit similarity is high enough."""
     close = meetings.where(
         f"100L * least(words, other_words) >= {percent}L * greatest(words, other_words)"
     )
     ends = [F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")]
-    pairs = store(close.select(*ends).distinct())
-
-    wanted = counted(pairs.select(F.inline(F.array("a", "b"))).distinct())
-    lines = _lines(texts.join(wanted, "doc_id", "left_semi")).join(wanted, _PLACE, "left_semi")
-    signs = _spelling(_words_of(F.col("raw"))).alias("signs")
-    spelled = store(lines.select(F.struct(*_PLACE).alias("line"), signs))
+    pairs = close.select(*ends).distinct()
     for end in ("a", "b"):
         pairs = pairs.join(spelled.selectExpr(f"line as {end}", f"signs as {end}_signs"), end)
     edits = f"int(greatest(length(a_signs), length(b_signs)) * {100 - percent}L div 100)"
-    return store(pairs.where(f"levenshtein(a_signs, b_signs, {edits}) >= 0").select("a", "b"))
+    return pairs.where(f"levenshtein(a_signs, b_signs, {edits}) >= 0").select("a", "b")
 
 
 def _spelling(words: Column) -> Column:
