@@ -96,7 +96,8 @@ def drop_repeated_lines(
 
 def _words_of(line: Column) -> Column:
     """The runs of letters and digits, in lower case. The pattern skips a-z and blanks fast."""
-    punctuation = r"[^ a-z](?<![\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]*+"
+    # Java looks behind by UTF-16 units, of which a letter may have two.
+    punctuation = r"[^ a-z](?<![\p{L}\p{M}\p{N}]{1,2})[^\p{L}\p{M}\p{N}]*+"
     return F.array_remove(F.split(F.regexp_replace(F.lower(line), punctuation, " "), " "), "")
 
 
@@ -166,8 +167,8 @@ def _majority_bits(part: int) -> str:
 def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Enough verified pairs `a, b` to connect all similar lines that share a block.
 
-    A block's lines are first held against its most frequent one, which settles a crowd of variants
-    in linear time. Only those that do not resemble it are compared with the rest.
+    A block's lines are first held against one that is drawn in proportion to its copies, which
+    settles a crowd of variants in linear time. Only those unlike it are compared with the rest.
     """
     postings = distinct.selectExpr(
         "line", "words", "coalesce(copies, 1) as copies", "explode(blocks) as block"
@@ -175,8 +176,8 @@ def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     crowds = counted(postings.groupBy("block").count().where("count > 1").select("block"))
     members = store(postings.join(crowds, "block", "left_semi"))
     spelled = _spelled(members, texts)
-    commonest = F.min(F.struct(-F.col("copies"), "line", "words")).alias("head")
-    heads = members.groupBy("block").agg(commonest)
+    lot = F.expr(f"-ln((hash(line) + {2**31 + 1}) / {2**32}) / copies")
+    heads = members.groupBy("block").agg(F.min(F.struct(lot, "line", "words")).alias("head"))
     heads = counted(heads.selectExpr("block", "head.line as other", "head.words as other_words"))
     followers = members.join(heads, "block").where("line != other")
     direct = store(_similar(followers, spelled, percent))

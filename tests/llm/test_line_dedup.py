@@ -87,6 +87,10 @@ def test_texts_keep_their_other_lines_and_their_layout(spark):
     assert cleaned(spark, texts) == [texts[0], "\n---\nBody two.", "", None, ""]
 
 
+def test_letters_beyond_the_basic_plane_tell_lines_apart(spark):
+    assert cleaned(spark, ["a 𠀀", "a 𠀁", "a😀𠀀"]) == ["a 𠀀", "a 𠀁", ""]
+
+
 def test_very_long_lines_are_compared_whole(spark):
     random = Random(6)
     words = invented_words(random, 9000)
