@@ -38,8 +38,8 @@ class LeakRules:
 
     A document leaks an item if, in a stretch half as long again as the item, it has the item's
     words in order: `min_overlap` of them, or `min_overlap_with_answer` and the answer, or any
-    `min_run` in a row. Fewer than `min_words` words never suffice, unless they are the whole item.
-    An item without an answer of its own is answered by its last `closing_words`.
+    `min_run` in a row. Fewer than `min_words` words never suffice, unless they are the whole item
+    and at least `min_item_words`. An item without an answer is answered by its `closing_words`.
 
     Items are cut into passages of `passage_words`, and documents into windows twice as long, so
     that some window holds a leaked passage whole. A window is a candidate if its latent cosine with
@@ -52,6 +52,7 @@ class LeakRules:
     min_overlap_with_answer: float = 0.45
     min_run: int = 13
     min_words: int = 8
+    min_item_words: int = 4
     closing_words: int = 4
     passage_words: int = 32
     rank: int = 160
@@ -207,7 +208,7 @@ def _leaks(bite: pa.RecordBatch, index: _Index, items: list[_Item], rules: LeakR
 def _verify(item: _Item, region: list[int], rules: LeakRules) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if the region leaks the item."""
     words, size = item.words, item.words.size
-    floor = min(rules.min_words, size)
+    floor = max(min(rules.min_words, size), rules.min_item_words)
     most = words.common_subsequence(region)
     is_quoted = most >= rules.min_run and words.shares_run(region, rules.min_run)
     if not is_quoted and most < max(floor, rules.min_overlap_with_answer * size):

@@ -50,7 +50,7 @@ def test_planted_items_are_found_and_nothing_else(spark, block_bytes):
     texts += [hidden(random, words[3:9]) for words in items] + ODD_TEXTS
     texts.append(" ".join(prose(random, 200_000) + items[0]))
     rows = [(key, " ".join(words), None) for key, words in enumerate(items)]
-    rows += [rows[0], (900, None, None), (901, "?!", "x")]
+    rows += [rows[0], (900, None, None), (901, "?!", "x"), (902, LEXICON[500], None)]
     expected = {(key, key) for key in range(len(items))} | {(len(texts) - 1, 0)}
     assert leaks_of(spark, texts, rows, LeakRules(block_bytes=block_bytes)) == expected
 
