@@ -2,13 +2,15 @@
 
 1. Lines are normalised to lower-case words of letters and digits, and equal ones are merged.
 2. Each distinct line's SimHash is cut into blocks of 32 bits. Two fingerprints that differ in
-   fewer bits than there are blocks must agree in a whole block, and many further apart do too.
+   fewer bits than there are blocks must agree in a whole block. In all but short lines a word
+   votes on only half of the blocks, so that a changed word tends to leave another one intact.
 3. Lines that share a block are linked if their edit similarity, counted in words, is high enough.
 4. Of each connected group, only the first occurrence by document and line number stays.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ from namepoll.sources.scratch import store, store_outcome
 _LANES = 0x0001_0001_0001_0001
 _STRETCH_WORDS = 4000
 
+# From this length on, each word of a line votes on just one of the two blocks in every 64 bits.
+_SPARSE_WORDS = 12
+# A block with fewer votes would bring unrelated lines together, so its twin must agree as well.
+_TELLING_VOTES = 20
+
 # Words that vote from one row, since updating the sums costs more than working out a vote.
 _ROW_WORDS = 4
 
@@ -112,55 +119,58 @@ def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
     starts = F.expr(f"explode_outer(sequence(0, greatest(words - 1, 0), {_ROW_WORDS}))")
     rows = lines.withColumns(measures).withColumn("start", starts)
     rows = rows.withColumn("stretch", F.expr(f"int(start div {_STRETCH_WORDS})"))
-    parts = range(bits // 64)
-    tallies = _tally_votes(rows, [*_PLACE, *measures, "stretch"], parts)
-    # This bias carries a lane into its top bit exactly if the lane has more than half the votes.
-    # Setting the sign keeps the sum in range, and merely inverts the highest lane's outcome.
-    bias = F.expr(f"(32767 - votes div 2) * {_LANES} | shiftleft(1L, 63)")
-    biased = tallies.where("votes > 0").withColumn("bias", bias)
+    key, parts = [*_PLACE, *measures, "stretch"], range(bits // 64)
+    tallies = _tally_votes(rows, key, parts)
     majorities = {f"simhash_{part}": F.expr(_majority_bits(part)) for part in parts}
-    blocks = [
-        f"{2 * part + half << 32}L | shiftright(simhash_{part}, {32 * half}) & {2**32 - 1}"
+    blocks = (
+        f"xxhash64({part}, {first}, if((votes_{part} >> {first} & 65535) < {_TELLING_VOTES},"
+        f" simhash_{part}, simhash_{part} >> {first} & {2**32 - 1}))"
         for part in parts
-        for half in (0, 1)
-    ]
-    return biased.withColumns(majorities).selectExpr(
-        *_PLACE, *_DIGEST, "words", "stretch", f"array({', '.join(blocks)}) as blocks"
+        for first in (0, 32)
     )
+    prints = tallies.where("words > 0").withColumns(majorities)
+    return prints.select(*key, F.array(*map(F.expr, blocks)).alias("blocks"))
 
 
 def _tally_votes(rows: DataFrame, key: list[str], parts: range) -> DataFrame:
-    """Sum all `votes` of the words from each row's `start` on, and the `ayes` for each hash bit.
+    """Sum each lane's `votes` by the words from each row's `start` on, and each bit's `ayes`.
 
     A word has 1, 2, 4 or 8 votes by its length, since long words are the rare ones. A number has
     one, so that dates and counters hardly move the fingerprint of the line around them.
     """
-    seats, ballots = range(_ROW_WORDS), {}
-    for seat in seats:
-        word = f"word_{seat}"
+    seats = range(_ROW_WORDS)
+    words, hashes, ballots = {}, {}, {}
+    for seat, part in product(seats, parts):
+        word, hashed = f"word_{seat}", f"hash_{part}_{seat}"
+        words[word] = f"get(split, start + {seat})"
+        hashes[hashed] = f"xxhash64({part}, {word})"
+        one_block = f"shiftleft({_LANES >> 32}L, (bit_count({hashed}) & 1) << 5)"
+        lanes = f"if(words < {_SPARSE_WORDS}, {_LANES}, {one_block})"
+        ballots[f"lanes_{part}_{seat}"] = f"nvl2({word}, {lanes}, 0L)"
         ballots[f"doublings_{seat}"] = f"if({word} >= ':', least(octet_length({word}) >> 1, 3), 0)"
-        for part in parts:
-            ballots[f"hash_{part}_{seat}"] = f"nvl2({word}, xxhash64({part}, {word}), 0L)"
+    for step in (words, hashes, ballots):
+        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
 
-    def total(vote: str) -> Column:
-        weighted = (f"shiftleft({vote.format(seat=seat)}, doublings_{seat})" for seat in seats)
-        return F.sum(F.expr(" + ".join(weighted)))
+    def total(part: int, bit: int | None) -> Column:
+        ones = ("-1" if bit is None else f"hash_{part}_{seat} >> {bit}" for seat in seats)
+        cast = (f"({x} & lanes_{part}_{seat}) << doublings_{seat}" for seat, x in zip(seats, ones))
+        return F.sum(F.expr(" + ".join(f"({vote})" for vote in cast)))
 
-    ayes = (
-        total(f"hash_{part}_{{seat}} >> {bit} & {_LANES}").alias(f"ayes_{part}_{bit}")
-        for part in parts
-        for bit in range(16)
-    )
-    words = {f"word_{seat}": F.get("split", F.col("start") + seat) for seat in seats}
-    cast = rows.withColumns(words).withColumns({name: F.expr(ballots[name]) for name in ballots})
-    return cast.groupBy(*key).agg(total("nvl2(word_{seat}, 1, 0)").alias("votes"), *ayes)
+    votes = (total(part, None).alias(f"votes_{part}") for part in parts)
+    ayes = (total(part, bit).alias(f"ayes_{part}_{bit}") for part in parts for bit in range(16))
+    return rows.groupBy(*key).agg(*votes, *ayes)
 
 
 def _majority_bits(part: int) -> str:
-    """The top bits of all biased lanes, gathered in one long."""
+    """The 64 bits that have more than half of their votes, gathered in one long.
+
+    The bias carries a lane into its top bit exactly if it has that many. Setting the sign keeps the
+    sum in range, and merely inverts the highest lane's outcome.
+    """
+    full = 32767 * _LANES
+    bias = f"({full} - (votes_{part} >> 1 & {full}) | 1L << 63)"
     return " | ".join(
-        f"shiftleft(shiftright(bias + ayes_{part}_{bit}, 15) & {_LANES}, {bit})"
-        for bit in range(16)
+        f"(({bias} + ayes_{part}_{bit}) >> 15 & {_LANES}) << {bit}" for bit in range(16)
     )
 
 

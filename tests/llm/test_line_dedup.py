@@ -30,13 +30,17 @@ def simhash_blocks(spark, lines, bits):
     parts = F.array(*(F.xxhash64(F.lit(part), "word") for part in range(bits // 64)))
     hashes = dict(words.select("word", parts).collect())
 
-    def vote(word, bit):
-        weight = 1 if word < ":" else 2 ** min(len(word.encode()) // 2, 3)
-        return weight if hashes[word][bit // 64] >> bit % 64 & 1 else -weight
+    def votes(line, bit):
+        for word in line:
+            hashed = hashes[word][bit // 64] % 2**64
+            weight = 1 if word < ":" else 2 ** min(len(word.encode()) // 2, 3)
+            if len(line) < 12 or hashed.bit_count() % 2 == bit // 32 % 2:
+                yield weight if hashed >> bit % 64 & 1 else -weight
 
     def block(line, first):
-        bits = range(first, first + 32)
-        return first, *(sum(vote(word, bit) for word in line) > 0 for bit in bits)
+        is_telling = sum(map(abs, votes(line, first))) >= 20
+        start, size = (first, 32) if is_telling else (first - first % 64, 64)
+        return first, *(sum(votes(line, bit)) > 0 for bit in range(start, start + size))
 
     return {line: {block(line, first) for first in range(0, bits, 32)} for line in lines}
 
@@ -87,6 +91,15 @@ def test_texts_keep_their_other_lines_and_their_layout(spark):
     assert cleaned(spark, texts) == [texts[0], "\n---\nBody two.", "", None, ""]
 
 
+def test_most_lines_with_one_other_word_are_found_and_no_unrelated_ones(spark):
+    random = Random(7)
+    lines = [invented_words(random, random.randrange(12, 60)) for _ in range(500)]
+    changed = [edited(random, words, 1) for words in lines[:250]]
+    longer = [[*words, "additional"] for words in lines[250:]]
+    texts = cleaned(spark, list(map(" ".join, lines + changed + longer)))
+    assert all(texts[:500]) and texts[500:750].count("") > 180 and texts[750:].count("") > 245
+
+
 def test_letters_beyond_the_basic_plane_tell_lines_apart(spark):
     assert cleaned(spark, ["a 𠀀", "a 𠀁", "a😀𠀀"]) == ["a 𠀀", "a 𠀁", ""]
 
