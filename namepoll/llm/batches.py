@@ -19,6 +19,7 @@ Columns = Mapping[str, object]
 
 # NumPy needs some 30 bytes of working memory for a byte of text, so text is taken in small bites.
 BITE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Elements of a summed array that travel as one row.
 _BLOCK = 1 << 16
@@ -26,8 +27,12 @@ _BLOCK = 1 << 16
 _supplied_applications: set[str] = set()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library where it is not installed, and spare their memory.
+
+    Unless the session has chosen a size for Arrow batches, a small one is set.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(8 * BITE_BYTES)))
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
     if context.applicationId in _supplied_applications or not package.is_dir():
@@ -60,7 +65,7 @@ def map_bites(
     rows: DataFrame, column: str, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply `compute` to every bite of the rows. It returns the columns of `schema` by name."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +82,7 @@ def map_groups(
     schema: str,
 ) -> DataFrame:
     """Stream each group's batches through `compute`, which yields the columns of `schema`."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +102,7 @@ def sum_arrays(
     Each task sums its own bites, and the tasks' sums are added block by block across the cluster.
     Only one array per name is collected, whatever the size of the input.
     """
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = "name string, start long, numbers binary"
     layout = arrow_schema(schema)
 

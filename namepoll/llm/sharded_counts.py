@@ -26,8 +26,8 @@ from namepoll.llm.batches import (
     bites,
     map_bites,
     map_groups,
+    prepare_workers,
     run_starts,
-    supply_library,
 )
 from namepoll.sources.scratch import store_outcome, store_with_ids
 
@@ -88,7 +88,7 @@ def count_keys(texts: DataFrame, size: int, keys_of: KeysOf, packing: Packing) -
 
     Beside `packed`, each stored shard tells its `distinct_keys` and their `total` count.
     """
-    supply_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     shard_count = max(1, math.ceil(size / _TEXT_BYTES_PER_SHARD))
     parcel_schema = "shard int, keys binary, counts binary"
     layout = arrow_schema(parcel_schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepoll.llm.batches import BITE_BYTES, Columns, arrow_schema, map_bites, supply_library
+from namepoll.llm.batches import BITE_BYTES, Columns, arrow_schema, map_bites, prepare_workers
 from namepoll.llm.rows import counted, one_per_id
 from namepoll.llm.warc_format import (
     BLANK_LINE,
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A damaged record keeps its row, with a null payload and one of these in `error`: `truncated`,
     `missing segment`, `conflicting segments`, `wrong total length`, `broken framing`.
     """
-    supply_library(spark)
+    prepare_workers(spark)
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     pieces = reader.text(path, lineSep=BLANK_LINE.decode()).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")
