@@ -64,13 +64,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = store(pieces)
     slots = list(_slots(best_two_fit(dict(pieces.groupBy("length").count().collect()), capacity)))
     plan = broadcast_if_small(pieces.sparkSession.createDataFrame(slots, _SLOTS), len(slots))
-    ranked = number_rows(pieces, ["length"], ["doc_id", "piece"], "rank")
+    key = ["doc_id", "piece"]
+    ranked = number_rows(pieces.select(*key, "length"), ["length"], key, "rank")
     placed = ranked.join(plan, "length").where("rank >= first_rank and rank < end_rank")
-    return placed.selectExpr(
-        *pieces.columns,
+    places = placed.selectExpr(
+        *key,
         "first_sequence + (rank - first_rank) div copies as sequence_id",
         "base + (rank - first_rank) % copies * length as offset",
     )
+    return pieces.join(places.hint("shuffle_hash"), key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
