@@ -128,7 +128,8 @@ def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
         for part in parts
         for first in (0, 32)
     )
-    prints = tallies.where("words > 0").withColumns(majorities)
+    # A filter on `words` would be pushed down, and normalise every line a second time.
+    prints = tallies.where("votes_0 > 0").withColumns(majorities)
     return prints.select(*key, F.array(*map(F.expr, blocks)).alias("blocks"))
 
 
@@ -139,25 +140,27 @@ def _tally_votes(rows: DataFrame, key: list[str], parts: range) -> DataFrame:
     one, so that dates and counters hardly move the fingerprint of the line around them.
     """
     seats = range(_ROW_WORDS)
-    words, hashes, ballots = {}, {}, {}
+    words, hashes, masks, ballots = {}, {}, {}, {}
     for seat, part in product(seats, parts):
-        word, hashed = f"word_{seat}", f"hash_{part}_{seat}"
+        word, hashed, mask = f"word_{seat}", f"hash_{part}_{seat}", f"mask_{part}_{seat}"
         words[word] = f"get(split, start + {seat})"
-        hashes[hashed] = f"xxhash64({part}, {word})"
-        one_block = f"shiftleft({_LANES >> 32}L, (bit_count({hashed}) & 1) << 5)"
-        lanes = f"if(words < {_SPARSE_WORDS}, {_LANES}, {one_block})"
-        ballots[f"lanes_{part}_{seat}"] = f"nvl2({word}, {lanes}, 0L)"
+        hashes[hashed] = f"xxhash64(hash_{part - 1}_{seat})" if part else f"xxhash64({word})"
+        one_block = f"{2**32 - 1} << ((bit_count({hashed}) & 1) << 5)"
+        masks[mask] = f"if({word} is null, 0L, if(words < {_SPARSE_WORDS}, -1L, {one_block}))"
+        ballots[f"ballot_{part}_{seat}"] = f"{hashed} & {mask}"
         ballots[f"doublings_{seat}"] = f"if({word} >= ':', least(octet_length({word}) >> 1, 3), 0)"
-    for step in (words, hashes, ballots):
-        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
+    for step in (words, hashes, masks, ballots):
+        rows = rows.selectExpr("*", *(f"{value} as {name}" for name, value in step.items()))
 
-    def total(part: int, bit: int | None) -> Column:
-        ones = ("-1" if bit is None else f"hash_{part}_{seat} >> {bit}" for seat in seats)
-        cast = (f"({x} & lanes_{part}_{seat}) << doublings_{seat}" for seat, x in zip(seats, ones))
-        return F.sum(F.expr(" + ".join(f"({vote})" for vote in cast)))
+    def total(bits: str, bit: int) -> Column:
+        cast = (f"(({bits}_{seat} >> {bit} & {_LANES}) << doublings_{seat})" for seat in seats)
+        return F.sum(F.expr(" + ".join(cast)))
 
-    votes = (total(part, None).alias(f"votes_{part}") for part in parts)
-    ayes = (total(part, bit).alias(f"ayes_{part}_{bit}") for part in parts for bit in range(16))
+    votes = (total(f"mask_{part}", 0).alias(f"votes_{part}") for part in parts)
+    ayes = (
+        total(f"ballot_{part}", bit).alias(f"ayes_{part}_{bit}")
+        for part, bit in product(parts, range(16))
+    )
     return rows.groupBy(*key).agg(*votes, *ayes)
 
 

@@ -27,8 +27,8 @@ def word_edits(first, second):
 def simhash_blocks(spark, lines, bits):
     """Each line's set of blocks. Only the words' hashes are taken from Spark."""
     words = frame_of(spark, [(word,) for word in set().union(*lines)], "word string")
-    parts = F.array(*(F.xxhash64(F.lit(part), "word") for part in range(bits // 64)))
-    hashes = dict(words.select("word", parts).collect())
+    parts = [F.xxhash64("word"), F.xxhash64(F.xxhash64("word"))]
+    hashes = dict(words.select("word", F.array(*parts)).collect())
 
     def votes(line, bit):
         for word in line:
