@@ -4,14 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.scoring import geometric_mean, log_scaled
-from namepoll.operators.traffic import Traffic, only_eligible, requested_pairs
+from namepoll.operators.skew import fits_broadcast
+from namepoll.operators.traffic import NAME, Traffic, only_eligible, requested_pairs
 from namepoll.rules import SLOTS_PER_DAY
 
 PREFERENCE_COLUMNS = ["pdate", "domain", "ip", "req", "nor_ad", "nor_cnt", "mean"]
 
 
 def eligible_pairs(traffic: Traffic, *measures: Column) -> DataFrame:
-    """The `requested_pairs` whose name stands on their day."""
+    """The `requested_pairs` whose name stands on their day.
+
+    If those names are few, they filter the traffic before it is shuffled. Otherwise they are joined
+    to the pairs, which are far fewer than the rows of the traffic.
+    """
+    if fits_broadcast(traffic.eligible.count()):
+        names = F.broadcast(traffic.eligible.select(*NAME))
+        access, slots = only_eligible(traffic.access, names), only_eligible(traffic.slots, names)
+        return requested_pairs(access, slots, *measures)
     requested = requested_pairs(traffic.access, traffic.slots, *measures)
     return only_eligible(requested, traffic.eligible)
 

@@ -45,9 +45,14 @@ def with_day_totals(rows: DataFrame, *totals: Column, of: DataFrame | None = Non
     return rows.join(F.broadcast(per_day), "pdate", "left")
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether this many rows of short keys may be broadcast."""
+    return row_count <= _BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast if the counted rows are few; else leave the join to shuffle."""
-    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
 def split_hot_groups(
