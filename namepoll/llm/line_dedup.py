@@ -1,37 +1,41 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in a task.
+"""Removing lines that repeat across a corpus, exactly or with small changes, in plain DataFrames.
 
-1. Lines are normalised to lower-case words of letters and digits, and equal ones are merged.
-2. Each distinct line's SimHash is cut into blocks of 32 bits. Two fingerprints that differ in
-   fewer bits than there are blocks must agree in a whole block. In all but short lines a word
-   votes on only half of the blocks, so that a changed word tends to leave another one intact.
-3. Lines that share a block are linked if their edit similarity, counted in words, is high enough.
+1. Lines are reduced to their lower-case words, and equal ones are merged by a digest.
+2. Each distinct line is filed under its rarest phrases of three words. An edit spoils at most three
+   phrases, so with one phrase more than the allowed edits can spoil, any two lines that are alike
+   are both filed under the rarest phrase that they have in common. No such pair is missed.
+3. Lines that share a phrase are linked if their edit similarity, counted in words, is high enough.
 4. Of each connected group, only the first occurrence by document and line number stays.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
+from functools import partial, reduce
+from math import log2
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namepoll.llm.rows import counted, one_per_id, unused_name
+from namepoll.llm.rows import counted, in_fold, one_per_id, unused_name
 from namepoll.operators.graphs import connected_components
-from namepoll.operators.skew import tiled_join
-from namepoll.sources.scratch import store, store_outcome
+from namepoll.operators.skew import look_up, tiled_join
+from namepoll.sources.scratch import store, store_outcome, store_with_ids
 
-# The votes on a hash's 64 bits are summed four at a time, in the 16-bit lanes of a long. So that no
-# lane overflows, a very long line gets one fingerprint for each stretch of words.
-_LANES = 0x0001_0001_0001_0001
-_STRETCH_WORDS = 4000
+# One mask for each place in a phrase, so that the order of its words changes its hash.
+_PLACE_MASKS = (0, 0x155_5555_5555, 0x333_3333_3333)
+_HASH_BITS = 42
 
-# From this length on, each word of a line votes on just one of the two blocks in every 64 bits.
-_SPARSE_WORDS = 12
-# A block with fewer votes would bring unrelated lines together, so its twin must agree as well.
-_TELLING_VOTES = 20
+# How common words and phrases are is estimated from one document in so many, for words in so many
+# buckets. The estimates only arrange the work: the result is the same whatever they are.
+_ESTIMATE_FOLDS = 32
+_WORD_BUCKETS = 2**15
 
-# Words that vote from one row, since updating the sums costs more than working out a vote.
-_ROW_WORDS = 4
+# Phrases are shuffled in so many turns, of which only one takes disk space at a time.
+_TURNS = 4
+
+# The longs of a bitmap in which each of a line's words sets one bit.
+_BITMAP = [f"bitmap_{part}" for part in range(4)]
 
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "check"]
@@ -39,17 +43,13 @@ _DIGEST = ["digest", "check"]
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines are alike if at most 100 - `percent` per cent of the longer one's words need an edit.
-
-    `simhash_bits` is a multiple of 64. More bits mean more blocks, and so find more distant pairs.
-    """
+    """Lines are alike if at most 100 - `percent` per cent of the longer one's words need edits."""
 
     percent: int = 80
-    simhash_bits: int = 128
 
     def __post_init__(self):
-        if self.simhash_bits <= 0 or self.simhash_bits % 64:
-            raise ValueError("simhash_bits must be a positive multiple of 64")
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must be from 1 to 100")
 
 
 def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -61,17 +61,10 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
 
     def find() -> DataFrame:
         texts = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-        prints = store(_fingerprints(texts, rules.simhash_bits))
-        occurrences = prints.where("stretch = 0").select(*_DIGEST, F.struct(*_PLACE).alias("line"))
-        firsts = occurrences.groupBy(*_DIGEST).agg(
-            F.min("line").alias("first"), F.count("*").alias("copies")
-        )
-        repeated = counted(firsts.where("copies > 1"))
-        marked = prints.withColumn("line", F.struct(*_PLACE)).join(repeated, _DIGEST, "left")
-        is_copy = F.coalesce(F.col("line") != F.col("first"), F.lit(False))
-
-        roots = connected_components(_links(marked.where(~is_copy), texts, rules.percent))
-        copies = marked.where(is_copy & (F.col("stretch") == 0)).select("line", "first")
+        lines = store_outcome(docs.sparkSession, partial(_filed_lines, texts, rules.percent))
+        links = _links(lines.where("phrases is not null"), texts, rules.percent)
+        roots = connected_components(links)
+        copies = lines.where("line != first").select("line", "first")
         traced = copies.join(roots.withColumnRenamed("node", "first"), "first", "left")
         removed = roots.union(traced.select("line", F.coalesce("root", "first")))
         return removed.selectExpr(
@@ -112,115 +105,181 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
 
 
-def _fingerprints(texts: DataFrame, bits: int) -> DataFrame:
-    """Per line and stretch: a 96-bit digest of the line, its `words` and the SimHash `blocks`."""
-    lines = _lines(texts).select(*_PLACE, _words_of(F.col("raw")).alias("split"))
-    measures = {"digest": F.xxhash64("split"), "check": F.hash("split"), "words": F.size("split")}
-    starts = F.expr(f"explode_outer(sequence(0, greatest(words - 1, 0), {_ROW_WORDS}))")
-    rows = lines.withColumns(measures).withColumn("start", starts)
-    rows = rows.withColumn("stretch", F.expr(f"int(start div {_STRETCH_WORDS})"))
-    key, parts = [*_PLACE, *measures, "stretch"], range(bits // 64)
-    tallies = _tally_votes(rows, key, parts)
-    majorities = {f"simhash_{part}": F.expr(_majority_bits(part)) for part in parts}
-    blocks = (
-        f"xxhash64({part}, {first}, if((votes_{part} >> {first} & 65535) < {_TELLING_VOTES},"
-        f" simhash_{part}, simhash_{part} >> {first} & {2**32 - 1}))"
-        for part in parts
-        for first in (0, 32)
+def _filed_lines(texts: DataFrame, percent: int) -> DataFrame:
+    """Each `line` that has `copies`, with the `first` of them, or shares `phrases` with another."""
+    prints = store_with_ids(_fingerprints(texts, percent), "id")
+    prints = prints.withColumn("line", F.struct(*_PLACE))
+    firsts = prints.groupBy(_DIGEST).agg(F.min("line").alias("first"), F.count("*").alias("copies"))
+    marked = prints.join(counted(firsts.where("copies > 1")), _DIGEST, "left")
+    allows_an_edit = f"(words + 1L) * {100 - percent} >= 100"
+    distinct = marked.where("first is null or line = first").where(allows_an_edit)
+    shared = _sharing_phrases(distinct).groupBy("id").agg(F.collect_list("phrase").alias("phrases"))
+    lines = marked.select("id", "line", "words", "first", "copies").join(shared, "id", "left")
+    return lines.where("copies is not null or phrases is not null")
+
+
+def _fingerprints(texts: DataFrame, percent: int) -> DataFrame:
+    """Per line with words: a 96-bit digest, the number of `words` and the rarest `phrases`."""
+    # A filter on the words would be pushed down, and normalise every line a second time.
+    lines = _lines(texts).where(F.col("raw").rlike(r"[\p{L}\p{M}\p{N}]"))
+    lines = lines.select(*_PLACE, _words_of(F.col("raw")).alias("split"))
+    return lines.select(
+        *_PLACE,
+        F.xxhash64("split").alias("digest"),
+        F.hash("split").alias("check"),
+        F.size("split").alias("words"),
+        _rarest_phrases(F.col("split"), _commonness(texts), percent).alias("phrases"),
     )
-    # A filter on `words` would be pushed down, and normalise every line a second time.
-    prints = tallies.where("votes_0 > 0").withColumns(majorities)
-    return prints.select(*key, F.array(*map(F.expr, blocks)).alias("blocks"))
 
 
-def _tally_votes(rows: DataFrame, key: list[str], parts: range) -> DataFrame:
-    """Sum each lane's `votes` by the words from each row's `start` on, and each bit's `ayes`.
+def _bucket(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(_WORD_BUCKETS - 1)
 
-    A word has 1, 2, 4 or 8 votes by its length, since long words are the rare ones. A number has
-    one, so that dates and counters hardly move the fingerprint of the line around them.
-    """
-    seats = range(_ROW_WORDS)
-    words, hashes, masks, ballots = {}, {}, {}, {}
-    for seat, part in product(seats, parts):
-        word, hashed, mask = f"word_{seat}", f"hash_{part}_{seat}", f"mask_{part}_{seat}"
-        words[word] = f"get(split, start + {seat})"
-        hashes[hashed] = f"xxhash64(hash_{part - 1}_{seat})" if part else f"xxhash64({word})"
-        one_block = f"{2**32 - 1} << ((bit_count({hashed}) & 1) << 5)"
-        masks[mask] = f"if({word} is null, 0L, if(words < {_SPARSE_WORDS}, -1L, {one_block}))"
-        ballots[f"ballot_{part}_{seat}"] = f"{hashed} & {mask}"
-        ballots[f"doublings_{seat}"] = f"if({word} >= ':', least(octet_length({word}) >> 1, 3), 0)"
-    for step in (words, hashes, masks, ballots):
-        rows = rows.selectExpr("*", *(f"{value} as {name}" for name, value in step.items()))
-
-    def total(bits: str, bit: int) -> Column:
-        cast = (f"(({bits}_{seat} >> {bit} & {_LANES}) << doublings_{seat})" for seat in seats)
-        return F.sum(F.expr(" + ".join(cast)))
-
-    votes = (total(f"mask_{part}", 0).alias(f"votes_{part}") for part in parts)
-    ayes = (
-        total(f"ballot_{part}", bit).alias(f"ayes_{part}_{bit}")
-        for part, bit in product(parts, range(16))
-    )
-    return rows.groupBy(*key).agg(*votes, *ayes)
 
+def _commonness(texts: DataFrame) -> list[int]:
+    """For each bucket of words, about how often they occur, on a logarithmic scale."""
+    lines = _lines(texts.where(in_fold("doc_id", _ESTIMATE_FOLDS, 0)))
+    words = lines.select(F.explode(_words_of(F.col("raw"))).alias("word"))
+    counts = dict(words.groupBy(_bucket(F.col("word"))).count().collect())
+    return [round(2 * log2(1 + counts.get(bucket, 0))) for bucket in range(_WORD_BUCKETS)]
 
-def _majority_bits(part: int) -> str:
-    """The 64 bits that have more than half of their votes, gathered in one long.
 
-    The bias carries a lane into its top bit exactly if it has that many. Setting the sign keeps the
-    sum in range, and merely inverts the highest lane's outcome.
+def _rarest_phrases(words: Column, commonness: list[int], percent: int) -> Column:
+    """The keys of so many of a line's phrases that every line alike to it has one of them too.
+
+    Phrases may reach over the line's ends, so n words have n + width - 1 of them. Of these, a line
+    that is alike lacks at most width * n * (100 - percent) / 100, be it shorter or longer. Phrases
+    are narrower where that could be all. A key's high bits sum the commonness of its words, so that
+    all lines rank phrases in the same way.
     """
-    full = 32767 * _LANES
-    bias = f"({full} - (votes_{part} >> 1 & {full}) | 1L << 63)"
-    return " | ".join(
-        f"(({bias} + ayes_{part}_{bit}) >> 15 & {_LANES}) << {bit}" for bit in range(16)
-    )
+    width = min(len(_PLACE_MASKS), 100 // max(100 - percent, 1))
+    shift = _HASH_BITS + 2
+    # As one text, the list reaches Spark in a single call, and is folded into a constant there.
+    levels = F.split(F.lit(",".join(map(str, commonness))), ",").cast("array<long>")
+    margin = F.array_repeat(F.lit(max(commonness) + 4 << shift), width - 1)
 
+    def code(word: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+        return F.shiftleft(levels[_bucket(word)], shift).bitwiseOR(hashed)
 
-def _links(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Enough verified pairs `a, b` to connect all similar lines that share a block.
+    def keys(codes: Column) -> Column:
+        def key(start: Column) -> Column:
+            later = (codes[start + at].bitwiseXOR(_PLACE_MASKS[at]) for at in range(1, width))
+            # An array that cannot hold nulls is sorted without boxing.
+            return F.coalesce(reduce(add, later, codes[start]), F.lit(0))
 
-    A block's lines are first held against one that is drawn in proportion to its copies, which
+        return F.transform(F.sequence(F.lit(0), F.size(codes) - width), key)
+
+    phrases = _once(F.concat(margin, F.transform(words, code), margin), keys)
+    spoiled = F.floor(F.size(words).cast("long") * width * (100 - percent) / 100)
+    return F.array_distinct(F.slice(F.sort_array(phrases), 1, spoiled.cast("int") + 1))
+
+
+def _links(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Enough verified pairs `a, b` to connect all similar lines.
+
+    A phrase's lines are first held against one that is drawn in proportion to its copies, which
     settles a crowd of variants in linear time. Only those unlike it are compared with the rest.
     """
-    postings = distinct.selectExpr(
-        "line", "words", "coalesce(copies, 1) as copies", "explode(blocks) as block"
+    members = lines.select("id", "copies", F.explode("phrases").alias("phrase"))
+    spelled = _spelled(lines, texts)
+    lot = F.expr(f"-ln((hash(id) + {2**31 + 1}) / {2**32}) / coalesce(copies, 1)")
+    heads = members.groupBy("phrase").agg(
+        F.min_by("id", lot).alias("other_id"), F.count("*").alias("lines")
     )
-    crowds = counted(postings.groupBy("block").count().where("count > 1").select("block"))
-    members = store(postings.join(crowds, "block", "left_semi"))
-    spelled = _spelled(members, texts)
-    lot = F.expr(f"-ln((hash(line) + {2**31 + 1}) / {2**32}) / copies")
-    heads = members.groupBy("block").agg(F.min(F.struct(lot, "line", "words")).alias("head"))
-    heads = counted(heads.selectExpr("block", "head.line as other", "head.words as other_words"))
-    followers = members.join(heads, "block").where("line != other")
+    followers = look_up(members, heads, ["phrase"]).where("id != other_id")
+    followers = store(followers.drop("copies"))
     direct = store(_similar(followers, spelled, percent))
 
-    is_link = (F.col("a") == F.least("line", "other")) & (F.col("b") == F.greatest("line", "other"))
-    strays = followers.join(direct, is_link, "left_anti").select("block", "line", "words")
-    peers = followers.selectExpr("block", "line as other", "words as other_words")
-    meetings = tiled_join(store(strays), peers, ["block"], "line").where("line != other")
-    return direct.union(_similar(meetings, spelled, percent))
+    rest = followers.where("lines > 2").join(direct, ["id", "other_id"], "left")
+    rest = store(rest.select("phrase", "id", F.col("a").isNull().alias("is_stray")))
+    indirect = _similar(_stray_meetings(rest, spelled, percent), spelled, percent)
+    return direct.union(indirect).select("a", "b")
+
+
+def _sharing_phrases(lines: DataFrame) -> DataFrame:
+    """Each `phrase` under which several lines are filed, with the `id` of each."""
+    postings = lines.select("doc_id", "id", F.explode("phrases").alias("phrase"))
+    # A phrase that is seen to be crowded needs no count, so its lines need not meet in one task.
+    seen = postings.where(in_fold("doc_id", _ESTIMATE_FOLDS, 0)).groupBy("phrase").count()
+    postings = postings.join(counted(seen.where("count > 3")), "phrase", "left")
+    salt = F.when(F.col("count").isNotNull(), F.col("id")).alias("salt")
+    postings = postings.select("phrase", "id", salt)
+    holders = F.count("*").over(Window.partitionBy("phrase", "salt"))
+
+    def shared(turn: int) -> DataFrame:
+        due = postings.where(F.col("phrase") % _TURNS == turn).withColumn("holders", holders)
+        return store(due.where("holders > 1 or salt is not null").drop("holders", "salt"))
+
+    return reduce(DataFrame.union, map(shared, range(_TURNS)))
 
 
 def _spelled(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `signs` of the given lines, fetched from their documents."""
-    wanted = counted(members.select("line.*").distinct())
-    lines = _lines(texts.join(wanted, "doc_id", "left_semi")).join(wanted, _PLACE, "left_semi")
-    signs = _spelling(_words_of(F.col("raw"))).alias("signs")
-    return store(lines.select(F.struct(*_PLACE).alias("line"), signs))
+    """The `signs` and the bitmap of the given lines, fetched from their documents."""
+    wanted = members.select("line.*", "id", "words")
+    wanted = wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("line_no", "id", "words")).alias("wanted")
+    )
 
+    def pick(lines: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("raw", lines[line.line_no]))
 
-def _similar(meetings: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs `a < b` among `line, other` whose edit similarity is high enough."""
-    close = meetings.where(
-        f"100L * least(words, other_words) >= {percent}L * greatest(words, other_words)"
+    def set_bit(part: int, bits: Column, bit: Column) -> Column:
+        marked = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        return F.when(F.shiftright(bit, 6) == part, marked).otherwise(bits)
+
+    lines = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    lines = lines.select("doc_id", F.inline(_once(F.split("text", "\n"), pick)))
+    lines = lines.withColumn("split", _words_of(F.col("raw")))
+    bits = F.transform("split", lambda word: F.pmod(F.hash(word), 64 * len(_BITMAP)))
+    bitmap = (
+        F.aggregate("bits", F.lit(0).cast("long"), partial(set_bit, part)).alias(name)
+        for part, name in enumerate(_BITMAP)
     )
-    ends = [F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")]
-    pairs = close.select(*ends).distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(spelled.selectExpr(f"line as {end}", f"signs as {end}_signs"), end)
-    edits = f"int(greatest(length(a_signs), length(b_signs)) * {100 - percent}L div 100)"
-    return pairs.where(f"levenshtein(a_signs, b_signs, {edits}) >= 0").select("a", "b")
+    line, signs = F.struct(*_PLACE).alias("line"), _spelling(F.col("split")).alias("signs")
+    return store(lines.withColumn("bits", bits).select("id", line, "words", signs, *bitmap))
+
+
+def _stray_meetings(members: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """The pairs `id, other_id` of a stray and another of a phrase's lines that may be alike."""
+    unsettled = members.where("is_stray").select("phrase").distinct()
+    members = look_up(members, unsettled, ["phrase"], "left_semi")
+    members = store(members.join(spelled.drop("line", "signs"), "id"))
+    peers = _as_other(members).withColumnRenamed("other_phrase", "phrase")
+    meetings = tiled_join(members.where("is_stray"), peers, ["phrase"], "id")
+    return meetings.where("not other_is_stray or id < other_id").where(_may_be_alike(percent))
+
+
+def _similar(meetings: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs `id, other_id` that are similar enough, with their places `a, b`."""
+    pairs = meetings.select("id", "other_id").distinct()
+    pairs = pairs.join(spelled, "id").join(_as_other(spelled), "other_id")
+    is_alike = F.expr(f"levenshtein(signs, other_signs, {_allowed_edits(percent)}) >= 0")
+    alike = pairs.where(_may_be_alike(percent) & is_alike)
+    return alike.selectExpr("id", "other_id", "line as a", "other_line as b")
+
+
+def _as_other(lines: DataFrame) -> DataFrame:
+    return lines.toDF(*(f"other_{name}" for name in lines.columns))
+
+
+def _allowed_edits(percent: int) -> str:
+    return f"int(greatest(words, other_words) * {100 - percent}L div 100)"
+
+
+def _may_be_alike(percent: int) -> Column:
+    """Whether a lower bound of a pair's edits is allowed.
+
+    A bit that only one line has stands for a word of it that must be replaced or deleted. If that
+    line is the shorter, the words that it falls short by must be inserted as well.
+    """
+
+    def least_edits(own: str, other: str) -> str:
+        missing = " + ".join(f"bit_count({own}{name} & ~{other}{name})" for name in _BITMAP)
+        return f"{missing} + greatest({other}words - {own}words, 0)"
+
+    edits = f"greatest({least_edits('', 'other_')}, {least_edits('other_', '')})"
+    return F.expr(f"{edits} <= {_allowed_edits(percent)}")
 
 
 def _spelling(words: Column) -> Column:

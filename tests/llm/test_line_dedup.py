@@ -1,14 +1,14 @@
-"""Fuzzy line removal against fingerprints and edit distances worked out in plain Python."""
+"""Fuzzy line removal against the edit distances of all pairs, worked out in plain Python."""
 
 from itertools import combinations
 from random import Random
 
+import pytest
 import regex
-from pyspark.sql import functions as F
 
 from namepoll.llm.line_dedup import LineRules, drop_repeated_lines, repeated_lines
 from tests.llm.support import ODD_TEXTS, edited, invented_words, smallest_connected, texts_frame
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows
 
 
 def normalised(line):
@@ -24,25 +24,13 @@ def word_edits(first, second):
     return row[-1]
 
 
-def simhash_blocks(spark, lines, bits):
-    """Each line's set of blocks. Only the words' hashes are taken from Spark."""
-    words = frame_of(spark, [(word,) for word in set().union(*lines)], "word string")
-    parts = [F.xxhash64("word"), F.xxhash64(F.xxhash64("word"))]
-    hashes = dict(words.select("word", F.array(*parts)).collect())
-
-    def votes(line, bit):
-        for word in line:
-            hashed = hashes[word][bit // 64] % 2**64
-            weight = 1 if word < ":" else 2 ** min(len(word.encode()) // 2, 3)
-            if len(line) < 12 or hashed.bit_count() % 2 == bit // 32 % 2:
-                yield weight if hashed >> bit % 64 & 1 else -weight
-
-    def block(line, first):
-        is_telling = sum(map(abs, votes(line, first))) >= 20
-        start, size = (first, 32) if is_telling else (first - first % 64, 64)
-        return first, *(sum(votes(line, bit)) > 0 for bit in range(start, start + size))
-
-    return {line: {block(line, first) for first in range(0, bits, 32)} for line in lines}
+def reworded(random, words, edits, vocabulary):
+    """The words after some insertions, deletions and replacements."""
+    words = list(words)
+    for _ in range(edits):
+        at, (cut, added) = random.randrange(len(words) + 1), random.choice([(0, 1), (1, 0), (1, 1)])
+        words[at : at + cut] = random.choices(vocabulary, k=added)
+    return words
 
 
 def cleaned(spark, texts):
@@ -53,7 +41,7 @@ def test_all_but_the_first_of_each_connected_group_go(strained_spark):
     random, rules = Random(5), LineRules()
     bases = [invented_words(random, random.randrange(3, 60)) for _ in range(12)]
     made = [edited(random, random.choice(bases), random.randrange(3)) for _ in range(150)]
-    # The same words in another order share every block, but only some orders are alike.
+    # The same words in another order have the same bitmap, but only some orders are alike.
     shuffled = [random.sample(bases[0], len(bases[0])) for _ in range(4)]
     made += [order[turn:] + order[:turn] for order in shuffled for turn in range(0, 12, 2)]
     random.shuffle(made)
@@ -67,11 +55,10 @@ def test_all_but_the_first_of_each_connected_group_go(strained_spark):
         if normalised(line)
     }
     firsts = {line: place for place, line in reversed(places.items())}
-    blocks = simhash_blocks(strained_spark, firsts, rules.simhash_bits)
     fuzzy = [
         (firsts[a], firsts[b])
         for a, b in combinations(firsts, 2)
-        if blocks[a] & blocks[b] and 5 * word_edits(a, b) <= max(len(a), len(b))
+        if 5 * word_edits(a, b) <= max(len(a), len(b))
     ]
     roots = smallest_connected(places, fuzzy + [(at, firsts[line]) for at, line in places.items()])
     found = repeated_lines(texts_frame(strained_spark, texts), rules)
@@ -79,6 +66,45 @@ def test_all_but_the_first_of_each_connected_group_go(strained_spark):
     assert len(fuzzy) > 50
 
 
+@pytest.mark.parametrize("percent", [80, 60, 40])
+def test_the_groups_are_those_of_comparing_all_pairs(spark, percent):
+    random, lines = Random(percent), []
+    vocabulary = invented_words(random, 60) + ["the", "of"] * 10
+    for length in range(1, 41):
+        base = random.choices(vocabulary, k=length)
+        edits = length * (100 - percent) // 100
+        lines += [base, *(reworded(random, base, edits + more, vocabulary) for more in range(4))]
+    lines = {(key, 0): line for key, line in enumerate(filter(None, lines))}
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(lines.items(), 2)
+        if 100 * word_edits(first, second) <= (100 - percent) * max(len(first), len(second))
+    ]
+    roots = smallest_connected(lines, links)
+    found = repeated_lines(texts_frame(spark, map(" ".join, lines.values())), LineRules(percent))
+    assert_same_rows(found.collect(), [(*at, *root) for at, root in roots.items() if at != root])
+
+
+def test_evenly_spread_edits_are_found_up_to_the_limit_and_not_beyond(spark):
+    random = Random(9)
+    lines = [invented_words(random, length) for length in range(5, 105)]
+
+    def every_fifth(words, new):
+        return [new if place % 5 == 4 else word for place, word in enumerate(words)]
+
+    within = [every_fifth(words, "1") for words in lines]
+    beyond = [["2", *every_fifth(words, "2")[1:]] for words in lines]
+    texts = list(map(" ".join, lines + beyond + within))
+    assert cleaned(spark, texts) == texts[:200] + [""] * 100
+
+
+def test_a_crowd_of_variants_leaves_its_first_line(spark):
+    random = Random(10)
+    words = invented_words(random, 20)
+    texts = list(map(" ".join, [words, *(edited(random, words, 4) for _ in range(600))]))
+    assert cleaned(spark, texts) == [texts[0]] + [""] * 600
+
+
 def test_texts_keep_their_other_lines_and_their_layout(spark):
     notice = "Posted by the editorial office on {} March {}, all rights reserved by their owners"
     texts = [
@@ -91,13 +117,13 @@ def test_texts_keep_their_other_lines_and_their_layout(spark):
     assert cleaned(spark, texts) == [texts[0], "\n---\nBody two.", "", None, ""]
 
 
-def test_most_lines_with_one_other_word_are_found_and_no_unrelated_ones(spark):
+def test_all_lines_with_one_other_word_are_found_and_no_unrelated_ones(spark):
     random = Random(7)
     lines = [invented_words(random, random.randrange(12, 60)) for _ in range(500)]
     changed = [edited(random, words, 1) for words in lines[:250]]
     longer = [[*words, "additional"] for words in lines[250:]]
     texts = cleaned(spark, list(map(" ".join, lines + changed + longer)))
-    assert all(texts[:500]) and texts[500:750].count("") > 180 and texts[750:].count("") > 245
+    assert all(texts[:500]) and texts[500:] == [""] * 500
 
 
 def test_letters_beyond_the_basic_plane_tell_lines_apart(spark):
