@@ -55,6 +55,7 @@ _MARKUP = re.compile(
 _ABSURD_REFERENCE = re.compile("&#[0-9]{1000,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9a-f]*\d[0-9a-f]*\b|\d{3,}")
+_LABEL = re.compile(r"[\w ]{1,20}")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A container scores its own prose, twice if that has a title, and this part of its children's
@@ -88,6 +89,7 @@ class Block(NamedTuple):
     text: str
     owner: Container
     is_heading: bool
+    is_loose: bool
 
 
 class Page:
@@ -119,17 +121,24 @@ class Page:
         return best.path
 
     def blocks_at(self, path: str, shunned: Collection[str] = ()) -> list[Block]:
-        """The blocks of the best container with this path and of its siblings of the same kind.
+        """The blocks of all containers with this path, in page order.
 
-        Furniture and menus are left out, and so are the containers with `shunned` paths.
+        Furniture and menus are left out, and so are the containers with `shunned` paths. Beside
+        prose, a mere label in an element without class or id counts as furniture too.
         """
         found = [box for box in self.containers if box.path == path and not box.is_excluded]
         if not found:
             return []
         best = max(found, key=lambda box: box.score)
-        alike = [box for box in found if box.parent is best.parent and box.label == best.label]
-        blocks = self._kept(alike if best.label or best.tag == "section" else [best])
-        return [block for block in blocks if block.owner.path not in shunned]
+        if not self._is_mere_label(best):
+            found = [box for box in found if not self._is_mere_label(box)]
+        return [block for block in self._kept(found) if block.owner.path not in shunned]
+
+    def _is_mere_label(self, box: Container) -> bool:
+        """Whether a nameless container has just a few loose words: no paragraph, no sentence."""
+        if box.label or box.tag == "section" or len(blocks := self._kept([box])) != 1:
+            return False
+        return blocks[0].is_loose and bool(_LABEL.fullmatch(blocks[0].text))
 
     def _kept(self, boxes: list[Container]) -> list[Block]:
         inside = (block for box in boxes for block in self.blocks[box.first : box.end])
@@ -249,7 +258,9 @@ class _Reader:
             return
         if text := " ".join("".join(self.pieces).split()):
             linked = min(self.linked, len(text))
-            self.blocks.append(Block(text, self.box, not _HEADINGS.isdisjoint(self.open_tags)))
+            is_heading = not _HEADINGS.isdisjoint(self.open_tags)
+            is_loose = _PARAGRAPHS.isdisjoint(self.open_tags)
+            self.blocks.append(Block(text, self.box, is_heading, is_loose))
             self.box.linked += linked
             self.box.prose += len(text) - linked
             self.box.score += len(text) - linked

@@ -64,6 +64,23 @@ def test_one_page(html, text):
     assert on_its_own(html) == text
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div><p>{text}</div>",
+        "<div>{text}</div>",
+        "<div class=part-{number}><p>{text}</div>",
+        "<div id=part-{number}>{text}</div>",
+        "<div class=part-{number}><div class=text><p>{text}</div></div>",
+    ],
+)
+def test_an_article_in_several_containers_is_kept_whole(part):
+    texts = ["It begins.", STORY, "It ends."]
+    parts = [part.format(number=number, text=text) for number, text in enumerate(texts)]
+    between = "<div class=ad>Buy this.</div><div><a href=x>Next page.</a></div>"
+    assert on_its_own(between.join(parts)) == " ".join(texts)
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<", "<a x='", "<!--", "<li><p>"])
 def test_endless_markup_takes_linear_time(piece):
     assert on_its_own("<p>start</p>" + piece * 50_000).startswith("start")
