@@ -140,6 +140,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("found")).alias("spans"),
         count("verdict", "live"),
         count("verdict", "example"),
+        count("verdict", "shared"),
     )
 
 

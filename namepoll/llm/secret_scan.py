@@ -1,8 +1,8 @@
 """Finding credentials, and telling leaked ones from examples by who else in the corpus has them.
 
 A key that many unrelated owners hold was copied from a manual. One that looks random and stays with
-a single owner, in however many of their repositories, is probably live. Only hashes of the values
-leave the scanning tasks.
+a single owner, in however many of their repositories, is probably live, and may still be if a few
+share it. Only hashes of the values leave the scanning tasks.
 """
 
 import hashlib
@@ -27,7 +27,7 @@ from namepoll.sources.scratch import store
 class Detector:
     """Matches whose last group, the value, has `min_length` characters. RE2 must accept them too.
 
-    A `certain` detector's matches are always reported; those of others only if they prove live.
+    A `certain` detector's matches are always reported; those of others if live or shared.
     """
 
     kind: str
@@ -69,7 +69,8 @@ def scan_secrets(
     `n_owners` and `n_repositories` count, over the whole corpus, those that hold the same value.
     The `verdict` is `example` from `example_owners` owners on, else `weak` if the value does not
     look random, else `live` for a single owner and `shared` for several. Candidates are `reported`
-    if their detector is certain or their verdict is `live`.
+    if their detector is certain or their verdict is `live` or `shared`. Repositories do not enter
+    the verdict: an owner who reuses a value has not made it an example.
 
     Null and empty texts have no candidates. All null owners count as one owner, and likewise an
     owner's null repositories. Rows are identified as in `one_per_id`.
@@ -97,7 +98,7 @@ def scan_secrets(
         .otherwise("shared")
     )
     judged = look_up(candidates, ownership, ["value_hash"]).withColumn("verdict", verdict)
-    return judged.withColumn("reported", F.col("certain") | (F.col("verdict") == "live"))
+    return judged.withColumn("reported", F.col("certain") | F.col("verdict").isin("live", "shared"))
 
 
 def with_spans(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:

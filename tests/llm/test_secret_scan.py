@@ -56,12 +56,19 @@ def test_ownership_tells_examples_from_live_credentials(strained_spark):
             ("random", 5, 10, "example", False, 30),
             ("assign", 5, 10, "example", True, 30),
             ("random", 1, 4, "live", True, 4),
-            ("url", 2, 2, "shared", False, 3),
+            ("url", 2, 2, "shared", True, 3),
             ("assign", 1, 1, "weak", True, 1),
         ],
     )
 
 
+def test_a_credential_copied_by_one_other_owner_is_still_reported(spark, tmp_path):
+    texts = [f"Bearer {OWN_TOKEN}"] * 2 + [f"Bearer {MANUAL_TOKEN}"] * 3
+    docs = [(key, text, "en", f"source{key}") for key, text in enumerate(texts)]
+    rows = sorted(document_secrets(spark, write_corpus(tmp_path, documents=docs)).collect())
+    assert [(row.spans, row.n_shared) for row in rows] == [("bearer:7:39", 1)] * 2 + [("", 0)] * 3
+
+
 def test_redaction_masks_each_stretch_once(spark):
     texts = [f"😀 token={'0a1b2c' * 5} and {OWN_TOKEN}", f"{OWN_TOKEN}.", "clean", "", None]
     docs = frame_of(spark, [(key, "ann", "p", text) for key, text in enumerate(texts)], FILES)
