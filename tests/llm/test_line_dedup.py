@@ -6,6 +6,7 @@ from random import Random
 import pytest
 import regex
 
+from namepoll.llm import line_dedup
 from namepoll.llm.line_dedup import LineRules, drop_repeated_lines, repeated_lines
 from tests.llm.support import ODD_TEXTS, edited, invented_words, smallest_connected, texts_frame
 from tests.support import assert_same_rows
@@ -137,3 +138,17 @@ def test_very_long_lines_are_compared_whole(spark):
     texts = [" ".join(line) for line in (words, edited(random, words, 9), same_opening)]
     texts.append("repetitions " * 20_000)
     assert cleaned(spark, texts) == [texts[0], "", *texts[2:]]
+
+
+def test_turns_and_tiles_lose_no_pair_among_lines_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TURN_WORDS", 1000)
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 20)
+    random = Random(11)
+    passage = invented_words(random, 12)
+    lines = [passage + invented_words(random, 8) for _ in range(40)]
+    changed = [
+        ["1" if place in (12, 14, 17, 19) else word for place, word in enumerate(words)]
+        for words in lines[:1]
+    ]
+    texts = list(map(" ".join, lines + changed + [["2", *words] for words in lines]))
+    assert cleaned(spark, texts) == texts[:40] + [""] * 41

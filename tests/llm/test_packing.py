@@ -2,6 +2,7 @@
 
 import os
 import struct
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from math import ceil
@@ -96,6 +97,19 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
             assert list(ids[start:end]) == expected.ids
 
 
+def test_a_remembered_word_takes_little_memory():
+    encoder = tokenizing.Encoder(Path(tokenizer_file()).read_text("utf-8"))
+    texts = pa.array([" ".join(invented_words(Random(4), 50_000))])
+    encoder.encode(pa.array(["first use"]))
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept_bytes, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept_bytes < 80 * 50_000
+
+
 def test_sequences_hold_every_token_once(strained_spark):
     random = Random(3)
     texts = [" ".join(invented_words(random, random.randrange(40))) for _ in range(150)]
