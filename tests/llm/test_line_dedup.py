@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from namepoll.llm import line_dedup
 from namepoll.llm.line_dedup import LineRules, drop_repeated_lines, repeated_lines
@@ -152,3 +153,16 @@ def test_turns_and_tiles_lose_no_pair_among_lines_that_share_a_passage(spark, mo
     ]
     texts = list(map(" ".join, lines + changed + [["2", *words] for words in lines]))
     assert cleaned(spark, texts) == texts[:40] + [""] * 41
+
+
+def test_the_texts_are_read_once_to_find_the_repeated_lines(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def watched(text):
+        reads.add(1)
+        return text
+
+    docs = texts_frame(spark, ["a b c d e", "a b c d f"]).withColumn("text", watched("text"))
+    assert repeated_lines(docs).collect() == [(1, 0, 0, 0)]
+    assert reads.value == 2
