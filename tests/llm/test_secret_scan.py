@@ -19,7 +19,7 @@ MANUAL_TOKEN, OWN_TOKEN = "Zk3Xq9Lw2Rt7Yp4Mn8Vs1Hg6Jd5Bc0Tu", "Qm7Wz2Kx9Np4Rv8Ty
 
 def base_by_hand(key, text):
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,6 +42,13 @@ def test_base_spans_follow_their_patterns(spark, tmp_path):
         assert sha256(",".join(base).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, tmp_path):
+    docs = [(0, f"😀 Token = '{'0a' * 12}' secret=short")]
+    row = document_secrets(spark, write_corpus(tmp_path, documents=docs)).first()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
+
+
 def test_ownership_tells_examples_from_live_credentials(strained_spark):
     files = [(f"user{n % 5}", f"p{n % 2}", f"{MANUAL_TOKEN} token=k4x9q2m7") for n in range(30)]
     files += [("ann", f"p{n}", f"use {OWN_TOKEN}") for n in range(4)]
