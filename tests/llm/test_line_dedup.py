@@ -166,3 +166,8 @@ def test_the_texts_are_read_once_to_find_the_repeated_lines(spark):
     docs = texts_frame(spark, ["a b c d e", "a b c d f"]).withColumn("text", watched("text"))
     assert repeated_lines(docs).collect() == [(1, 0, 0, 0)]
     assert reads.value == 2
+
+
+def test_the_words_of_every_document_count_towards_their_commonness(spark):
+    lines = line_dedup._coded_lines(texts_frame(spark, ["common"] * 63 + ["rare"]))
+    assert sorted(filter(None, line_dedup._commonness(lines))) == [2, 12]
