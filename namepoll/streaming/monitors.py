@@ -14,6 +14,7 @@ from namepoll.operators.ordering import first_rows
 from namepoll.operators.skew import broadcast_if_small
 from namepoll.operators.traffic import NAME, PAIR, day_last, parsed_pairs
 from namepoll.rules import DEFAULT_RULES, SLOT_MINUTES, SLOTS_PER_DAY, SLOTS_PER_HOUR
+from namepoll.session import tasks_sized_for
 from namepoll.sources.days import distinct_days, on_days
 from namepoll.sources.deliveries import DeliveryLog, RequestLedger
 from namepoll.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
@@ -23,7 +24,6 @@ from namepoll.streaming.editions import Edition, ListEditions
 from namepoll.streaming.job import StreamJob, request_stream
 
 _SLOT = f"{SLOT_MINUTES} minutes"
-_TRAILING_WINDOW = "60 minutes"
 _HEAD_LENGTH = 100
 
 
@@ -136,13 +136,17 @@ class TrailingHourTop(StreamJob):
             for offset in range(1 - SLOTS_PER_HOUR, SLOTS_PER_HOUR)
             for days, number in [divmod(own + offset, SLOTS_PER_DAY)]
         }
-        windows = self._in_windows(self.slots.read_slots(nearby))
-        top = self._top(windows.join(changed, changed.columns))
-        self.lists.apply(
-            label,
-            lambda stored: stored.join(changed, "window_end", "left_anti").unionByName(top),
-            distinct_days(changed),
-        )
+        slots = self.slots.read_slots(nearby)
+        with tasks_sized_for(self.spark, slots.count() * SLOTS_PER_HOUR):
+            # Dealt out by pair, a client's copies in the windows are merged without a shuffle.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            windows = self._in_windows(slots.repartition(tasks, "domain", "ip"))
+            top = self._top(windows.join(changed, changed.columns))
+            self.lists.apply(
+                label,
+                lambda stored: stored.join(changed, "window_end", "left_anti").unionByName(top),
+                distinct_days(changed),
+            )
 
     def result(self) -> DataFrame:
         return self.lists.read().drop("pdate")
@@ -157,7 +161,8 @@ class TrailingHourTop(StreamJob):
     @staticmethod
     def _in_windows(slots: DataFrame) -> DataFrame:
         """Each row once for every window around its slot, under the day on which that one ends."""
-        end = F.window("slot_start", _TRAILING_WINDOW, _SLOT)["end"]
+        minutes = (SLOT_MINUTES * (slot + 1) for slot in range(SLOTS_PER_HOUR))
+        end = F.explode(F.array(*(F.expr(f"slot_start + interval {n} minutes") for n in minutes)))
         return slots.withColumn("window_end", end).withColumn("pdate", F.to_date("window_end"))
 
 

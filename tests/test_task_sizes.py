@@ -2,11 +2,13 @@
 
 import pytest
 
+from namepoll.definitions import sql_definition
 from namepoll.plans import publishing
 from namepoll.session import TASK_ROWS_SETTING
 from namepoll.sources.schemas import TRAFFIC_TABLES
+from namepoll.streaming.monitors import TrailingHourTop, stream_trailing_hour_top
 from tests import awkward
-from tests.support import session_with
+from tests.support import run_sql, session_with
 
 TASKS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -30,3 +32,17 @@ def test_the_export_and_its_vote_take_more_tasks_for_more_rows(
     monkeypatch.setattr(publishing, "_recount_export", watch)
     publishing.shareable_traffic_export(session, awkward_dir)
     assert seen == [tasks, tasks] and session.conf.get(TASKS_SETTING) == "1"
+
+
+def test_trailing_hours_take_more_tasks_for_more_rows(spark, awkward_dir, monkeypatch):
+    session, seen = session_for(spark, len(awkward.tables()["dns_requests"]) // 2), []
+    top = TrailingHourTop._top
+
+    def watch(job, windows):
+        seen.append((int(session.conf.get(TASKS_SETTING)), windows.rdd.getNumPartitions()))
+        return top(job, windows)
+
+    monkeypatch.setattr(TrailingHourTop, "_top", watch)
+    lists = stream_trailing_hour_top(session, awkward_dir)
+    assert any(1 < tasks == partitions for tasks, partitions in seen)
+    assert lists.count() == len(run_sql(awkward_dir, sql_definition("stream_trailing_hour_top")))
