@@ -53,17 +53,26 @@ def running_sums(
 
 
 def number_within(
-    rows: DataFrame, groups: DataFrame, by: Sequence[str], size: str, order: Order, name: str
+    rows: DataFrame,
+    groups: DataFrame,
+    by: Sequence[str],
+    size: str,
+    order: Order,
+    name: str,
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """`number_rows` for many groups, of which only the hot ones are cut into ranges.
 
     `groups` has one row per group, with an upper bound of its rows in the column `size`. Its
-    columns are joined to the result, and rows of groups that it lacks are left out.
+    columns are joined to the result, and rows of groups that it lacks are left out. The rows' own
+    columns `parts` divide a group into parts that are numbered apart.
     """
     ordinary, hot = split_hot_groups(rows, groups, by, size)
-    result = _over_groups(ordinary, groups, by, order, {name: F.row_number()})
+    result = _over_groups(ordinary, groups, by, order, {name: F.row_number()}, parts)
     result = result.withColumn(name, F.col(name).cast("bigint"))
-    return result if hot is None else result.unionByName(number_rows(hot, by, order, name))
+    if hot is None:
+        return result
+    return result.unionByName(number_rows(hot, [*by, *parts], order, name))
 
 
 def running_sums_within(
@@ -101,16 +110,19 @@ def _over_groups(
     by: Sequence[str],
     order: Order,
     functions: Mapping[str, Column],
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """Add window functions over each group, and the group's columns.
 
-    The window leaves its rows partitioned and sorted just as a merge join needs them. A hash leads
-    the key, because it tells groups apart far faster than texts that begin alike.
+    The join leaves the rows partitioned as the window needs them, and rows in buckets by group
+    stay where they are. A hash leads the window's key, because it tells groups apart far faster
+    than texts that begin alike.
     """
-    key, lead = ["_lead", *by], F.xxhash64(F.col(by[0]).cast("string"))
+    key, lead = ["_lead", *by, *parts], F.xxhash64(*by, *parts)
     added = {name: function.over(_so_far(key, order)) for name, function in functions.items()}
-    windowed = rows.withColumn("_lead", lead).withColumns(added)
-    return windowed.join(groups.withColumn("_lead", lead).hint("merge"), key).drop("_lead")
+    joined = rows.join(groups.hint("shuffle_hash"), list(by))
+    shown = dict.fromkeys([*by, *rows.columns, *added, *groups.columns])
+    return joined.withColumn("_lead", lead).withColumns(added).select(*shown)
 
 
 def _so_far(by: Sequence[str], order: Order) -> WindowSpec:

@@ -11,7 +11,7 @@ from namepoll.rules import SLOTS_PER_DAY
 PREFERENCE_COLUMNS = ["pdate", "domain", "ip", "req", "nor_ad", "nor_cnt", "mean"]
 
 
-def eligible_pairs(traffic: Traffic, *measures: Column) -> DataFrame:
+def eligible_pairs(traffic: Traffic, *measures: Column, buckets: int = 0) -> DataFrame:
     """The `requested_pairs` whose name stands on their day.
 
     If those names are few, they filter the traffic before it is shuffled. Otherwise they are joined
@@ -20,8 +20,8 @@ def eligible_pairs(traffic: Traffic, *measures: Column) -> DataFrame:
     if fits_broadcast(traffic.eligible.count()):
         names = F.broadcast(traffic.eligible.select(*NAME))
         access, slots = only_eligible(traffic.access, names), only_eligible(traffic.slots, names)
-        return requested_pairs(access, slots, *measures)
-    requested = requested_pairs(traffic.access, traffic.slots, *measures)
+        return requested_pairs(access, slots, *measures, buckets=buckets)
+    requested = requested_pairs(traffic.access, traffic.slots, *measures, buckets=buckets)
     return only_eligible(requested, traffic.eligible)
 
 

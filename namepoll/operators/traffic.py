@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from namepoll.functions.names import is_forward
 from namepoll.functions.slots import is_slot, merged_masks, slot_count, slot_masks
 from namepoll.rules import DEFAULT_RULES, VoteRules
+from namepoll.sources.buckets import gathered_by
 
 NAME = ["pdate", "domain"]
 CLIENT = ["pdate", "ip"]
@@ -114,20 +115,26 @@ def active_durations(slots: DataFrame) -> DataFrame:
     return slot_sets(slots).select(*PAIR, slot_count().alias("ad"))
 
 
-def pair_activity(access: DataFrame, slots: DataFrame, *measures: Column) -> DataFrame:
+def pair_activity(
+    access: DataFrame, slots: DataFrame, *measures: Column, buckets: int = 0
+) -> DataFrame:
     """Requests `req` (null if none) and active duration `ad` (0 if none) of every pair.
 
     Both tables are stacked and aggregated together. That takes one shuffle, of rows that are
     already combined, where aggregating each and joining them takes two shuffles and two sorts.
-    `measures` are further columns to derive from the pair's slot masks.
+    `measures` are further columns to derive from the pair's slot masks. With `buckets`, the rows
+    are stored by name in place of that shuffle, and a join on the name needs none either.
     """
-    stacked = slots.select(*PAIR, *slot_masks()).unionByName(
+    stacked = slots.select(*PAIR, "pnum").unionByName(
         access.select(*PAIR, "req"), allowMissingColumns=True
     )
+    stacked = gathered_by(stacked, day_last(NAME), buckets).select(*PAIR, "req", *slot_masks())
     pairs = stacked.groupBy(*PAIR).agg(F.sum("req").alias("req"), *merged_masks())
     return pairs.select(*PAIR, "req", slot_count().alias("ad"), *measures)
 
 
-def requested_pairs(access: DataFrame, slots: DataFrame, *measures: Column) -> DataFrame:
+def requested_pairs(
+    access: DataFrame, slots: DataFrame, *measures: Column, buckets: int = 0
+) -> DataFrame:
     """The rows of `pair_activity` that have requests."""
-    return pair_activity(access, slots, *measures).where(F.col("req").isNotNull())
+    return pair_activity(access, slots, *measures, buckets=buckets).where(F.col("req").isNotNull())

@@ -13,7 +13,9 @@ from namepoll.operators.preferences import eligible_pairs, request_maxima, score
 from namepoll.operators.traffic import CLIENT, NAME, Traffic, day_last
 from namepoll.operators.weights import client_totals, weigh_clients
 from namepoll.rules import DEFAULT_RULES, VoteRules
-from namepoll.sources.scratch import store, store_all
+from namepoll.session import side_by_side
+from namepoll.sources.buckets import bucket_count, store_by
+from namepoll.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -26,19 +28,33 @@ class Vote:
         pairs: The rows of `eligible_pairs`.
         clients: The rows of `client_totals`. Further columns are passed on to the ballots.
         rules: The settings of the vote.
+        buckets: How many buckets tables of the pairs' size are stored in; 0 if they are small.
     """
 
     pairs: DataFrame
     clients: DataFrame
     rules: VoteRules = DEFAULT_RULES
+    buckets: int = 0
 
     @classmethod
     def on(
         cls, traffic: Traffic, rules: VoteRules = DEFAULT_RULES, measures: Sequence[Column] = ()
     ) -> "Vote":
-        """Summarize the traffic, which is most of the work; `measures` as in `pair_activity`."""
-        summaries = eligible_pairs(traffic, *measures), client_totals(traffic.access)
-        return cls(*store_all(*summaries), rules)
+        """Summarize the traffic, which is most of the work; `measures` as in `pair_activity`.
+
+        The pairs of large traffic are stored by client, so that ballots are cast without a shuffle.
+        """
+        spark, by_client = traffic.access.sparkSession, day_last(CLIENT)
+        requests, slots = side_by_side(spark, traffic.access.count, traffic.slots.count)
+        buckets = bucket_count(spark, requests + slots)
+
+        def pairs() -> DataFrame:
+            return store_by(eligible_pairs(traffic, *measures, buckets=buckets), by_client, buckets)
+
+        def clients() -> DataFrame:
+            return store(client_totals(traffic.access, bucket_count(spark, requests)))
+
+        return cls(*side_by_side(spark, pairs, clients), rules, buckets)
 
     def with_client_details(self, details: DataFrame) -> "Vote":
         """The same vote, with the columns of `details` (one row per `ip`) on every ballot."""
@@ -86,8 +102,9 @@ def cast_ballots(preferences: DataFrame, weights: DataFrame, by: Sequence[str] =
     A client has one ballot per day and value of the columns `by`. The long ballots of gateways
     are split over many tasks.
     """
-    ballot = day_last([*CLIENT, *by])
-    return number_within(preferences, weights, ballot, "name_bound", ballot_order(), "index")
+    voter = day_last([*CLIENT, *(column for column in by if column in weights.columns)])
+    parts = [column for column in by if column not in voter]
+    return number_within(preferences, weights, voter, "name_bound", ballot_order(), "index", parts)
 
 
 def ballot_report(ballots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from namepoll.operators.traffic import (
     only_eligible,
     pair_requests,
 )
+from namepoll.sources.buckets import gathered_by
 
 WEIGHT_COLUMNS = ["pdate", "ip", "sld_cnt", "nor_sld", "sum_cnt", "nor_sum", "weight"]
 
@@ -34,14 +35,20 @@ def sld_diversity(access: DataFrame) -> DataFrame:
     return forward.groupBy(*CLIENT).agg(F.count_distinct("sld").alias("sld_cnt"))
 
 
-def client_totals(access: DataFrame) -> DataFrame:
+def client_totals(access: DataFrame, buckets: int = 0) -> DataFrame:
     """Volume `sum_cnt` and diversity `sld_cnt` of every client, from a single pass.
 
     `name_bound` is at least the client's number of names, and so bounds its ballot.
     """
-    return access.groupBy(*CLIENT).agg(
-        F.sum(F.when(is_forward("domain"), F.col("req"))).alias("sum_cnt"),
-        F.count_distinct(F.when(is_forward("sld"), F.col("sld"))).alias("sld_cnt"),
+    forward = access.select(
+        *CLIENT,
+        F.when(is_forward("domain"), F.col("req")).alias("req"),
+        F.when(is_forward("sld"), F.col("sld")).alias("sld"),
+    )
+    clients = gathered_by(forward, day_last(CLIENT), buckets).groupBy(*CLIENT)
+    return clients.agg(
+        F.sum("req").alias("sum_cnt"),
+        F.count_distinct("sld").alias("sld_cnt"),
         F.count("*").alias("name_bound"),
     )
 
