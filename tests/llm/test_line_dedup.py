@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from namepoll.llm import line_dedup
 from namepoll.llm.line_dedup import LineRules, drop_repeated_lines, repeated_lines
+from namepoll.sources.buckets import BUCKET_ROWS_SETTING
 from tests.llm.support import ODD_TEXTS, edited, invented_words, smallest_connected, texts_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_with
 
 
 def normalised(line):
@@ -171,3 +172,33 @@ def test_the_texts_are_read_once_to_find_the_repeated_lines(spark):
 def test_the_words_of_every_document_count_towards_their_commonness(spark):
     lines = line_dedup._coded_lines(texts_frame(spark, ["common"] * 63 + ["rare"]))
     assert sorted(filter(None, line_dedup._commonness(lines))) == [2, 12]
+
+
+def counts_of_rows_given_to(step, monkeypatch):
+    counts, run = [], getattr(line_dedup, step)
+
+    def watched(rows, *rest):
+        counts.append(rows.count())
+        return run(rows, *rest)
+
+    monkeypatch.setattr(line_dedup, step, watched)
+    return counts
+
+
+def test_long_lines_that_share_a_phrase_at_distant_places_are_not_compared(spark, monkeypatch):
+    random, compared = Random(12), counts_of_rows_given_to("_similar", monkeypatch)
+    passage = invented_words(random, 30)
+    texts = [
+        " ".join(invented_words(random, before) + passage + invented_words(random, 3000 - before))
+        for before in range(0, 3001, 500)
+    ]
+    assert cleaned(spark, texts) == texts
+    assert compared == [0]
+
+
+def test_lines_with_one_other_word_meet_under_few_of_their_phrases(spark, monkeypatch):
+    random, members = Random(13), counts_of_rows_given_to("_candidates", monkeypatch)
+    words = invented_words(random, 500)
+    texts = [" ".join(words), " ".join(edited(random, words, 1))]
+    assert cleaned(session_with(spark, {BUCKET_ROWS_SETTING: "1000"}), texts) == [texts[0], ""]
+    assert 0 < sum(members) < 300
