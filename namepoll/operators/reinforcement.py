@@ -1,7 +1,5 @@
 """Letting the scores of names and the trust in clients shape each other."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,9 +9,12 @@ from namepoll.operators.influence import contributions
 from namepoll.operators.skew import shard_count, with_day_totals
 from namepoll.operators.traffic import NAME, day_last
 from namepoll.operators.vote import Vote
+from namepoll.session import temporary_setting
+from namepoll.sources.buckets import store_by
 from namepoll.sources.scratch import store, store_with_ids
 
 _PASSES_PER_CHECKPOINT = 3
+_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def reinforced_scores(vote: Vote, passes: int) -> DataFrame:
@@ -23,48 +24,48 @@ def reinforced_scores(vote: Vote, passes: int) -> DataFrame:
     the points-weighted mean score of its names. Both moves are linear, so scaling the scores can
     wait until they are stored.
 
-    The votes are reduced to numbers and shuffled only twice, by client and by name with popular
-    names salted. They then stay where they are, and a pass moves just the scores and the trust.
+    The votes are reduced to numbers and stored twice, by client and by name with popular names
+    salted. They then stay where they are, and a pass moves just sums with the number they are for.
     """
-    names, votes = _numbered_votes(vote)
+    spark = vote.pairs.sparkSession
+    names, by_name, by_voter = _numbered_votes(vote)
     first = _scaled_to_best(names, "first_score")
     scores = first.select("name", "shards", F.col("first_score").alias("score"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    with _kept_by(votes, "voter") as by_voter, _kept_by(votes, "name", "shard") as by_name:
+    # With a task for each bucket, sums arrive where the votes that they are joined to lie.
+    tasks = vote.buckets or spark.conf.get(_TASKS_SETTING)
+    with temporary_setting(spark, _TASKS_SETTING, str(tasks)):
         for remaining in reversed(range(passes - 1)):
             spread = scores.select("name", "score", every_shard.alias("shard"))
-            rated = by_name.join(spread.hint("merge"), ["name", "shard"]).groupBy("voter")
-            trust = rated.agg(F.expr("max(weight) * sum(points * score) / sum(points) as trust"))
-            trusted = by_voter.join(trust.hint("merge"), "voter").groupBy("name", "shards", "pdate")
-            scores = trusted.agg(F.expr("sum(points * trust) as score"))
+            rated = by_name.join(spread.hint("shuffle_hash"), ["name", "shard"]).groupBy("voter")
+            support = rated.agg(F.expr("sum(points * score) as support")).hint("shuffle_hash")
+            trusted = by_voter.join(support, "voter").groupBy("name", "shards", "pdate")
+            scores = trusted.agg(F.expr("sum(points * weight_per_point * support) as score"))
             if remaining % _PASSES_PER_CHECKPOINT == 0:
                 scores = _scaled_to_best(store(scores), "score")
     return first.join(scores.select("name", "score"), "name").select(*NAME, "first_score", "score")
 
 
-def _numbered_votes(vote: Vote) -> tuple[DataFrame, DataFrame]:
-    """The names with their number `name`, and the votes between such numbers and a `voter`."""
+def _numbered_votes(vote: Vote) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The names with their number `name`, and the votes of each `voter`, by name and by voter."""
     numbered = replace(vote, clients=store_with_ids(vote.clients, "voter"))
-    votes = store(contributions(numbered).select(*NAME, "voter", "points", "weight"))
+    votes = contributions(numbered).select(*NAME, "voter", "points", "weight")
+    votes = store_by(votes, day_last(NAME), vote.buckets)
     shards = shard_count(votes.sparkSession, F.count("*")).alias("shards")
     names = votes.groupBy(*NAME).agg(shards, F.expr("sum(points * weight) as first_score"))
     names = store_with_ids(names, "name")
-    votes = votes.join(names, day_last(NAME)).drop("domain", "first_score")
-    return names, votes.withColumn("shard", F.pmod(F.xxhash64("voter"), "shards"))
+
+    shard = F.pmod(F.xxhash64("voter"), "shards").alias("shard")
+    votes = votes.join(names, day_last(NAME)).select("pdate", "name", "shards", "voter", "points")
+    by_name = store_by(votes.select("*", shard), ["name", "shard"], vote.buckets)
+    by_voter = store_by(by_name.drop("shard"), ["voter"], vote.buckets)
+    totals = by_voter.groupBy("voter").agg(F.sum("points").alias("total"))
+    voters = totals.join(numbered.weights, "voter")
+    voters = voters.selectExpr("voter", "weight / total as weight_per_point")
+    voters = store_by(voters, ["voter"], vote.buckets)
+    return names, by_name, by_voter.join(voters.hint("shuffle_hash"), "voter")
 
 
 def _scaled_to_best(scores: DataFrame, score: str) -> DataFrame:
     with_best = with_day_totals(scores, F.max(score).alias("best"))
     return with_best.withColumn(score, F.col(score) / F.col("best")).drop("best")
-
-
-@contextmanager
-def _kept_by(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """Cache rows ready for repeated joins on `keys`; lost blocks are rebuilt from their lineage."""
-    kept = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        # Filling the cache first makes its partitioning known to the plans that use it.
-        kept.count()
-        yield kept
-    finally:
-        kept.unpersist()

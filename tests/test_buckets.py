@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
+from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from tests import awkward
-from tests.support import assert_matches_sql, final_plan, session_with
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, session_with
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,11 @@ def test_buckets_spare_a_shuffle_unless_a_hot_key_overfills_one(spark, keys, shu
 def test_only_the_clients_are_shuffled_to_cast_ballots(vote, awkward_dir):
     assert shuffles_by("ip", vote.ballots) == 1 and shuffles_by("_lead", vote.ballots) == 0
     assert assert_matches_sql(vote.ranking, awkward_dir, sql_definition("daily_full_ranking"))
+
+
+def test_reinforcement_finds_the_votes_where_its_passes_need_them(spark, vote, awkward_dir):
+    _, by_name, by_voter = _numbered_votes(vote)
+    assert "Exchange" not in final_plan(by_name.groupBy("name", "shard").count())
+    assert "Exchange" not in final_plan(by_voter.groupBy("voter").count())
+    plain = reinforced_scores(hold_vote(spark, awkward_dir), 2)
+    assert_same_rows(reinforced_scores(vote, 2).collect(), plain.collect())
