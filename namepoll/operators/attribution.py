@@ -1,13 +1,13 @@
 """Splitting the change of each name's score from one day to the next into its causes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepoll.functions.scoring import borda_points, exact_sum, to_units
 from namepoll.operators.history import release_calendar
-from namepoll.operators.skew import look_up
 from namepoll.operators.traffic import CLIENT, NAME, PAIR, day_last
-from namepoll.operators.vote import Vote
+from namepoll.operators.vote import Vote, cast_ballots
+from namepoll.sources.buckets import gathered_by
 from namepoll.sources.scratch import store
 
 
@@ -18,16 +18,16 @@ def score_changes(vote: Vote) -> DataFrame:
     `choice_effect` if it named the name on only one. Otherwise `place_effect` is the change of
     points at the old weight, and `weight_effect` the change of weight at the new points.
     """
-    points = borda_points(vote.rules.ballot_length).alias("points")
-    entries = store(vote.ballots.select(*PAIR, points, to_units("weight").alias("units")))
-    calendar = F.broadcast(release_calendar(entries))
+    having_ballot = vote.preferences.select(*CLIENT).distinct()
+    voters = store(vote.weights.join(having_ballot, day_last(CLIENT), "left_semi"))
+    calendar = F.broadcast(store(release_calendar(voters)))
+    ballots = cast_ballots(vote.preferences, store(_with_attendance(voters, calendar)))
 
-    voters = _old_and_new(entries, calendar, ["ip"], "units")
-    choices = _old_and_new(entries, calendar, ["domain", "ip"], "points")
-    parts = look_up(choices, voters, day_last(CLIENT))
-    voted_twice = F.expr("old_units is not null and new_units is not null")
+    points = borda_points(vote.rules.ballot_length).alias("points")
+    entries = ballots.select(*PAIR, points, to_units("weight").alias("units"), "returned", "stays")
+    parts = _old_and_new(gathered_by(entries, ["domain"], vote.buckets), calendar)
     named_twice = F.expr("old_points is not null and new_points is not null")
-    parts = parts.withColumns({"voted_twice": voted_twice, "named_twice": named_twice}).fillna(0)
+    parts = parts.withColumn("named_twice", named_twice).fillna(0)
 
     change = "new_points * new_units - old_points * old_units"
     effects = {
@@ -42,11 +42,22 @@ def score_changes(vote: Vote) -> DataFrame:
     return names.select(*NAME, "prev_date", *effects)
 
 
-def _old_and_new(entries: DataFrame, calendar: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Per key and day but the first, its value that day and the day before; null where absent."""
+def _with_attendance(voters: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add whether a voter `returned` from the day before, and whether it `stays` for the next."""
+    own_days = Window.partitionBy("ip").orderBy("pdate")
+    returned = F.lag("pdate").over(own_days).eqNullSafe(F.col("prev_date")).alias("returned")
+    stays = F.lead("pdate").over(own_days).eqNullSafe(F.col("next_date")).alias("stays")
+    return voters.join(calendar, "pdate").select(*CLIENT, "name_bound", "weight", returned, stays)
+
+
+def _old_and_new(entries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per pair and day but the first, its values that day and the day before; null where absent."""
     sides = "stack(2, if(prev_date is null, null, pdate), true, next_date, false) as (day, is_new)"
-    stacked = entries.join(calendar, "pdate").selectExpr(*key, value, sides).dropna(subset=["day"])
-    return stacked.groupBy(F.col("day").alias("pdate"), *key).agg(
-        F.max(F.when(~F.col("is_new"), F.col(value))).alias(f"old_{value}"),
-        F.max(F.when(F.col("is_new"), F.col(value))).alias(f"new_{value}"),
-    )
+    stacked = entries.join(calendar, "pdate").selectExpr("*", sides).dropna(subset=["day"])
+    values = [
+        F.max(F.when(is_side, F.col(value))).alias(f"{side}_{value}")
+        for side, is_side in (("old", ~F.col("is_new")), ("new", F.col("is_new")))
+        for value in ("points", "units")
+    ]
+    voted_twice = F.expr("any(if(is_new, returned, stays)) as voted_twice")
+    return stacked.groupBy(F.col("day").alias("pdate"), "domain", "ip").agg(*values, voted_twice)

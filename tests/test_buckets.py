@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
+from namepoll.operators import attribution
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
@@ -48,3 +49,9 @@ def test_reinforcement_finds_the_votes_where_its_passes_need_them(spark, vote, a
     assert "Exchange" not in final_plan(by_voter.groupBy("voter").count())
     plain = reinforced_scores(hold_vote(spark, awkward_dir), 2)
     assert_same_rows(reinforced_scores(vote, 2).collect(), plain.collect())
+
+
+def test_score_changes_are_summed_where_the_names_lie(vote, awkward_dir):
+    changes = attribution.score_changes(vote)
+    assert "Exchange hashpartitioning" not in final_plan(changes)
+    assert assert_matches_sql(changes, awkward_dir, sql_definition("score_change_attribution"))
