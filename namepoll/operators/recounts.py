@@ -105,10 +105,9 @@ def revote(vote: Vote, label: str, preferences: Mapping[int | str, Column]) -> D
         for way, preference in preferences.items()
     ]
     entries = vote.preferences.select(*PAIR, F.inline(F.array(*measured)))
-    voters = vote.weights.withColumn(label, F.explode(F.lit(list(preferences))))
-    names = cast_ballots(entries, voters, [label]).groupBy("pdate", label, "domain")
-    scores = names.agg(borda_score(vote.rules.ballot_length).alias("score"))
-    return rank_by_score(scores, ["pdate", label])
+    earned = weighted(borda_points(vote.rules.ballot_length))
+    units = {way: F.when(F.col(label) == way, earned).otherwise(0) for way in preferences}
+    return recount(cast_ballots(entries, vote.weights, [label]), label, units)
 
 
 def rank_by_preference_formula(vote: Vote) -> DataFrame:

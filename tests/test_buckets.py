@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
-from namepoll.operators import attribution
+from namepoll.operators import attribution, recounts
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
@@ -55,3 +55,10 @@ def test_score_changes_are_summed_where_the_names_lie(vote, awkward_dir):
     changes = attribution.score_changes(vote)
     assert "Exchange hashpartitioning" not in final_plan(changes)
     assert assert_matches_sql(changes, awkward_dir, sql_definition("score_change_attribution"))
+
+
+def test_further_ballots_of_a_client_need_no_shuffle_of_the_pairs(vote, monkeypatch):
+    monkeypatch.setattr(recounts, "recount", lambda ballots, *_: ballots)
+    ballots = recounts.revote(vote, "way", {1: F.col("nor_ad"), 2: F.col("nor_cnt")})
+    assert shuffles_by("ip", ballots) == 1 and shuffles_by("_lead", ballots) == 0
+    assert ballots.where("index = 1").count() == 2 * vote.ballots.where("index = 1").count()
