@@ -24,9 +24,10 @@ from namepoll.functions.slots import first_slot
 from namepoll.operators.locations import locate_addresses
 from namepoll.operators.ordering import number_rows, running_sums
 from namepoll.operators.skew import look_up, with_day_totals
-from namepoll.operators.traffic import NAME, Traffic
+from namepoll.operators.traffic import NAME, Traffic, day_last
 from namepoll.operators.vote import Vote, borda_score, rank_by_score
 from namepoll.rules import SLOTS_PER_DAY, VoteRules
+from namepoll.sources.buckets import store_by
 from namepoll.sources.days import Days, distinct_days, on_days
 from namepoll.sources.scratch import store
 
@@ -74,7 +75,8 @@ def _signals(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     block = F.coalesce("ip_prefix", subnet_of(F.col("ip"))).alias("block")
     blocks = locate_addresses(vote.clients, ip_blocks).select("ip", block)
     ballots = vote.with_client_details(blocks).ballots
-    ballots = store(ballots.select(*NAME, "index", "weight", "ad", *_COINCIDENCES.values()))
+    ballots = ballots.select(*NAME, "index", "weight", "ad", *_COINCIDENCES.values())
+    ballots = store_by(ballots, day_last(NAME), vote.buckets)
 
     damped_voters = F.count("*") + _PRIOR_VOTERS
     # An exact sum, so that names with the same durations tie in whatever order they are added.

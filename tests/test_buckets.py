@@ -1,14 +1,17 @@
 """Large votes keep their tables in buckets, which must spare shuffles and change no result."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
-from namepoll.operators import attribution, recounts
+from namepoll.operators import anomalies, attribution, recounts
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
 from namepoll.sources.schemas import TRAFFIC_TABLES
+from namepoll.sources.tables import read_table
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, session_with
 
@@ -62,3 +65,9 @@ def test_further_ballots_of_a_client_need_no_shuffle_of_the_pairs(vote, monkeypa
     ballots = recounts.revote(vote, "way", {1: F.col("nor_ad"), 2: F.col("nor_cnt")})
     assert shuffles_by("ip", ballots) == 1 and shuffles_by("_lead", ballots) == 0
     assert ballots.where("index = 1").count() == 2 * vote.ballots.where("index = 1").count()
+
+
+def test_signals_are_counted_where_the_names_lie(cluster, vote, awkward_dir):
+    timed = replace(vote, pairs=vote.pairs.withColumn("first_slot", F.lit(0)))
+    signals = anomalies._signals(timed, read_table(cluster, awkward_dir, "ip_blocks"))
+    assert "Exchange" not in final_plan(signals.drop("rise"))
