@@ -19,6 +19,7 @@ from namepoll.operators.ordering import first_rows, number_rows, running_sums, r
 from namepoll.operators.skew import with_day_totals
 from namepoll.operators.traffic import CLIENT, NAME, PAIR, day_last
 from namepoll.operators.vote import Vote, borda_score, rank_by_score, rank_exactly, weighted
+from namepoll.sources.buckets import store_by
 from namepoll.sources.scratch import store
 
 # Interval ends are compared with scores to six decimals.
@@ -51,7 +52,8 @@ def top_contributors(vote: Vote, count: int) -> DataFrame:
 def concentration(vote: Vote) -> DataFrame:
     """How each name's score is spread over subnets, and how few clients make up half of it."""
     located = replace(vote, clients=vote.clients.withColumn("subnet", subnet_of(F.col("ip"))))
-    votes = store(contributions(located).select(*PAIR, "subnet", "units"))
+    votes = contributions(located).select(*PAIR, "subnet", "units")
+    votes = store_by(votes, day_last(NAME), vote.buckets)
     units = F.col("units").cast("decimal(19,0)")
     subnets = votes.groupBy(*NAME, "subnet").agg(
         F.count("*").alias("voters"), F.sum(units).alias("subnet_units")

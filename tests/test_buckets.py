@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
-from namepoll.operators import anomalies, attribution, recounts
+from namepoll.operators import anomalies, attribution, influence, recounts
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
@@ -71,3 +71,9 @@ def test_signals_are_counted_where_the_names_lie(cluster, vote, awkward_dir):
     timed = replace(vote, pairs=vote.pairs.withColumn("first_slot", F.lit(0)))
     signals = anomalies._signals(timed, read_table(cluster, awkward_dir, "ip_blocks"))
     assert "Exchange" not in final_plan(signals.drop("rise"))
+
+
+def test_only_the_totals_of_names_are_shuffled_for_their_concentration(vote, awkward_dir):
+    names = influence.concentration(vote)
+    assert final_plan(names).count("Exchange") == 1
+    assert assert_matches_sql(names, awkward_dir, sql_definition("vote_concentration"))
