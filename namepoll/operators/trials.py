@@ -75,8 +75,7 @@ def _raised_maxima(vote: Vote, trials: Trials) -> DataFrame:
 def _recounted(vote: Vote, maxima: DataFrame) -> DataFrame:
     """The `rival_score` of every real name under each variant's maxima."""
     by_requests = maxima.select("pdate", "requests", "max_cnt").distinct()
-    voters = vote.weights.join(F.broadcast(by_requests.drop("max_cnt")), "pdate")
-    ballots = cast_ballots(score_preferences(vote.pairs, by_requests), voters, ["requests"])
+    ballots = cast_ballots(score_preferences(vote.pairs, by_requests), vote.weights, ["requests"])
     reweighted = ballots.join(maxima, ["pdate", "requests"]).transform(_with_weight)
     score = borda_score(vote.rules.ballot_length).alias("rival_score")
     return reweighted.groupBy(*_VARIANT, "domain").agg(score)

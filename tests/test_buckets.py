@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
-from namepoll.operators import anomalies, attribution, influence, recounts
+from namepoll.operators import anomalies, attribution, influence, recounts, trials
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
@@ -77,3 +77,9 @@ def test_only_the_totals_of_names_are_shuffled_for_their_concentration(vote, awk
     names = influence.concentration(vote)
     assert final_plan(names).count("Exchange") == 1
     assert assert_matches_sql(names, awkward_dir, sql_definition("vote_concentration"))
+
+
+def test_trials_recount_the_pairs_where_they_lie(vote, awkward_dir):
+    outcomes = trials.run_trials(vote, trials.Trials((15, 150), (10, 1_000_000), (0, 1000)))
+    assert shuffles_by("ip", outcomes) == 1 and shuffles_by("_lead", outcomes) == 0
+    assert assert_matches_sql(outcomes, awkward_dir, sql_definition("forged_traffic_trials"))
