@@ -14,6 +14,7 @@ from namepoll.operators.traffic import CLIENT, NAME, PAIR, Traffic, day_last, sl
 from namepoll.operators.vote import Vote
 from namepoll.operators.weights import client_totals
 from namepoll.rules import DEFAULT_RULES, SLOTS_PER_DAY, VoteRules
+from namepoll.sources.buckets import store_by
 from namepoll.sources.scratch import store, store_all
 
 _MAX_QUANTITY = 10**9
@@ -61,8 +62,10 @@ def without_flagged(vote: Vote, client_reviews: DataFrame) -> Vote:
     day = F.col("pdate")
     during = (F.col("since") <= day) & (F.col("until").isNull() | (day < F.col("until")))
     flagged = (F.col("ip") == F.col("flagged_ip")) & during
-    kept = (rows.join(periods, flagged, "left_anti") for rows in (vote.pairs, vote.clients))
-    return Vote(*store_all(*kept), vote.rules)
+    sides = (vote.clients.join(periods, flagged, how) for how in ("left_anti", "left_semi"))
+    kept, gone = store_all(*sides)
+    pairs = vote.pairs.join(gone, day_last(CLIENT), "left_anti").select(*vote.pairs.columns)
+    return replace(vote, pairs=store_by(pairs, day_last(CLIENT), vote.buckets), clients=kept)
 
 
 def sld_vote(access: DataFrame, slots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> Vote:

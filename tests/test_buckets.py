@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
-from namepoll.operators import anomalies, attribution, influence, recounts, trials
+from namepoll.operators import anomalies, attribution, electorates, influence, recounts, trials
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans.inputs import hold_vote
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
@@ -83,3 +83,9 @@ def test_trials_recount_the_pairs_where_they_lie(vote, awkward_dir):
     outcomes = trials.run_trials(vote, trials.Trials((15, 150), (10, 1_000_000), (0, 1000)))
     assert shuffles_by("ip", outcomes) == 1 and shuffles_by("_lead", outcomes) == 0
     assert assert_matches_sql(outcomes, awkward_dir, sql_definition("forged_traffic_trials"))
+
+
+def test_pairs_stay_with_their_clients_when_flagged_ones_leave(cluster, vote, awkward_dir):
+    rest = electorates.without_flagged(vote, read_table(cluster, awkward_dir, "client_reviews"))
+    assert shuffles_by("ip", rest.ballots) == 1
+    assert 0 < rest.pairs.count() < vote.pairs.count()
