@@ -10,7 +10,7 @@ from namepoll.operators.skew import shard_count, with_day_totals
 from namepoll.operators.traffic import NAME, day_last
 from namepoll.operators.vote import Vote
 from namepoll.session import temporary_setting
-from namepoll.sources.buckets import store_by
+from namepoll.sources.buckets import bucket_count, store_by
 from namepoll.sources.scratch import store, store_with_ids
 
 _PASSES_PER_CHECKPOINT = 3
@@ -28,6 +28,7 @@ def reinforced_scores(vote: Vote, passes: int) -> DataFrame:
     salted. They then stay where they are, and a pass moves just sums with the number they are for.
     """
     spark = vote.pairs.sparkSession
+    vote = replace(vote, buckets=vote.buckets or bucket_count(spark, vote.pairs.count()))
     names, by_name, by_voter = _numbered_votes(vote)
     first = _scaled_to_best(names, "first_score")
     scores = first.select("name", "shards", F.col("first_score").alias("score"))

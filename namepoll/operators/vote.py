@@ -46,10 +46,12 @@ class Vote:
         """
         spark, by_client = traffic.access.sparkSession, day_last(CLIENT)
         requests, slots = side_by_side(spark, traffic.access.count, traffic.slots.count)
-        buckets = bucket_count(spark, requests + slots)
+        # Half-full buckets leave a task the room to cast several ballots for each client.
+        buckets = bucket_count(spark, 2 * requests)
 
         def pairs() -> DataFrame:
-            return store_by(eligible_pairs(traffic, *measures, buckets=buckets), by_client, buckets)
+            rows = eligible_pairs(traffic, *measures, buckets=bucket_count(spark, requests + slots))
+            return store_by(rows, by_client, buckets)
 
         def clients() -> DataFrame:
             return store(client_totals(traffic.access, bucket_count(spark, requests)))
