@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from namepoll.operators.skew import look_up, split_hot_groups
+from namepoll.operators.skew import broadcast_if_small, look_up, split_hot_groups
 from namepoll.sources.scratch import store
 
 Order = Sequence[Column | str]
@@ -75,6 +75,33 @@ def number_within(
     return result.unionByName(number_rows(hot, [*by, *parts], order, name))
 
 
+def number_best_within(
+    rows: DataFrame,
+    groups: DataFrame,
+    by: Sequence[str],
+    size: str,
+    merit: Column,
+    ties: Order,
+    count: int,
+    name: str,
+    parts: Sequence[str] = (),
+) -> DataFrame:
+    """`number_within` by falling `merit`, then `ties`. Rows after the best `count` share a number.
+
+    Of a hot group, only the rows with at least the merit of number `count` are moved and sorted.
+    """
+    key, order, behind = [*by, *parts], [merit.desc(), *ties], F.lit(count + 1).cast("bigint")
+    ordinary, hot = split_hot_groups(rows, groups, by, size)
+    result = _over_groups(ordinary, groups, by, order, {name: F.row_number()}, parts)
+    if hot is not None:
+        judged = hot.join(_bars(hot, key, merit, count), key)
+        passes = F.col("_bar").isNull() | (merit >= F.col("_bar")).eqNullSafe(True)
+        best = number_rows(store(judged.where(passes).drop("_bar")), key, order, name)
+        rest = judged.where(~passes).drop("_bar").withColumn(name, behind)
+        result = result.unionByName(best).unionByName(rest)
+    return result.withColumn(name, F.least(name, behind))
+
+
 def running_sums_within(
     rows: DataFrame,
     groups: DataFrame,
@@ -104,6 +131,15 @@ def first_rows(
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
+def _bars(rows: DataFrame, by: Sequence[str], merit: Column, count: int) -> DataFrame:
+    """Per group, the merit `_bar` of the last of its best `count` rows, from a histogram."""
+    levels = rows.groupBy(*by, merit.alias("_bar")).agg(F.count("*").alias("_rows"))
+    ahead = F.sum("_rows").over(_so_far(by, [F.desc("_bar")])) - F.col("_rows")
+    reached = levels.withColumn("_ahead", ahead).where(F.col("_ahead") < count)
+    bars = store(reached.groupBy(*by).agg(F.max_by("_bar", "_ahead").alias("_bar")))
+    return broadcast_if_small(bars, bars.count())
+
+
 def _over_groups(
     rows: DataFrame,
     groups: DataFrame,

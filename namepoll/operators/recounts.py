@@ -107,7 +107,8 @@ def revote(vote: Vote, label: str, preferences: Mapping[int | str, Column]) -> D
     entries = vote.preferences.select(*PAIR, F.inline(F.array(*measured)))
     earned = weighted(borda_points(vote.rules.ballot_length))
     units = {way: F.when(F.col(label) == way, earned).otherwise(0) for way in preferences}
-    return recount(cast_ballots(entries, vote.weights, [label]), label, units)
+    ballots = cast_ballots(entries, vote.weights, [label], vote.rules.ballot_length)
+    return recount(ballots, label, units)
 
 
 def rank_by_preference_formula(vote: Vote) -> DataFrame:

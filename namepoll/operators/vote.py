@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.scoring import borda_points, exact_sum, to_units
-from namepoll.operators.ordering import number_rows, number_within
+from namepoll.operators.ordering import number_best_within, number_rows, number_within
 from namepoll.operators.preferences import eligible_pairs, request_maxima, score_preferences
 from namepoll.operators.traffic import CLIENT, NAME, Traffic, day_last
 from namepoll.operators.weights import client_totals, weigh_clients
@@ -98,15 +98,21 @@ def ballot_order() -> list[Column]:
     return [to_units("mean").desc(), F.col("domain")]
 
 
-def cast_ballots(preferences: DataFrame, weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cast_ballots(
+    preferences: DataFrame, weights: DataFrame, by: Sequence[str] = (), places: int | None = None
+) -> DataFrame:
     """The preferences of the weighted clients, each with its place `index` on the ballot.
 
     A client has one ballot per day and value of the columns `by`. The long ballots of gateways
-    are split over many tasks.
+    are split over many tasks. If only the first `places` earn points, all later entries share the
+    next place, which spares sorting them.
     """
     voter = day_last([*CLIENT, *(column for column in by if column in weights.columns)])
     parts = [column for column in by if column not in voter]
-    return number_within(preferences, weights, voter, "name_bound", ballot_order(), "index", parts)
+    entries = preferences, weights, voter, "name_bound"
+    if places is None:
+        return number_within(*entries, ballot_order(), "index", parts)
+    return number_best_within(*entries, to_units("mean"), ["domain"], places, "index", parts)
 
 
 def ballot_report(ballots: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:

@@ -93,3 +93,12 @@ def test_spearman_renumbers_the_shared_items(spark):
     points = frame_of(spark, points, "list string, item string, own int, peer int")
     rho = spearman(points, ["list"], "own", "peer", "item")
     assert_same_rows(rho.collect(), [("x", 3, 0.5), ("y", 1, None)])
+
+
+@pytest.mark.parametrize("count", [3, 500, 1100, 5000])
+def test_the_best_are_numbered_exactly_among_ties_and_nulls(strained_spark, rows, count):
+    frame = frame_of(strained_spark, rows, COLUMNS)
+    sizes, merit = frame.groupBy("team").count(), F.nullif("value", F.lit(-4))
+    best = ordering.number_best_within(frame, sizes, ["team"], "count", merit, ["id"], count, "at")
+    expected = [(*row[:3], min(row[3], count + 1)) for row in counted_by_hand(rows)]
+    assert_same_rows(best.drop("count").collect(), expected)
