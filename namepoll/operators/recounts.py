@@ -111,22 +111,27 @@ def revote(vote: Vote, label: str, preferences: Mapping[int | str, Column]) -> D
     return recount(ballots, label, units)
 
 
-def rank_by_preference_formula(vote: Vote) -> DataFrame:
-    """One ranking per day and `formula` that combines volume and duration into a preference."""
+def preference_formulas() -> dict[str, Column]:
+    """The ways to combine volume and duration into a preference, by name."""
     volume, duration = F.col("nor_cnt"), F.col("nor_ad")
-    formulas = {
+    return {
         "volume": volume,
         "duration": duration,
         "arithmetic": (volume + duration) / 2,
         "geometric": F.col("mean"),
     }
-    return revote(vote, "formula", formulas)
+
+
+def rank_by_preference_formula(vote: Vote) -> DataFrame:
+    """One ranking per day and `formula` of the `preference_formulas`."""
+    return revote(vote, "formula", preference_formulas())
 
 
 def rank_by_slot_length(traffic: Traffic, rules: VoteRules, lengths: Sequence[int]) -> DataFrame:
     """One ranking per day and `slot_minutes`, the length of the periods that durations count."""
     shares = {minutes: f"share_by_{minutes}" for minutes in lengths}
-    vote = Vote.on(traffic, rules, [active_share(at).alias(share) for at, share in shares.items()])
+    measures = [active_share(at).alias(share) for at, share in shares.items()]
+    vote = Vote.on(traffic, rules, measures, ballots_each=len(shares))
     means = {minutes: geometric_mean(share, "nor_cnt") for minutes, share in shares.items()}
     return revote(vote, "slot_minutes", means)
 

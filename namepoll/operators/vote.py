@@ -38,16 +38,21 @@ class Vote:
 
     @classmethod
     def on(
-        cls, traffic: Traffic, rules: VoteRules = DEFAULT_RULES, measures: Sequence[Column] = ()
+        cls,
+        traffic: Traffic,
+        rules: VoteRules = DEFAULT_RULES,
+        measures: Sequence[Column] = (),
+        ballots_each: int = 1,
     ) -> "Vote":
         """Summarize the traffic, which is most of the work; `measures` as in `pair_activity`.
 
         The pairs of large traffic are stored by client, so that ballots are cast without a shuffle.
+        Their buckets are so small that a task can sort `ballots_each` ballots per client in memory.
         """
         spark, by_client = traffic.access.sparkSession, day_last(CLIENT)
         requests, slots = side_by_side(spark, traffic.access.count, traffic.slots.count)
-        # Half-full buckets leave a task the room to cast several ballots for each client.
-        buckets = bucket_count(spark, 2 * requests)
+        # A task's tally takes about the room of one more ballot.
+        buckets = bucket_count(spark, (ballots_each + 1) * requests)
 
         def pairs() -> DataFrame:
             rows = eligible_pairs(traffic, *measures, buckets=bucket_count(spark, requests + slots))

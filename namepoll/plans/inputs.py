@@ -47,11 +47,15 @@ def read_traffic(
 
 
 def hold_vote(
-    spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    rules: VoteRules = DEFAULT_RULES,
+    ballots_each: int = 1,
 ) -> Vote:
     """The vote of these days. It starts from summaries in `data_dir` if they are current."""
     stored = VoteSummaries(spark, data_dir, data_dir, rules).stored_vote(days)
-    return stored or Vote.on(read_traffic(spark, data_dir, days, rules), rules)
+    return stored or Vote.on(read_traffic(spark, data_dir, days, rules), rules, (), ballots_each)
 
 
 def read_requests(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:

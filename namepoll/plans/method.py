@@ -60,7 +60,8 @@ def preference_formula_comparison(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
     """Vote again with ballots ordered by volume alone, by duration alone and by their means."""
-    return recounts.rank_by_preference_formula(hold_vote(spark, data_dir, days, rules))
+    vote = hold_vote(spark, data_dir, days, rules, ballots_each=len(recounts.preference_formulas()))
+    return recounts.rank_by_preference_formula(vote)
 
 
 def rank_confidence_intervals(

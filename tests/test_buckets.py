@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from namepoll.definitions import sql_definition
 from namepoll.operators import anomalies, attribution, electorates, influence, recounts, trials
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
-from namepoll.plans.inputs import hold_vote
+from namepoll.plans import method
+from namepoll.plans.inputs import hold_vote, read_access
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
 from namepoll.sources.schemas import TRAFFIC_TABLES
 from namepoll.sources.tables import read_table
@@ -89,3 +90,12 @@ def test_pairs_stay_with_their_clients_when_flagged_ones_leave(cluster, vote, aw
     rest = electorates.without_flagged(vote, read_table(cluster, awkward_dir, "client_reviews"))
     assert shuffles_by("ip", rest.ballots) == 1
     assert 0 < rest.pairs.count() < vote.pairs.count()
+
+
+@pytest.mark.parametrize("job", [method.preference_formula_comparison, method.slot_length_sweep])
+def test_four_ballots_per_client_fit_into_the_buckets(spark, awkward_dir, monkeypatch, job):
+    requests = read_access(spark, awkward_dir).count()
+    bucket_rows = 3 * requests // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(recounts, "revote", lambda vote, *_: vote.buckets)
+    buckets = job(session_with(spark, {BUCKET_ROWS_SETTING: str(bucket_rows)}), awkward_dir)
+    assert buckets * bucket_rows >= 4 * requests
