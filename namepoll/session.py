@@ -74,19 +74,37 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
 @contextmanager
 def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
     """Scan and shuffle in so many tasks that their memory does not grow with the number of rows."""
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
-    tasks, split_bytes = ceil(row_count / task_rows), task_rows * _STORED_ROW_BYTES
+    tasks = ceil(row_count / task_rows(spark))
     if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
         yield
         return
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", str(tasks)), short_scans(spark):
+        yield
+
+
+def task_rows(spark: SparkSession) -> int:
+    """How many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Read files in pieces whose rows a task can sort in memory."""
+    split_bytes = task_rows(spark) * _STORED_ROW_BYTES
     with (
-        temporary_setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
         temporary_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)),
         temporary_setting(spark, "spark.sql.files.openCostInBytes", str(split_bytes // 32)),
     ):
         yield
 
 
+@contextmanager
+def compact_files(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet with zstd, in which names and addresses take far less room than by default."""
+    with temporary_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        yield
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from namepoll.rules import DEFAULT_RULES, VoteRules
-from namepoll.session import side_by_side
+from namepoll.session import compact_files, short_scans, side_by_side, tasks_sized_for
 from namepoll.sources.days import (
     Days,
     distinct_days,
@@ -30,6 +30,9 @@ from namepoll.sources.schemas import BIGINT, DATE, INT, SCHEMAS, columns
 
 _FLAT_SUFFIX = ".parquet"
 
+# Rows are shuffled into their folders only if that makes fewer files by more than this factor.
+_FILE_TOLERANCE = 2
+
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """The path of a table inside `data_dir`, in whichever layout it has, if it is there."""
@@ -145,6 +148,21 @@ def write_traffic_folders(rows: DataFrame, root: str, days: Days = None) -> None
     replace_folders(_ready_for_folders(rows), root, _folder_levels(rows), renewed)
 
 
+def copy_to_traffic_folders(table: DataFrame, root: str) -> None:
+    """Lay out a table that is read straight from files as day folders in a new `root`.
+
+    A log mostly lies in order of time already. Its rows are shuffled only if they prove not to.
+    """
+    spark, levels = table.sparkSession, _folder_levels(table)
+    with short_scans(spark), compact_files(spark):
+        files = table.groupBy(F.spark_partition_id().alias("task"), *levels).count()
+        fewest = F.count_distinct("task") + F.count_distinct(F.struct(*levels))
+        is_mixed, count = files.agg(F.count("*") > _FILE_TOLERANCE * fewest, F.sum("count")).first()
+        with tasks_sized_for(spark, count or 0):
+            rows = _ready_for_folders(table) if is_mixed else _with_day_numbers(table)
+            replace_folders(rows, root, levels)
+
+
 def keep_traffic_folders(rows: DataFrame, root: str, days: Days = None) -> DataFrame:
     """Write a traffic table as day folders and return it as stored."""
     write_traffic_folders(rows, root, days)
@@ -165,5 +183,9 @@ def _ready_for_folders(rows: DataFrame) -> DataFrame:
     if "pnum" in rows.columns:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartitionByRange(tasks, "pdate", "pnum", "fqdn", "client_ip")
+    return _with_day_numbers(rows)
+
+
+def _with_day_numbers(rows: DataFrame) -> DataFrame:
     day_number = F.year("pdate") * 10000 + F.month("pdate") * 100 + F.day("pdate")
     return rows.withColumn("pdate", day_number)
