@@ -82,10 +82,14 @@ class Vote:
         """The preferences of these clients, with their weight and the place `index`."""
         return cast_ballots(self.preferences, self.weights)
 
+    def ballots_up_to(self, places: int) -> DataFrame:
+        """All rows of `ballots`, for a count in which the entries after so many `places` tie."""
+        return cast_ballots(self.preferences, self.weights, places=places)
+
     @cached_property
     def scores(self) -> DataFrame:
         """`pdate, domain, score` for every name with a voter; the score is an exact decimal."""
-        return tally(self.ballots, self.rules)
+        return tally(self.ballots_up_to(self.rules.ballot_length), self.rules)
 
     @cached_property
     def ranking(self) -> DataFrame:

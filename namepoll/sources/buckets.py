@@ -22,8 +22,9 @@ _DEFAULT_BUCKET_ROWS = 4_000_000
 # A table is too small for buckets, and a bucket too full for one task, beyond this factor.
 _TOLERANCE = 4
 
-# About what a row of traffic takes in a Parquet file.
-_INPUT_ROW_BYTES = 6
+# What a row of traffic takes in a well-compressed Parquet file. A writing task sorts all rows that
+# it reads, so more than a bucket's worth would spill.
+_INPUT_ROW_BYTES = 4
 
 # Each write fills the cluster alone, and changes settings that other threads would restore.
 _one_write_at_a_time = Lock()

@@ -2,6 +2,9 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +102,11 @@ def test_four_ballots_per_client_fit_into_the_buckets(spark, awkward_dir, monkey
     monkeypatch.setattr(recounts, "revote", lambda vote, *_: vote.buckets)
     buckets = job(session_with(spark, {BUCKET_ROWS_SETTING: str(bucket_rows)}), awkward_dir)
     assert buckets * bucket_rows >= 4 * requests
+
+
+def test_a_task_sorts_about_one_bucket_of_rows_from_dense_files(spark, tmp_path):
+    keys = np.random.default_rng(1).integers(2**31, size=40_000, dtype=np.int32)
+    pq.write_table(pa.table({"key": keys}), tmp_path / "keys", 1000, use_dictionary=False)
+    rows = session_with(spark, {BUCKET_ROWS_SETTING: "10000"}).read.parquet(str(tmp_path))
+    stored = store_by(rows.withColumn("task", F.spark_partition_id()), ["key"], 4)
+    assert max(count for _, count in stored.groupBy("task").count().collect()) <= 11_000

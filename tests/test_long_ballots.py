@@ -3,7 +3,7 @@
 import pytest
 
 from namepoll.operators import ordering
-from namepoll.plans import method
+from namepoll.plans import late_traffic, method
 from tests import awkward
 from tests.support import assert_as_defined, write_tables
 
@@ -43,3 +43,9 @@ def test_each_slot_length_moves_only_the_scoring_places(strained_spark, gateway_
     rankings = method.slot_length_sweep(strained_spark, gateway_dir)
     assert assert_as_defined(rankings, gateway_dir, "slot_length_sweep") == 4 * NAMES
     assert moved == [4 * PLACES]
+
+
+def test_both_votes_of_a_rerelease_move_only_the_scoring_places(strained_spark, gateway_dir, moved):
+    ranking = late_traffic.late_day_rerelease(strained_spark, gateway_dir)
+    assert assert_as_defined(ranking, gateway_dir, "late_day_rerelease") == NAMES
+    assert moved == [PLACES, PLACES]
