@@ -64,13 +64,22 @@ def recount(ballots: DataFrame, label: str, units: Mapping[int | str, Column]) -
 
     `units` gives, for each way, what a ballot row earns.
     """
+    return _rank_tallies(ballots.groupBy(*NAME).agg(*_tallies(units)), label, list(units))
+
+
+def _tallies(units: Mapping[int | str, Column]) -> list[Column]:
+    return [exact_sum(earned).alias(f"tally_{at}") for at, earned in enumerate(units.values())]
+
+
+def _rank_tallies(names: DataFrame, label: str, ways: Sequence[int | str], *kept: str) -> DataFrame:
+    """One ranking per day and column of the names' `_tallies`, followed by the columns `kept`."""
     tallies = [
-        F.struct(F.lit(way).alias(label), exact_sum(earned).alias("score"))
-        for way, earned in units.items()
+        F.struct(F.lit(way).alias(label), F.col(f"tally_{at}").alias("score"))
+        for at, way in enumerate(ways)
     ]
-    wide = ballots.groupBy(*NAME).agg(F.array(*tallies).alias("tallies"))
-    scores = wide.select(*NAME, F.inline("tallies")).select("pdate", label, "domain", "score")
-    return rank_by_score(scores, ["pdate", label])
+    shown = ["pdate", label, "domain", "score"]
+    scores = names.select(*NAME, *kept, F.inline(F.array(*tallies)))
+    return rank_by_score(scores, ["pdate", label]).select(*shown, "rank", *kept)
 
 
 def rank_by_ballot_length(ballots: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -86,16 +95,14 @@ def rank_by_voting_rule(ballots: DataFrame, ballot_length: int) -> DataFrame:
     place, points = F.col("index"), borda_points(ballot_length)
     approved = (place <= ballot_length).cast("int")
     units = {
-        "borda": weighted(points),
         "plurality": weighted((place == 1).cast("int")),
         "approval": weighted(approved),
         "harmonic": weighted(approved * whole_quotient(F.lit(_HARMONIC_SCALE), place)),
         "unweighted": points * UNITS_PER_POINT,
     }
-    is_borda = F.col("voting_rule") == "borda"
-    borda_rank = F.max(F.when(is_borda, F.col("rank"))).over(Window.partitionBy(*day_last(NAME)))
-    rankings = recount(ballots, "voting_rule", units)
-    return rankings.withColumn("borda_rank", borda_rank).where(~is_borda)
+    names = ballots.groupBy(*NAME).agg(borda_score(ballot_length).alias("score"), *_tallies(units))
+    ranked = rank_by_score(names).withColumnRenamed("rank", "borda_rank")
+    return _rank_tallies(ranked, "voting_rule", list(units), "borda_rank")
 
 
 def revote(vote: Vote, label: str, preferences: Mapping[int | str, Column]) -> DataFrame:

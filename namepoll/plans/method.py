@@ -41,7 +41,7 @@ def voting_rule_comparison(
     spark: SparkSession, data_dir: str, days: Days = None, rules: VoteRules = DEFAULT_RULES
 ) -> DataFrame:
     """Recount the ballots by plurality, by approval, by harmonic points and without weights."""
-    ballots = hold_vote(spark, data_dir, days, rules).ballots
+    ballots = hold_vote(spark, data_dir, days, rules).ballots_up_to(rules.ballot_length)
     return recounts.rank_by_voting_rule(ballots, rules.ballot_length)
 
 

@@ -5,7 +5,7 @@ import pytest
 from namepoll.operators import ordering
 from namepoll.plans import late_traffic, method
 from tests import awkward
-from tests.support import assert_as_defined, write_tables
+from tests.support import assert_as_defined, final_plan, write_tables
 
 NAMES, PLACES = 1500, 1000
 DAY_WITH_LATE_REQUESTS = awkward.DAYS[3]
@@ -49,3 +49,9 @@ def test_both_votes_of_a_rerelease_move_only_the_scoring_places(strained_spark,
     ranking = late_traffic.late_day_rerelease(strained_spark, gateway_dir)
     assert assert_as_defined(ranking, gateway_dir, "late_day_rerelease") == NAMES
     assert moved == [PLACES, PLACES]
+
+
+def test_other_voting_rules_carry_the_borda_rank_along(strained_spark, gateway_dir, moved):
+    rankings = method.voting_rule_comparison(strained_spark, gateway_dir)
+    assert assert_as_defined(rankings, gateway_dir, "voting_rule_comparison") == 4 * NAMES
+    assert moved == [PLACES] and "hashpartitioning(domain" not in final_plan(rankings)
