@@ -100,18 +100,23 @@ def rank_intervals(vote: Vote, errors: float) -> DataFrame:
     length = vote.rules.ballot_length
     contribution = weighted(borda_points(length)) / UNITS_PER_POINT
     error = F.sqrt(F.sum(contribution * contribution)).alias("score_error")
-    names = vote.ballots.groupBy(*NAME).agg(borda_score(length).alias("score"), error)
+    votes = vote.ballots_up_to(length).groupBy(*NAME)
+    names = rank_by_score(votes.agg(borda_score(length).alias("score"), error))
 
     upper, own, lower = (F.col("side") == side for side in (1, 0, -1))
     level = F.col("score") + F.col("side") * errors * F.col("score_error")
-    marks = rank_by_score(names).withColumn("side", F.explode(F.lit([1, 0, -1])))
-    marks = marks.withColumn("level", F.floor(level * _LEVELS_PER_POINT + 0.5))
+    # Within a day the rank stands for the name, and is far cheaper to move.
+    key = ["rank", "pdate"]
+    marks = names.withColumn("side", F.explode(F.lit([1, 0, -1])))
+    marks = marks.select(*key, "side", F.floor(level * _LEVELS_PER_POINT + 0.5).alias("level"))
     order = [F.col("level").desc(), F.col("side").desc(), "rank"]
     counted = running_sums(marks, ["pdate"], order, {"scores": own.cast("int")})
-    return counted.groupBy(*NAME, "score", "score_error", "rank").agg(
+    ends = counted.where(~own).groupBy(*key)
+    intervals = ends.agg(
         F.max(F.when(upper, F.col("scores") + 1)).alias("best_rank"),
         F.max(F.when(lower, F.col("scores"))).alias("worst_rank"),
     )
+    return names.join(intervals, key).select(*names.columns, "best_rank", "worst_rank")
 
 
 def _typical_voters(weights: DataFrame) -> DataFrame:

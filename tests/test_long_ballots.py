@@ -2,7 +2,7 @@
 
 import pytest
 
-from namepoll.operators import ordering
+from namepoll.operators import influence, ordering
 from namepoll.plans import late_traffic, method
 from tests import awkward
 from tests.support import assert_as_defined, final_plan, write_tables
@@ -55,3 +55,14 @@ def test_other_voting_rules_carry_the_borda_rank_along(strained_spark, gateway_d
     rankings = method.voting_rule_comparison(strained_spark, gateway_dir)
     assert assert_as_defined(rankings, gateway_dir, "voting_rule_comparison") == 4 * NAMES
     assert moved == [PLACES] and "hashpartitioning(domain" not in final_plan(rankings)
+
+
+def test_interval_ends_are_sorted_without_names(strained_spark, gateway_dir, moved, monkeypatch):
+    def watched(marks, *rest):
+        assert "domain" not in marks.columns
+        return ordering.running_sums(marks, *rest)
+
+    monkeypatch.setattr(influence, "running_sums", watched)
+    intervals = method.rank_confidence_intervals(strained_spark, gateway_dir)
+    assert assert_as_defined(intervals, gateway_dir, "rank_confidence_intervals") == NAMES
+    assert moved == [PLACES]
