@@ -22,11 +22,8 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) ->
     """Number each group's rows from 1. Meant for few, large groups such as days."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # Storing pins every row to its range; a second evaluation would draw other boundaries.
-    placed = store(
-        ranges.withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    position = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = store(ranges.withColumns(position), compression="zstd")
     runs = placed.groupBy(*by, "_range").agg(
         F.count("*").alias("_rows"), F.max("_serial").alias("_last")
     )
@@ -41,7 +38,7 @@ def running_sums(
 ) -> DataFrame:
     """Add the named sums up to and including each row. Meant for few, large groups."""
     ranges = rows.repartitionByRange(*by, *order)
-    placed = store(ranges.withColumn("_range", F.spark_partition_id()))
+    placed = store(ranges.withColumn("_range", F.spark_partition_id()), compression="zstd")
     runs = placed.groupBy(*by, "_range").agg(*(F.sum(sums[name]).alias(name) for name in sums))
     across = _so_far(by, ["_range"])
     carried = runs.select(

@@ -23,7 +23,8 @@ def ballot_length_sweep(
     lengths: Sequence[int] = (10, 100, 1000, 10_000),
 ) -> DataFrame:
     """Recount the ballots with several lengths, to show how the ranking depends on it."""
-    return recounts.rank_by_ballot_length(hold_vote(spark, data_dir, days, rules).ballots, lengths)
+    ballots = hold_vote(spark, data_dir, days, rules).ballots_up_to(max(1, *lengths))
+    return recounts.rank_by_ballot_length(ballots, lengths)
 
 
 def eligibility_threshold_sweep(

@@ -55,7 +55,7 @@ def lasting_path(spark: SparkSession, suffix: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{uuid4().hex}{suffix}"
 
 
-def store(rows: DataFrame, *folder_columns: str) -> DataFrame:
+def store(rows: DataFrame, *folder_columns: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once, as a Parquet table that ends with its scope or the application.
 
     The table gets a folder for each value of `folder_columns`, which must be the last columns.
@@ -63,7 +63,7 @@ def store(rows: DataFrame, *folder_columns: str) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     # Without dictionaries, writing is faster and the size is closer to that in memory.
     writer = rows.write.option("parquet.enable.dictionary", "false")
-    writer.parquet(path, partitionBy=list(folder_columns) or None)
+    writer.parquet(path, partitionBy=list(folder_columns) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -66,3 +66,10 @@ def test_interval_ends_are_sorted_without_names(strained_spark, gateway_dir, mov
     intervals = method.rank_confidence_intervals(strained_spark, gateway_dir)
     assert assert_as_defined(intervals, gateway_dir, "rank_confidence_intervals") == NAMES
     assert moved == [PLACES]
+
+
+def test_the_longest_ballot_length_sets_the_places_that_move(strained_spark, gateway_dir, moved):
+    rankings = method.ballot_length_sweep(strained_spark, gateway_dir, lengths=(10, 100))
+    scored = rankings.where("score > 0").groupBy("ballot_length").count()
+    assert dict(scored.collect()) == {10: 20, 100: 110} and rankings.count() == 2 * NAMES
+    assert moved == [100] and any(".zstd." in file for file in rankings.inputFiles())
