@@ -14,6 +14,7 @@ from namepoll.operators.traffic import CLIENT, NAME, day_last, eligible_names, p
 from namepoll.operators.vote import Vote
 from namepoll.rules import VoteRules
 from namepoll.sources.days import distinct_days
+from namepoll.sources.buckets import gathered_by, store_by
 from namepoll.sources.scratch import store
 
 _DECILES = 10
@@ -93,15 +94,9 @@ def list_coverage(vote: Vote) -> DataFrame:
     A client is credited to the best-ranked name that it asked for, so that a running sum counts
     distinct clients.
     """
-    ranks = store(vote.ranking.drop("score"))
-    ranked_pairs = vote.pairs.join(ranks, day_last(NAME))
-    favourites = ranked_pairs.groupBy(*CLIENT).agg(F.min("rank").alias("rank"))
-    clients = favourites.groupBy("pdate", "rank").agg(F.count("*").alias("clients"))
-    requests = vote.pairs.groupBy(*NAME).agg(F.sum("req").alias("requests"))
-    gains = ranks.join(requests, NAME).join(clients, ["pdate", "rank"], "left").fillna(0)
     sums = {"requests_so_far": F.col("requests"), "clients_so_far": F.col("clients")}
     covered = with_day_totals(
-        running_sums(gains, ["pdate"], ["rank"], sums),
+        running_sums(_coverage_gains(vote), ["pdate"], ["rank"], sums),
         F.sum("sum_cnt").alias("all_requests"),
         F.count("sum_cnt").alias("all_clients"),
         of=vote.clients,
@@ -114,6 +109,19 @@ def list_coverage(vote: Vote) -> DataFrame:
     )
 
 
+def _coverage_gains(vote: Vote) -> DataFrame:
+    """Per ranked name, its `requests` and the `clients` that asked for no better one."""
+    by_name = day_last(NAME)
+    ranks = store_by(vote.ranking.drop("score"), by_name, vote.buckets).hint("shuffle_hash")
+    pairs = gathered_by(vote.pairs.select(*NAME, "ip", "req"), by_name, vote.buckets)
+    asked = pairs.join(ranks, by_name).select(*CLIENT, "rank")
+    asked = gathered_by(asked, day_last(CLIENT), vote.buckets)
+    favourites = asked.groupBy(*CLIENT).agg(F.min("rank").alias("rank"))
+    clients = favourites.groupBy("pdate", "rank").agg(F.count("*").alias("clients"))
+    requests = pairs.groupBy(*NAME).agg(F.sum("req").alias("requests"))
+    return requests.join(ranks, by_name).join(clients, ["pdate", "rank"], "left").fillna(0)
+
+
 def threshold_effects(
     daily_trends: DataFrame, access: DataFrame, thresholds: Sequence[int]
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from namepoll.definitions import sql_definition
 from namepoll.operators import anomalies, attribution, electorates, influence, recounts, trials
+from namepoll.operators.profiles import _coverage_gains, list_coverage
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
 from namepoll.plans import method
 from namepoll.plans.inputs import hold_vote, read_access
@@ -110,3 +111,9 @@ def test_a_task_sorts_about_one_bucket_of_rows_from_dense_files(spark, tmp_path)
     rows = session_with(spark, {BUCKET_ROWS_SETTING: "10000"}).read.parquet(str(tmp_path))
     stored = store_by(rows.withColumn("task", F.spark_partition_id()), ["key"], 4)
     assert max(count for _, count in stored.groupBy("task").count().collect()) <= 11_000
+
+
+def test_coverage_is_counted_without_a_shuffle_of_the_pairs(vote, awkward_dir):
+    gains, covered = _coverage_gains(vote), list_coverage(vote)
+    assert shuffles_by("domain", gains) == 0 and final_plan(gains).count("Exchange") == 2
+    assert assert_matches_sql(covered, awkward_dir, sql_definition("top_list_traffic_coverage"))
