@@ -26,6 +26,7 @@ from namepoll.operators.vote import (
     weighted,
 )
 from namepoll.rules import MAX_BALLOT_LENGTH, VoteRules
+from namepoll.sources.buckets import store_by
 from namepoll.sources.days import Days, on_days
 from namepoll.sources.scratch import store
 
@@ -46,9 +47,14 @@ def rank_by_area(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     return rank_by_score(scores, ["pdate", "area"])
 
 
-def rank_over_window(scores: DataFrame, window_days: int, days: Days = None) -> DataFrame:
-    """For each of the `days` with scores, a ranking by their sum over the last `window_days`."""
-    scores = store(scores)
+def rank_over_window(
+    scores: DataFrame, window_days: int, days: Days = None, buckets: int = 0
+) -> DataFrame:
+    """For each of the `days` with scores, a ranking by their sum over the last `window_days`.
+
+    With `buckets`, all days of a name are stored together, and summed without a shuffle.
+    """
+    scores = store_by(scores, ["domain"], buckets)
     ranked_days = on_days(scores, days).select("pdate").distinct()
     later_days = F.sequence("pdate", F.date_add("pdate", window_days - 1))
     spread = scores.withColumn("pdate", F.explode(later_days))

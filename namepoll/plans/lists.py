@@ -104,8 +104,8 @@ def rolling_week_ranking(
 ) -> DataFrame:
     """Give a steadier list by adding up each name's scores over the trailing week."""
     needed = with_earlier_days(spark, data_dir, days, window_days - 1)
-    scores = hold_vote(spark, data_dir, needed, rules).scores
-    return recounts.rank_over_window(scores, window_days, days)
+    vote = hold_vote(spark, data_dir, needed, rules)
+    return recounts.rank_over_window(vote.scores, window_days, days, vote.buckets)
 
 
 def area_rankings(

@@ -1,5 +1,6 @@
 """Large votes keep their tables in buckets, which must spare shuffles and change no result."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from namepoll.definitions import sql_definition
 from namepoll.operators import anomalies, attribution, electorates, influence, recounts, trials
 from namepoll.operators.profiles import _coverage_gains, list_coverage
 from namepoll.operators.reinforcement import _numbered_votes, reinforced_scores
-from namepoll.plans import method
+from namepoll.plans import lists, method
 from namepoll.plans.inputs import hold_vote, read_access
 from namepoll.sources.buckets import BUCKET_ROWS_SETTING, store_by
 from namepoll.sources.schemas import TRAFFIC_TABLES
@@ -117,3 +118,13 @@ def test_coverage_is_counted_without_a_shuffle_of_the_pairs(vote, awkward_dir):
     gains, covered = _coverage_gains(vote), list_coverage(vote)
     assert shuffles_by("domain", gains) == 0 and final_plan(gains).count("Exchange") == 2
     assert assert_matches_sql(covered, awkward_dir, sql_definition("top_list_traffic_coverage"))
+
+
+def test_weeks_are_summed_where_the_names_lie(cluster, awkward_dir, monkeypatch):
+    def watched(totals, rank=recounts.rank_by_score):
+        assert not re.search(r"hashpartitioning\([^)]*domain", final_plan(totals))
+        return rank(totals)
+
+    monkeypatch.setattr(recounts, "rank_by_score", watched)
+    weeks = lists.rolling_week_ranking(cluster, awkward_dir)
+    assert assert_matches_sql(weeks, awkward_dir, sql_definition("rolling_week_ranking"))
