@@ -40,7 +40,7 @@ def rank_by_area(vote: Vote, ip_blocks: DataFrame) -> DataFrame:
     """A ranking per day and area, from the unchanged ballots of the clients located there."""
     area = F.coalesce("area", F.lit(UNKNOWN_AREA)).alias("area")
     areas = locate_addresses(vote.clients, ip_blocks).select("ip", area)
-    ballots = vote.with_client_details(areas).ballots
+    ballots = vote.with_client_details(areas).ballots_up_to(vote.rules.ballot_length)
     scores = ballots.groupBy("pdate", "area", "domain").agg(
         F.count("*").alias("voter_cnt"), borda_score(vote.rules.ballot_length).alias("score")
     )

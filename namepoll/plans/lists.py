@@ -16,6 +16,7 @@ from namepoll.plans.inputs import (
     with_earlier_days,
 )
 from namepoll.rules import DEFAULT_RULES, VoteRules
+from namepoll.session import compact_files, short_scans
 from namepoll.sources.days import Days, write_days
 from namepoll.sources.scratch import output_folder
 from namepoll.sources.tables import read_table, read_tables
@@ -118,7 +119,8 @@ def area_rankings(
     """Rank names for each area by the votes of the clients there, stored by day and area."""
     ip_blocks = read_table(spark, data_dir, "ip_blocks")
     rankings = recounts.rank_by_area(hold_vote(spark, data_dir, days, rules), ip_blocks)
-    write_days(rankings, f"{output_folder(spark, out_dir)}/area_rankings", days, ["area"])
+    with short_scans(spark), compact_files(spark):
+        write_days(rankings, f"{output_folder(spark, out_dir)}/area_rankings", days, ["area"])
     return rankings
 
 

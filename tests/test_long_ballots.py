@@ -3,7 +3,7 @@
 import pytest
 
 from namepoll.operators import influence, ordering
-from namepoll.plans import late_traffic, method
+from namepoll.plans import late_traffic, lists, method
 from tests import awkward
 from tests.support import assert_as_defined, final_plan, write_tables
 
@@ -73,3 +73,9 @@ def test_the_longest_ballot_length_sets_the_places_that_move(strained_spark, gat
     scored = rankings.where("score > 0").groupBy("ballot_length").count()
     assert dict(scored.collect()) == {10: 20, 100: 110} and rankings.count() == 2 * NAMES
     assert moved == [100] and any(".zstd." in file for file in rankings.inputFiles())
+
+
+def test_area_lists_move_only_the_scoring_places(strained_spark, gateway_dir, moved, tmp_path):
+    rankings = lists.area_rankings(strained_spark, gateway_dir, str(tmp_path))
+    assert assert_as_defined(rankings, gateway_dir, "area_rankings") >= NAMES
+    assert moved == [PLACES] and list(tmp_path.rglob("*.zstd.parquet"))
