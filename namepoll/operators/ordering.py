@@ -21,6 +21,11 @@ Order = Sequence[Column | str]
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1. Meant for few, large groups such as days."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return number_ranges(ranges, by, name)
+
+
+def number_ranges(ranges: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` for rows that are already partitioned by range and sorted, groups first."""
     # Storing pins every row to its range; a second evaluation would draw other boundaries.
     position = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = store(ranges.withColumns(position), compression="zstd")
@@ -30,7 +35,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) ->
     rows_so_far = F.sum("_rows").over(_so_far(by, ["_range"]))
     shifts = runs.select(*by, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     number = (F.col("_serial") + F.col("_shift")).alias(name)
-    return look_up(placed, shifts, [*by, "_range"]).select(*rows.columns, number)
+    return look_up(placed, shifts, [*by, "_range"]).select(*ranges.columns, number)
 
 
 def running_sums(

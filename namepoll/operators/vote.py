@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namepoll.functions.scoring import borda_points, exact_sum, to_units
-from namepoll.operators.ordering import number_best_within, number_rows, number_within
+from namepoll.operators.ordering import number_best_within, number_ranges, number_within
 from namepoll.operators.preferences import eligible_pairs, request_maxima, score_preferences
 from namepoll.operators.traffic import CLIENT, NAME, Traffic, day_last
 from namepoll.operators.weights import client_totals, weigh_clients
@@ -152,14 +152,20 @@ def rank_exactly(scores: DataFrame, by: Sequence[str] = ("pdate",)) -> DataFrame
     `score` becomes a double and the decimal moves to `exact_score`. The doubles settle most
     comparisons, and far faster.
     """
-    forms = {"exact_score": F.col("score"), "score": F.col("score").cast("double")}
-    order = [F.col("score").desc(), F.col("exact_score").desc(), "domain"]
-    return number_rows(scores.withColumns(forms), by, order, "rank")
+    return number_ranges(_in_rank_order(scores, by), by, "rank")
 
 
 def rank_by_score(scores: DataFrame, by: Sequence[str] = ("pdate",)) -> DataFrame:
     """`rank_exactly`, for when the exact scores are of no further use."""
-    return rank_exactly(scores, by).drop("exact_score")
+    return number_ranges(_in_rank_order(scores, by).drop("exact_score"), by, "rank")
+
+
+def _in_rank_order(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sorted ranges with both forms of the score, of which only the exact one is shuffled."""
+    exact, rounded = F.col("score"), F.col("score").cast("double")
+    ranges = scores.repartitionByRange(*by, rounded.desc(), exact.desc(), "domain")
+    ranges = ranges.withColumns({"exact_score": exact, "score": rounded})
+    return ranges.sortWithinPartitions(*by, F.desc("score"), F.desc("exact_score"), "domain")
 
 
 def cut_list(ranking: DataFrame, rules: VoteRules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Counts move only the scoring places of a gateway's ballot, and still rank all its names."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from namepoll.operators import influence, ordering
@@ -79,3 +80,10 @@ def test_area_lists_move_only_the_scoring_places(strained_spark, gateway_dir, mo
     rankings = lists.area_rankings(strained_spark, gateway_dir, str(tmp_path))
     assert assert_as_defined(rankings, gateway_dir, "area_rankings") >= NAMES
     assert moved == [PLACES] and list(tmp_path.rglob("*.zstd.parquet"))
+
+
+def test_the_consensus_stores_each_score_in_one_form(strained_spark, gateway_dir, moved):
+    consensus = lists.consensus_top_list(strained_spark, gateway_dir)
+    assert assert_as_defined(consensus, gateway_dir, "consensus_top_list") >= NAMES
+    stored = {name for file in consensus.inputFiles() for name in pq.read_schema(file).names}
+    assert moved == [PLACES] and "score" in stored and "exact_score" not in stored
