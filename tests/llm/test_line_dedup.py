@@ -202,3 +202,36 @@ def test_lines_with_one_other_word_meet_under_few_of_their_phrases(spark, monkey
     texts = [" ".join(words), " ".join(edited(random, words, 1))]
     assert cleaned(session_with(spark, {BUCKET_ROWS_SETTING: "1000"}), texts) == [texts[0], ""]
     assert 0 < sum(members) < 300
+
+
+def test_unlike_lines_of_few_repeated_words_are_not_compared_in_pairs(spark, monkeypatch):
+    random, compared = Random(14), counts_of_rows_given_to("_similar", monkeypatch)
+    # Made up for the test: stuttering lines, of which two thirds are the same runs of words.
+    runs = [["the", "of", "and", "to", *invented_words(random, 2)] for _ in range(150)]
+    lines = [[word for word in words for _ in range(15)] for words in runs]
+    texts = list(map(" ".join, lines + [edited(random, words, 5) for words in lines[:10]]))
+    assert cleaned(spark, texts) == texts[:150] + [""] * 10
+    assert sum(compared) < len(texts)
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_crowds_keep_the_groups_of_comparing_all_pairs(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "_FEW_LINES", 1)
+    monkeypatch.setattr(line_dedup, "_TILE_LINES", 20)
+    random, lines = Random(percent), []
+    vocabulary = invented_words(random, 12) + ["the"] * 6
+    passage = random.choices(vocabulary, k=14)
+    for length in range(1, 31):
+        base = (passage + random.choices(vocabulary, k=length // 2))[-length:]
+        edits = length * (100 - percent) // 100
+        lines += [base, *(reworded(random, base, edits + more, vocabulary) for more in range(5))]
+    lines = {(key, 0): line for key, line in enumerate(filter(None, lines))}
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(lines.items(), 2)
+        if 100 * word_edits(first, second) <= (100 - percent) * max(len(first), len(second))
+    ]
+    roots = smallest_connected(lines, links)
+    found = repeated_lines(texts_frame(spark, map(" ".join, lines.values())), LineRules(percent))
+    assert_same_rows(found.collect(), [(*at, *root) for at, root in roots.items() if at != root])
+    assert len(set(roots.values())) > 20
