@@ -235,3 +235,12 @@ def test_crowds_keep_the_groups_of_comparing_all_pairs(spark, monkeypatch, perce
     found = repeated_lines(texts_frame(spark, map(" ".join, lines.values())), LineRules(percent))
     assert_same_rows(found.collect(), [(*at, *root) for at, root in roots.items() if at != root])
     assert len(set(roots.values())) > 20
+
+
+def test_many_words_are_searched_in_few_turns(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TURN_WORDS", 100)
+    random, searched = Random(15), counts_of_rows_given_to("_shared_postings", monkeypatch)
+    lines = [invented_words(random, 10) for _ in range(150)]
+    texts = list(map(" ".join, lines * 2 + [edited(random, words, 2) for words in lines[:20]]))
+    assert cleaned(spark, texts) == texts[:150] + [""] * 170
+    assert searched == [170] * 4
